@@ -1,0 +1,67 @@
+"""Intermediate results in the cluster's shared folder, where they survive the loss of executors."""
+
+import tempfile
+import uuid
+from dataclasses import dataclass
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+
+SHARED_FOLDER = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names for checkpoints. Only a local session may do without one."""
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER, None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise ValueError(f"set {SHARED_FOLDER} to a folder that all executors can reach")
+        folder = tempfile.mkdtemp(prefix="flatledger-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def output_folder(spark: SparkSession, output: str | None) -> str:
+    """The given output folder, or a new one in the shared folder."""
+    return output.rstrip("/") if output else f"{shared_folder(spark)}/flatledger-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, for several readers, and cut their lineage."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+@dataclass(frozen=True)
+class Measured:
+    """Materialized rows with their real size, which decides how they are joined or grouped."""
+
+    rows: DataFrame
+    n_rows: int
+    n_bytes: int
+    metrics: dict[str, Any]
+
+
+def measure(rows: DataFrame, **metrics: Column) -> Measured:
+    """Materialize the rows, taking their size and any further aggregates in the same pass."""
+    observation = Observation()
+    wanted = {"n_rows": F.count("*"), "n_bytes": F.sum(_row_bytes(rows.schema)), **metrics}
+    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in wanted.items())))
+    seen = observation.get
+    return Measured(
+        stored, seen.get("n_rows") or 0, seen.get("n_bytes") or 0, {name: seen.get(name) for name in metrics}
+    )
+
+
+def _row_bytes(schema: StructType) -> Column:
+    size = F.lit(8 * (len(schema) + 1)).cast("bigint")
+    for field in schema:
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            size += F.coalesce(F.octet_length(field.name), F.lit(0))
+        elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
+            size += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+    return size
