@@ -9,6 +9,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 RECORDS_PER_PART = 50_000
 
@@ -83,12 +84,15 @@ def read_documents(spark: SparkSession, path: str, key_types: str) -> DataFrame:
 
 def read_whole_files(spark: SparkSession, path: str, key_types: str, pattern: str = "*") -> DataFrame:
     """One row per non-empty file below `path`: its folder keys, `file_name`, `modified_at` and `content`."""
-    reader = spark.read.schema(f"content string, {key_types}")
-    files = reader.text(path, wholetext=True, pathGlobFilter=pattern)
-    if not files.inputFiles():
-        types = f"content string, {key_types}, file_name string, modified_at timestamp"
-        return empty_table(spark, types)
-    return files.select("*", "_metadata.file_name", F.col("_metadata.file_modification_time").alias("modified_at"))
+    files = spark.read.text(path, wholetext=True, pathGlobFilter=pattern)
+    if files.columns == ["value"] and not files.inputFiles():
+        return empty_table(spark, f"{key_types}, file_name string, modified_at timestamp, content string")
+    return files.select(
+        *(F.col(key.name).cast(key.dataType) for key in StructType.fromDDL(key_types)),
+        "_metadata.file_name",
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.col("value").alias("content"),
+    )
 
 
 def empty_table(spark: SparkSession, types: str) -> DataFrame:

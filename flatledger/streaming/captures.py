@@ -18,7 +18,7 @@ from flatledger.operators.pages import (
 from flatledger.operators.skew import first_per_key, join_lookup
 from flatledger.operators.snapshots import listings_of, with_ids
 from flatledger.portal import DEFAULT_PORTAL, Portal
-from flatledger.schema import ADDED, LISTING_TYPES, PAGE_TYPES, REPRICED, RUN, RUN_TYPES, SINGLE
+from flatledger.schema import ADDED, LISTING_TYPES, PAGE_TYPES, REPRICED, RUN, RUN_TYPES, SINGLE, SNAPSHOT
 from flatledger.sources.batches import AppendTable, ReplaceTable
 from flatledger.sources.inputs import read_store, read_table
 from flatledger.sources.scratch import materialize, measure, output_folder
@@ -142,7 +142,8 @@ def _early_changes(offers: DataFrame, stored: DataFrame, manifest: DataFrame) ->
     baselines = measure(baselines.dropna())
 
     priced = with_ids(offers).where(F.col("price") != "").select(*RUN, "link", "id", "price")
-    comparable = join_lookup(priced, baselines, RUN, ["link"], "left_semi")
-    old = listings_of(stored, baselines.rows).select(*RUN, "id", null_if_empty("price").alias("old_price"))
-    changed = join_lookup(comparable, old, [*RUN, "id"], ["link"], "left").where("not price <=> old_price")
+    comparable = join_lookup(priced, baselines, RUN, ["link"])
+    listings = listings_of(stored, baselines.rows.select(*SNAPSHOT).distinct())
+    old = listings.select(*SNAPSHOT, "id", null_if_empty("price").alias("old_price"))
+    changed = join_lookup(comparable, old, [*SNAPSHOT, "id"], ["link"], "left").where("not price <=> old_price")
     return changed.withColumn("change", F.when(F.isnull("old_price"), ADDED).otherwise(REPRICED))
