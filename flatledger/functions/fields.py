@@ -12,17 +12,17 @@ from typing import Any, NamedTuple
 
 from pyspark.sql.types import ArrayType, DataType, IntegerType, MapType, StringType, StructField, StructType
 
-from flatledger.functions.markup import Element
+from flatledger.functions.markup import Element, Page
 
 _ALTERNATIVE = r"\s*(?=[\w*\[])(?:\*|([\w-]+))?(?:\[([^\s=\]]+)=([^\]]*)\])?\s*(?:,|\Z)"
 
 
 class Field(NamedTuple):
     dtype: DataType
-    read: Callable[[Element], Any]
+    read: Callable[[Page, Element], Any]
 
 
-def _finder(selector: str) -> Callable[[Element], list[Element]]:
+def _finder(selector: str) -> Callable[[Page, Element], list[Element]]:
     """A function that lists the matches inside an element, in document order."""
     if not re.fullmatch(f"(?:{_ALTERNATIVE})+", selector):
         raise ValueError(f"not a selector: {selector!r}")
@@ -35,8 +35,8 @@ def _finder(selector: str) -> Callable[[Element], list[Element]]:
             elements = [element for element in elements if element.attributes.get(name) == value]
         return elements
 
-    def find(scope: Element) -> list[Element]:
-        elements = scope.descendants()
+    def find(page: Page, scope: Element) -> list[Element]:
+        elements = page.inside(scope)
         if len(choices) == 1:
             return matching(elements, *choices[0])
         found = {element for choice in choices for element in matching(elements, *choice)}
@@ -47,50 +47,62 @@ def _finder(selector: str) -> Callable[[Element], list[Element]]:
 
 def text(with_style: bool = False) -> Field:
     """The element's text. Scripts never count; style sheets count on request."""
-    skip = ("script",) if with_style else ("script", "style")
-    return Field(StringType(), lambda element: element.text(skip))
+    return Field(StringType(), lambda page, element: page.text(element, with_style))
 
 
 def tag_name() -> Field:
-    return Field(StringType(), lambda element: element.tag)
+    return Field(StringType(), lambda page, element: element.tag)
 
 
 def attribute(name: str) -> Field:
     """The attribute's value, or null."""
     key = name.lower()
-    return Field(StringType(), lambda element: element.attributes.get(key))
+    return Field(StringType(), lambda page, element: element.attributes.get(key))
 
 
 def attributes() -> Field:
-    return Field(MapType(StringType(), StringType()), lambda element: list(element.attributes.items()))
+    return Field(MapType(StringType(), StringType()), lambda page, element: list(element.attributes.items()))
 
 
 def record(**fields: Field) -> Field:
     """Several fields of the same element, as a struct."""
     dtype = StructType([StructField(name, field.dtype) for name, field in fields.items()])
     readers = [field.read for field in fields.values()]
-    return Field(dtype, lambda element: tuple([read(element) for read in readers]))
+    return Field(dtype, lambda page, element: tuple([read(page, element) for read in readers]))
+
+
+def named(fields: dict[str, Field]) -> Field:
+    """Several fields of the same element and the same type, as a map."""
+    dtype = next((field.dtype for field in fields.values()), StringType())
+    return Field(
+        MapType(StringType(), dtype),
+        lambda page, element: [(name, field.read(page, element)) for name, field in fields.items()],
+    )
 
 
 def first(selector: str, field: Field) -> Field:
     """The field of the first match inside the element, or null."""
     find, read = _finder(selector), field.read
-    return Field(field.dtype, lambda scope: read(found[0]) if (found := find(scope)) else None)
+    return Field(field.dtype, lambda page, scope: read(page, found[0]) if (found := find(page, scope)) else None)
 
 
 def every(selector: str, field: Field) -> Field:
     """The field of every match inside the element, as an array in document order."""
     find, read = _finder(selector), field.read
-    return Field(ArrayType(field.dtype), lambda scope: [read(element) for element in find(scope)])
+    return Field(ArrayType(field.dtype), lambda page, scope: [read(page, element) for element in find(page, scope)])
 
 
 def count(selector: str) -> Field:
     """The number of matches inside the element."""
     find = _finder(selector)
-    return Field(IntegerType(), lambda scope: len(find(scope)))
+    return Field(IntegerType(), lambda page, scope: len(find(page, scope)))
 
 
 def sibling(tag: str | None, field: Field) -> Field:
     """The field of the first later sibling with this tag (None for any), adjacent or not, or null."""
-    read = field.read
-    return Field(field.dtype, lambda element: read(found) if (found := element.next_sibling(tag)) else None)
+
+    def read(page: Page, element: Element) -> Any:
+        found = page.next_sibling(element, tag)
+        return found and field.read(page, found)
+
+    return Field(field.dtype, read)

@@ -1,9 +1,9 @@
-"""One HTML page as a tree of elements. This runs inside Spark tasks, which have no HTML reader of their own.
+"""One HTML page as elements and texts. This runs inside Spark tasks, which have no HTML reader of their own.
 
 It follows the HTML standard where real pages depend on it: comments, raw text, entities, void elements,
 omitted and stray end tags, formatting elements left open, and pages that are cut off. It does not move
 nodes that are already placed, so stray text stays inside its table, and a formatting element that is closed
-inside a block it opened lasts to the end of that block.
+inside a block that it opened stays one element.
 """
 
 import re
@@ -17,6 +17,7 @@ WHITE_SPACE = (
 )
 
 # Groups of elements that the HTML standard treats alike.
+_FRAMES = {"html", "head", "body"}
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _FORMATTING = set("a b big code em font i nobr s small strike strong tt u".split())
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
@@ -49,168 +50,200 @@ _END_SCOPES = {
     "li": _SCOPE | {"ol", "ul"},
     "p": _PARAGRAPH_SCOPE,
 }
+# As in browsers, nesting stops at this depth, which keeps a page of unclosed tags from taking quadratic time.
+_DEEPEST = 512
 
+_FLAGS = re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
-_TOKEN = re.compile(
+_TEXT_THEN_MARKUP = re.compile(
     rf"""
-      ((?:[^<]++|<(?![a-z!?]|/.))++)                                    # text
-    | <(script|style|title|textarea|iframe)(?=[\s/>])({_ATTRIBUTES})>   # element that holds no markup
-        (.*?)(?:</\2(?=[\s/>]){_ATTRIBUTES}>?|\Z)
-    | <(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>                             # start or end tag
-    | <!--(?:-?>|.*?(?:--!?>|\Z))                                       # comment
-    | </?[a-z].*                                                        # tag that is cut off
-    | <[^>]*+>?                                                         # doctype and the like
-    """,
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+    ((?:[^<]++|<(?![a-z!?]|/.))*+)
+    (?: <(script|style|title|textarea|iframe)(?=[\s/>])({_ATTRIBUTES})>   # element that holds no markup
+            (.*?)(?:</\2(?=[\s/>]){_ATTRIBUTES}>?|\Z)
+      | <(/?[a-z][^\s/>]*+{_ATTRIBUTES})>                                 # start or end tag
+      | <!--(?:-?>|.*?(?:--!?>|\Z))                                       # comment
+      | </?[a-z].*                                                        # tag that is cut off
+      | <[^>]*+>?                                                         # doctype and the like
+      | \Z
+    )""",
+    _FLAGS,
 )
-_ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
-_ENTITY = re.compile(r"&(#\w+;?|[a-zA-Z0-9]+[;=]?)", re.ASCII)
-_LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+_TAG = re.compile(r"(/?)([^\s/>]+)(.*)", _FLAGS)
+_ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", _FLAGS)
+_ENTITY = re.compile(r"&(\#\w+;?|[a-z0-9]+[;=]?)", _FLAGS)
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Element:
-    """An element. Each of its `children` is an element, a text, or None for a comment."""
+    """An element. What it contains lies in its page's `nodes` from `start` up to `end`."""
 
-    __slots__ = ("tag", "attributes", "parent", "children", "_descendants")
+    __slots__ = ("tag", "attributes", "parent", "start", "end")
 
-    def __init__(self, tag: str, attributes: dict[str, str], parent: "Element | None"):
+    def __init__(self, tag: str, attributes: dict[str, str], parent: "Element | None", start: int):
         self.tag = tag
         self.attributes = attributes
         self.parent = parent
-        self.children = []
-        self._descendants = None
-        if parent:
-            parent.children.append(self)
-
-    def _nodes(self, skip: tuple[str, ...] = ()) -> list:
-        nodes, pending = [], self.children[::-1]
-        while pending:
-            node = pending.pop()
-            nodes.append(node)
-            if type(node) is Element and node.tag not in skip:
-                pending += node.children[::-1]
-        return nodes
-
-    def descendants(self) -> list["Element"]:
-        """The elements inside this one, in document order."""
-        if self._descendants is None:
-            self._descendants = [node for node in self._nodes() if type(node) is Element]
-        return self._descendants
-
-    def text(self, skip: tuple[str, ...]) -> str:
-        """The text nodes outside the tags in `skip`, each stripped, joined with nothing between."""
-        return "".join([node.strip(WHITE_SPACE) for node in self._nodes(skip) if type(node) is str])
-
-    def next_sibling(self, tag: str | None) -> "Element | None":
-        """The first later sibling element with this tag, or with any tag."""
-        siblings = self.parent.children
-        for index in range(siblings.index(self) + 1, len(siblings)):
-            if type(siblings[index]) is Element and tag in (None, siblings[index].tag):
-                return siblings[index]
-        return None
+        self.start = self.end = start
 
 
-class _Tree:
-    """A page while it is being read."""
+class _StyleText(str):
+    """The text of a style sheet."""
 
-    def __init__(self):
-        self.document = Element("", {}, None)
-        self.open = [Element("html", {}, self.document)]
-        self.open_tags = ["html"]
-        self.to_reopen = []
 
-    def add_text(self, text: str) -> None:
-        if self.to_reopen:
-            self._reopen_formatting()
-        children = self.open[-1].children
-        if children and type(children[-1]) is str:
-            children[-1] += text
-        else:
-            children.append(text)
+class Page:
+    """A page as `nodes` in document order: elements, texts, and None where a comment or end tag parts texts.
+
+    `known_tags` lets pages from one site share the work of taking their tags apart.
+    """
+
+    def __init__(self, html: str, known_tags: dict | None = None):
+        self.document = Element("", {}, None, 0)
+        self.nodes = []
+        self._open, self._open_tags, self._to_reopen = [self.document], [""], []
+        self._push("html", {})
+        self._read(html.replace("\r\n", "\n").replace("\r", "\n"), {} if known_tags is None else known_tags)
+        self._pop_from(0)
+        self._elements = [node for node in self.nodes if type(node) is Element]
+
+    def inside(self, scope: Element) -> list[Element]:
+        """The elements within another, in document order."""
+        if scope is self.document:
+            return self._elements
+        return [node for node in self.nodes[scope.start : scope.end] if type(node) is Element]
 
-    def start(self, tag: str, attributes: dict[str, str], self_closing: bool) -> None:
-        if tag in ("html", "head", "body"):
-            self._start_frame(tag, attributes)
-            return
+    def text(self, element: Element, with_style: bool) -> str:
+        """The element's text nodes, each stripped, joined with nothing between. Scripts have none."""
+        kinds = (str, _StyleText) if with_style else (str,)
+        content = self.nodes[element.start : element.end]
+        return "".join([node.strip(WHITE_SPACE) for node in content if type(node) in kinds])
+
+    def next_sibling(self, element: Element, tag: str | None) -> Element | None:
+        """The first later sibling element with this tag, or with any tag."""
+        for index in range(element.end, element.parent.end):
+            node = self.nodes[index]
+            if type(node) is Element and node.parent is element.parent and tag in (None, node.tag):
+                return node
+        return None
+
+    def _read(self, html: str, known_tags: dict) -> None:
+        nodes, open_tags = self.nodes, self._open_tags
+        for text, raw_tag, raw_attributes, raw_text, source in _TEXT_THEN_MARKUP.findall(html):
+            if text:
+                if self._to_reopen:
+                    self._reopen_formatting()
+                text = _decode(text) if "&" in text else text
+                nodes.append(nodes.pop() + text if type(nodes[-1]) is str else text)
+            if source:
+                is_end, tag, attributes = known_tags.get(source) or known_tags.setdefault(source, _split_tag(source))
+                if tag in _FRAMES:
+                    if not is_end:
+                        self._start_frame(tag, attributes)
+                elif not is_end:
+                    self._start(tag, attributes, source[-1] == "/")
+                elif tag == open_tags[-1] and not self._to_reopen:
+                    del open_tags[-1]
+                    self._open.pop().end = len(nodes)
+                    nodes.append(None)
+                else:
+                    self._end(tag)
+            elif raw_tag:
+                self._add_raw(raw_tag.lower(), _attributes(raw_attributes), raw_text)
+            else:
+                nodes.append(None)
+
+    def _start(self, tag: str, attributes: dict[str, str], self_closing: bool) -> None:
         if tag in _IMPLIED_ENDS:
-            if tag in _TABLE_PARTS and "table" not in self.open_tags:
+            if tag in _TABLE_PARTS and "table" not in self._open_tags:
                 return
             for ended, shields in _IMPLIED_ENDS[tag]:
                 self._close(ended, shields)
         if tag in _ENDS_PARAGRAPH:
-            if "p" in self.open_tags:
+            if "p" in self._open_tags:
                 self._close(("p",), _PARAGRAPH_SCOPE)
-            if tag in _HEADINGS and self.open_tags[-1] in _HEADINGS:
-                self._close(_HEADINGS, ())
+            if tag in _HEADINGS and self._open_tags[-1] in _HEADINGS:
+                self._pop_from(-1)
         else:
             if tag == "a":
                 self._end_formatting("a")
-            if self.to_reopen:
+            if self._to_reopen:
                 self._reopen_formatting()
-        if tag in _VOID or (self_closing and (tag == "svg" or "svg" in self.open_tags)):
-            Element(tag, attributes, self.open[-1])
+        if tag in _VOID or (self_closing and (tag == "svg" or "svg" in self._open_tags)):
+            self.nodes.append(Element(tag, attributes, self._open[-1], len(self.nodes) + 1))
         else:
             self._push(tag, attributes)
 
-    def end(self, tag: str) -> None:
-        if tag in ("html", "body"):
-            return
-        if tag == self.open_tags[-1] and not self.to_reopen:
-            del self.open[-1], self.open_tags[-1]
-        elif tag in _FORMATTING:
+    def _end(self, tag: str) -> None:
+        if tag in _FORMATTING:
             self._end_formatting(tag)
         elif not self._close(_HEADINGS if tag in _HEADINGS else (tag,), _END_SCOPES.get(tag, _BLOCKS)):
             if tag in ("p", "br"):
-                Element(tag, {}, self.open[-1])
+                self._add_raw(tag, {}, "")
 
     def _start_frame(self, tag: str, attributes: dict[str, str]) -> None:
         """A repeated `html` or `body` tag only adds attributes. What precedes the body hangs from `html`."""
-        if tag in self.open_tags:
-            element = self.open[self.open_tags.index(tag)]
+        if tag in self._open_tags:
+            element = self._open[self._open_tags.index(tag)]
             element.attributes = attributes | element.attributes
-        elif tag == "body" and len(self.open) == 1:
+        elif tag == "body" and self._open_tags[-1] == "html":
             self._push(tag, attributes)
 
+    def _add_raw(self, tag: str, attributes: dict[str, str], text: str) -> None:
+        self._push(tag, attributes)
+        if tag != "script":
+            self.nodes.append(_StyleText(text) if tag == "style" else _decode(text))
+        self._pop_from(-1)
+
     def _push(self, tag: str, attributes: dict[str, str]) -> None:
-        self.open.append(Element(tag, attributes, self.open[-1]))
-        self.open_tags.append(tag)
+        element = Element(tag, attributes, self._open[-1], len(self.nodes) + 1)
+        self.nodes.append(element)
+        if len(self._open) < _DEEPEST:
+            self._open.append(element)
+            self._open_tags.append(tag)
+
+    def _pop_from(self, depth: int) -> None:
+        for element in self._open[depth:]:
+            element.end = len(self.nodes)
+        del self._open[depth:], self._open_tags[depth:]
+        self.nodes.append(None)
 
     def _close(self, tags, shields) -> bool:
         """Close the innermost open element among `tags` and all inside it, unless a shield is in the way."""
-        for depth in range(len(self.open) - 1, 0, -1):
-            tag = self.open_tags[depth]
+        for depth in range(len(self._open) - 1, 1, -1):
+            tag = self._open_tags[depth]
             if tag in tags:
-                cut_short = [element for element in self.open[depth + 1 :] if element.tag in _FORMATTING]
-                leaves_cell = not _CELLS.isdisjoint(self.open_tags[depth:])
-                self.to_reopen = [] if leaves_cell else cut_short + self.to_reopen
-                del self.open[depth:], self.open_tags[depth:]
+                cut_short = [element for element in self._open[depth + 1 :] if element.tag in _FORMATTING]
+                leaves_cell = not _CELLS.isdisjoint(self._open_tags[depth:])
+                self._to_reopen = [] if leaves_cell else cut_short + self._to_reopen
+                self._pop_from(depth)
                 return True
             if tag in shields:
                 break
         return False
 
     def _end_formatting(self, tag: str) -> None:
-        waiting = [element for element in self.to_reopen if element.tag == tag]
+        waiting = [element for element in self._to_reopen if element.tag == tag]
         if waiting:
-            self.to_reopen.remove(waiting[-1])
-        elif tag in self.open_tags and not self._close((tag,), _BLOCKS):
-            depth = len(self.open) - 1 - self.open_tags[::-1].index(tag)
-            if _SCOPE.isdisjoint(self.open_tags[depth:]):
-                del self.open[depth], self.open_tags[depth]
+            self._to_reopen.remove(waiting[-1])
+        elif tag in self._open_tags and not self._close((tag,), _BLOCKS):
+            depth = len(self._open) - 1 - self._open_tags[::-1].index(tag)
+            if _SCOPE.isdisjoint(self._open_tags[depth:]):
+                self._open.pop(depth).end = len(self.nodes)
+                del self._open_tags[depth]
+                self.nodes.append(None)
 
     def _reopen_formatting(self) -> None:
         """Formatting that was cut short by another element's end goes on, at most three of a kind."""
         reopened = []
-        for element in self.to_reopen:
+        for element in self._to_reopen:
             if reopened.count((element.tag, element.attributes)) < 3:
                 reopened.append((element.tag, element.attributes))
                 self._push(element.tag, element.attributes)
-        self.to_reopen = []
+        self._to_reopen = []
 
 
 def _decode(text: str) -> str:
     """Decode entities. Endless numeric ones are shortened first, as Python refuses to convert them."""
-    return unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
+    return unescape(_LONG_NUMBER.sub(r"&#\1", text))
 
 
 def _decode_in_attribute(entity: re.Match) -> str:
@@ -226,20 +259,6 @@ def _attributes(source: str) -> dict[str, str]:
     return found
 
 
-def parse(html: str) -> Element:
-    """The document node of a page. Any text is a valid page."""
-    tree = _Tree()
-    tokens = _TOKEN.findall(html.replace("\r\n", "\n").replace("\r", "\n"))
-    for text, raw_tag, raw_attributes, raw_text, slash, tag, attributes in tokens:
-        if slash:
-            tree.end(tag.lower())
-        elif tag:
-            tree.start(tag.lower(), _attributes(attributes) if attributes else {}, attributes[-1:] == "/")
-        elif text:
-            tree.add_text(_decode(text))
-        elif raw_tag:
-            element = Element(raw_tag.lower(), _attributes(raw_attributes), tree.open[-1])
-            element.children.append(_decode(raw_text) if element.tag in ("title", "textarea") else raw_text)
-        else:
-            tree.open[-1].children.append(None)
-    return tree.document
+def _split_tag(source: str) -> tuple[bool, str, dict[str, str]]:
+    slash, name, attributes = _TAG.match(source).groups()
+    return bool(slash), name.lower(), _attributes(attributes)

@@ -20,11 +20,11 @@ def strip(text: Column | str) -> Column:
 
 def squeeze(text: Column | str) -> Column:
     """Remove all Unicode white space."""
-    return F.regexp_replace(text, r"\p{IsWhite_Space}+", "")
+    return F.translate(text, WHITE_SPACE, "")
 
 
 def null_if_empty(text: Column | str) -> Column:
-    return F.when(column(text) != "", column(text))
+    return F.nullif(text, F.lit(""))
 
 
 def null_if_blank(text: Column | str) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from flatledger.functions.text import column, null_if_blank, squeeze
+from flatledger.functions.text import column, null_if_blank, null_if_empty, squeeze
 from flatledger.schema import ADDRESS_LEVELS
 
 MONEY = "decimal(14,2)"
@@ -15,13 +15,13 @@ LOWEST_CREDIBLE_RATE = 2000
 
 def whole_number(text: Column, max_digits: int, dtype: str = "int") -> Column:
     """The value of one to `max_digits` ASCII digits."""
-    return F.when(text.rlike(rf"\A[0-9]{{1,{max_digits}}}\z"), text.try_cast(dtype))
+    return null_if_empty(F.regexp_extract(text, rf"\A[0-9]{{1,{max_digits}}}\z", 0)).cast(dtype)
 
 
 def _amount(text: Column | str, unit: str, dtype: str) -> Column:
     """Digits with up to two decimals after a comma or point, followed by exactly `unit`."""
-    digits = F.regexp_extract(squeeze(text), rf"\A([0-9]++(?:[.,][0-9]{{1,2}})?){unit}\z", 1)
-    return F.when(digits != "", F.replace(digits, F.lit(","), F.lit(".")).try_cast(dtype))
+    with_point = F.replace(squeeze(text), F.lit(","), F.lit("."))
+    return null_if_empty(F.regexp_extract(with_point, rf"\A([0-9]++(?:\.[0-9]{{1,2}})?){unit}\z", 1)).try_cast(dtype)
 
 
 def money(text: Column | str) -> Column:
@@ -42,8 +42,8 @@ def room_count(text: Column | str) -> Column:
 
 def floor_number(text: Column | str) -> Column:
     """The floor in `3`, `3/5` or `-1`. The ground floor, `parter`, is 0."""
-    level = F.substring_index(squeeze(text), "/", 1)
-    return F.when(level == "parter", 0).when(level.rlike(r"\A-?[0-9]{1,3}\z"), level.try_cast("int"))
+    level = null_if_empty(F.regexp_extract(squeeze(text), r"\A(parter|-?[0-9]{1,3})(?:/|\z)", 1))
+    return F.replace(level, F.lit("parter"), F.lit("0")).cast("int")
 
 
 def yes_or_no(text: Column | str) -> Column:

@@ -52,18 +52,22 @@ def score(rows: DataFrame, path: str) -> DataFrame:
 
 def evaluate(scored: DataFrame) -> DataFrame:
     """The area under the ROC curve, and the mean risk beside the share that really ended."""
-    bins = (
-        scored.dropna(subset="ended")
-        .groupBy(F.floor(F.col("risk") * RISK_BINS).alias("bin"))
-        .agg(F.count_if("ended").alias("ended"), F.count_if(~F.col("ended")).alias("stayed"), F.sum("risk").alias("risk"))
-    )
-    outranked = F.sum("stayed").over(Window.orderBy("bin")) - F.col("stayed") / 2
-    n_rows = F.sum("ended") + F.sum("stayed")
-    return bins.withColumn("outranked", outranked).agg(
-        n_rows.alias("n_test_rows"),
-        F.try_divide(F.try_divide(F.sum(F.col("ended") * F.col("outranked")), F.sum("ended")), F.sum("stayed")).alias("auc"),
-        (F.sum("risk") / n_rows).alias("mean_risk"),
-        (F.sum("ended") / n_rows).alias("ended_share"),
+    bins = scored.dropna(subset="ended").groupBy(F.floor(F.col("risk") * RISK_BINS).alias("bin"))
+    counts = bins.agg(F.count_if("ended").alias("ended"), F.count("*").alias("n"), F.sum("risk").alias("risk"))
+
+    def add_bin(lower: Column, this: Column) -> Column:
+        """An advert that ended outranks those that stayed in lower bins, and half of those in its own."""
+        stayed = this.n - this.ended
+        outranked = lower.outranked + this.ended * (lower.stayed + stayed / 2)
+        return F.struct((lower.stayed + stayed).alias("stayed"), outranked.alias("outranked"))
+
+    nothing = F.struct(F.lit(0.0).alias("stayed"), F.lit(0.0).alias("outranked"))
+    auc = F.aggregate(F.sort_array(F.collect_list(F.struct("bin", "ended", "n"))), nothing, add_bin)
+    return counts.agg(
+        F.sum("n").alias("n_test_rows"),
+        F.try_divide(auc.outranked, auc.stayed * F.sum("ended")).alias("auc"),
+        (F.sum("risk") / F.sum("n")).alias("mean_risk"),
+        (F.sum("ended") / F.sum("n")).alias("ended_share"),
     )
 
 

@@ -79,7 +79,7 @@ def first_per_id(valid_cards: DataFrame) -> DataFrame:
 
 def pinned_links(link_files: DataFrame) -> DataFrame:
     """The non-empty lines of each link file as `url`, not stripped, with their `pos` in the file."""
-    keys = [name for name in link_files.columns if name != "content"]
+    keys = [name for name in RUN if name in link_files.columns]
     return link_files.select(*keys, F.posexplode(lines("content")).alias("pos", "url")).where(F.col("url") != "")
 
 
@@ -96,6 +96,12 @@ def merge_links(pinned: DataFrame, found: DataFrame) -> DataFrame:
     return links.withColumn("source", F.when(F.col("place.result_page") == 0, "file").otherwise("found"))
 
 
+def investment_urls(links: DataFrame, portal: Portal) -> DataFrame:
+    """Each link as `investment_url`, with the `url` under which its pages are captured."""
+    url = with_price_cap("url", portal.investment_price_cap).alias("url")
+    return links.select(*RUN, "origin", F.col("url").alias("investment_url"), url)
+
+
 def page_through(links: DataFrame, pages: DataFrame, portal: Portal) -> DataFrame:
     """The pages of the linked investments. Those up to the first one that `is_last` are `reached`."""
     button = F.col("investment.next_button")
@@ -104,13 +110,8 @@ def page_through(links: DataFrame, pages: DataFrame, portal: Portal) -> DataFram
         *RUN, "url", "page_no", is_last.alias("is_last"), "investment.hrefs"
     )
     stops = captured.where("is_last").groupBy(*RUN, "url").agg(F.min("page_no").alias("last_page"))
-    wanted = links.select(
-        *RUN,
-        "origin",
-        F.col("url").alias("investment_url"),
-        with_price_cap("url", portal.investment_price_cap).alias("url"),
-    )
-    paged = join_lookup(captured, wanted.join(stops, [*RUN, "url"], "left"), [*RUN, "url"], ["page_no"])
+    wanted = investment_urls(links, portal).join(stops, [*RUN, "url"], "left")
+    paged = join_lookup(captured, wanted, [*RUN, "url"], ["page_no"])
     return paged.withColumn("reached", F.isnull("last_page") | (F.col("page_no") <= F.col("last_page")))
 
 
@@ -148,7 +149,8 @@ def _rejects(rows: DataFrame, feed: str, link: str, reason: Column) -> DataFrame
 class Crawl:
     """The stages of a set of runs. Each is computed when first asked for, and once if several others use it.
 
-    `pages` holds the parsed counting captures, of at least the kinds that the wanted stages read.
+    `pages` holds the parsed counting captures, of at least the kinds that the wanted stages read. `link_files`
+    pins investments to a search or, if it has a crawl date, to one run; only the multi feed needs it.
     """
 
     def __init__(
@@ -167,7 +169,7 @@ class Crawl:
     @cached_property
     def _counted_runs(self) -> Measured:
         counters = pages_by_url(self.pages, "search", "counter_url").select(*RUN, "counter_url", "counter")
-        runs = read_counter(self._runs.join(counters, [*RUN, "counter_url"], "left")).drop("counter")
+        runs = read_counter(self._runs.join(counters, [*RUN, "counter_url"], "left"))
         return measure(runs, most_pages=F.max("n_pages"), dates=F.collect_set("crawl_date"))
 
     @property
@@ -188,7 +190,7 @@ class Crawl:
     def result_pages(self) -> DataFrame:
         """The planned result pages, with the cards of those that were `captured`."""
         most_pages = self._counted_runs.metrics["most_pages"] or 0
-        planned = plan_result_pages(self.runs.drop("counter_url"), most_pages, self.portal)
+        planned = plan_result_pages(self.runs.drop("counter_url", "counter"), most_pages, self.portal)
         found = planned.join(pages_by_url(self.pages, "search").drop("counter"), [*RUN, "url"], "left")
         return materialize(found.withColumn("captured", F.isnotnull("cards")))
 
@@ -218,7 +220,8 @@ class Crawl:
     @cached_property
     def investments(self) -> DataFrame:
         """Each run's investments: those pinned to its search and those that its result pages show."""
-        pinned = self.runs.select(*RUN, "origin").join(pinned_links(self.link_files), "search_id")
+        links = pinned_links(self.link_files)
+        pinned = self.runs.select(*RUN, "origin").join(links, [name for name in RUN if name in links.columns])
         return materialize(merge_links(pinned, found_links(self.result_pages)))
 
     @cached_property
@@ -271,12 +274,11 @@ class Crawl:
     def needed_pages(self) -> DataFrame:
         """The distinct pages that the captured ones lead to."""
         page_one = F.lit(1)
-        opened = self.investments.withColumn("url", with_price_cap("url", self.portal.investment_price_cap))
         needs = [
             (self.runs, "search", "counter_url", page_one),
             (self.result_pages, "search", "url", page_one),
             (self.cards.dropna(subset="address"), "offer", "link", page_one),
-            (opened, "investment", "url", page_one),
+            (investment_urls(self.investments, self.portal), "investment", "url", page_one),
             (self.paging.where("reached and not is_last"), "investment", "url", F.try_add("page_no", page_one)),
             (self.unit_links, "unit", "link", page_one),
         ]

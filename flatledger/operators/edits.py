@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from flatledger.functions.text import null_if_empty
 from flatledger.functions.values import MONEY, hundredths, money
-from flatledger.operators.diff import align, classify
-from flatledger.operators.skew import number_rows
-from flatledger.operators.snapshots import advert_timeline, calendar, listings_of, single_first
+from flatledger.operators.diff import align, classify, sides_of
+from flatledger.operators.skew import first_per_key, number_rows
+from flatledger.operators.snapshots import advert_timeline, calendar, listings_of, single_first, with_ids
 from flatledger.schema import COMPARISON, LISTING_COLUMNS, MULTI, SERIES, SINGLE, SNAPSHOT
 from flatledger.sources.scratch import materialize
 
@@ -25,6 +25,14 @@ def healthy_comparisons(health: DataFrame) -> DataFrame:
     return paired.dropna(subset="previous_date").select(*COMPARISON, "n_skipped")
 
 
+def aligned_listings(stored: DataFrame, comparisons: DataFrame) -> DataFrame:
+    """The listings of both snapshots of each comparison, side by side."""
+    advert = [*COMPARISON, "id"]
+    listings = first_per_key(with_ids(sides_of(stored, comparisons)), [*advert, "is_new"], ["line_no"])
+    new, old = (listings.where(side).select(*COMPARISON, *LISTING_COLUMNS) for side in ("is_new", "not is_new"))
+    return align(new, old, advert)
+
+
 def reconcile_feeds(stored: DataFrame, manifest: DataFrame) -> DataFrame:
     """The changes between a search's consecutive dates, with both feeds merged into one listing per id."""
     feed = F.col("feed")

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructField, StructType
 
 from flatledger.functions import fields, markup
 from flatledger.functions.fields import Field
-from flatledger.functions.markup import parse
+from flatledger.functions.markup import Page
 from flatledger.functions.urls import origin_of, resolve_link
 from flatledger.operators.skew import use_all_cores
 
@@ -37,12 +37,13 @@ def extract(pages: DataFrame, wanted: dict[str, Field], chosen_by: str | None =
         for batch in batches:
             values = {name: [None] * batch.num_rows for name in wanted}
             choices = batch[chosen_by].to_pylist() if chosen_by else None
+            known_tags = {}
             for row, html in enumerate(batch["html"]):
                 names = wanted.keys() & {choices[row]} if choices else wanted
                 if names and html.is_valid:
-                    document = parse(html.as_py().decode("utf-8", "replace"))
+                    page = Page(html.as_py().decode("utf-8", "replace"), known_tags)
                     for name in names:
-                        values[name][row] = wanted[name].read(document)
+                        values[name][row] = wanted[name].read(page, page.document)
             found = [pa.array(values[name], arrow_types[name]) for name in wanted]
             yield pa.RecordBatch.from_arrays([*batch.select(kept_names).columns, *found], names=schema.names)
 

@@ -14,7 +14,7 @@ from flatledger.functions.urls import first_param
 from flatledger.functions.values import money, rate, typed, whole_number
 from flatledger.operators.skew import first_per_key, join_lookup
 from flatledger.operators.snapshots import complete_snapshots, listings_of, rows_of, single_first, with_ids
-from flatledger.schema import ADDRESS_LEVELS, CITY, LISTING_COLUMNS
+from flatledger.schema import ADDRESS_LEVELS, CITY, LISTING_COLUMNS, SNAPSHOT
 
 _VALUES = ["price", "area", "rate", "rooms", "floor", "elevator", *ADDRESS_LEVELS, "title", "link"]
 
@@ -33,24 +33,19 @@ def filter_rows(rows: DataFrame, price_cap: int, province: str, city: str) -> Da
 
 def market(stored: DataFrame, manifest: DataFrame) -> DataFrame:
     """One row per date and id."""
-    listings = listings_of(stored, complete_snapshots(manifest))
-    return _as_adverts(first_per_key(listings, ["snapshot_date", "id"], _preference()))
+    return _choose_listings(stored, manifest, ["snapshot_date", "id"], [])
 
 
 def market_with_reach(stored: DataFrame, manifest: DataFrame) -> DataFrame:
     """`market` with `n_searches`, the number of searches that list the advert on that date."""
-    listings = listings_of(stored, complete_snapshots(manifest))
-    values = F.struct("search_id", "feed", *(name for name in _VALUES if name != "rate"))
-    merged = listings.groupBy("snapshot_date", "id").agg(
-        F.min_by(values, F.struct(*_preference())).alias("chosen"), F.count_distinct("search_id").alias("n_searches")
-    )
-    return _as_adverts(merged.select("*", "chosen.*"), "n_searches")
+    advert = ["snapshot_date", "id"]
+    reach = sightings(stored, manifest).groupBy(*advert).agg(F.count_distinct("search_id").alias("n_searches"))
+    return market(stored, manifest).join(reach, advert).select(*advert, "search_id", "feed", "n_searches", *_VALUES)
 
 
 def latest_adverts(stored: DataFrame, manifest: DataFrame) -> DataFrame:
     """One row per id: its row of `market` with the latest date."""
-    listings = listings_of(stored, complete_snapshots(manifest))
-    return _as_adverts(first_per_key(listings, ["id"], [F.desc("snapshot_date"), *_preference()]))
+    return _choose_listings(stored, manifest, ["id"], [F.desc("snapshot_date")])
 
 
 def sightings(stored: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -60,7 +55,8 @@ def sightings(stored: DataFrame, manifest: DataFrame) -> DataFrame:
 
 def market_dates(stored: DataFrame, manifest: DataFrame) -> list[date]:
     """The dates of `market` in order."""
-    return sorted(sightings(stored, manifest).agg(F.collect_set("snapshot_date")).first()[0])
+    listing = with_ids(stored).select(*SNAPSHOT).distinct().join(complete_snapshots(manifest), SNAPSHOT)
+    return sorted(listing.agg(F.collect_set("snapshot_date")).first()[0])
 
 
 def on_latest_date(stored: DataFrame, manifest: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -85,11 +81,11 @@ def match_searches(searches: DataFrame, adverts: DataFrame, own_results: DataFra
     return flagged.select("search_id", "id", "price", "link", "in_own_results")
 
 
-def _preference() -> list[Column]:
-    return [money("price").isNull(), single_first(), F.col("search_id")]
-
-
-def _as_adverts(chosen: DataFrame, *extra: str) -> DataFrame:
-    """Text is turned into values last, when only the chosen listings are left."""
-    rated = typed_rows(chosen).withColumn("rate", rate(F.col("price"), F.col("area")))
-    return rated.select("snapshot_date", "id", "search_id", "feed", *extra, *_VALUES)
+def _choose_listings(stored: DataFrame, manifest: DataFrame, key: list[str], first_by: list[Column]) -> DataFrame:
+    # Price and area are read before the choice: after it, every filter on the rate would read them again.
+    amounts = ["price", "area"]
+    listings = listings_of(stored, complete_snapshots(manifest)).withColumns({name: typed(name) for name in amounts})
+    chosen = first_per_key(listings, key, [*first_by, F.isnull("price"), single_first(), "search_id"])
+    rated = chosen.withColumn("rate", rate(F.col("price"), F.col("area")))
+    values = [name if name in amounts else typed(name) for name in _VALUES]
+    return rated.select("snapshot_date", "id", "search_id", "feed", *values)

@@ -7,7 +7,14 @@ from flatledger.functions import fields, labels
 from flatledger.functions.values import money
 from flatledger.operators.crawl import ALL_KINDS, Crawl
 from flatledger.operators.extract import unnest
-from flatledger.operators.pages import CAPTURE, counting_captures, fetch_outcomes, labelled_facts, parse_pages
+from flatledger.operators.pages import (
+    CAPTURE,
+    counting_captures,
+    fetch_outcomes,
+    good_page_values,
+    labelled_facts,
+    parse_pages,
+)
 from flatledger.operators.skew import join_lookup
 from flatledger.operators.snapshots import calendar, with_ids
 from flatledger.portal import Portal
@@ -102,17 +109,10 @@ def label_census(pairs: DataFrame) -> DataFrame:
 
 def selector_health(captures: DataFrame, portal: Portal) -> DataFrame:
     """Per crawl date, kind and mark: the share of successfully fetched pages on which it matches."""
-    selectors = {kind: portal.selectors(kind) for kind in ALL_KINDS}
     wanted = {
-        kind: fields.record(**{mark: fields.count(selector) for mark, selector in marks.items()})
-        for kind, marks in selectors.items()
+        kind: {mark: fields.count(selector) for mark, selector in portal.selectors(kind).items()} for kind in ALL_KINDS
     }
-    as_maps = [
-        F.when(F.col("kind") == kind, F.map_from_arrays(F.lit(list(marks)), F.array(f"{kind}.*")))
-        for kind, marks in selectors.items()
-    ]
-    pages = parse_pages(captures, wanted).where("http_status = 200")
-    matches = pages.select("crawl_date", "kind", F.explode(F.coalesce(*as_maps)).alias("mark", "n"))
+    matches = good_page_values(captures, wanted, "mark", "n")
     health = matches.groupBy("crawl_date", "kind", "mark").agg(
         F.count("*").alias("n_pages"), F.count_if(F.col("n") > 0).alias("n_matched"), F.sum("n").alias("n_elements")
     )

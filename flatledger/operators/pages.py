@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatledger.functions import labels
-from flatledger.functions.fields import Field, attribute, every, first, record, sibling, text
+from flatledger.functions.fields import Field, attribute, every, first, named, record, sibling, text
 from flatledger.functions.text import drop_leading
 from flatledger.operators.extract import extract
 from flatledger.operators.skew import first_per_key
@@ -83,6 +83,12 @@ def parse_pages(captures: DataFrame, wanted: dict[str, Field]) -> DataFrame:
     return counting_captures(parse_captures(captures, wanted))
 
 
+def good_page_values(captures: DataFrame, wanted: dict[str, dict[str, Field]], name: str, value: str) -> DataFrame:
+    """One row per page whose counting capture has status 200 and field wanted of its kind, as `name` and `value`."""
+    pages = parse_pages(captures, {kind: named(fields) for kind, fields in wanted.items()})
+    return pages.where("http_status = 200").select(*PAGE, "capture_id", F.explode(F.coalesce(*wanted)).alias(name, value))
+
+
 def pages_by_url(pages: DataFrame, kind: str, url: str = "url") -> DataFrame:
     """The fields of the parsed pages of one kind, keyed by run and url."""
     chosen = pages.where((F.col("kind") == kind) & (F.col("page_no") == 1))

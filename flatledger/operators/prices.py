@@ -1,5 +1,7 @@
 """Price statistics and indices over the rows of `operators.market`."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -8,18 +10,17 @@ from pyspark.sql import functions as F
 from flatledger.functions.values import SQUARE_METRES, exact_rate, hundredths
 from flatledger.operators.skew import aggregate_with_medians, join_lookup, top_per_key
 from flatledger.schema import CITY, DISTRICT
-from flatledger.sources.scratch import materialize
+from flatledger.sources.scratch import materialize, measure
 
 
 def location_rollup(adverts: DataFrame) -> DataFrame:
     """Supply and prices per date, overall and per province, city and district. Prices are of rated rows."""
-    narrow = materialize(
-        adverts.select("snapshot_date", *DISTRICT, "rate", F.when(F.isnotnull("rate"), F.col("price")).alias("price"))
-    )
-    levels = narrow.select("*", F.posexplode(F.lit(["all", *DISTRICT])).alias("depth", "level"))
+    price = F.when(F.isnotnull("rate"), F.col("price")).alias("price")
+    narrow, names = measure(adverts.select("snapshot_date", *DISTRICT, "rate", price)), ["all", *DISTRICT]
+    levels = narrow.rows.select("*", F.posexplode(F.lit(names)).alias("depth", "level"))
     places = {name: F.when(F.col("depth") > index, F.col(name)) for index, name in enumerate(DISTRICT)}
     return aggregate_with_medians(
-        levels.withColumns(places).drop("depth"),
+        replace(narrow, rows=levels.withColumns(places).drop("depth"), n_rows=narrow.n_rows * len(names)),
         ["snapshot_date", "level", *DISTRICT],
         {"median_price": "price", "median_rate": "rate"},
         F.count("*").alias("n_adverts"),
@@ -31,7 +32,7 @@ def location_rollup(adverts: DataFrame) -> DataFrame:
 
 def city_trend(adverts: DataFrame) -> DataFrame:
     """Each city's median rate per date, against the week before and averaged over four weeks."""
-    rated = adverts.select(*CITY, "snapshot_date", "rate").dropna()
+    rated = measure(adverts.select(*CITY, "snapshot_date", "rate").dropna())
     weeks = aggregate_with_medians(
         rated, [*CITY, "snapshot_date"], {"median_rate": "rate"}, F.count("*").alias("n_adverts")
     )
@@ -120,10 +121,10 @@ def repeat_index(adverts: DataFrame) -> DataFrame:
 
 def bargains(adverts: DataFrame, per_district: int) -> DataFrame:
     """Each district's adverts with the lowest rates, against the district's median rate."""
-    rated = materialize(adverts.dropna(subset=[*DISTRICT, "rate"]).select(*DISTRICT, "id", "price", "area", "rate", "link"))
-    medians = aggregate_with_medians(rated.select(*DISTRICT, "rate"), DISTRICT, {"district_median": "rate"})
+    rated = measure(adverts.dropna(subset=[*DISTRICT, "rate"]).select(*DISTRICT, "id", "price", "area", "rate", "link"))
+    medians = aggregate_with_medians(rated, DISTRICT, {"district_median": "rate"})
     order = [exact_rate(F.col("price"), F.col("area")), "id"]
-    cheapest = top_per_key(rated, DISTRICT, order, per_district, "bargain_rank").join(medians, DISTRICT)
+    cheapest = top_per_key(rated.rows, DISTRICT, order, per_district, "bargain_rank").join(medians, DISTRICT)
     ratio = (F.col("rate") / F.col("district_median")).alias("ratio")
     return cheapest.select(*DISTRICT, "bargain_rank", "id", "price", "area", "rate", "district_median", ratio, "link")
 

@@ -60,7 +60,7 @@ def _similar_word_sets(titles: DataFrame, threshold: Fraction) -> DataFrame:
     """Each pair of different titles that reaches the threshold, once."""
     keyed = measure(_rarest_first(titles).withColumn("key", F.explode(_meeting_keys(threshold))))
     others = keyed.rows.withColumnsRenamed({"title": "other_title", "words": "other_words"})
-    met = salted_join(keyed, others, ["place", "key"], ["title"], slice_rows=PAIRING_SLICE).where("title < other_title")
+    met = salted_join(keyed, others, ["key"], ["title"], slice_rows=PAIRING_SLICE).where("title < other_title")
     shared = F.array_size(F.array_intersect("words", "other_words")).cast("bigint")
     either = F.array_size("words") + F.array_size("other_words") - shared
     similar = met.where(shared * threshold.denominator >= either * threshold.numerator)
@@ -68,11 +68,13 @@ def _similar_word_sets(titles: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _rarest_first(titles: DataFrame) -> DataFrame:
-    """The titles with their words ordered by how many of the district's titles use them."""
-    uses = titles.select("title", "place", F.explode("words").alias("word"))
-    counted = join_lookup(uses, uses.groupBy("place", "word").count(), ["place", "word"], ["title"])
-    ordered = F.sort_array(F.collect_list(F.struct("count", "word"))).word
-    return counted.groupBy("title", "place").agg(ordered.alias("words"))
+    """The titles with their words ordered by how many of the district's titles use them.
+
+    Each word becomes a 64-bit hash of place and word, so titles of different districts have none in common.
+    """
+    uses = titles.withColumn("word", F.explode("words")).select("title", F.xxhash64("place", "word").alias("word"))
+    counted = join_lookup(uses, uses.groupBy("word").count(), ["word"], ["title"])
+    return counted.groupBy("title").agg(F.sort_array(F.collect_list(F.struct("count", "word"))).word.alias("words"))
 
 
 def _meeting_keys(threshold: Fraction) -> Column:

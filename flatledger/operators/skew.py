@@ -72,7 +72,7 @@ def salted_join(
     rows = rows.rows if isinstance(rows, Measured) else rows
     if hot is None:
         return rows.join(other, keys, how)
-    other = other.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
+    other = other.withColumns({key: F.col(key).cast(dict(rows.dtypes)[key]) for key in keys})
     n_slices = F.coalesce("_n_slices", F.lit(1))
     sliced = hot.mark(rows).withColumn("_slice", F.pmod(F.xxhash64(*spread_by), n_slices))
     copied = hot.mark(other).withColumn("_slice", F.explode(F.sequence(F.lit(0), n_slices - 1)))
@@ -119,14 +119,13 @@ def number_rows(rows: DataFrame, group: list[str], order: list[Column | str], na
 
 
 def aggregate_with_medians(
-    rows: DataFrame, group: list[str], medians: dict[str, str], *aggregates: Column
+    stored: Measured, group: list[str], medians: dict[str, str], *aggregates: Column
 ) -> DataFrame:
     """Group the rows, with `aggregates` and the exact medians named in `medians` (result: column).
 
     Spark's own median holds a group's values in one task's memory. Hot groups are sorted across tasks
     instead, and only their middle rows are kept.
     """
-    stored = measure(rows)
     in_memory = [F.median(column).alias(name) for name, column in medians.items()]
     hot = find_hot_keys(stored, group)
     if hot is None:

@@ -19,6 +19,15 @@ def snapshot_diff(spark: SparkSession, source: str) -> DataFrame:
     return diff_stored(stored, latest_comparisons(manifest))
 
 
+def aligned_snapshots(spark: SparkSession, source: str) -> DataFrame:
+    """Put each series' two latest complete snapshots side by side, to see in full what lies behind a change.
+
+    There is one row per id, from its first row on either side. Columns end in `_new` and `_old`.
+    """
+    stored, manifest = read_store(spark, source)
+    return edits.aligned_listings(stored, latest_comparisons(manifest))
+
+
 def diff_history(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Backfill the change log: compare every complete snapshot with the one before it in its series.
 

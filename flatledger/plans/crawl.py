@@ -9,8 +9,8 @@ from flatledger.operators import crawl as steps
 from flatledger.operators import pages
 from flatledger.operators.crawl import ALL_KINDS, MULTI_KINDS, SINGLE_KINDS, Crawl
 from flatledger.portal import DEFAULT_PORTAL, Portal
-from flatledger.schema import LISTING_HEADERS, RUN
-from flatledger.sources.files import each_date, write_csv, write_lines, write_table
+from flatledger.schema import LISTING_HEADERS, RUN, RUN_TYPES
+from flatledger.sources.files import each_date, read_whole_files, write_csv, write_lines, write_table
 from flatledger.sources.inputs import read_table
 from flatledger.sources.scratch import materialize, output_folder
 
@@ -20,20 +20,17 @@ def open_crawl(
     source: str,
     kinds: list[str],
     portal: Portal,
-    with_pinned_links: bool = True,
     crawl_dates: list[date] | None = None,
+    link_files: DataFrame | None = None,
 ) -> Crawl:
     """The runs in `source`, on the given dates or on all, with their pages of these kinds parsed."""
     captures = read_table(spark, source, "captures")
     if crawl_dates is not None:
         captures = captures.where(F.col("crawl_date").isin(crawl_dates))
-    return Crawl(
-        runs=captures,
-        searches=read_table(spark, source, "searches"),
-        pages=pages.parse_pages(captures, pages.page_fields(portal, kinds)),
-        link_files=read_table(spark, source, "link_files") if with_pinned_links else None,
-        portal=portal,
-    )
+    if link_files is None and "investment" in kinds:
+        link_files = read_table(spark, source, "link_files")
+    parsed = pages.parse_pages(captures, pages.page_fields(portal, kinds))
+    return Crawl(captures, read_table(spark, source, "searches"), parsed, link_files, portal)
 
 
 def write_by_crawl_date(rows: DataFrame, crawl: Crawl, path: str) -> DataFrame:
@@ -67,6 +64,15 @@ def search_urls(
     return write_table(urls, f"{output_folder(spark, output)}/search_urls")
 
 
+def result_counters(spark: SparkSession, source: str, portal: Portal = DEFAULT_PORTAL) -> DataFrame:
+    """Show each run's result counter as captured and as understood, to explain missing or short snapshots.
+
+    `n_pages` is null where the counter is absent or unreadable.
+    """
+    runs = open_crawl(spark, source, ["search"], portal).runs
+    return runs.select(*RUN, "counter", "page_size", "total", "n_pages")
+
+
 def search_page_plan(
     spark: SparkSession, source: str, output: str | None = None, portal: Portal = DEFAULT_PORTAL
 ) -> DataFrame:
@@ -75,7 +81,7 @@ def search_page_plan(
     Writes `result_page_urls` for the fetcher, and the runs without a readable counter to `counter_rejects`.
     """
     output = output_folder(spark, output)
-    crawl = open_crawl(spark, source, ["search"], portal, with_pinned_links=False)
+    crawl = open_crawl(spark, source, ["search"], portal)
     write_table(crawl.counter_rejects, f"{output}/counter_rejects")
     plan = crawl.result_pages.select(*RUN, "result_page", "url", "page_size", "total", "n_pages", "captured")
     return write_table(plan, f"{output}/result_page_urls")
@@ -83,7 +89,7 @@ def search_page_plan(
 
 def advert_cards(spark: SparkSession, source: str, portal: Portal = DEFAULT_PORTAL) -> DataFrame:
     """Extract title, address, link and floor of every advert card on the planned result pages."""
-    return open_crawl(spark, source, ["search"], portal, with_pinned_links=False).cards
+    return open_crawl(spark, source, ["search"], portal).cards
 
 
 def offer_details(spark: SparkSession, source: str, portal: Portal = DEFAULT_PORTAL) -> DataFrame:
@@ -106,7 +112,7 @@ def single_snapshot(
     snapshot, since an empty one would end all its adverts. A rerun replaces its crawl dates.
     """
     output = output_folder(spark, output)
-    crawl = open_crawl(spark, source, SINGLE_KINDS, portal, with_pinned_links=False, crawl_dates=crawl_dates)
+    crawl = open_crawl(spark, source, SINGLE_KINDS, portal, crawl_dates)
     _write_snapshots(crawl.single_listings, crawl.runs_with_counter, crawl, f"{output}/single")
     write_by_crawl_date(crawl.single_rejects, crawl, f"{output}/single_rejects")
     return crawl.single_listings
@@ -123,11 +129,23 @@ def investment_link_list(
 
     Writes one text file per run to `link_lists`. A rerun replaces its crawl dates.
     """
-    crawl = open_crawl(spark, source, ["search"], portal, crawl_dates=crawl_dates)
+    crawl = open_crawl(spark, source, ["search"], portal, crawl_dates, read_table(spark, source, "link_files"))
     write_link_lists(crawl, f"{output_folder(spark, output)}/link_lists")
     return crawl.link_list
 
 
+def investment_urls(
+    spark: SparkSession, source: str, output: str | None = None, portal: Portal = DEFAULT_PORTAL
+) -> DataFrame:
+    """Build the address at which each run must open each of its investments, with the price cap applied.
+
+    Writes `investment_urls` for the fetcher.
+    """
+    crawl = open_crawl(spark, source, ["search"], portal, link_files=read_table(spark, source, "link_files"))
+    urls = steps.investment_urls(crawl.investments, portal).drop("origin")
+    return write_table(urls, f"{output_folder(spark, output)}/investment_urls")
+
+
 def investment_paging(spark: SparkSession, source: str, portal: Portal = DEFAULT_PORTAL) -> DataFrame:
     """Tell which captured pages of each investment count: those up to the first without a working next button."""
     paging = open_crawl(spark, source, ["search", "investment"], portal).paging
@@ -158,14 +176,18 @@ def multi_snapshot(
     output: str | None = None,
     crawl_dates: list[date] | None = None,
     portal: Portal = DEFAULT_PORTAL,
+    link_lists: str | None = None,
 ) -> DataFrame:
     """Build each run's snapshot of units by following its investments through their pages.
 
-    There is one row per unit link, so an id under two links stays twice. Writes one CSV per run to `multi`,
-    and what had to be dropped to `multi_rejects`. A rerun replaces its crawl dates.
+    The investments are those on the run's result pages and those in the search's link file or, if given, in
+    the run's text files under `link_lists`, as `investment_link_list` writes them. There is one row per unit
+    link, so an id under two links stays twice. Writes one CSV per run to `multi`, and what had to be dropped
+    to `multi_rejects`. A rerun replaces its crawl dates.
     """
     output = output_folder(spark, output)
-    crawl = open_crawl(spark, source, MULTI_KINDS, portal, crawl_dates=crawl_dates)
+    link_files = read_whole_files(spark, link_lists, RUN_TYPES) if link_lists else None
+    crawl = open_crawl(spark, source, MULTI_KINDS, portal, crawl_dates, link_files)
     _write_snapshots(crawl.numbered_multi_listings, crawl.runs, crawl, f"{output}/multi")
     write_by_crawl_date(crawl.multi_rejects, crawl, f"{output}/multi_rejects")
     return crawl.multi_listings
@@ -182,5 +204,5 @@ def crawl_rejects(
 
     Writes `rejects`. A rerun replaces its crawl dates.
     """
-    crawl = open_crawl(spark, source, ALL_KINDS, portal, crawl_dates=crawl_dates)
+    crawl = open_crawl(spark, source, ALL_KINDS, portal, crawl_dates)
     return write_by_crawl_date(crawl.rejects, crawl, f"{output_folder(spark, output)}/rejects")

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatledger.operators import snapshot_files
-from flatledger.operators.diff import order_changes
+from flatledger.operators.diff import diff_stored, order_changes
 from flatledger.operators.reports import render_pages
 from flatledger.operators.skew import number_rows
-from flatledger.operators.snapshots import latest_snapshots, rows_of
+from flatledger.operators.snapshots import latest_comparisons, latest_snapshots, rows_of
 from flatledger.schema import (
     CHANGE_COLUMNS,
     CHANGE_HEADERS,
@@ -89,5 +89,18 @@ def export_snapshot_csv(
     return snapshot_files.accepted(snapshot_files.parse_files(parts)).select(*SNAPSHOT, record_no, *LISTING_COLUMNS)
 
 
+def export_changes_csv(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Export each search's latest changes in both feeds as one CSV, in the order of its report.
+
+    Writes `latest_changes`, replacing the previous one. A search without changes gets only the header.
+    """
+    stored, manifest = read_store(spark, source)
+    comparisons = latest_comparisons(manifest)
+    ordered = order_changes(diff_stored(stored, comparisons), ["search_id"])
+    searches = comparisons.select("search_id").distinct()
+    write_csv(ordered, searches, "pos", CHANGE_HEADERS, f"{output_folder(spark, output)}/latest_changes")
+    return ordered.select("search_id", "pos", "feed", *CHANGE_COLUMNS)
+
+
 def _folder_files(files: DataFrame) -> DataFrame:
     return files.where(F.col("file_name").isin(snapshot_files.FOLDER_FILES))

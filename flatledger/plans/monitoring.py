@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flatledger.operators import monitoring
 from flatledger.operators.crawl import ALL_KINDS, MULTI_KINDS
-from flatledger.operators.selector_repair import candidate_values, learn_selectors, lost_fields, recover
+from flatledger.operators.selector_repair import field_values, learn_selectors, recover
 from flatledger.plans.crawl import open_crawl
 from flatledger.portal import DEFAULT_PORTAL, Portal
 from flatledger.sources.files import write_table
@@ -31,7 +31,7 @@ def refetch_queue(
 
 def crawl_coverage(spark: SparkSession, source: str, portal: Portal = DEFAULT_PORTAL) -> DataFrame:
     """Compare the number of results that the portal announced with the cards that each run really saw."""
-    return monitoring.coverage(open_crawl(spark, source, ["search"], portal, with_pinned_links=False))
+    return monitoring.coverage(open_crawl(spark, source, ["search"], portal))
 
 
 def changed_pages(spark: SparkSession, source: str) -> DataFrame:
@@ -76,10 +76,9 @@ def selector_repair(
 
     A selector is accepted if it reproduces a page's earlier value on at least `min_votes` pages, and on at
     least `min_agreement` of those where it could. Accepted selectors are written to `learned_selectors`, in
-    the form that `Portal.marks` takes. Returns one row per recovered field, of new adverts too.
+    the form that `Portal.marks` takes. Returns one row per recovered or corrected field, of new adverts too.
     """
     captures = read_table(spark, source, "captures")
-    lost = materialize(lost_fields(captures, portal))
-    candidates = materialize(candidate_values(captures, lost))
-    learned = learn_selectors(lost, candidates, min_votes, min_agreement)
-    return recover(lost, candidates, write_table(learned, f"{output_folder(spark, output)}/learned_selectors"))
+    values = materialize(field_values(captures, portal))
+    learned = learn_selectors(captures, values, min_votes, min_agreement)
+    return recover(captures, values, write_table(learned, f"{output_folder(spark, output)}/learned_selectors"))

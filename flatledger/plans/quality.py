@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flatledger.operators import quality
-from flatledger.operators.market import latest_adverts, typed_rows
+from flatledger.operators.market import latest_adverts
 from flatledger.sources.inputs import read_store, read_table
 
 
@@ -29,7 +29,7 @@ def repeated_ids(spark: SparkSession, source: str) -> DataFrame:
 
 def price_per_m2_check(spark: SparkSession, source: str) -> DataFrame:
     """Find rows whose scraped price per square metre is more than 1 zł away from price over area."""
-    return quality.contradicting_rates(typed_rows(read_table(spark, source, "listing_snapshots")))
+    return quality.contradicting_rates(read_table(spark, source, "listing_snapshots"))
 
 
 def address_repair(spark: SparkSession, source: str) -> DataFrame:

@@ -44,6 +44,14 @@ def mail_outbox(
     return write_table(outbox, f"{output}/latest_outbox")
 
 
+def recipient_audit(spark: SparkSession, source: str) -> DataFrame:
+    """Judge every line of the recipient files, since the outbox addresses them all as they are.
+
+    A line is `blank`, `malformed`, `repeated` (its file has the address earlier, in any case) or `ok`.
+    """
+    return reports.audit_recipients(reports.recipient_lines(read_table(spark, source, "recipient_files")))
+
+
 def recipient_digest(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Give each person one list of the latest changes over all the searches that they follow.
 

@@ -45,7 +45,7 @@ def publish_snapshots(
     series' latest, `old` for the one before, otherwise `archive`.
     """
     check_tables(spark, source, _PUBLISH_INPUTS)
-    crawl = open_crawl(spark, source, ALL_KINDS, portal, crawl_dates=crawl_dates)
+    crawl = open_crawl(spark, source, ALL_KINDS, portal, crawl_dates)
     store = _publish(spark, source, output_folder(spark, output), crawl)
 
     origin = F.when(F.bool_or(F.col("source") == "crawl"), "crawl").otherwise("stored")
@@ -75,7 +75,7 @@ def weekly_run(
     """
     check_tables(spark, source, [*_PUBLISH_INPUTS, "recipient_files"])
     output = output_folder(spark, output)
-    crawl = open_crawl(spark, source, ALL_KINDS, portal, crawl_dates=crawl_dates)
+    crawl = open_crawl(spark, source, ALL_KINDS, portal, crawl_dates)
     write_link_lists(crawl, f"{output}/link_lists")
     write_by_crawl_date(crawl.rejects, crawl, f"{output}/rejects")
     store = _publish(spark, source, output, crawl)

@@ -3,6 +3,8 @@
 The jobs give the same results in any session; these settings only affect how they run.
 """
 
+import sys
+
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
@@ -37,6 +39,27 @@ def build_session(name: str = "flatledger", settings: dict[str, str] | None = No
     return SparkSession.builder.config(conf=conf).appName(name).getOrCreate()
 
 
+def local_settings(cores: int, memory: str = "4g") -> dict[str, str]:
+    """Settings for `build_session` on one machine, where inputs are small and fixed costs dominate."""
+    return {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
+        # Without its native library Hadoop starts a process for each file it creates; vfork makes that cheap.
+        "spark.driver.extraJavaOptions": (
+            "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+            + (" -Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else "")
+        ),
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.ui.showConsoleProgress": "false",
+    }
+
+
 def rows_per_task(spark: SparkSession) -> int:
     """The number of rows above which a key counts as hot and is split over several tasks."""
     return int(spark.conf.get(ROWS_PER_TASK, "250000"))
@@ -44,4 +67,4 @@ def rows_per_task(spark: SparkSession) -> int:
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """The greatest measured size at which a table is broadcast."""
-    return int(spark.conf.get(BROADCAST_BYTES, str(64 * 1024 * 1024)))
+    return int(spark.conf.get(BROADCAST_BYTES, str(32 * 1024 * 1024)))

@@ -4,6 +4,8 @@ They set no watermark, because a capture may be stored days late or twice and mu
 The state is one entry per capture id and one per period; html is reduced to its length before any shuffle.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,13 +28,21 @@ _SLOT_TYPES = (
 )
 
 
+def _store_updates(table: UpsertTable, updates: DataFrame, batch: int) -> None:
+    """A batch that was stored just before a stop must still be computed again, or its state would be lost."""
+    if table.log.has(batch):
+        updates.write.format("noop").mode("append").save()
+    else:
+        table.upsert(updates, batch)
+
+
 def fetch_health_stream(
     spark: SparkSession, source: str, output: str | None = None, arrivals: str | None = None
 ) -> DataFrame:
     """Count fetches, refusals and late deliveries per UTC hour and kind in `hours`, to notice a blocked crawl."""
     folder = f"{output_folder(spark, output)}/fetch_health_stream"
     hours = UpsertTable(spark, f"{folder}/hours", _HOUR_TYPES, ["hour_start", "kind"])
-    run_stream(spark, source, "captures", folder, arrivals, hours.upsert, _count_per_hour)
+    run_stream(spark, source, "captures", folder, arrivals, partial(_store_updates, hours), _count_per_hour)
     return hours.read()
 
 
@@ -61,7 +71,7 @@ def crawl_sessions_stream(
     """
     folder = f"{output_folder(spark, output)}/crawl_sessions_stream"
     slots = UpsertTable(spark, f"{folder}/slots", _SLOT_TYPES, [*RUN, "slot"])
-    run_stream(spark, source, "captures", folder, arrivals, slots.upsert, _count_per_slot)
+    run_stream(spark, source, "captures", folder, arrivals, partial(_store_updates, slots), _count_per_slot)
     return _join_slots(slots.read())
 
 

@@ -2,23 +2,15 @@ import os
 
 import pytest
 
-pytest.register_assert_rewrite("tests.support")
+from flatledger.session import BROADCAST_BYTES, ROWS_PER_TASK, build_session, local_settings
+from tests.support.awkward import awkward_tables
+from tests.support.tables import write_tables
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
-    from flatledger.session import build_session
-
-    settings = {
-        "spark.master": "local[4]",
-        "spark.driver.memory": "4g",
-        "spark.sql.shuffle.partitions": "4",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.ui.showConsoleProgress": "false",
-        # A zone half an hour off UTC shows up any job that depends on the session's zone.
-        "spark.sql.session.timeZone": "Asia/Kolkata",
-    }
-    session = build_session("flatledger tests", settings)
+def spark():
+    # A zone half an hour off UTC shows up any job that depends on the session's zone.
+    session = build_session("flatledger tests", local_settings(3) | {"spark.sql.session.timeZone": "Asia/Kolkata"})
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -26,9 +18,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def split_everything(spark):
-    """Thresholds so low that nothing is broadcast by the library and most keys count as hot."""
-    from flatledger.session import BROADCAST_BYTES, ROWS_PER_TASK
-
+    """Thresholds so low that the library broadcasts no lookup and most keys count as hot."""
     spark.conf.set(ROWS_PER_TASK, "7")
     spark.conf.set(BROADCAST_BYTES, "0")
     yield
@@ -45,7 +35,4 @@ def sample() -> str:
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory) -> str:
     """The folder of small tables that consist mostly of odd rows."""
-    from tests.support.awkward import awkward_tables
-    from tests.support.tables import write_tables
-
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))

@@ -236,13 +236,15 @@ class Crawl:
     def _result_pages(self):
         url = search_url(self.search)
         first = self._open("search", f"{url}/1")
-        words = (first and text_of(first.marked(COMPONENT, "ItemsCounter")) or "")[2:].split(" ")
-        if not re.fullmatch("[0-9]{1,9} [0-9]{1,9}", f"{words[0]} {words[-1]}") or int(words[0]) == 0:
+        counter = first and text_of(first.marked(COMPONENT, "ItemsCounter"))
+        words = (counter or "")[2:].split(" ")
+        size, total = (int(word) if re.fullmatch("[0-9]{1,9}", word) else None for word in (words[0], words[-1]))
+        plan, pages = {"total": total, "n_pages": -(-total // size) if size and total is not None else None}, {}
+        self._emit("result_counters", counter=counter, page_size=size, **plan)
+        if plan["n_pages"] is None:
             self._reject("single", f"{url}/1", "bad_counter")
             return {}
         self.built[self.run[0], "single", self.run[1]] = []
-        size, total, pages = int(words[0]), int(words[-1]), {}
-        plan = {"total": total, "n_pages": -(-total // size)}
         for number in range(1, plan["n_pages"] + 1):
             page_url = f"{url}/&page={number}"
             page = self._open("search", page_url)
@@ -293,6 +295,7 @@ class Crawl:
                     sources.setdefault(link, "found")
         for pos, (url, source) in enumerate(sources.items(), 1):
             self._emit("investment_link_list", pos=pos, url=url, source=source)
+            self._emit("investment_urls", investment_url=url, url=url + PRICE_CAP)
         return list(sources)
 
     def _unit_links(self, investments):

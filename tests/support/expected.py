@@ -57,16 +57,17 @@ def _crawled(source, name):
 
 
 _STATED_IN_SQL = """
-    address_repair changed_pages city_price_trend comparable_listings diff_history district_bargains
-    export_snapshot_csv field_changes field_profile filter_listings guarded_diff listing_register_merge
-    listing_spells location_price_rollup market_listings matched_price_index page_store price_history price_moves
-    price_per_m2_check property_clusters recipient_digest reconcile_feeds relisting_chains relistings repeated_ids
-    search_matches search_overlap search_urls snapshot_diff snapshot_health time_on_market_curve typed_listings
-    weekly_change_counts
+    address_repair aligned_snapshots changed_pages city_price_trend comparable_listings diff_history
+    district_bargains export_changes_csv export_snapshot_csv field_changes field_profile filter_listings guarded_diff
+    listing_register_merge listing_spells location_price_rollup market_listings matched_price_index page_store
+    price_history price_moves price_per_m2_check property_clusters recipient_audit recipient_digest reconcile_feeds
+    relisting_chains relistings repeated_ids search_matches search_overlap search_urls snapshot_diff snapshot_health
+    time_on_market_curve typed_listings weekly_change_counts
 """.split()
 _WALKED = """
     advert_cards crawl_coverage crawl_rejects investment_link_list investment_paging investment_turnover
-    multi_snapshot offer_details refetch_queue run_summary search_page_plan single_snapshot unit_details unit_links
+    investment_urls multi_snapshot offer_details refetch_queue result_counters run_summary search_page_plan
+    single_snapshot unit_details unit_links
 """.split()
 _DONE_BY_HAND = """
     compare_snapshot_files early_change_stream import_snapshot_csv label_census label_value_pairs page_element_texts

@@ -3,6 +3,7 @@
 import csv
 import math
 from datetime import date, datetime, timedelta, timezone
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
@@ -108,8 +109,14 @@ def _is_close(got, wanted) -> bool:
     return isinstance(got, float) and wanted is not None and math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)
 
 
+def _comparable(value):
+    if isinstance(value, datetime):
+        return value.timestamp()
+    return value.normalize() if isinstance(value, Decimal) else value
+
+
 def _sort_key(row: dict) -> list:
     """Exact values first, so that rounding in a float cannot change the order."""
     values = [value for _, value in sorted(row.items())]
-    exact = [value.timestamp() if isinstance(value, datetime) else value for value in values if type(value) is not float]
+    exact = [_comparable(value) for value in values if type(value) is not float]
     return [repr(exact), [round(value, 6) for value in values if type(value) is float]]
