@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from flatledger.models.linear import clip, fit_weights, weighted_sum
 from flatledger.operators.skew import join_lookup
 from flatledger.schema import CITY, MULTI
+from flatledger.scratch import materialize
 from flatledger.sources.files import write_table
-from flatledger.sources.scratch import materialize
 
 # Risks are put into this many bins to measure the area under the ROC curve without sorting the adverts.
 RISK_BINS = 10_000
@@ -19,7 +19,8 @@ RISK_BINS = 10_000
 def examples(adverts: DataFrame, dates: list[date]) -> DataFrame:
     """The market's rows with `ended`, null on the last of its `dates`, and with the model's inputs."""
     timeline = Window.partitionBy("id").orderBy("snapshot_date")
-    next_date = F.get(F.lit(dates).cast("array<date>"), F.array_position(F.lit(dates), F.col("snapshot_date")).cast("int"))
+    all_dates = F.lit(dates).cast("array<date>")
+    next_date = F.get(all_dates, F.array_position(all_dates, F.col("snapshot_date")).cast("int"))
     followed = materialize(
         adverts.select(
             "snapshot_date",

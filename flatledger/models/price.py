@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from flatledger.models.linear import clip, fit_weights, weighted_sum
 from flatledger.operators.skew import join_lookup
-from flatledger.schema import DISTRICT
+from flatledger.schema import DISTRICT, MULTI
+from flatledger.scratch import measure
 from flatledger.sources.files import write_table
-from flatledger.sources.scratch import measure
 
 # The larger place counts as much as this many adverts of the smaller one.
 PRIOR_ADVERTS = 2
@@ -62,7 +62,7 @@ def _features() -> dict[str, Column]:
         "ground_floor": F.col("floor") <= 0,
         "elevator": F.col("elevator"),
         "elevator_unknown": F.isnull("elevator"),
-        "in_investment": F.col("feed") == "multi",
+        "in_investment": F.col("feed") == MULTI,
     }
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatledger.operators.skew import first_per_key, join_lookup
+from flatledger.scratch import measure
 from flatledger.sources.files import write_table
-from flatledger.sources.scratch import measure
 
 FEWEST_ADVERTS = 2
 _ANY = "any"
@@ -30,7 +30,8 @@ def score(adverts: DataFrame, path: str) -> DataFrame:
     rules = measure(adverts.sparkSession.read.schema(_RULE_TYPES).parquet(f"{path}/rules").drop("n_adverts"))
     adverts = adverts.withColumn("predicted_rooms", F.lit(None).cast("int"))
     for context in _contexts():
-        ruled = join_lookup(adverts.drop("usual_rooms").withColumn("context", context), rules, ["context"], ["id"], "left")
+        placed = adverts.drop("usual_rooms").withColumn("context", context)
+        ruled = join_lookup(placed, rules, ["context"], ["id"], "left")
         adverts = ruled.withColumn("predicted_rooms", F.coalesce("predicted_rooms", "usual_rooms")).drop("context")
     return adverts.withColumnRenamed("usual_rooms", "commonest_rooms")
 

@@ -9,6 +9,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flatledger.models.linear import clip
+
 Point = tuple[float, float]
 
 AXES = ["z_area", "z_rate"]
@@ -84,11 +86,8 @@ def _rounded(aggregate: Column) -> Column:
 
 def _best_start(points: DataFrame, k: int) -> list[Point]:
     """The best of several runs of weighted k-means on the histogram of the points."""
-    cell = [
-        F.greatest(F.least(F.floor(F.col(axis) * CELLS_PER_UNIT), F.lit(CELLS_PER_SIDE)), F.lit(-CELLS_PER_SIDE))
-        for axis in AXES
-    ]
-    histogram = points.groupBy(F.array(*cell).alias("cell")).agg(*(_rounded(F.avg(axis)) for axis in AXES), F.count("*"))
+    cell = F.array(*(clip(F.floor(F.col(axis) * CELLS_PER_UNIT), -CELLS_PER_SIDE, CELLS_PER_SIDE) for axis in AXES))
+    histogram = points.groupBy(cell.alias("cell")).agg(*(_rounded(F.avg(axis)) for axis in AXES), F.count("*"))
     table = np.array(sorted(histogram.drop("cell").collect())).reshape(-1, 3)
     cells, weights = table[:, :2], table[:, 2]
     if len(cells) <= k:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatledger.operators.skew import join_lookup
-from flatledger.sources.scratch import measure
+from flatledger.scratch import measure
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

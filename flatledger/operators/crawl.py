@@ -20,7 +20,7 @@ from flatledger.operators.pages import offer_details, pages_by_url, unit_details
 from flatledger.operators.skew import first_per_key, join_lookup, number_rows, repeat_rows
 from flatledger.portal import DEFAULT_PORTAL, Portal
 from flatledger.schema import LISTING_COLUMNS, MULTI, PAGE, RUN, SINGLE
-from flatledger.sources.scratch import Measured, materialize, measure
+from flatledger.scratch import materialize, measure_with_dates
 
 SINGLE_KINDS = ["search", "offer"]
 MULTI_KINDS = ["search", "investment", "unit"]
@@ -149,6 +149,7 @@ def _rejects(rows: DataFrame, feed: str, link: str, reason: Column) -> DataFrame
 class Crawl:
     """The stages of a set of runs. Each is computed when first asked for, and once if several others use it.
 
+    Runs of unknown searches are left out; the attribute `runs` has the others, with their urls and counters.
     `pages` holds the parsed counting captures, of at least the kinds that the wanted stages read. `link_files`
     pins investments to a search or, if it has a crawl date, to one run; only the multi feed needs it.
     """
@@ -161,25 +162,15 @@ class Crawl:
         link_files: DataFrame | None = None,
         portal: Portal = DEFAULT_PORTAL,
     ):
-        self._runs = runs.select(*RUN).distinct().join(search_urls(searches, portal), "search_id")
         self.pages = materialize(pages)
         self.link_files = link_files
         self.portal = portal
 
-    @cached_property
-    def _counted_runs(self) -> Measured:
+        known = runs.select(*RUN).distinct().join(search_urls(searches, portal), "search_id")
         counters = pages_by_url(self.pages, "search", "counter_url").select(*RUN, "counter_url", "counter")
-        runs = read_counter(self._runs.join(counters, [*RUN, "counter_url"], "left"))
-        return measure(runs, most_pages=F.max("n_pages"), dates=F.collect_set("crawl_date"))
-
-    @property
-    def runs(self) -> DataFrame:
-        """The runs of known searches, with their urls and counters."""
-        return self._counted_runs.rows
-
-    @property
-    def dates(self) -> list:
-        return sorted(self._counted_runs.metrics["dates"] or [])
+        counted = read_counter(known.join(counters, [*RUN, "counter_url"], "left"))
+        stored, self.dates = measure_with_dates(counted, "crawl_date", most_pages=F.max("n_pages"))
+        self.runs, self._most_pages = stored.rows, stored.metrics["most_pages"] or 0
 
     @property
     def runs_with_counter(self) -> DataFrame:
@@ -189,8 +180,7 @@ class Crawl:
     @cached_property
     def result_pages(self) -> DataFrame:
         """The planned result pages, with the cards of those that were `captured`."""
-        most_pages = self._counted_runs.metrics["most_pages"] or 0
-        planned = plan_result_pages(self.runs.drop("counter_url", "counter"), most_pages, self.portal)
+        planned = plan_result_pages(self.runs.drop("counter_url", "counter"), self._most_pages, self.portal)
         found = planned.join(pages_by_url(self.pages, "search").drop("counter"), [*RUN, "url"], "left")
         return materialize(found.withColumn("captured", F.isnotnull("cards")))
 

@@ -20,7 +20,7 @@ from flatledger.functions.text import null_if_blank, null_if_empty
 from flatledger.operators.skew import join_lookup, number_rows, repeat_rows, top_per_key
 from flatledger.operators.snapshots import rows_of, single_first
 from flatledger.schema import ADDED, CHANGE_COLUMNS, COMPARISON, ENDED, REPRICED
-from flatledger.sources.scratch import measure
+from flatledger.scratch import measure
 
 # An id with this many rows in one comparison is crowded: its partners are counted by aggregation instead of
 # inside one task.

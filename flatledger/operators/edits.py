@@ -9,7 +9,7 @@ from flatledger.operators.diff import align, classify, sides_of
 from flatledger.operators.skew import first_per_key, number_rows
 from flatledger.operators.snapshots import advert_timeline, calendar, listings_of, single_first, with_ids
 from flatledger.schema import COMPARISON, LISTING_COLUMNS, MULTI, SERIES, SINGLE, SNAPSHOT
-from flatledger.sources.scratch import materialize
+from flatledger.scratch import materialize
 
 
 def healthy_comparisons(health: DataFrame) -> DataFrame:

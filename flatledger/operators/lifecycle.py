@@ -13,7 +13,7 @@ from flatledger.operators.components import connected_components
 from flatledger.operators.skew import join_lookup, number_rows
 from flatledger.operators.snapshots import advert_timeline
 from flatledger.schema import SERIES, SNAPSHOT
-from flatledger.sources.scratch import materialize
+from flatledger.scratch import materialize
 
 ADVERT = [*SERIES, "id"]
 
@@ -63,9 +63,9 @@ def relistings(listings: DataFrame) -> DataFrame:
         {"new_id": F.when(is_fresh, F.col("snapshot_date")), "old_id": F.when(is_gone, F.col("next_date"))}
     )
     events = (
-        dated.unpivot([*ADVERT, "price", "link"], ["new_id", "old_id"], "role", "event_date")
-        .where("event_date is not null and price != ''")
-        .select(*SERIES, F.col("event_date").alias("snapshot_date"), advert_slug("link").alias("slug"), "price", "role", "id")
+        dated.unpivot([*ADVERT, "price", "link"], ["new_id", "old_id"], "role", "snapshot_date")
+        .where("snapshot_date is not null and price != ''")
+        .select(*SNAPSHOT, advert_slug("link").alias("slug"), "price", "role", "id")
         .dropna(subset="slug")
     )
     group = [*SNAPSHOT, "slug", "price"]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatledger.operators.skew import PAIRING_SLICE, join_lookup, salted_join
-from flatledger.sources.scratch import materialize, measure
+from flatledger.scratch import materialize, measure
 
 
 def search_overlap(results: DataFrame) -> DataFrame:

@@ -85,8 +85,8 @@ def parse_pages(captures: DataFrame, wanted: dict[str, Field]) -> DataFrame:
 
 def good_page_values(captures: DataFrame, wanted: dict[str, dict[str, Field]], name: str, value: str) -> DataFrame:
     """One row per page whose counting capture has status 200 and field wanted of its kind, as `name` and `value`."""
-    pages = parse_pages(captures, {kind: named(fields) for kind, fields in wanted.items()})
-    return pages.where("http_status = 200").select(*PAGE, "capture_id", F.explode(F.coalesce(*wanted)).alias(name, value))
+    pages = parse_pages(captures, {kind: named(fields) for kind, fields in wanted.items()}).where("http_status = 200")
+    return pages.select(*PAGE, "capture_id", F.explode(F.coalesce(*wanted)).alias(name, value))
 
 
 def pages_by_url(pages: DataFrame, kind: str, url: str = "url") -> DataFrame:

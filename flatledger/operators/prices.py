@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from flatledger.functions.values import SQUARE_METRES, exact_rate, hundredths
 from flatledger.operators.skew import aggregate_with_medians, join_lookup, top_per_key
 from flatledger.schema import CITY, DISTRICT
-from flatledger.sources.scratch import materialize, measure
+from flatledger.scratch import materialize, measure
 
 
 def location_rollup(adverts: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def matched_index(adverts: DataFrame) -> DataFrame:
     Changes are first summed by the date on which each advert was last seen. Which of those dates is the
     city's previous one is then decided on the sums, so adverts are never joined or sorted by city.
     """
-    rated = adverts.dropna(subset=[*CITY, "rate"]).select(*CITY, "snapshot_date", "id", hundredths("price").alias("price"))
+    rated = adverts.dropna(subset=[*CITY, "rate"]).withColumn("price", hundredths("price"))
     timeline = Window.partitionBy(*CITY, "id").orderBy("snapshot_date")
     sums = (
         rated.withColumns(

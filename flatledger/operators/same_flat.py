@@ -6,7 +6,9 @@ It is then enough to find out which neighbouring cells hold a matching pair, and
 """
 
 from decimal import Decimal
+from functools import reduce
 from math import log
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from flatledger.functions.values import hundredths
 from flatledger.operators.components import connected_components
 from flatledger.operators.skew import join_lookup
 from flatledger.schema import CITY
-from flatledger.sources.scratch import materialize
+from flatledger.scratch import materialize
 
 _ALIKE = [*CITY, "street", "rooms", "floor"]
 
@@ -28,16 +30,14 @@ def same_flat_clusters(adverts: DataFrame, area_gap: Decimal, price_gap_percent:
     if area_gap < 0 or not 0 < price_gap_percent < 100:
         raise ValueError("the area gap must not be negative, and the price gap must lie between 0 and 100")
     area_reach = int(area_gap * 100)
-    can_match = F.array_size(F.array_compact(F.array(*(F.col(name).cast("string") for name in [*_ALIKE, "rate"])))) == 6
-    points = adverts.select(
-        "id", can_match.alias("can_match"), *_ALIKE, hundredths("area").alias("area"), hundredths("price").alias("price")
-    )
+    can_match = reduce(and_, map(F.isnotnull, [*_ALIKE, "rate"]))
     cell = F.struct(
         *_ALIKE,
         F.expr(f"area div {area_reach + 1}").alias("strip"),
         _price_band(F.col("price"), price_gap_percent).alias("band"),
     )
-    points = materialize(points.select("id", "area", "price", F.when(F.col("can_match"), cell).alias("cell")))
+    exact = adverts.withColumns({name: hundredths(name) for name in ("area", "price")})
+    points = materialize(exact.select("id", "area", "price", F.when(can_match, cell).alias("cell")))
     placed, alone = points.dropna(subset="cell"), points.where(F.isnull("cell"))
 
     components = connected_components(_linked_cells(placed.drop("id").distinct(), area_reach, price_gap_percent))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from flatledger.operators.skew import PAIRING_SLICE, join_lookup, salted_join
 from flatledger.schema import DISTRICT
-from flatledger.sources.scratch import materialize, measure
+from flatledger.scratch import materialize, measure
 
 KEY_WORDS = 4
 MOST_SPARE_WORDS = 5

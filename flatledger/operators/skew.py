@@ -9,8 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flatledger.scratch import Measured, materialize, measure
 from flatledger.session import broadcast_bytes, rows_per_task
-from flatledger.sources.scratch import Measured, materialize, measure
 
 # Bounds the broadcast list of hot keys. A key that misses the list holds under 1/100,000 of the rows.
 MOST_HOT_KEYS = 100_000

@@ -1,6 +1,6 @@
 """Snapshot CSV files, each given as one `content` value, as validated records."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatledger.functions import csv_text
@@ -80,9 +80,27 @@ def audit(parsed: DataFrame, folders: DataFrame) -> DataFrame:
 
 def compare(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The series whose new and old files are both readable, and the changes between those files."""
+    files, records = _by_feed(parsed)
+    compared = files.groupBy(*SERIES).count().where("count = 2").select(*SERIES)
+    return compared, diff_sides(records.join(compared, SERIES, "left_semi"), SERIES)
+
+
+def as_snapshots(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each readable file as a snapshot of the day it was saved, and the rows of those snapshots.
+
+    An old file that was not saved before the new one has lost its date in copying, and goes a week before it.
+    """
+    files, records = _by_feed(parsed)
+    new_date = F.max(F.when(F.col("is_new"), F.col("saved_on"))).over(Window.partitionBy(*SERIES))
+    is_misdated = ~F.col("is_new") & (F.col("saved_on") >= new_date)
+    snapshot_date = F.when(is_misdated, F.date_sub(new_date, 7)).otherwise(F.col("saved_on"))
+    snapshots = files.select(*SERIES, "file_name", snapshot_date.alias("snapshot_date"))
+    return snapshots, records.join(snapshots, [*SERIES, "file_name"]).withColumnRenamed("record_no", "line_no")
+
+
+def _by_feed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The readable files of working folders and their accepted records, both with `feed` and `is_new`."""
     placed = parsed.where(F.col("file_name").isin(FOLDER_FILES)).withColumns(
         {"feed": F.regexp_extract("file_name", "^[a-z]+", 0), "is_new": ~F.col("file_name").endswith("_old.csv")}
     )
-    readable = placed.where("record_no = 0 and reason is null")
-    compared = readable.groupBy(*SERIES).count().where("count = 2").select(*SERIES)
-    return compared, diff_sides(accepted(placed).join(compared, SERIES, "left_semi"), SERIES)
+    return placed.where("record_no = 0 and reason is null"), accepted(placed)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from flatledger.functions.text import strip
 from flatledger.operators.skew import first_per_key, join_lookup
 from flatledger.schema import SERIES, SINGLE, SNAPSHOT
-from flatledger.sources.scratch import measure
+from flatledger.scratch import measure_with_dates
 
 
 def calendar(announced: DataFrame, series: list[str] = SERIES, date: str = "snapshot_date") -> DataFrame:
@@ -49,13 +49,9 @@ def complete_snapshots(manifest: DataFrame) -> DataFrame:
 
 
 def rows_of(stored: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """The stored rows of the given snapshots, with any further columns of `snapshots`.
-
-    The wanted dates become a literal filter, so that the scan skips the files of all other dates.
-    """
-    wanted = measure(snapshots, dates=F.collect_set("snapshot_date"))
-    dated = stored.where(F.col("snapshot_date").isin(sorted(wanted.metrics["dates"] or [])))
-    return join_lookup(dated, wanted, SNAPSHOT, ["line_no"])
+    """The stored rows of the given distinct snapshots, with any further columns of `snapshots`."""
+    wanted, dates = measure_with_dates(snapshots, "snapshot_date")
+    return join_lookup(stored.where(F.col("snapshot_date").isin(dates)), wanted, SNAPSHOT, ["line_no"])
 
 
 def with_ids(rows: DataFrame) -> DataFrame:

@@ -8,9 +8,9 @@ from flatledger.operators.diff import diff_stored
 from flatledger.operators.quality import snapshot_health
 from flatledger.operators.snapshots import calendar, consecutive_comparisons, latest_comparisons, listings_of
 from flatledger.schema import ADDED, COMPARISON, ENDED, REPRICED, SNAPSHOT
+from flatledger.scratch import materialize, output_folder
 from flatledger.sources.files import write_table
 from flatledger.sources.inputs import read_store
-from flatledger.sources.scratch import materialize, output_folder
 
 
 def snapshot_diff(spark: SparkSession, source: str) -> DataFrame:

@@ -10,9 +10,9 @@ from flatledger.operators import pages
 from flatledger.operators.crawl import ALL_KINDS, MULTI_KINDS, SINGLE_KINDS, Crawl
 from flatledger.portal import DEFAULT_PORTAL, Portal
 from flatledger.schema import LISTING_HEADERS, RUN, RUN_TYPES
+from flatledger.scratch import materialize, output_folder
 from flatledger.sources.files import each_date, read_whole_files, write_csv, write_lines, write_table
 from flatledger.sources.inputs import read_table
-from flatledger.sources.scratch import materialize, output_folder
 
 
 def open_crawl(

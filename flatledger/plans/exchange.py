@@ -17,10 +17,11 @@ from flatledger.schema import (
     SNAPSHOT,
     SNAPSHOT_TYPES,
 )
+from flatledger.scratch import materialize, output_folder
 from flatledger.sources.batches import ReplaceTable
 from flatledger.sources.files import RECORDS_PER_PART, read_whole_files, write_csv, write_documents, write_table
 from flatledger.sources.inputs import read_store, read_table
-from flatledger.sources.scratch import materialize, output_folder
+from flatledger.sources.stores import SnapshotStore
 
 _FILE = ["search_id", "file_name"]
 _RECORD_TYPES = "search_id bigint, file_name string, saved_on date, record_no bigint"
@@ -45,6 +46,18 @@ def import_snapshot_csv(spark: SparkSession, source: str, output: str | None = N
     return imported.read()
 
 
+def publish_snapshot_files(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Move the working folders' readable CSV files into `store`, so that `weekly_run` can carry on from them.
+
+    Returns each published file with its snapshot and its number of rows in the store.
+    """
+    store = SnapshotStore(spark, f"{output_folder(spark, output)}/store")
+    snapshots, rows = snapshot_files.as_snapshots(_parse_folders(spark, source))
+    store.publish(snapshots, rows, "file")
+    sizes = store.rows().groupBy(*SNAPSHOT).agg(F.count("*").alias("n_rows"))
+    return snapshots.join(sizes, SNAPSHOT, "left").fillna(0, "n_rows")
+
+
 def snapshot_file_audit(spark: SparkSession, source: str) -> DataFrame:
     """Tell for each working folder whether its four files are absent, refused, header-only, damaged or ok."""
     files = read_table(spark, source, "snapshot_files")
@@ -59,7 +72,7 @@ def compare_snapshot_files(spark: SparkSession, source: str, output: str | None
     `folder_quarantine`.
     """
     output = output_folder(spark, output)
-    parsed = materialize(snapshot_files.parse_files(_folder_files(read_table(spark, source, "snapshot_files"))))
+    parsed = _parse_folders(spark, source)
     compared, changes = snapshot_files.compare(parsed)
     searches = materialize(compared.select("search_id").distinct())
     ordered = order_changes(changes, ["search_id"])
@@ -102,5 +115,9 @@ def export_changes_csv(spark: SparkSession, source: str, output: str | None = No
     return ordered.select("search_id", "pos", "feed", *CHANGE_COLUMNS)
 
 
+def _parse_folders(spark: SparkSession, source: str) -> DataFrame:
+    return materialize(snapshot_files.parse_files(_folder_files(read_table(spark, source, "snapshot_files"))))
+
+
 def _folder_files(files: DataFrame) -> DataFrame:
     return files.where(F.col("file_name").isin(snapshot_files.FOLDER_FILES))

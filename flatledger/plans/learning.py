@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from flatledger.models import ending, price, rooms, segments
 from flatledger.operators.market import latest_adverts, market_dates, market_with_reach, sightings
+from flatledger.scratch import materialize, output_folder
 from flatledger.sources.files import write_table
 from flatledger.sources.inputs import read_store
-from flatledger.sources.scratch import materialize, output_folder
 
 
 def price_model(spark: SparkSession, source: str, output: str | None = None, test_dates: int = 4) -> DataFrame:

@@ -17,9 +17,9 @@ from flatledger.operators.snapshots import (
     with_ids,
 )
 from flatledger.schema import SERIES, SNAPSHOT, SNAPSHOT_TYPES
+from flatledger.scratch import materialize, measure_with_dates, output_folder
 from flatledger.sources.batches import AppendTable
 from flatledger.sources.inputs import read_store
-from flatledger.sources.scratch import materialize, measure, output_folder
 
 _ADVERT_TYPES = "search_id bigint, feed string, id string"
 REGISTER_TYPES = (
@@ -79,9 +79,8 @@ def _pending_merges(
     """
     ledger = AppendTable(table.spark, f"{table.path}_merges", SNAPSHOT_TYPES)
     due = manifest.where(F.col("snapshot_date") <= through) if through else manifest
-    unplanned = complete_snapshots(due).join(ledger.read(), SNAPSHOT, "left_anti")
-    unplanned = measure(unplanned, dates=F.collect_set("snapshot_date"))
-    dates = sorted(unplanned.metrics["dates"] or [])
+    new_snapshots = complete_snapshots(due).join(ledger.read(), SNAPSHOT, "left_anti")
+    unplanned, dates = measure_with_dates(new_snapshots, "snapshot_date")
     for start in range(0, len(dates), dates_per_merge):
         ledger.append(unplanned.rows.where(F.col("snapshot_date").isin(dates[start : start + dates_per_merge])))
     for batch in range(table.next_batch(), ledger.next_batch()):

@@ -13,9 +13,9 @@ from flatledger.operators.market import (
     typed_rows,
 )
 from flatledger.portal import DEFAULT_PRICE_CAP
+from flatledger.scratch import output_folder
 from flatledger.sources.files import write_table
 from flatledger.sources.inputs import read_store, read_table
-from flatledger.sources.scratch import output_folder
 
 
 def typed_listings(spark: SparkSession, source: str) -> DataFrame:

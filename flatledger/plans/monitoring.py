@@ -7,9 +7,9 @@ from flatledger.operators.crawl import ALL_KINDS, MULTI_KINDS
 from flatledger.operators.selector_repair import field_values, learn_selectors, recover
 from flatledger.plans.crawl import open_crawl
 from flatledger.portal import DEFAULT_PORTAL, Portal
+from flatledger.scratch import materialize, output_folder
 from flatledger.sources.files import write_table
 from flatledger.sources.inputs import read_table
-from flatledger.sources.scratch import materialize, output_folder
 
 
 def run_summary(spark: SparkSession, source: str, portal: Portal = DEFAULT_PORTAL) -> DataFrame:

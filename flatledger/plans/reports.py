@@ -8,9 +8,9 @@ from flatledger.operators.diff import diff_stored, order_changes
 from flatledger.operators.reports import ROWS_PER_PAGE, SENDER, SUBJECT
 from flatledger.operators.snapshots import latest_comparisons
 from flatledger.plans.changes import snapshot_diff
+from flatledger.scratch import materialize, output_folder
 from flatledger.sources.files import read_documents, write_documents, write_table
 from flatledger.sources.inputs import read_store, read_table
-from flatledger.sources.scratch import materialize, output_folder
 
 
 def change_report(

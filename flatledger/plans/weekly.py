@@ -12,12 +12,11 @@ from flatledger.operators.snapshots import consecutive_comparisons
 from flatledger.plans.crawl import open_crawl, write_by_crawl_date, write_link_lists
 from flatledger.portal import DEFAULT_PORTAL, Portal
 from flatledger.schema import CHANGE_HEADERS, SERIES, SNAPSHOT
+from flatledger.scratch import materialize, output_folder
 from flatledger.sources.files import each_date, write_csv, write_documents, write_table
-from flatledger.sources.inputs import check_tables, read_store, read_table
-from flatledger.sources.scratch import materialize, output_folder
+from flatledger.sources.inputs import STORE_TABLES, check_tables, has_table, read_store, read_table
 from flatledger.sources.stores import PageStore, SnapshotStore, change_log
 
-_PUBLISH_INPUTS = ["searches", "captures", "link_files", "listing_snapshots", "snapshot_manifest"]
 _REPORT = ["search_id", "snapshot_date"]
 
 
@@ -39,12 +38,12 @@ def publish_snapshots(
     crawl_dates: list[date] | None = None,
     portal: Portal = DEFAULT_PORTAL,
 ) -> DataFrame:
-    """Add each run's two snapshots to `store`, which starts as a copy of the stored ones.
+    """Add each run's two snapshots to `store`, which starts as a copy of the source's, if it has any.
 
     Returns every complete snapshot of the store with its `source`, its size and its `role`: `new` for a
     series' latest, `old` for the one before, otherwise `archive`.
     """
-    check_tables(spark, source, _PUBLISH_INPUTS)
+    _check_inputs(spark, source)
     crawl = open_crawl(spark, source, ALL_KINDS, portal, crawl_dates)
     store = _publish(spark, source, output_folder(spark, output), crawl)
 
@@ -73,7 +72,7 @@ def weekly_run(
     writes `changes_csv`, `weekly_reports` and `weekly_outbox`. Every stage replaces what it wrote for the
     same dates, so after a stop the job is simply started again.
     """
-    check_tables(spark, source, [*_PUBLISH_INPUTS, "recipient_files"])
+    _check_inputs(spark, source, "recipient_files")
     output = output_folder(spark, output)
     crawl = open_crawl(spark, source, ALL_KINDS, portal, crawl_dates)
     write_link_lists(crawl, f"{output}/link_lists")
@@ -101,8 +100,18 @@ def weekly_run(
     return changes
 
 
+def _has_history(spark: SparkSession, source: str) -> bool:
+    return any(has_table(spark, source, name) for name in STORE_TABLES)
+
+
+def _check_inputs(spark: SparkSession, source: str, *further: str) -> None:
+    history = STORE_TABLES if _has_history(spark, source) else []
+    check_tables(spark, source, ["searches", "captures", "link_files", *history, *further])
+
+
 def _publish(spark: SparkSession, source: str, output: str, crawl: Crawl) -> SnapshotStore:
     store = SnapshotStore(spark, f"{output}/store")
-    store.start_from(*read_store(spark, source))
-    store.publish(crawl.snapshots, crawl.snapshot_rows)
+    if not store.is_started() and _has_history(spark, source):
+        store.start_from(*read_store(spark, source))
+    store.publish(crawl.snapshots, crawl.snapshot_rows, "crawl")
     return store

@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from dataclasses import dataclass
+from datetime import date
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -57,6 +58,12 @@ def measure(rows: DataFrame, **metrics: Column) -> Measured:
     )
 
 
+def measure_with_dates(rows: DataFrame, column: str, **metrics: Column) -> tuple[Measured, list[date]]:
+    """`measure`, and the distinct dates in a column in order. As a literal filter they let a scan skip files."""
+    measured = measure(rows, dates=F.collect_set(column), **metrics)
+    return measured, sorted(measured.metrics["dates"] or [])
+
+
 def _row_bytes(schema: StructType) -> Column:
     size = F.lit(8 * (len(schema) + 1)).cast("bigint")
     for field in schema:

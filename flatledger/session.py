@@ -3,9 +3,7 @@
 The jobs give the same results in any session; these settings only affect how they run.
 """
 
-import sys
-
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 ROWS_PER_TASK = "spark.flatledger.rowsPerTask"
@@ -32,10 +30,12 @@ RECOMMENDED = {
 
 def build_session(name: str = "flatledger", settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session. `settings` win over those of `spark-submit`, which win over the recommended ones."""
-    conf = SparkConf()
+    own = list((settings or {}).items())
+    # What `spark-submit` and `spark-defaults.conf` say is visible only once the JVM is connected.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(own))
+    conf = SparkConf().setAll(own)
     for key, value in RECOMMENDED.items():
         conf.setIfMissing(key, value)
-    conf.setAll(list((settings or {}).items()))
     return SparkSession.builder.config(conf=conf).appName(name).getOrCreate()
 
 
@@ -44,11 +44,7 @@ def local_settings(cores: int, memory: str = "4g") -> dict[str, str]:
     return {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
-        # Without its native library Hadoop starts a process for each file it creates; vfork makes that cheap.
-        "spark.driver.extraJavaOptions": (
-            "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
-            + (" -Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else "")
-        ),
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "256k",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",

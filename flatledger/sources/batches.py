@@ -5,7 +5,7 @@ only its own rows, a stop leaves the table as it was, and a stream can repeat a
 A table has one writer at a time.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -114,13 +114,11 @@ class ReplaceTable:
         content = rows.withColumn("is_marker", F.lit(False))
         self.log.append(content.unionByName(markers, allowMissingColumns=True), batch)
 
-    def read(self, where: Column | None = None) -> DataFrame:
-        """The current rows. `where`, a condition on the group columns, limits what is read."""
+    def read(self) -> DataFrame:
         batches = self.log.batches()
-        wanted = F.lit(True) if where is None else where
-        rows = self.log.read_batches(batches).where(wanted & ~F.col("is_marker"))
+        rows = self.log.read_batches(batches).where("not is_marker")
         if len(batches) > 1:
-            markers = self.log.read_batches(batches[1:]).where(wanted & F.col("is_marker"))
+            markers = self.log.read_batches(batches[1:]).where("is_marker")
             replaced = markers.groupBy(*self.group).agg(F.max("batch").alias("newest"))
             rows = join_lookup(rows, replaced, self.group, self.spread_by, "left")
             rows = rows.where(F.col("newest").isNull() | (F.col("batch") == F.col("newest")))

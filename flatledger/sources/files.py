@@ -7,13 +7,15 @@ reader has to hold, all the rows of one large search. Most outputs have a single
 from collections.abc import Iterator
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from flatledger.functions.values import part_of
+
 RECORDS_PER_PART = 50_000
 
-# Quotes are doubled, empty text is an empty cell, and spaces around a value belong to it.
+# Quotes are doubled, empty text is an empty cell, spaces around a value belong to it, and `#` is not special.
 CSV_DIALECT = {
     "encoding": "UTF-8",
     "escape": '"',
@@ -24,10 +26,13 @@ CSV_DIALECT = {
     "comment": "\0",
 }
 
+# On a local disk Hadoop puts a checksum beside each file, and refuses to read one that was edited by hand.
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 def write_table(rows: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Replace a Parquet table, and return the rows as stored."""
-    rows.write.mode("overwrite").parquet(path, partitionBy=partition_by)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
@@ -100,11 +105,6 @@ def empty_table(spark: SparkSession, types: str) -> DataFrame:
     return spark.createDataFrame([], types).where(F.lit(False))
 
 
-def part_of(position: str, rows_per_part: int) -> Column:
-    """The number, from 1, of the part or page that holds a position."""
-    return F.expr(f"int(({position} - 1) div {rows_per_part} + 1)")
-
-
 def _file_per_folder(rows: DataFrame, folder: list[str], order: list[str], content: list[str]) -> DataFrameWriter:
     """A writer that puts each folder's rows, in order, into one file.
 
@@ -115,4 +115,4 @@ def _file_per_folder(rows: DataFrame, folder: list[str], order: list[str], conte
     n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     ordered = rows.repartition(n_tasks, *folder).sortWithinPartitions(*folder, *order)
     writer = ordered.select(*folder, *content).write.partitionBy(*folder)
-    return writer.mode("overwrite").option("partitionOverwriteMode", "static")
+    return writer.mode("overwrite").options(partitionOverwriteMode="static", **_NO_CHECKSUM_FILES)

@@ -1,7 +1,8 @@
 """The input tables, each read with its declared schema from `<source>/<name>.parquet`.
 
-The three tables of whole files can also be given as the files themselves, in one working folder per search:
-`<source>/folders/search_id=<n>/`.
+Where that is absent, two other forms are understood. The three tables of whole files can be the files
+themselves, in one working folder per search: `<source>/folders/search_id=<n>/`. The snapshots and their
+manifest can be the store that the weekly jobs keep, `<source>/store`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,15 +12,27 @@ from pyspark.sql.types import StructType
 from flatledger.schema import INPUT_TYPES
 from flatledger.sources.files import read_whole_files
 from flatledger.sources.paths import exists
+from flatledger.sources.stores import SnapshotStore
 
 FILE_PATTERNS = {"snapshot_files": "*.csv", "link_files": "investments.txt", "recipient_files": "recipients.txt"}
+STORE_TABLES = ["listing_snapshots", "snapshot_manifest"]
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    if _is_given_as_files(spark, source, name):
-        files = read_whole_files(spark, f"{source}/folders", "search_id bigint", FILE_PATTERNS[name])
-        return files.withColumn("saved_on", F.to_date("modified_at")).select(*_declared(name).names)
-    return spark.read.schema(INPUT_TYPES[name]).parquet(f"{source}/{name}.parquet")
+    folder = _other_form(spark, source, name)
+    if folder is None:
+        return spark.read.schema(INPUT_TYPES[name]).parquet(f"{source}/{name}.parquet")
+    if name in FILE_PATTERNS:
+        files = read_whole_files(spark, folder, "search_id bigint", FILE_PATTERNS[name])
+        rows = files.withColumn("saved_on", F.to_date("modified_at"))
+    else:
+        store = SnapshotStore(spark, folder)
+        rows = store.manifest() if name == "snapshot_manifest" else store.rows()
+    return rows.select(*_declared(name).names)
+
+
+def has_table(spark: SparkSession, source: str, name: str) -> bool:
+    return exists(spark, f"{source}/{name}.parquet") or _other_form(spark, source, name) is not None
 
 
 def read_store(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
@@ -31,10 +44,9 @@ def check_tables(spark: SparkSession, source: str, names: list[str]) -> None:
     """Raise if a table lacks a declared column, which Spark would silently read as null, or mistypes it."""
     problems = []
     for name in names:
-        if _is_given_as_files(spark, source, name):
-            continue
-        if not exists(spark, f"{source}/{name}.parquet"):
+        if not has_table(spark, source, name):
             problems.append(f"{name} is missing")
+        if not exists(spark, f"{source}/{name}.parquet"):
             continue
         found = dict(spark.read.parquet(f"{source}/{name}.parquet").dtypes)
         for field in _declared(name):
@@ -49,9 +61,9 @@ def _declared(name: str) -> StructType:
     return StructType.fromDDL(INPUT_TYPES[name])
 
 
-def _is_given_as_files(spark: SparkSession, source: str, name: str) -> bool:
-    return (
-        name in FILE_PATTERNS
-        and not exists(spark, f"{source}/{name}.parquet")
-        and exists(spark, f"{source}/folders")
-    )
+def _other_form(spark: SparkSession, source: str, name: str) -> str | None:
+    """The folder that holds a table in place of its Parquet file, if any."""
+    if name not in [*FILE_PATTERNS, *STORE_TABLES] or exists(spark, f"{source}/{name}.parquet"):
+        return None
+    folder = f"{source}/folders" if name in FILE_PATTERNS else f"{source}/store"
+    return folder if exists(spark, folder) else None

@@ -1,12 +1,12 @@
 """The tables that several jobs keep up to date: pages, snapshots and changes."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatledger.operators.pages import counting_captures
 from flatledger.schema import CHANGE_LOG_TYPES, INPUT_TYPES, PAGE, PAGE_TYPES, SNAPSHOT
+from flatledger.scratch import measure_with_dates
 from flatledger.sources.batches import AppendTable, ReplaceTable, UpsertTable
-from flatledger.sources.scratch import measure
 
 
 def change_log(spark: SparkSession, path: str) -> ReplaceTable:
@@ -28,8 +28,8 @@ class PageStore:
 
     def load(self, captures: DataFrame, batch: int | None = None) -> None:
         """Merge captures in. Their order, their batching and repeated deliveries make no difference."""
-        offered = measure(captures.select(*PAGE, "capture_id").distinct(), dates=F.collect_set("crawl_date"))
-        on_these_dates = F.col("crawl_date").isin(offered.metrics["dates"] or [])
+        offered, dates = measure_with_dates(captures.select(*PAGE, "capture_id").distinct(), "crawl_date")
+        on_these_dates = F.col("crawl_date").isin(dates)
         known = self.attempts.read().where(on_these_dates)
         self.attempts.append(offered.rows.join(known, "capture_id", "left_anti"), batch)
 
@@ -53,20 +53,22 @@ class SnapshotStore:
         self._rows = ReplaceTable(spark, f"{path}/rows", row_types, SNAPSHOT, ["line_no"], folders)
         self._manifest = AppendTable(spark, f"{path}/manifest", f"{INPUT_TYPES['snapshot_manifest']}, source string")
 
+    def is_started(self) -> bool:
+        return bool(self._manifest.batches())
+
     def start_from(self, rows: DataFrame, manifest: DataFrame) -> None:
-        """Copy earlier snapshots in. A store that has been started is left as it is."""
+        """Begin with a copy of earlier snapshots."""
         self._rows.seed(rows)
         self._manifest.append(manifest.withColumn("source", F.lit("stored")), batch=0)
 
-    def publish(self, snapshots: DataFrame, rows: DataFrame) -> None:
-        """Make `rows` the content of `snapshots`, and only then announce them."""
+    def publish(self, snapshots: DataFrame, rows: DataFrame, source: str) -> None:
+        """Make `rows` the content of `snapshots`, and only then announce them as coming from `source`."""
         self._rows.replace(snapshots, rows)
-        unannounced = snapshots.join(self.manifest().where("source = 'crawl'"), SNAPSHOT, "left_anti")
-        announcement = {"completed_at": F.current_timestamp(), "source": F.lit("crawl")}
-        self._manifest.append(unannounced.withColumns(announcement))
+        unannounced = snapshots.join(self.manifest().where(F.col("source") == source), SNAPSHOT, "left_anti")
+        self._manifest.append(unannounced.withColumns({"completed_at": F.current_timestamp(), "source": F.lit(source)}))
 
-    def rows(self, where: Column | None = None) -> DataFrame:
-        return self._rows.read(where)
+    def rows(self) -> DataFrame:
+        return self._rows.read()
 
     def manifest(self) -> DataFrame:
         return self._manifest.read()

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flatledger.functions.fields import Field
 from flatledger.functions.text import null_if_empty
 from flatledger.operators.crawl import MULTI_KINDS, SINGLE_KINDS, Crawl
 from flatledger.operators.pages import (
@@ -19,9 +20,9 @@ from flatledger.operators.skew import first_per_key, join_lookup
 from flatledger.operators.snapshots import listings_of, with_ids
 from flatledger.portal import DEFAULT_PORTAL, Portal
 from flatledger.schema import ADDED, LISTING_TYPES, PAGE_TYPES, REPRICED, RUN, RUN_TYPES, SINGLE, SNAPSHOT
+from flatledger.scratch import materialize, measure, measure_with_dates, output_folder
 from flatledger.sources.batches import AppendTable, ReplaceTable
 from flatledger.sources.inputs import read_store, read_table
-from flatledger.sources.scratch import materialize, measure, output_folder
 from flatledger.sources.stores import PageStore
 from flatledger.streaming.runner import run_stream
 
@@ -85,7 +86,7 @@ def _snapshot_stream(
     source: str,
     folder: str,
     arrivals: str | None,
-    wanted: dict,
+    wanted: dict[str, Field],
     build: Callable[[DataFrame, DataFrame], DataFrame],
     listing_types: str,
 ) -> DataFrame:
@@ -99,8 +100,8 @@ def _snapshot_stream(
 
     def apply_batch(captures: DataFrame, batch: int) -> None:
         parsed.append(parse_captures(captures, wanted), batch)
-        runs = measure(captures.select(*RUN).distinct(), dates=F.collect_set("crawl_date"))
-        on_these_dates = parsed.read().where(F.col("crawl_date").isin(runs.metrics["dates"] or []))
+        runs, dates = measure_with_dates(captures.select(*RUN).distinct(), "crawl_date")
+        on_these_dates = parsed.read().where(F.col("crawl_date").isin(dates))
         pages = counting_captures(join_lookup(on_these_dates, runs, RUN, ["capture_id"], "left_semi"))
         listings.replace(runs.rows, build(runs.rows, pages), batch)
 

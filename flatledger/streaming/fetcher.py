@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flatledger.schema import RUN, RUN_TYPES
+from flatledger.scratch import output_folder
 from flatledger.sources.batches import UpsertTable
-from flatledger.sources.scratch import output_folder
 from flatledger.streaming.runner import run_stream
 
 LATE_AFTER = "10 minutes"
@@ -47,10 +47,9 @@ def fetch_health_stream(
 
 
 def _count_per_hour(captures: DataFrame) -> DataFrame:
-    is_late = F.col("stored_at") > F.col("fetched_at") + F.expr(f"interval {LATE_AFTER}")
-    attempts = captures.select(
-        "capture_id", "kind", "fetched_at", "http_status", is_late.alias("is_late"), F.octet_length("html").alias("size")
-    ).dropDuplicates(["capture_id"])
+    is_late = (F.col("stored_at") > F.col("fetched_at") + F.expr(f"interval {LATE_AFTER}")).alias("is_late")
+    facts = ["kind", "fetched_at", "http_status", is_late, F.octet_length("html").alias("size")]
+    attempts = captures.select("capture_id", *facts).dropDuplicates(["capture_id"])
     return attempts.groupBy(F.window("fetched_at", "1 hour").start.alias("hour_start"), "kind").agg(
         F.count("*").alias("n_captures"),
         F.count_if(F.col("http_status") == 200).alias("n_ok"),

@@ -12,9 +12,9 @@ from flatledger.operators.diff import diff_stored, order_changes
 from flatledger.operators.reports import SENDER, SUBJECT, address_messages, recipient_lines, render_pages
 from flatledger.operators.snapshots import complete_snapshots, with_ids
 from flatledger.schema import COMPARISON, INPUT_TYPES, MULTI, SERIES, SINGLE, SNAPSHOT, SNAPSHOT_TYPES
+from flatledger.scratch import materialize, output_folder
 from flatledger.sources.batches import AppendTable
 from flatledger.sources.inputs import read_table
-from flatledger.sources.scratch import materialize, output_folder
 from flatledger.sources.stores import change_log
 from flatledger.streaming.runner import run_stream
 
@@ -38,7 +38,7 @@ def diff_stream(spark: SparkSession, source: str, output: str | None = None, arr
     def apply_batch(manifest: DataFrame, batch: int) -> None:
         announced.append(complete_snapshots(manifest).join(announced.read(), SNAPSHOT, "left_anti"), batch)
         by_date = Window.partitionBy(*SERIES).orderBy("snapshot_date")
-        neighbours = announced.read_batches(announced.batches()).withColumns(
+        neighbours = _touched_searches(announced, batch).withColumns(
             {"previous_date": F.lag("snapshot_date").over(by_date), "previous_batch": F.lag("batch").over(by_date)}
         )
         due = neighbours.where(F.isnotnull("previous_date") & (F.greatest("batch", "previous_batch") == batch))
@@ -49,6 +49,12 @@ def diff_stream(spark: SparkSession, source: str, output: str | None = None, arr
     return changes.read()
 
 
+def _touched_searches(announced: AppendTable, batch: int) -> DataFrame:
+    """All announcements, each with its `batch`, of the searches that this batch has news of."""
+    touched = announced.read_batches([batch]).select("search_id")
+    return announced.read_batches(announced.batches()).join(touched, "search_id", "left_semi")
+
+
 def outbox_stream(
     spark: SparkSession,
     source: str,
@@ -72,7 +78,7 @@ def outbox_stream(
     def apply_batch(manifest: DataFrame, batch: int) -> None:
         earliest = manifest.groupBy(*SNAPSHOT).agg(F.min("completed_at").alias("completed_at"))
         announced.append(earliest.join(announced.read(), SNAPSHOT, "left_anti"), batch)
-        feeds = materialize(_newly_ready(announced.read_batches(announced.batches()), batch))
+        feeds = materialize(_newly_ready(_touched_searches(announced, batch), batch))
         ready = feeds.select(*_REPORT, "ready_at").distinct()
 
         comparisons = feeds.select(*COMPARISON).dropna()

@@ -6,7 +6,7 @@ from itertools import count, product
 from random import Random
 
 from flatledger.schema import LISTING_HEADERS
-from tests.support.by_hand import search_url
+from tests.support.by_hand import PRICE_CAP, search_url
 from tests.support.tables import moment, week
 
 ORIGIN = "https://flats.example"
@@ -48,6 +48,7 @@ VALUES = {
 FACT_LABELS = ["Powierzchnia:", "Powierzchnia balkonu:", "Liczba pokoi<!-- -->:", "Czynsz", "WINDA", "Winda:"]
 FACT_LABELS += ["Winda na piętro", "Piętro:", "Rynek"]
 FACT_VALUES = ["30 <b>m&sup2;</b>", "2", "3/5", "tak", "<style>.css-1{color:red}</style>zapytaj", ""]
+CARD_FLOORS = ["<dt>Piętro<dd>1/4", "<dt>Piętro:</dt><dt>x</dt><dd>2</dd><dt>Piętro</dt>", "<dt>piętro<dd>3"]
 ADDRESSES = ["a, b, c, d, e", "x, a, b, c, d, e", "d, e", "e", ",,", ""]
 
 
@@ -61,7 +62,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "listing_snapshots": rows,
         "snapshot_manifest": manifest,
         "snapshot_files": _snapshot_files(random),
-        "link_files": _files(f"{ORIGIN}/i/3\r\n\n {ORIGIN}/i/1\r{ORIGIN}/i/3\n{ORIGIN}/i/0", "", "\n", f"{ORIGIN}/i/2\n"),
+        "link_files": _files(
+            f"{ORIGIN}/i/3\r\n\n {ORIGIN}/i/1\r{ORIGIN}/i/3\n{ORIGIN}/i/0", "", "\n", f"{ORIGIN}/i/2\n"
+        ),
         "recipient_files": _files(
             f" Ala@Post.example{NBSP}\r\n\nala@post.example\rb c@post.example\n@x\nx@y@z",
             "ala@post.example\nola@post.example\n",
@@ -146,7 +149,7 @@ def _href(random: Random, folder: str, n_targets: int) -> str:
 def _result_page(random: Random) -> str:
     cards = []
     for _ in range(random.randrange(9)):
-        floor = random.choice(["<dt>Piętro<dd>1/4", "<dt>Piętro:</dt><dt>x</dt><dd>2</dd><dt>Piętro</dt>", "<dt>piętro<dd>3"])
+        floor = random.choice(CARD_FLOORS)
         cards.append(
             '<li><article data-sentry-component="AdvertCard">'
             + _maybe(random, f'<a data-cy="listing-item-link"{_href(random, "o", 12)}>zobacz</a>')
@@ -164,7 +167,8 @@ def _result_page(random: Random) -> str:
 def _facts(random: Random, tag: str) -> str:
     facts = []
     for label in random.choices(FACT_LABELS, k=5):
-        value = _maybe(random, "<span>i</span>", 0.1) + _maybe(random, f"<{tag}>{random.choice(FACT_VALUES)}</{tag}>", 0.8)
+        value = _maybe(random, "<span>i</span>", 0.1)
+        value += _maybe(random, f"<{tag}>{random.choice(FACT_VALUES)}</{tag}>", 0.8)
         facts.append(f"<div><{tag} DATA-SENTRY-ELEMENT=Item>{label}</{tag}>{value}</div>")
     return "".join(facts)
 
@@ -207,7 +211,7 @@ def _captures(random: Random, searches: list[dict]) -> list[dict]:
         pages += [("search", f"{url}/&page={n}", 1, _result_page) for n in (1, 2, 3)]
         pages += [("offer", f"{ORIGIN}/o/{n % 12}", 1 + n // 12, _offer_page) for n in range(13)]
         pages += [("unit", f"{ORIGIN}/u/{n % 12}", 1 + n // 12, _unit_page) for n in range(13)]
-        pages += [("investment", f"{ORIGIN}/i/{n // 3}?priceMax=355553", 1 + n % 3, _investment_page) for n in range(10)]
+        pages += [("investment", f"{ORIGIN}/i/{n // 3}{PRICE_CAP}", 1 + n % 3, _investment_page) for n in range(10)]
         for kind, page_url, page_no, render in pages:
             for _ in range(random.choice([0] + [1] * 8 + [2, 3])):
                 minutes = random.randrange(0, 400, 5)
@@ -241,7 +245,7 @@ def _web_pages(random: Random) -> list[dict]:
         '<a>bez</a><a href="">pusty</a><a href=" /y">y</a>',
         '<script>"<p>nie</p>"</script>',
     ]
-    urls = ["https://a.example/b/c", "https://a.example?q=/", "http://b.example#/", "http://b.example", "b.example", None]
+    urls = ["https://a.example/b/c", "https://a.example?q=/", "http://b.example#/", "http://b.example", "b", None]
     return [
         {
             "page_id": number,

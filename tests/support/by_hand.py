@@ -4,10 +4,11 @@ import csv
 import io
 import re
 from collections import Counter, defaultdict
+from datetime import date, timedelta
 from decimal import Decimal
 from functools import cache
 from html.parser import HTMLParser
-from urllib.parse import quote_plus
+from urllib.parse import urlencode
 
 from flatledger.schema import ADDRESS_LEVELS, CHANGE_COLUMNS, LISTING_COLUMNS, LISTING_HEADERS
 from tests.support.tables import read_rows
@@ -16,7 +17,13 @@ COMPONENT, ELEMENT = "data-sentry-component", "data-sentry-element"
 PRICE_PER_M2 = ("aria-label", "Cena za metr kwadratowy")
 PRICE_CAP = "?priceMax=355553"
 OFFER_COLUMNS = {"Powierzchnia": "area", "Liczba pokoi": "rooms", "Winda": "elevator", "Czynsz": "rent"}
-UNIT_COLUMNS = {"powierzchnia": "area", "liczba pokoi": "rooms", "czynsz": "rent", "winda": "elevator", "piętro": "floor"}
+UNIT_COLUMNS = {
+    "powierzchnia": "area",
+    "liczba pokoi": "rooms",
+    "czynsz": "rent",
+    "winda": "elevator",
+    "piętro": "floor",
+}
 
 
 class Node:
@@ -80,7 +87,8 @@ class _Reader(HTMLParser):
 
 def read_html(html):
     reader = _Reader()
-    reader.feed(html)
+    # The end tag makes the reader keep the text of a style that is cut off, as the HTML standard does.
+    reader.feed(html + "</style>")
     reader.close()
     return reader.open[0]
 
@@ -104,7 +112,7 @@ def unit_column(label):
 
 def search_url(search):
     entries = [entry for entry in search["params"] or [] if entry and None not in entry.values()]
-    query = "&".join("=".join(quote_plus(part, "*").replace("~", "%7E") for part in entry.values()) for entry in entries)
+    query = urlencode([(entry["key"], entry["value"]) for entry in entries], safe="*").replace("~", "%7E")
     return search["origin"] + search["path"] + (query and f"?{query}")
 
 
@@ -200,7 +208,8 @@ class Crawl:
             self.page_numbers[search_id, day, kind, url].append(page_no)
             if page_no == 1 and kind in ("offer", "unit"):
                 details = offer_of(tree) if kind == "offer" else unit_of(tree)
-                self.tables[f"{kind}_details"].append({"search_id": search_id, "crawl_date": day, "link": url, **details})
+                self.run = search_id, day
+                self._emit(f"{kind}_details", link=url, **details)
 
         self.built, self.stock = {}, {}
         searches = {search["search_id"]: search for search in read_rows(source, "searches")}
@@ -228,10 +237,9 @@ class Crawl:
         return None if href is None else self.search["origin"] + href
 
     def _summarize(self, feed, n_listings, n_repeats):
-        n_errors = self.n_errors[feed]
-        total = n_listings + n_errors + n_repeats
-        share = n_errors / total if total else None
-        self._emit("run_summary", feed=feed, n_listings=n_listings, n_errors=n_errors, n_repeats=n_repeats, error_share=share)
+        counts = {"n_listings": n_listings, "n_errors": self.n_errors[feed], "n_repeats": n_repeats}
+        total = sum(counts.values())
+        self._emit("run_summary", feed=feed, **counts, error_share=counts["n_errors"] / total if total else None)
 
     def _result_pages(self):
         url = search_url(self.search)
@@ -248,7 +256,8 @@ class Crawl:
         for number in range(1, plan["n_pages"] + 1):
             page_url = f"{url}/&page={number}"
             page = self._open("search", page_url)
-            self._emit("search_page_plan", result_page=number, url=page_url, page_size=size, **plan, captured=bool(page))
+            planned = {"result_page": number, "url": page_url, "page_size": size, **plan}
+            self._emit("search_page_plan", **planned, captured=bool(page))
             if page:
                 pages[number] = page
             else:
@@ -258,7 +267,8 @@ class Crawl:
             n_other = sum(len(page.marked(COMPONENT, "CombinedInvestmentCard")) for page in pages.values())
             links = {self._link(card.marked("data-cy", "listing-item-link")) for card in cards} - {None}
             counts = {"n_advert_cards": len(cards), "n_investment_cards": n_other, "n_distinct_links": len(links)}
-            self._emit("crawl_coverage", **plan, n_captured=len(pages), **counts, coverage=(len(cards) + n_other) / total)
+            coverage = (len(cards) + n_other) / total
+            self._emit("crawl_coverage", **plan, n_captured=len(pages), **counts, coverage=coverage)
         return pages
 
     def _single(self, result_pages):
@@ -382,7 +392,8 @@ def weekly_run(source):
     for search_id, feed, day in crawl(source).built:
         if previous := date_before(store, search_id, feed, day):
             keys = {"search_id": search_id, "feed": feed, "snapshot_date": day, "previous_date": previous}
-            changes += [keys | c for c in changes_between(store[search_id, feed, day], store[search_id, feed, previous])]
+            new, old = store[search_id, feed, day], store[search_id, feed, previous]
+            changes += [keys | change for change in changes_between(new, old)]
     return changes
 
 
@@ -408,7 +419,8 @@ def early_change_stream(source):
     for offer in crawl(source).tables["offer_details"]:
         advert_id, previous = (offer["id"] or "").strip(), baseline_date(offer["search_id"], offer["crawl_date"])
         if advert_id and offer["price"] and previous:
-            rows = [row for row in store[offer["search_id"], "single", previous] if (row["id"] or "").strip() == advert_id]
+            baseline = store[offer["search_id"], "single", previous]
+            rows = [row for row in baseline if (row["id"] or "").strip() == advert_id]
             old_price = rows and rows[0]["price"] or None
             if old_price != offer["price"]:
                 news = {"id": advert_id, "change": "Zmiana ceny" if old_price else "Dodano", "old_price": old_price}
@@ -460,7 +472,10 @@ def selector_health(source):
             "card_address": (COMPONENT, "Address"),
         },
         "offer": {"id": (ELEMENT, "DetailsContainer"), "price": (ELEMENT, "Price"), **both},
-        "investment": {"unit_anchor": (ELEMENT, "StyledAnchor", "Link"), "next_button": ("aria-label", "Go to next Page")},
+        "investment": {
+            "unit_anchor": (ELEMENT, "StyledAnchor", "Link"),
+            "next_button": ("aria-label", "Go to next Page"),
+        },
         "unit": {
             "id": (ELEMENT, "DetailsProperty"),
             "price": ("aria-label", "Cena"),
@@ -472,7 +487,8 @@ def selector_health(source):
     counts, rows, last_share = defaultdict(list), [], {}
     for page, capture in crawl(source).counting.items():
         for mark, selector in marks[capture["kind"]].items() if capture["http_status"] == 200 else []:
-            counts[capture["crawl_date"], capture["kind"], mark].append(len(crawl(source).trees[page].marked(*selector)))
+            matches = crawl(source).trees[page].marked(*selector)
+            counts[capture["crawl_date"], capture["kind"], mark].append(len(matches))
     for (day, kind, mark), found in sorted(counts.items()):
         sizes = {"n_pages": len(found), "n_matched": sum(map(bool, found)), "n_elements": sum(found)}
         shares = {"share": sizes["n_matched"] / len(found), "previous_share": last_share.get((kind, mark))}
@@ -529,7 +545,10 @@ def csv_records(content):
     records = records[:-1] if records[-1] == ["last line"] else [*records[:-1], []]
     if records[:1] != [list(LISTING_HEADERS.values())]:
         return None
-    return [{name: cell or None for name, cell in zip(LISTING_COLUMNS, r)} if len(r) == 15 else None for r in records[1:]]
+    return [
+        {name: cell or None for name, cell in zip(LISTING_COLUMNS, record)} if len(record) == 15 else None
+        for record in records[1:]
+    ]
 
 
 def _folders(source):
@@ -548,6 +567,22 @@ def import_snapshot_csv(source):
     ]
 
 
+def publish_snapshot_files(source):
+    readable = {
+        (file["search_id"], file["file_name"]): (file["saved_on"], records)
+        for file in read_rows(source, "snapshot_files")
+        if (records := csv_records(file["content"])) is not None
+    }
+    rows = []
+    for (search_id, name), (day, records) in readable.items():
+        if named := re.fullmatch(r"(single|multi)(_old)?\.csv", name):
+            new_day, _ = readable.get((search_id, f"{named[1]}.csv"), (date.max, None))
+            day = new_day - timedelta(7) if named[2] and day >= new_day else day
+            snapshot = {"search_id": search_id, "feed": named[1], "snapshot_date": day}
+            rows.append(snapshot | {"file_name": name, "n_rows": len(records) - records.count(None)})
+    return rows
+
+
 def snapshot_file_audit(source):
     rows = []
     for search_id, folder in _folders(source).items():
@@ -577,6 +612,7 @@ def compare_snapshot_files(source):
         for feed in ("single", "multi"):
             new, old = folder.get(f"{feed}.csv"), folder.get(f"{feed}_old.csv")
             if new is not None and old is not None:
-                changes += [{"feed": feed, **change} for change in changes_between(filter(None, new), filter(None, old))]
-        rows += [{"search_id": search_id, "pos": pos, **change} for pos, change in enumerate(in_report_order(changes), 1)]
+                found = changes_between(filter(None, new), filter(None, old))
+                changes += [{"search_id": search_id, "feed": feed, **change} for change in found]
+        rows += [{"pos": pos, **change} for pos, change in enumerate(in_report_order(changes), 1)]
     return rows

@@ -71,7 +71,8 @@ _WALKED = """
 """.split()
 _DONE_BY_HAND = """
     compare_snapshot_files early_change_stream import_snapshot_csv label_census label_value_pairs page_element_texts
-    page_first_fields page_link_targets publish_snapshots selector_health snapshot_file_audit weekly_run
+    page_first_fields page_link_targets publish_snapshot_files publish_snapshots selector_health snapshot_file_audit
+    weekly_run
 """.split()
 
 EXPECTED = {

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from flatledger.plans import learning, market
-from tests.support.tables import as_dicts, assert_same_rows, query, read_rows, write_tables
+from tests.support.tables import as_dicts, assert_same_rows, query, read_rows, week, write_tables
 
 
 def stored_metrics(spark, path):
@@ -133,9 +133,10 @@ def test_market_segments(spark, sample, tmp_path):
     "areas, n_segments", [(["40"] * 3, 1), (["40", "40", "50", "60"], 3), (["40", "40.01", "40.02", "40.03", "140"], 5)]
 )
 def test_segments_are_fewer_only_with_fewer_distinct_points(spark, tmp_path, areas, n_segments):
-    snapshot = {"search_id": 1, "feed": "single", "snapshot_date": pd.Timestamp("2025-01-06").date()}
+    snapshot = {"search_id": 1, "feed": "single", "snapshot_date": week(0)}
     rows = [snapshot | {"line_no": n, "id": str(n), "price": "300000zł", "area": f"{a}m²"} for n, a in enumerate(areas)]
-    segments = learning.market_segments(spark, write_tables(tmp_path, listing_snapshots=rows, snapshot_manifest=[snapshot]))
+    source = write_tables(tmp_path, listing_snapshots=rows, snapshot_manifest=[snapshot])
+    segments = learning.market_segments(spark, source)
     by_area = [row.segment for row in segments.orderBy("z_area").collect()]
     assert by_area == sorted(by_area) and set(by_area) == set(range(1, n_segments + 1))
 

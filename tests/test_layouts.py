@@ -53,7 +53,8 @@ def test_repair_recovers_exactly_the_prices_of_the_samples_new_layout(spark, sam
 def test_selectors_are_parameters(spark, tmp_path):
     html = '<img src="a.png" alt="a@b"><h2>One</h2><em id="x">Two</em>'
     source = write_tables(tmp_path, pages=[{"page_id": 1, "html": html}])
-    fields = web_pages.page_first_fields(spark, source, {"image": "[alt=a@b]@src", "caption": "[alt=a@b]", "none": "h1"})
+    selectors = {"image": "[alt=a@b]@src", "caption": "[alt=a@b]", "none": "h1"}
+    fields = web_pages.page_first_fields(spark, source, selectors)
     assert fields.first().asDict() == {"page_id": 1, "image": "a.png", "caption": "", "none": None}
     texts = web_pages.page_element_texts(spark, source, "[id=x], h2")
     assert sorted(map(tuple, texts.collect())) == [(1, 1, "h2", "One"), (1, 2, "em", "Two")]

@@ -50,6 +50,7 @@ def test_elements_and_their_text(html, selector, texts):
 def test_style_text_counts_only_on_request():
     html = "<p><style>.a{}</style>b</p>"
     assert read(html, first("p", record(plain=text(), styled=text(with_style=True)))) == ("b", ".a{}b")
+    assert read("<p><style>.cut-off{", first("p", text(with_style=True))) == ".cut-off{"
 
 
 def test_attributes():
@@ -81,7 +82,8 @@ def test_degenerate_pages_are_read_in_reasonable_time(piece):
     assert time.process_time() - started < 5
 
 
-PIECES = "<p> </p> <b> </b> <a> </a> <li> <table> <td> </table> <body> </html> <svg/> <!-- --> <script> < > / \" = & x".split()
+PIECES = "<p> </p> <b> </b> <a> </a> <li> <table> <td> </table> <body> </html> <svg/>".split()
+PIECES += "<!-- --> <script> < > / \" = & x".split()
 
 
 @settings(max_examples=300, deadline=None, database=None)

@@ -28,7 +28,8 @@ def groups_of(nodes, edges):
 
 
 def test_components_of_a_long_path_a_star_and_a_cycle(spark):
-    edges = [(n, n + 1) for n in range(120)] + [(500, n) for n in range(501, 560)] + [(900, 901), (901, 902), (902, 900)]
+    edges = [(n, n + 1) for n in range(120)] + [(500, n) for n in range(501, 560)]
+    edges += [(900, 901), (901, 902), (902, 900)]
     labels = dict(connected_components(spark.createDataFrame([*edges, (7, 6), (999, 999)], "a int, b int")).collect())
     groups = groups_of({node for edge in edges for node in edge}, edges)
     assert {node: {other for other in labels if labels[other] == label} for node, label in labels.items()} == groups
@@ -40,9 +41,11 @@ def test_clusters_respect_both_limits_exactly(spark):
         price, area = Decimal(random.randrange(2000, 4000) * 100), Decimal(random.randrange(3000, 3100)) / 100
         other_price = price * Decimal("0.97") - random.choice([0, 0, Decimal("0.01")])
         other_area = area + random.choice([-1, 1]) * Decimal(random.choice(["0", "0.5", "0.5", "0.51"]))
-        adverts += [{"street": str(street), "price": p, "area": a} for p, a in [(price, area), (other_price, other_area)]]
+        adverts.append({"street": str(street), "price": price, "area": area})
+        adverts.append({"street": str(street), "price": other_price, "area": other_area})
     for _ in range(400):
-        adverts.append({"price": Decimal(random.randrange(200_000, 400_000)), "area": Decimal(random.randrange(3000, 4000)) / 100})
+        price, area = Decimal(random.randrange(200_000, 400_000)), Decimal(random.randrange(3000, 4000)) / 100
+        adverts.append({"price": price, "area": area})
     adverts += [adverts[-1] | {name: None} for name in ("street", "floor", "rate") for _ in range(2)]
     adverts = [USUAL | advert | {"id": str(number)} for number, advert in enumerate(adverts)]
 
@@ -55,7 +58,8 @@ def test_clusters_respect_both_limits_exactly(spark):
     ]
     groups = groups_of([advert["id"] for advert in adverts], matches)
     clusters = same_flat_clusters(spark.createDataFrame(adverts, ADVERT_TYPES), Decimal("0.5"), 3)
-    assert_same_rows(clusters, [{"id": id, "cluster_id": min(ids), "cluster_size": len(ids)} for id, ids in groups.items()])
+    members = [{"id": id, "cluster_id": min(ids), "cluster_size": len(ids)} for id, ids in groups.items()]
+    assert_same_rows(clusters, members)
 
 
 @pytest.mark.parametrize("threshold", [0.8, 0.55])
@@ -76,13 +80,12 @@ def test_comparables_break_ties_by_id(spark):
     random = Random(9)
     areas = [30] * 20 + [29, 31] * 3 + [random.randrange(35, 90) for _ in range(40)]
     adverts = [USUAL | {"id": str(n), "area": Decimal(area), "price": Decimal(n)} for n, area in enumerate(areas)]
-    nearest = [
-        {"id": a["id"], "neighbour_rank": rank, "comparable_id": id, "area_gap": gap, "price": a["price"], "comparable_price": price}
-        for a in adverts
-        for rank, (gap, id, price) in enumerate(
-            sorted((abs(a["area"] - b["area"]), b["id"], b["price"]) for b in adverts if b is not a)[:5], 1
-        )
-    ]
+    nearest = []
+    for a in adverts:
+        others = sorted((abs(a["area"] - b["area"]), b["id"], b["price"]) for b in adverts if b is not a)
+        for rank, (gap, other_id, price) in enumerate(others[:5], 1):
+            other = {"neighbour_rank": rank, "comparable_id": other_id, "area_gap": gap, "comparable_price": price}
+            nearest.append({"id": a["id"], "price": a["price"], **other})
     assert_same_rows(comparables(spark.createDataFrame(adverts, ADVERT_TYPES), 5), nearest)
 
 

@@ -7,7 +7,16 @@ from flatledger.plans import crawl, exchange, reports
 from flatledger.schema import CHANGE_COLUMNS, CHANGE_HEADERS, LISTING_COLUMNS, LISTING_HEADERS
 from tests.support import by_hand
 from tests.support.expected import EXPECTED
-from tests.support.tables import as_dicts, assert_same_rows, files_in, query, read_csv_parts, read_rows, week, write_tables
+from tests.support.tables import (
+    as_dicts,
+    assert_same_rows,
+    files_in,
+    query,
+    read_csv_parts,
+    read_rows,
+    week,
+    write_tables,
+)
 
 LISTING_HEADER, CHANGE_HEADER = list(LISTING_HEADERS.values()), list(CHANGE_HEADERS.values())
 
@@ -56,7 +65,8 @@ def test_written_link_lists_feed_the_multi_snapshot(spark, awkward, tmp_path):
     crawl.investment_link_list(spark, awkward, str(tmp_path))
     lists = defaultdict(str)
     for link in EXPECTED["investment_link_list"](awkward):
-        lists[tmp_path / f"link_lists/crawl_date={link['crawl_date']}/search_id={link['search_id']}"] += link["url"] + "\n"
+        folder = tmp_path / f"link_lists/crawl_date={link['crawl_date']}/search_id={link['search_id']}"
+        lists[folder] += link["url"] + "\n"
     assert {path.parents[1]: path.read_text("utf-8") for path in files_in(tmp_path / "link_lists")} == lists
 
     unpinned = write_tables(tmp_path / "in", **{name: read_rows(awkward, name) for name in ("searches", "captures")})
@@ -78,7 +88,8 @@ def test_a_large_export_is_cut_into_parts_that_each_have_the_header(spark, awkwa
 def test_export_quotes_only_where_needed_and_gives_an_empty_snapshot_its_header(spark, tmp_path):
     single = {"search_id": 1, "feed": "single", "snapshot_date": week(0)}
     row = single | {"line_no": 5, "id": "#01", "price": "1,5 zł", "city": " A ", "rent": "", "title": 'a"\\\r\nb'}
-    source = write_tables(tmp_path / "in", listing_snapshots=[row], snapshot_manifest=[single, single | {"feed": "multi"}])
+    manifest = [single, single | {"feed": "multi"}]
+    source = write_tables(tmp_path / "in", listing_snapshots=[row], snapshot_manifest=manifest)
     exchange.export_snapshot_csv(spark, source, str(tmp_path))
     header = ",".join(LISTING_HEADER) + "\n"
     written = [path.read_bytes().decode() for path in files_in(tmp_path / "export")]

@@ -38,6 +38,8 @@ def test_result_when_keys_are_hot(spark, awkward, split_everything, name):
     assert_same_rows(jobs()[name](spark, awkward), EXPECTED[name](awkward))
 
 
-@pytest.mark.parametrize("name", ["weekly_run", "mail_outbox", "export_snapshot_csv", "relisting_chains", "diff_stream"])
+@pytest.mark.parametrize(
+    "name", ["weekly_run", "mail_outbox", "export_snapshot_csv", "relisting_chains", "selector_repair", "diff_stream"]
+)
 def test_empty_tables_give_no_rows(spark, tmp_path, name):
     assert jobs()[name](spark, write_tables(tmp_path)).count() == 0

@@ -5,8 +5,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from flatledger.operators.skew import aggregate_with_medians, first_per_key, join_lookup, number_rows, repeat_rows
+from flatledger.scratch import measure
 from flatledger.session import BROADCAST_BYTES, ROWS_PER_TASK
-from flatledger.sources.scratch import measure
 from tests.support.tables import as_dicts, assert_same_rows
 
 N_HOT = 3000

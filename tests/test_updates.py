@@ -1,15 +1,25 @@
 """Jobs that update stored tables give the same result in steps, twice, and after a stop."""
 
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from flatledger.plans import changes, lifecycle, weekly
+from flatledger.plans import changes, exchange, lifecycle, quality, weekly
 from flatledger.sources.stores import PageStore, SnapshotStore, change_log
 from tests.support import by_hand
 from tests.support.stops import stopped_at
-from tests.support.tables import assert_same_rows, files_in, query, read_csv_parts, read_rows, week, write_tables
+from tests.support.tables import (
+    assert_same_rows,
+    files_in,
+    query,
+    read_csv_parts,
+    read_rows,
+    week,
+    write_rows,
+    write_tables,
+)
 
 
 def test_weekly_run_date_by_date_and_after_a_stop(spark, awkward, tmp_path):
@@ -30,10 +40,22 @@ def test_weekly_run_date_by_date_and_after_a_stop(spark, awkward, tmp_path):
     assert len(files_in(tmp_path / "weekly_reports")) == len(files_in(tmp_path / "changes_csv"))
     assert_same_rows(spark.read.parquet(f"{output}/rejects"), by_hand.crawl(awkward).tables["crawl_rejects"])
 
-    n_lines = {file["search_id"]: len(by_hand.lines_of(file["content"])) for file in read_rows(awkward, "recipient_files")}
+    n_lines = Counter(line["search_id"] for line in query(awkward, "recipient_lines"))
     messages = spark.read.parquet(f"{output}/weekly_outbox").collect()
     assert len({(m.search_id, m.snapshot_date, m.report_page, m.line_no) for m in messages}) == len(messages)
-    assert sum(m.n_rows for m in messages) == sum(n_lines.get(change["search_id"], 0) for change in expected)
+    assert sum(m.n_rows for m in messages) == sum(n_lines[change["search_id"]] for change in expected)
+
+
+def test_moving_in_from_working_folders_and_analysing_the_store(spark, awkward, tmp_path):
+    source, output = tmp_path / "in", f"{tmp_path}/out"
+    for name in ("searches", "captures", "link_files", "snapshot_files"):
+        write_rows(source / f"{name}.parquet", name, read_rows(awkward, name))
+    exchange.publish_snapshot_files(spark, str(source), output)
+    weekly.publish_snapshots(spark, str(source), output)
+
+    sizes = {key: len(rows) for key, rows in by_hand.crawl(awkward).built.items()}
+    sizes |= {tuple(row.values())[:3]: row["n_rows"] for row in by_hand.publish_snapshot_files(awkward)}
+    assert {row[:3]: row.n_rows for row in quality.snapshot_health(spark, output).collect()} == sizes
 
 
 def test_weekly_run_writes_nothing_for_invalid_input(spark, tmp_path):
@@ -61,7 +83,8 @@ def test_page_store_in_overlapping_loads(spark, awkward, tmp_path):
 def test_merging_in_steps_with_late_announcements_and_a_stop(spark, awkward, tmp_path, name, table):
     job, output = getattr(lifecycle, name), str(tmp_path)
     known = [row for row in read_rows(awkward, "snapshot_manifest") if row["completed_at"].date() <= week(3)]
-    early = write_tables(tmp_path / "in", listing_snapshots=read_rows(awkward, "listing_snapshots"), snapshot_manifest=known)
+    rows = read_rows(awkward, "listing_snapshots")
+    early = write_tables(tmp_path / "in", listing_snapshots=rows, snapshot_manifest=known)
     job(spark, early, output, through=week(1))
     assert_same_rows(job(spark, early, output, dates_per_merge=1), query(early, name))
 
