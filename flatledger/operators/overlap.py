@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatledger.operators.skew import PAIRING_SLICE, join_lookup, salted_join
+from flatledger.operators.skew import join_lookup, pairing_join
 from flatledger.scratch import materialize, measure
 
 
@@ -25,6 +25,6 @@ def search_overlap(results: DataFrame) -> DataFrame:
     )
 
     partners = sized.rows.select("id", F.col("search_a").alias("search_b"), F.col("n_a").alias("n_b"))
-    pairs = salted_join(sized, partners, ["id"], ["search_a"], slice_rows=PAIRING_SLICE).where("search_a < search_b")
+    pairs = pairing_join(sized, partners, ["id"], ["search_a"]).where("search_a < search_b")
     overlap = pairs.groupBy("search_a", "search_b", "n_a", "n_b").agg(F.sum("weight").alias("n_shared"))
     return overlap.withColumn("jaccard", F.col("n_shared") / (F.col("n_a") + F.col("n_b") - F.col("n_shared")))

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flatledger.operators.skew import PAIRING_SLICE, join_lookup, salted_join
+from flatledger.operators.skew import join_lookup, pairing_join
 from flatledger.schema import DISTRICT
 from flatledger.scratch import materialize, measure
 
@@ -38,8 +38,8 @@ def similar_titles(adverts: DataFrame, threshold: float) -> DataFrame:
     title_pairs = same.unionByName(_similar_word_sets(titles, Fraction(str(threshold))))
     members = measure(worded.select(title_key, "id"))
     others = members.rows.toDF("other_title", "other_id")
-    half_resolved = measure(salted_join(members, title_pairs, ["title"], ["id"], slice_rows=PAIRING_SLICE))
-    pairs = salted_join(half_resolved, others, ["other_title"], ["id"], slice_rows=PAIRING_SLICE)
+    half_resolved = measure(pairing_join(members, title_pairs, ["title"], ["id"]))
+    pairs = pairing_join(half_resolved, others, ["other_title"], ["id"])
     return pairs.where("title != other_title or id < other_id").select(
         F.least("id", "other_id").alias("id_a"), F.greatest("id", "other_id").alias("id_b"), "similarity"
     )
@@ -60,7 +60,7 @@ def _similar_word_sets(titles: DataFrame, threshold: Fraction) -> DataFrame:
     """Each pair of different titles that reaches the threshold, once."""
     keyed = measure(_rarest_first(titles).withColumn("key", F.explode(_meeting_keys(threshold))))
     others = keyed.rows.withColumnsRenamed({"title": "other_title", "words": "other_words"})
-    met = salted_join(keyed, others, ["key"], ["title"], slice_rows=PAIRING_SLICE).where("title < other_title")
+    met = pairing_join(keyed, others, ["key"], ["title"]).where("title < other_title")
     shared = F.array_size(F.array_intersect("words", "other_words")).cast("bigint")
     either = F.array_size("words") + F.array_size("other_words") - shared
     similar = met.where(shared * threshold.denominator >= either * threshold.numerator)

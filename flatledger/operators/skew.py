@@ -10,13 +10,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatledger.scratch import Measured, materialize, measure
-from flatledger.session import broadcast_bytes, rows_per_task
+from flatledger.session import broadcast_bytes, full_width, rows_per_task
 
 # Bounds the broadcast list of hot keys. A key that misses the list holds under 1/100,000 of the rows.
 MOST_HOT_KEYS = 100_000
 
-# Rows per slice where each row has many partners, so that a key's work grows faster than its rows.
-PAIRING_SLICE = 1000
+# Rows per slice where a key's work grows with the square of its rows.
+PAIRING_SLICE = 500
 
 
 @dataclass(frozen=True)
@@ -26,14 +26,23 @@ class HotKeys:
     A hash has a fixed size and is never null. A key that shares it with a hot one is merely split too.
     """
 
-    keys: list[str]
+    key_hash: Column
     table: DataFrame
     n_slices: int
 
     def mark(self, rows: DataFrame) -> DataFrame:
         """Add `_n_slices`, which is null for ordinary keys."""
-        hashed = rows.withColumn("_hash", F.xxhash64(*self.keys))
-        return hashed.join(F.broadcast(self.table), "_hash", "left").drop("_hash")
+        return rows.withColumn("_hash", self.key_hash).join(F.broadcast(self.table), "_hash", "left").drop("_hash")
+
+    def slice(self, rows: DataFrame, spread_by: list[str]) -> DataFrame:
+        """Add each row's `_slice`. It is a hash of `spread_by`, so a retried task cuts the rows the same way."""
+        salt = F.pmod(F.xxhash64(*spread_by), F.coalesce("_n_slices", F.lit(1)))
+        return self.mark(rows).withColumn("_slice", salt).drop("_n_slices")
+
+    def copy_to_slices(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row for every `_slice` of its key."""
+        slices = F.sequence(F.lit(0), F.coalesce("_n_slices", F.lit(1)) - 1)
+        return self.mark(rows).withColumn("_slice", F.explode(slices)).drop("_n_slices")
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary keys and the rows of hot keys."""
@@ -48,35 +57,40 @@ def find_hot_keys(rows: DataFrame | Measured, keys: list[str], slice_rows: int |
     slice_rows = min(slice_rows or limit, limit)
     if isinstance(rows, Measured) and rows.n_rows <= slice_rows:
         return None
-    sizes = table.groupBy(F.xxhash64(*keys).alias("_hash")).count().where(F.col("count") > slice_rows)
+    # The casts give a join partner's keys the same hash even if they are of a narrower type.
+    key_hash = F.xxhash64(*(F.col(key).cast(dict(table.dtypes)[key]) for key in keys))
+    sizes = table.groupBy(key_hash.alias("_hash")).count().where(F.col("count") > slice_rows)
     largest = sizes.orderBy(F.desc("count")).limit(MOST_HOT_KEYS)
     slices = largest.select("_hash", F.ceil(F.col("count") / slice_rows).alias("_n_slices"))
     hot = measure(slices, n_slices=F.sum("_n_slices"))
-    return HotKeys(keys, hot.rows, hot.metrics["n_slices"]) if hot.n_rows else None
+    return HotKeys(key_hash, hot.rows, hot.metrics["n_slices"]) if hot.n_rows else None
 
 
 def salted_join(
-    rows: DataFrame | Measured,
-    other: DataFrame,
-    keys: list[str],
-    spread_by: list[str],
-    how: str = "inner",
-    slice_rows: int | None = None,
+    rows: DataFrame, other: DataFrame, keys: list[str], spread_by: list[str], how: str = "inner"
 ) -> DataFrame:
     """An inner, left, semi or anti join in which no task gets a whole hot key of `rows`.
 
-    A hot key's rows are cut into slices by a hash of `spread_by`, so a retried task cuts them the same way,
-    and its partners in `other` are sent to every slice. `rows` is evaluated twice, once only for its keys.
+    A hot key's rows are cut into slices by `spread_by`, columns that vary within a key, and its partners in
+    `other` are sent to every slice. `rows` is evaluated twice, once only for its keys.
     """
-    hot = find_hot_keys(rows, keys, slice_rows)
-    rows = rows.rows if isinstance(rows, Measured) else rows
+    hot = find_hot_keys(rows, keys)
     if hot is None:
         return rows.join(other, keys, how)
-    other = other.withColumns({key: F.col(key).cast(dict(rows.dtypes)[key]) for key in keys})
-    n_slices = F.coalesce("_n_slices", F.lit(1))
-    sliced = hot.mark(rows).withColumn("_slice", F.pmod(F.xxhash64(*spread_by), n_slices))
-    copied = hot.mark(other).withColumn("_slice", F.explode(F.sequence(F.lit(0), n_slices - 1)))
-    return sliced.drop("_n_slices").join(copied.drop("_n_slices"), [*keys, "_slice"], how).drop("_slice")
+    return hot.slice(rows, spread_by).join(hot.copy_to_slices(other), [*keys, "_slice"], how).drop("_slice")
+
+
+def pairing_join(rows: Measured, other: DataFrame, keys: list[str], spread_by: list[str]) -> DataFrame:
+    """An inner `salted_join` in which a row may have many partners.
+
+    Its slices are much smaller, and go to a fixed number of tasks: adaptive execution would merge them by the
+    few bytes that they read.
+    """
+    hot = find_hot_keys(rows, keys, PAIRING_SLICE)
+    if hot is None:
+        return rows.rows.join(other, keys)
+    sliced = hot.slice(rows.rows, spread_by).repartition(full_width(other.sparkSession), *keys, "_slice")
+    return sliced.join(hot.copy_to_slices(other).hint("merge"), [*keys, "_slice"]).drop("_slice")
 
 
 def join_lookup(
@@ -181,7 +195,7 @@ def repeat_rows(rows: DataFrame, count: str, name: str, largest: int) -> DataFra
     if largest <= block:
         return rows.withColumn(name, F.explode(F.sequence(F.lit(1).cast("bigint"), count)))
     blocks = rows.withColumn("_first", F.explode(F.sequence(F.lit(1).cast("bigint"), count, F.lit(block))))
-    dealt = blocks.repartition(spark.sparkContext.defaultParallelism, *blocks.columns)
+    dealt = blocks.repartition(full_width(spark), *blocks.columns)
     last = F.least(F.col("_first") + (block - 1), count)
     return dealt.withColumn(name, F.explode(F.sequence("_first", last))).drop("_first")
 

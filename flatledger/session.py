@@ -14,6 +14,9 @@ RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Spark, too, is to broadcast by sizes that it has measured and not by estimates.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
     # Above 2,000 partitions Spark averages block sizes, which would hide skew from adaptive execution.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.checkpoint.compress": "true",
@@ -56,6 +59,11 @@ def local_settings(cores: int, memory: str = "4g") -> dict[str, str]:
     }
 
 
+def full_width(spark: SparkSession) -> int:
+    """The number of tasks for a shuffle that is to use the whole cluster, however few its bytes."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def rows_per_task(spark: SparkSession) -> int:
     """The number of rows above which a key counts as hot and is split over several tasks."""
     return int(spark.conf.get(ROWS_PER_TASK, "250000"))

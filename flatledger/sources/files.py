@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flatledger.functions.values import part_of
+from flatledger.session import full_width
 
 RECORDS_PER_PART = 50_000
 
@@ -111,8 +112,6 @@ def _file_per_folder(rows: DataFrame, folder: list[str], order: list[str], conte
     The number of tasks is fixed, because the work lies in the number of files and not in the bytes by which
     adaptive execution would merge tasks.
     """
-    spark = rows.sparkSession
-    n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ordered = rows.repartition(n_tasks, *folder).sortWithinPartitions(*folder, *order)
+    ordered = rows.repartition(full_width(rows.sparkSession), *folder).sortWithinPartitions(*folder, *order)
     writer = ordered.select(*folder, *content).write.partitionBy(*folder)
     return writer.mode("overwrite").options(partitionOverwriteMode="static", **_NO_CHECKSUM_FILES)

@@ -4,7 +4,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from flatledger.operators.skew import aggregate_with_medians, first_per_key, join_lookup, number_rows, repeat_rows
+from flatledger.operators.skew import (
+    aggregate_with_medians,
+    first_per_key,
+    join_lookup,
+    number_rows,
+    pairing_join,
+    repeat_rows,
+)
 from flatledger.scratch import measure
 from flatledger.session import BROADCAST_BYTES, ROWS_PER_TASK
 from tests.support.tables import as_dicts, assert_same_rows
@@ -19,7 +26,7 @@ def as_on_a_cluster(spark):
         ROWS_PER_TASK: "100",
         BROADCAST_BYTES: "0",
         "spark.sql.shuffle.partitions": "32",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     before = {key: spark.conf.get(key, None) for key in settings}
@@ -53,6 +60,14 @@ def test_join(spark, rows, how):
     assert fullest_task(joined) < N_HOT / 2
 
 
+def test_pairs_of_one_key_are_made_by_many_tasks(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    members = measure(spark.range(1000, numPartitions=1).withColumn("key", F.lit(0)))
+    pairs = pairing_join(members, members.rows.withColumnRenamed("id", "other"), ["key"], ["id"])
+    per_task = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 1000**2 and max(per_task) < 1000**2 / 3
+
+
 def test_only_a_lookup_that_measures_small_is_broadcast(spark):
     spark.conf.set(BROADCAST_BYTES, "1000")
     keys = spark.range(5)
