@@ -76,10 +76,15 @@ def hundredths(amount: Column | str) -> Column:
     return (column(amount) * 100).cast("bigint")
 
 
+def quotient(dividend: Column | str, divisor: Column | str) -> Column:
+    """The quotient of two amounts as a double, or null if the divisor is 0."""
+    return F.try_divide(column(dividend).cast("double"), column(divisor).cast("double"))
+
+
 def rate(price: Column, area: Column) -> Column:
     """Złoty per square metre, or null where the quotient is undefined or not credible."""
     credible = (area > 0) & (price >= area * LOWEST_CREDIBLE_RATE)
-    return F.when(credible, F.try_divide(hundredths(price), hundredths(area)))
+    return F.when(credible, quotient(price, area))
 
 
 def exact_rate(price: Column, area: Column) -> Column:

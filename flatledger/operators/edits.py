@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatledger.functions.text import null_if_empty
-from flatledger.functions.values import MONEY, hundredths, money
+from flatledger.functions.values import MONEY, money, quotient
 from flatledger.operators.diff import align, classify, sides_of
 from flatledger.operators.skew import first_per_key, number_rows
 from flatledger.operators.snapshots import advert_timeline, calendar, listings_of, single_first, with_ids
@@ -79,7 +79,7 @@ def price_moves(listings: DataFrame) -> DataFrame:
     sized = moves.withColumns(
         {
             "difference": (F.col("new_price") - F.col("old_price")).cast(MONEY),
-            "ratio": F.try_divide(hundredths("new_price"), hundredths("old_price")),
+            "ratio": quotient("new_price", "old_price"),
         }
     )
     ranked = number_rows(sized, SNAPSHOT, ["difference", "id"], "move_rank")

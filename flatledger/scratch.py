@@ -4,13 +4,14 @@ import tempfile
 import uuid
 from dataclasses import dataclass
 from datetime import date
+from threading import Thread
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 SHARED_FOLDER = "spark.checkpoint.dir"
+OBSERVATION_SECONDS = 10
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,13 +50,11 @@ class Measured:
 
 def measure(rows: DataFrame, **metrics: Column) -> Measured:
     """Materialize the rows, taking their size and any further aggregates in the same pass."""
+    wanted = [F.expr("count(*) as n_rows"), _total_bytes(rows), *(value.alias(name) for name, value in metrics.items())]
     observation = Observation()
-    wanted = {"n_rows": F.count("*"), "n_bytes": F.sum(_row_bytes(rows.schema)), **metrics}
-    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in wanted.items())))
-    seen = observation.get
-    return Measured(
-        stored, seen.get("n_rows") or 0, seen.get("n_bytes") or 0, {name: seen.get(name) for name in metrics}
-    )
+    stored = materialize(rows.observe(observation, *wanted))
+    seen = _wait_for(observation) or stored.agg(*wanted).first().asDict()
+    return Measured(stored, seen.pop("n_rows"), seen.pop("n_bytes") or 0, seen)
 
 
 def measure_with_dates(rows: DataFrame, column: str, **metrics: Column) -> tuple[Measured, list[date]]:
@@ -64,11 +63,17 @@ def measure_with_dates(rows: DataFrame, column: str, **metrics: Column) -> tuple
     return measured, sorted(measured.metrics["dates"] or [])
 
 
-def _row_bytes(schema: StructType) -> Column:
-    size = F.lit(8 * (len(schema) + 1)).cast("bigint")
-    for field in schema:
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
-        elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
-            size += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    return size
+def _wait_for(observation: Observation) -> dict[str, Any]:
+    """The observed values, or none: they travel on Spark's event queue, which drops events when it is overloaded."""
+    seen = {}
+    waiter = Thread(target=lambda: seen.update(observation.get), daemon=True)
+    waiter.start()
+    waiter.join(OBSERVATION_SECONDS)
+    return dict(seen)
+
+
+def _total_bytes(rows: DataFrame) -> Column:
+    """The size in memory: eight bytes per value, and the length of text and nested values."""
+    variable = [name for name, dtype in rows.dtypes if dtype in ("string", "binary") or "<" in dtype]
+    lengths = "".join(f" + coalesce(octet_length(string(`{name}`)), 0)" for name in variable)
+    return F.expr(f"sum({8 * (len(rows.columns) + 1)}L{lengths}) as n_bytes")
