@@ -53,7 +53,7 @@ def sides_of(stored: DataFrame, comparisons: DataFrame) -> DataFrame:
 
 def diff_sides(sides: DataFrame, keys: list[str]) -> DataFrame:
     """`diff` for one table that holds both sides, told apart by `is_new`."""
-    rows, advert = _normalize(sides, keys), [*keys, "pairing_key"]
+    rows, advert = _normalize(sides, keys), ["pairing_key", *keys]
     counted = _count_in_task(top_per_key(rows, advert, ["price"], CROWD, "nth"), advert)
     # A crowded id leaves only a row without a change, which asks for it to be done again below.
     is_whole = F.col("n_new") + F.col("n_old") < CROWD

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from flatledger.functions.text import place_slug, strip
 from flatledger.functions.urls import first_param
 from flatledger.functions.values import money, rate, typed, whole_number
-from flatledger.operators.skew import first_per_key, join_lookup
+from flatledger.operators.skew import first_per_key, pairing_join
 from flatledger.operators.snapshots import complete_snapshots, listings_of, rows_of, single_first, with_ids
 from flatledger.schema import ADDRESS_LEVELS, CITY, LISTING_COLUMNS, SNAPSHOT
+from flatledger.scratch import measure
 
 _VALUES = ["price", "area", "rate", "rooms", "floor", "elevator", *ADDRESS_LEVELS, "title", "link"]
 
@@ -33,14 +34,15 @@ def filter_rows(rows: DataFrame, price_cap: int, province: str, city: str) -> Da
 
 def market(stored: DataFrame, manifest: DataFrame) -> DataFrame:
     """One row per date and id."""
-    return _choose_listings(stored, manifest, ["snapshot_date", "id"], [])
+    return _choose_listings(stored, manifest, ["id", "snapshot_date"], [])
 
 
 def market_with_reach(stored: DataFrame, manifest: DataFrame) -> DataFrame:
     """`market` with `n_searches`, the number of searches that list the advert on that date."""
-    advert = ["snapshot_date", "id"]
+    advert = ["id", "snapshot_date"]
     reach = sightings(stored, manifest).groupBy(*advert).agg(F.count_distinct("search_id").alias("n_searches"))
-    return market(stored, manifest).join(reach, advert).select(*advert, "search_id", "feed", "n_searches", *_VALUES)
+    adverts = market(stored, manifest).join(reach, advert)
+    return adverts.select("snapshot_date", "id", "search_id", "feed", "n_searches", *_VALUES)
 
 
 def latest_adverts(stored: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -75,7 +77,7 @@ def match_searches(searches: DataFrame, adverts: DataFrame, own_results: DataFra
         whole_number(first_param("params", "priceMax"), 12, "bigint").alias("cap"),
     )
     offered = adverts.select("id", "price", "link", *(place_slug(name).alias(name) for name in CITY))
-    matches = join_lookup(offered, wishes, CITY, ["id"]).where("cap is null or price <= cap")
+    matches = pairing_join(measure(offered), wishes, CITY, ["id"]).where("cap is null or price <= cap")
     listed = own_results.select("search_id", "id", F.lit(True).alias("in_own_results")).distinct()
     flagged = matches.join(listed, ["search_id", "id"], "left").fillna(False, "in_own_results")
     return flagged.select("search_id", "id", "price", "link", "in_own_results")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatledger.scratch import Measured, materialize, measure
-from flatledger.session import broadcast_bytes, full_width, rows_per_task
+from flatledger.session import broadcast_bytes, full_width, rows_per_task, shuffle_partitions
 
 # Bounds the broadcast list of hot keys. A key that misses the list holds under 1/100,000 of the rows.
 MOST_HOT_KEYS = 100_000
@@ -18,6 +18,11 @@ MOST_HOT_KEYS = 100_000
 # Rows per slice where a key's work grows with the square of its rows.
 PAIRING_SLICE = 500
 
+# At most half a million rows of 64 bits.
+BITMAP_BITS = 2**25
+
+HASHED_BYTES_PER_TASK = 32 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -66,41 +71,59 @@ def find_hot_keys(rows: DataFrame | Measured, keys: list[str], slice_rows: int |
     return HotKeys(key_hash, hot.rows, hot.metrics["n_slices"]) if hot.n_rows else None
 
 
-def salted_join(
-    rows: DataFrame, other: DataFrame, keys: list[str], spread_by: list[str], how: str = "inner"
+def can_broadcast(table: Measured) -> bool:
+    return table.n_bytes <= broadcast_bytes(table.rows.sparkSession)
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame | Measured, keys: list[str], spread_by: list[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner, left, semi or anti join in which no task gets a whole hot key of `rows`.
+    """An inner, left, semi or anti join of `rows`, whose keys may be hot, to a table with few rows per key.
 
-    A hot key's rows are cut into slices by `spread_by`, columns that vary within a key, and its partners in
-    `other` are sent to every slice. `rows` is evaluated twice, once only for its keys.
+    The lookup is broadcast if it measures small enough. Otherwise the join is salted: a hot key's rows are cut
+    into slices by `spread_by`, columns that vary within a key, and its lookup rows are sent to every slice.
+    Finding the hot keys evaluates `rows` a second time, but only their keys.
     """
+    lookup = lookup if isinstance(lookup, Measured) else measure(lookup)
+    if can_broadcast(lookup):
+        return rows.join(F.broadcast(lookup.rows), keys, how)
+
+    # Hashing each task's share of the lookup, where it fits, spares sorting the large side.
+    share = lookup.n_bytes / shuffle_partitions(rows.sparkSession)
+    strategy = "shuffle_hash" if share <= HASHED_BYTES_PER_TASK else "merge"
     hot = find_hot_keys(rows, keys)
     if hot is None:
-        return rows.join(other, keys, how)
-    return hot.slice(rows, spread_by).join(hot.copy_to_slices(other), [*keys, "_slice"], how).drop("_slice")
+        return rows.join(lookup.rows.hint(strategy), keys, how)
+    copied = hot.copy_to_slices(lookup.rows).hint(strategy)
+    return hot.slice(rows, spread_by).join(copied, [*keys, "_slice"], how).drop("_slice")
 
 
 def pairing_join(rows: Measured, other: DataFrame, keys: list[str], spread_by: list[str]) -> DataFrame:
-    """An inner `salted_join` in which a row may have many partners.
+    """A salted inner join in which a key may have many rows on both sides.
 
-    Its slices are much smaller, and go to a fixed number of tasks: adaptive execution would merge them by the
-    few bytes that they read.
+    Its slices are much smaller than those of `join_lookup`, and go to a fixed number of tasks: adaptive
+    execution would merge them by the few bytes that they read.
     """
     hot = find_hot_keys(rows, keys, PAIRING_SLICE)
     if hot is None:
-        return rows.rows.join(other, keys)
+        return rows.rows.join(other.hint("merge"), keys)
     sliced = hot.slice(rows.rows, spread_by).repartition(full_width(other.sparkSession), *keys, "_slice")
     return sliced.join(hot.copy_to_slices(other).hint("merge"), [*keys, "_slice"]).drop("_slice")
 
 
-def join_lookup(
-    rows: DataFrame, lookup: DataFrame | Measured, keys: list[str], spread_by: list[str], how: str = "inner"
+def drop_most_unmatched(
+    rows: DataFrame, wanted: DataFrame, keys: list[str], section: str, n_sections: int
 ) -> DataFrame:
-    """Join a smaller table to `rows`: by broadcast if it measures small enough, otherwise by `salted_join`."""
-    lookup = lookup if isinstance(lookup, Measured) else measure(lookup)
-    if lookup.n_bytes <= broadcast_bytes(rows.sparkSession):
-        return rows.join(F.broadcast(lookup.rows), keys, how)
-    return salted_join(rows, lookup.rows, keys, spread_by, how)
+    """Drop, ahead of a shuffle, most of the rows whose keys `wanted` lacks, and none whose keys it has.
+
+    The wanted keys are hashed into a bitmap of fixed size, which can be broadcast however many they are. Each
+    value of `section` has its own part of it, so that crowded sections do not blunt it for the sparse ones.
+    """
+    bit = f"pmod(xxhash64(concat_ws('/', {', '.join(keys)})), {max(BITMAP_BITS // n_sections, 1)})"
+    word, mask = F.expr(f"{bit} div 64"), F.expr(f"shiftleft(1L, int({bit} % 64))")
+    bitmap = wanted.groupBy(section, word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    probed = rows.withColumn("_word", word).join(F.broadcast(materialize(bitmap)), [section, "_word"])
+    return probed.where(F.col("_bits").bitwiseAND(mask) != 0).select(*rows.columns)
 
 
 def top_per_key(rows: DataFrame, keys: list[str], order: list[Column | str], k: int, rank: str) -> DataFrame:

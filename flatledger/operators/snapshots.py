@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from flatledger.functions.text import strip
-from flatledger.operators.skew import first_per_key, join_lookup
+from flatledger.operators.skew import can_broadcast, drop_most_unmatched, first_per_key, join_lookup
 from flatledger.schema import SERIES, SINGLE, SNAPSHOT
 from flatledger.scratch import measure_with_dates
 
@@ -49,9 +49,16 @@ def complete_snapshots(manifest: DataFrame) -> DataFrame:
 
 
 def rows_of(stored: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """The stored rows of the given distinct snapshots, with any further columns of `snapshots`."""
+    """The stored rows of the given distinct snapshots, with any further columns of `snapshots`.
+
+    Other dates are not read. A date that only a few series need, such as the last one of a search that has
+    stopped, is read but hardly shuffled.
+    """
     wanted, dates = measure_with_dates(snapshots, "snapshot_date")
-    return join_lookup(stored.where(F.col("snapshot_date").isin(dates)), wanted, SNAPSHOT, ["line_no"])
+    rows = stored.where(F.col("snapshot_date").isin(dates))
+    if not can_broadcast(wanted):
+        rows = drop_most_unmatched(rows, wanted.rows, SERIES, "snapshot_date", len(dates))
+    return join_lookup(rows, wanted, SNAPSHOT, ["line_no"])
 
 
 def with_ids(rows: DataFrame) -> DataFrame:
@@ -61,12 +68,12 @@ def with_ids(rows: DataFrame) -> DataFrame:
 
 def listings_of(stored: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Like `rows_of`, but one row per snapshot and stripped, non-blank id."""
-    return first_per_key(with_ids(rows_of(stored, snapshots)), [*SNAPSHOT, "id"], ["line_no"])
+    return first_per_key(with_ids(rows_of(stored, snapshots)), ["id", *SNAPSHOT], ["line_no"])
 
 
 def advert_timeline() -> WindowSpec:
     """An id's listings in a series by date. It has at most one row per date, so it cannot be skewed."""
-    return Window.partitionBy(*SERIES, "id").orderBy("snapshot_date")
+    return Window.partitionBy("id", *SERIES).orderBy("snapshot_date")
 
 
 def single_first() -> Column:

@@ -59,9 +59,13 @@ def local_settings(cores: int, memory: str = "4g") -> dict[str, str]:
     }
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def full_width(spark: SparkSession) -> int:
     """The number of tasks for a shuffle that is to use the whole cluster, however few its bytes."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
 
 
 def rows_per_task(spark: SparkSession) -> int:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from flatledger.operators.skew import (
     aggregate_with_medians,
+    drop_most_unmatched,
     first_per_key,
     join_lookup,
     number_rows,
@@ -75,6 +76,13 @@ def test_only_a_lookup_that_measures_small_is_broadcast(spark):
     assert "Broadcast" not in plan_of(join_lookup(keys, keys.withColumn("text", F.lit("x" * 500)), ["id"], ["id"]))
 
 
+def test_the_bitmap_keeps_all_wanted_rows_and_few_others(spark):
+    rows = spark.range(20_000).selectExpr("id div 2 as key", "id % 2 as section")
+    wanted = rows.where("section = 0 or key % 100 = 0")
+    kept = drop_most_unmatched(rows, wanted.withColumn("key", F.col("key").cast("int")), ["key"], "section", 2)
+    assert wanted.exceptAll(kept).isEmpty() and kept.count() < wanted.count() + 10
+
+
 def test_numbering(rows):
     rows, order = rows.drop("id"), [F.desc_nulls_first("value")]
     numbered = number_rows(rows, ["key"], order, "pos")
