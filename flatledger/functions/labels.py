@@ -16,7 +16,7 @@ def unit_label(label: Column) -> Column:
 
 def offer_target(label: Column) -> Column:
     """The name of the column that a normalized offer label feeds, or null."""
-    return F.coalesce(*(F.when(label == text, name) for name, text in OFFER_LABELS.items()))
+    return F.try_element_at(F.map_from_arrays(F.lit([*OFFER_LABELS.values()]), F.lit([*OFFER_LABELS])), label)
 
 
 def unit_target(label: Column) -> Column:
@@ -24,24 +24,24 @@ def unit_target(label: Column) -> Column:
     return F.coalesce(*(F.when(label.contains(text), name) for name, text in UNIT_LABELS.items()))
 
 
-def route_offer_facts(facts: Column) -> Column:
-    """The facts with each label replaced by the column that it feeds."""
-    return F.transform(facts, lambda fact: fact.withField("label", offer_target(offer_label(fact.label))))
+def offer_targets(facts: Column) -> Column:
+    """For each of an offer's facts, the column that it feeds."""
+    return F.transform(F.transform(facts.label, offer_label), offer_target)
 
 
-def route_unit_facts(facts: Column) -> Column:
-    """The facts with each label replaced by the column that it feeds."""
-    return F.transform(facts, lambda fact: fact.withField("label", unit_target(unit_label(fact.label))))
+def unit_targets(facts: Column) -> Column:
+    """For each of a unit's facts, the column that it feeds."""
+    return F.transform(F.transform(facts.label, unit_label), unit_target)
 
 
-def last_value(facts: Column, label: str) -> Column:
-    """The value of the last fact with this label, even if that value is null."""
-    return F.try_element_at(F.filter(facts, lambda fact: fact.label == label), F.lit(-1)).value
+def last_value(facts: Column, targets: Column, name: str) -> Column:
+    """The value of the last fact that feeds this column, even if that value is null."""
+    return F.get(facts, (F.array_size(facts) - F.array_position(F.reverse(targets), name)).cast("int")).value
 
 
-def lacks_value(facts: Column, label: str) -> Column:
-    """Whether any fact with this label has no value."""
-    return F.exists(facts, lambda fact: fact.label.eqNullSafe(label) & fact.value.isNull())
+def lacks_value(facts: Column, targets: Column, name: str) -> Column:
+    """Whether any fact that feeds this column has no value."""
+    return F.array_position(F.filter(targets, lambda _, index: facts[index].value.isNull()), name) > 0
 
 
 def card_floor(facts: Column) -> Column:

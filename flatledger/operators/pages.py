@@ -97,24 +97,24 @@ def pages_by_url(pages: DataFrame, kind: str, url: str = "url") -> DataFrame:
 
 def offer_details(pages: DataFrame) -> DataFrame:
     """One row per parsed offer page. `lone_rent` tells of a rent label that has no value."""
-    facts = F.col("facts")
-    offers = pages_by_url(pages, "offer", "link").withColumn("facts", labels.route_offer_facts(facts))
+    facts, targets = F.col("facts"), F.col("targets")
+    offers = pages_by_url(pages, "offer", "link").withColumn("targets", labels.offer_targets(facts))
     return offers.select(
         *RUN,
         "link",
         F.ltrim(drop_leading("id", ID_PREFIX_LENGTH)).alias("id"),
         "price",
         "price_per_m2",
-        *(labels.last_value(facts, name).alias(name) for name in ("area", "rooms", "elevator")),
-        labels.clean_rent(labels.last_value(facts, "rent")).alias("rent"),
-        labels.lacks_value(facts, "rent").alias("lone_rent"),
+        *(labels.last_value(facts, targets, name).alias(name) for name in ("area", "rooms", "elevator")),
+        labels.clean_rent(labels.last_value(facts, targets, "rent")).alias("rent"),
+        labels.lacks_value(facts, targets, "rent").alias("lone_rent"),
     )
 
 
 def unit_details(pages: DataFrame) -> DataFrame:
     """One row per parsed unit page."""
-    facts = F.col("facts")
-    units = pages_by_url(pages, "unit", "link").withColumn("facts", labels.route_unit_facts(facts))
+    facts, targets = F.col("facts"), F.col("targets")
+    units = pages_by_url(pages, "unit", "link").withColumn("targets", labels.unit_targets(facts))
     return units.select(
         *RUN,
         "link",
@@ -123,11 +123,11 @@ def unit_details(pages: DataFrame) -> DataFrame:
         "price_per_m2",
         "address",
         "title",
-        labels.last_value(facts, "area").alias("area"),
-        labels.last_value(facts, "rooms").alias("rooms"),
-        labels.clean_rent(labels.last_value(facts, "rent")).alias("rent"),
-        labels.last_value(facts, "elevator").alias("elevator"),
-        labels.clean_floor(labels.last_value(facts, "floor")).alias("floor"),
+        labels.last_value(facts, targets, "area").alias("area"),
+        labels.last_value(facts, targets, "rooms").alias("rooms"),
+        labels.clean_rent(labels.last_value(facts, targets, "rent")).alias("rent"),
+        labels.last_value(facts, targets, "elevator").alias("elevator"),
+        labels.clean_floor(labels.last_value(facts, targets, "floor")).alias("floor"),
     )
 
 
