@@ -36,7 +36,7 @@ def score(adverts: DataFrame, path: str) -> DataFrame:
     spark = adverts.sparkSession
     levelled = _with_level(adverts, spark.read.schema(_PLACE_TYPES).parquet(f"{path}/places"))
     log_rate = F.col("level") + weighted_sum(spark, f"{path}/weights", _features())
-    return levelled.withColumn("predicted_price", F.col("area") * F.exp(log_rate)).drop("level")
+    return levelled.withColumn("predicted_price", F.col("area") * F.exp(log_rate)).drop("place", "level")
 
 
 def evaluate(scored: DataFrame) -> DataFrame:
@@ -72,11 +72,12 @@ def _places() -> list[Column]:
 
 
 def _with_level(adverts: DataFrame, levels: DataFrame) -> DataFrame:
+    """Add the `level` of each advert's district. It is worked out per district, so adverts are joined once."""
     known = measure(levels)
     n, total, larger = F.col("n_adverts"), F.col("log_rate_sum").cast("double"), F.col("level")
-    level = F.coalesce((total + PRIOR_ADVERTS * larger) / (n + PRIOR_ADVERTS), total / n, larger)
-    adverts = adverts.withColumn("level", F.lit(None).cast("double"))
+    level = F.coalesce((total + PRIOR_ADVERTS * larger) / (n + PRIOR_ADVERTS), total / n, larger).alias("level")
+    districts = adverts.select(*DISTRICT).distinct().withColumn("level", F.lit(None).cast("double"))
     for place in _places():
-        placed = join_lookup(adverts.withColumn("place", place), known, ["place"], ["id"], "left")
-        adverts = placed.withColumn("level", level).drop(*levels.columns)
-    return adverts
+        placed = join_lookup(districts.withColumn("place", place), known, ["place"], DISTRICT, "left")
+        districts = placed.select(*DISTRICT, "place", level)
+    return join_lookup(adverts.withColumn("place", _places()[-1]), districts.drop(*DISTRICT), ["place"], ["id"])

@@ -56,7 +56,7 @@ def fit_centres(points: DataFrame, k: int) -> list[Point]:
             F.max(F.struct(distance, F.struct(*AXES).alias("point"))).alias("farthest"),
             F.count_if(segment != nearest(earlier or centres)).alias("n_moved"),
         )
-        segments = sorted(found.take(k))
+        segments = sorted(found.collect())
         means = [tuple(segment.mean) for segment in segments]
         if earlier and sum(s.n_moved for s in segments) <= SETTLED_SHARE * sum(s.size for s in segments):
             return [centre for _, centre in sorted(zip(centres, earlier))]

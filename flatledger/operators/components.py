@@ -34,9 +34,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     if not merges:
         return remaining.rows.toDF("node", "component")
-    labels = merges[0].rows
-    for merge in merges[1:]:
-        members = labels.select(F.col("node").alias("member"), F.col("component").alias("node"))
-        followed = join_lookup(members, merge, ["node"], ["member"], "left")
-        labels = followed.select(F.col("member").alias("node"), F.coalesce("component", "node").alias("component"))
-    return labels
+    # Labels are handed back from the last pass to the first, so that only the last join is of full size.
+    labels = merges.pop()
+    for merge in reversed(merges):
+        members = merge.rows.toDF("member", "node")
+        followed = join_lookup(members, labels, ["node"], ["member"], "left")
+        labels = measure(followed.select("member", F.coalesce("component", "node")).toDF("node", "component"))
+    return labels.rows

@@ -40,7 +40,7 @@ def same_flat_clusters(adverts: DataFrame, area_gap: Decimal, price_gap_percent:
     points = materialize(exact.select("id", "area", "price", F.when(can_match, cell).alias("cell")))
     placed, alone = points.dropna(subset="cell"), points.where(F.isnull("cell"))
 
-    components = connected_components(_linked_cells(placed.drop("id").distinct(), area_reach, price_gap_percent))
+    components = connected_components(_linked_cells(placed, area_reach, price_gap_percent))
     members = join_lookup(placed, components.withColumnRenamed("node", "cell"), ["cell"], ["id"], "left")
     members = materialize(members.select("id", F.coalesce("component", "cell").alias("cluster")))
     clusters = members.groupBy("cluster").agg(F.min("id").alias("cluster_id"), F.count("*").alias("cluster_size"))
@@ -59,9 +59,12 @@ def _linked_cells(points: DataFrame, area_reach: int, gap_percent: int) -> DataF
     Every point visits the cells beside it, from its own price band up to that of the highest price it can
     match. Sorted into such a cell at that price, it is preceded by exactly the residents that match it in
     price, and a running minimum and maximum of their areas tell whether one of them matches in area too.
+
+    Of a cell's points with equal area only the cheapest matters as a resident, and the dearest as a visitor.
+    So a cell comes down to a few hundred rows, however many adverts it holds.
     """
-    home = F.col("cell")
-    reaching = points.withColumn("price", F.expr(f"price * 100 div {100 - gap_percent}"))
+    extremes = points.groupBy("cell", "area").agg(F.min("price").alias("price"), F.max("price").alias("dearest"))
+    reaching, home = extremes.withColumn("price", F.expr(f"dearest * 100 div {100 - gap_percent}")), F.col("cell")
     visits = (
         reaching.withColumn("strip", F.explode(F.sequence(home.strip - 1, home.strip + 1)))
         .withColumn("band", F.explode(F.sequence(home.band, _price_band(F.col("price"), gap_percent))))
@@ -74,7 +77,7 @@ def _linked_cells(points: DataFrame, area_reach: int, gap_percent: int) -> DataF
         .where("cell != visitor")
     )
     cheaper = Window.partitionBy("cell").orderBy("price")
-    met = points.unionByName(visits, allowMissingColumns=True).withColumns(
+    met = extremes.unionByName(visits, allowMissingColumns=True).withColumns(
         {"smallest": F.min("area").over(cheaper), "largest": F.max("area").over(cheaper)}
     )
     linked = met.where(F.col("visitor_area").between(F.col("smallest") - area_reach, F.col("largest") + area_reach))

@@ -59,16 +59,17 @@ def write_csv(
 
     The header is written as an ordinary first row of each part, so that a folder without rows gets it too.
     """
-    keys = folders.columns
-    later_parts = rows.where(((F.col(position) - 1) % records_per_part == 0) & (F.col(position) > 1))
-    starts = folders.withColumn(position, F.lit(1)).unionByName(later_parts.select(*keys, position))
-    header_rows = starts.withColumns({name: F.lit(header) for name, header in headers.items()})
-    lines = header_rows.withColumn("_is_data", F.lit(False)).unionByName(
-        rows.select(*keys, position, *headers, F.lit(True).alias("_is_data"))
+    keys, is_data = folders.columns, F.col("_is_data")
+    opens_later_part = ((F.col(position) - 1) % records_per_part == 0) & (F.col(position) > 1)
+    header_then_data = F.when(opens_later_part, F.lit([False, True])).otherwise(F.lit([True]))
+    first_headers = folders.withColumns({position: F.lit(1), "_is_data": F.lit(False)})
+    lines = (
+        rows.select(*keys, position, *headers, F.explode(header_then_data).alias("_is_data"))
+        .unionByName(first_headers, allowMissingColumns=True)
+        .withColumn("part", part_of(position, records_per_part))
+        .withColumns({name: F.when(is_data, F.col(name)).otherwise(header) for name, header in headers.items()})
     )
-    parts = lines.withColumn("part", part_of(position, records_per_part))
-    writer = _file_per_folder(parts, [*keys, "part"], ["_is_data", position], list(headers))
-    writer.options(**CSV_DIALECT).csv(path)
+    _file_per_folder(lines, [*keys, "part"], ["_is_data", position], list(headers)).options(**CSV_DIALECT).csv(path)
 
 
 def write_lines(rows: DataFrame, keys: list[str], position: str, line: str, path: str) -> None:

@@ -1,11 +1,13 @@
 """Running a streaming query over the Parquet files that arrive for an input table.
 
-A job is given `arrivals`, the folder into which new files of its input are put. Without one it backfills: it
-replays the table stored in `source`, in order of arrival and in a few deliveries, through `<output>/arrivals`.
-Pass that folder as `arrivals` later to go on from there.
+A job is given `arrivals`, the folder into which new files of its input are put. Without one it backfills from
+the table stored in `source`, in a few batches. It reads a table of many files where it lies, if any order will
+do. Otherwise it replays the rows in their order of arrival through `<output>/<job>/arrivals/batch=<n>`. To go
+on from there, add further such folders and pass their parent as `arrivals`.
 """
 
 from collections.abc import Callable
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ ARRIVAL_TIMES = {
     "snapshot_manifest": "unix_micros(completed_at)",
     "listing_snapshots": "unix_date(snapshot_date)",
 }
-REPLAY_DELIVERIES = 3
+BACKFILL_BATCHES = 3
 
 
 def run_stream(
@@ -32,28 +34,31 @@ def run_stream(
     arrivals: str | None,
     apply_batch: Callable[[DataFrame, int], None],
     transform: Callable[[DataFrame], DataFrame] = lambda stream: stream,
+    in_order: bool = False,
 ) -> None:
     """Pass everything that has arrived for `table` through `transform` to `apply_batch`, then stop.
 
     Progress and state are kept in `folder`. After a stop Spark offers the unfinished batch again under the
-    same number, so `apply_batch` must be safe to repeat.
+    same number, so `apply_batch` must be safe to repeat. `in_order` says that the order of arrival matters.
     """
-    landing = AppendTable(spark, f"{folder}/arrivals", INPUT_TYPES[table])
+    landing, stored = AppendTable(spark, f"{folder}/arrivals", INPUT_TYPES[table]), f"{source}/{table}.parquet"
 
-    def catch_up() -> None:
-        reader = spark.readStream.schema(INPUT_TYPES[table]).option("recursiveFileLookup", "true")
-        writer = transform(reader.parquet(arrivals or landing.path)).writeStream.outputMode("update")
-        writer = writer.foreachBatch(apply_batch).option("checkpointLocation", f"{folder}/progress")
-        writer.trigger(availableNow=True).start().awaitTermination()
+    def catch_up(path: str, **options: int) -> None:
+        stream = spark.readStream.schema(INPUT_TYPES[table]).options(**options).parquet(path)
+        writer = transform(stream.select(*landing.columns)).writeStream.outputMode("update").foreachBatch(apply_batch)
+        writer.trigger(availableNow=True).start(checkpointLocation=f"{folder}/progress").awaitTermination()
 
     if arrivals:
-        catch_up()
-        return
-    for number, delivery in enumerate(_deliveries(read_table(spark, source, table), ARRIVAL_TIMES[table])):
+        return catch_up(arrivals)
+    rows = read_table(spark, source, table)
+    can_stay = not in_order and exists(spark, stored) and not exists(spark, landing.path)
+    if can_stay and (n_files := len(rows.inputFiles())) >= BACKFILL_BATCHES:
+        return catch_up(stored, maxFilesPerTrigger=ceil(n_files / BACKFILL_BATCHES))
+    for number, delivery in enumerate(_deliveries(rows, ARRIVAL_TIMES[table])):
         # A later delivery, even a half-written one, shows that this one has been dealt with.
         if not exists(spark, landing.folder(number + 1)):
             landing.append(delivery, number)
-            catch_up()
+            catch_up(landing.path)
 
 
 def _deliveries(rows: DataFrame, arrival_time: str) -> list[DataFrame]:
@@ -62,5 +67,5 @@ def _deliveries(rows: DataFrame, arrival_time: str) -> list[DataFrame]:
     first, last = rows.agg(F.min(arrived), F.max(arrived)).first()
     if first is None:
         return []
-    period = (last - first) // REPLAY_DELIVERIES + 1
+    period = (last - first) // BACKFILL_BATCHES + 1
     return [rows.where(arrived.between(start, start + period - 1)) for start in range(first, last + 1, period)]

@@ -89,7 +89,7 @@ def outbox_stream(
         recipients = recipient_lines(read_table(spark, source, "recipient_files"))
         outbox.append(address_messages(ready.join(sizes, _REPORT), recipients, _REPORT, sender, subject), batch)
 
-    run_stream(spark, source, "snapshot_manifest", folder, arrivals, apply_batch)
+    run_stream(spark, source, "snapshot_manifest", folder, arrivals, apply_batch, in_order=True)
     return outbox.read()
 
 
@@ -124,7 +124,7 @@ def price_low_alert_stream(
     def apply_batch(rows: DataFrame, batch: int) -> None:
         lows.append(_new_lows(rows, lows.read()), batch)
 
-    run_stream(spark, source, "listing_snapshots", folder, arrivals, apply_batch)
+    run_stream(spark, source, "listing_snapshots", folder, arrivals, apply_batch, in_order=True)
     return lows.read().dropna(subset="previous_low")
 
 

@@ -52,8 +52,21 @@ def test_backfill_from_the_stored_table(spark, sample, name):
     assert_same_rows(jobs()[name](spark, sample), EXPECTED[name](sample))
 
 
-def test_backfill_resumes_after_a_half_written_delivery(spark, awkward, tmp_path):
+def test_a_partitioned_table_is_backfilled_where_it_lies(spark, awkward, tmp_path):
+    name = "fetch_health_stream"
+    captures = spark.read.parquet(f"{awkward}/captures.parquet")
+    captures.write.parquet(f"{tmp_path}/captures.parquet", partitionBy=["crawl_date", "kind"])
+    assert_same_rows(jobs()[name](spark, str(tmp_path), str(tmp_path)), EXPECTED[name](awkward))
+    assert (tmp_path / name / "hours/batch=1").exists() and not (tmp_path / name / "arrivals").exists()
+
+
+def test_backfill_resumes_after_a_half_written_delivery_and_can_be_continued(spark, awkward, tmp_path):
     name = "price_low_alert_stream"
+    alerts, arrivals = EXPECTED[name](awkward), tmp_path / name / "arrivals"
     with stopped_at("arrivals", batch=1, after_writing=False):
         jobs()[name](spark, awkward, str(tmp_path))
-    assert_same_rows(jobs()[name](spark, awkward, str(tmp_path)), EXPECTED[name](awkward))
+    assert_same_rows(jobs()[name](spark, awkward, str(tmp_path)), alerts)
+
+    giveaway = alerts[0] | {"snapshot_date": week(20), "price": "1 zł"}
+    write_rows(arrivals / "batch=3/new.parquet", "listing_snapshots", [giveaway])
+    assert jobs()[name](spark, awkward, str(tmp_path), str(arrivals)).count() == len(alerts) + 1
