@@ -22,9 +22,10 @@ from flatledger.portal import DEFAULT_PORTAL, Portal
 from flatledger.schema import LISTING_COLUMNS, MULTI, PAGE, RUN, SINGLE
 from flatledger.scratch import materialize, measure_with_dates
 
-SINGLE_KINDS = ["search", "offer"]
-MULTI_KINDS = ["search", "investment", "unit"]
-ALL_KINDS = ["search", "offer", "investment", "unit"]
+# The parts of the captured pages that each feed needs parsed; see `page_fields`.
+SINGLE_PARTS = ["search", "cards", "offer"]
+MULTI_PARTS = ["search", "investment", "unit"]
+ALL_PARTS = [*SINGLE_PARTS, *MULTI_PARTS]
 
 
 def search_urls(searches: DataFrame, portal: Portal) -> DataFrame:
@@ -150,7 +151,7 @@ class Crawl:
     """The stages of a set of runs. Each is computed when first asked for, and once if several others use it.
 
     Runs of unknown searches are left out; the attribute `runs` has the others, with their urls and counters.
-    `pages` holds the parsed counting captures, of at least the kinds that the wanted stages read. `link_files`
+    `pages` holds the parsed counting captures, with at least the parts that the wanted stages read. `link_files`
     pins investments to a search or, if it has a crawl date, to one run; only the multi feed needs it.
     """
 
@@ -182,7 +183,7 @@ class Crawl:
         """The planned result pages, with the cards of those that were `captured`."""
         planned = plan_result_pages(self.runs.drop("counter_url", "counter"), self._most_pages, self.portal)
         found = planned.join(pages_by_url(self.pages, "search").drop("counter"), [*RUN, "url"], "left")
-        return materialize(found.withColumn("captured", F.isnotnull("cards")))
+        return materialize(found.withColumn("captured", F.isnotnull("investments")))
 
     @property
     def cards(self) -> DataFrame:

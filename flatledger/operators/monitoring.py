@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from flatledger.functions import fields, labels
 from flatledger.functions.values import money
-from flatledger.operators.crawl import ALL_KINDS, Crawl
+from flatledger.operators.crawl import Crawl
 from flatledger.operators.extract import unnest
 from flatledger.operators.pages import (
     CAPTURE,
@@ -17,7 +17,7 @@ from flatledger.operators.pages import (
 )
 from flatledger.operators.skew import join_lookup
 from flatledger.operators.snapshots import calendar, with_ids
-from flatledger.portal import Portal
+from flatledger.portal import MARKS, Portal
 from flatledger.schema import MULTI, PAGE, RUN, SINGLE
 
 
@@ -110,7 +110,7 @@ def label_census(pairs: DataFrame) -> DataFrame:
 def selector_health(captures: DataFrame, portal: Portal) -> DataFrame:
     """Per crawl date, kind and mark: the share of successfully fetched pages on which it matches."""
     wanted = {
-        kind: {mark: fields.count(selector) for mark, selector in portal.selectors(kind).items()} for kind in ALL_KINDS
+        kind: {mark: fields.count(selector) for mark, selector in portal.selectors(kind).items()} for kind in MARKS
     }
     matches = good_page_values(captures, wanted, "mark", "n")
     health = matches.groupBy("crawl_date", "kind", "mark").agg(

@@ -34,8 +34,8 @@ def first_texts(portal: Portal, kind: str) -> dict[str, Field]:
     return {name: first(mark, PORTAL_TEXT) for name, mark in portal.selectors(kind).items() if name != "label"}
 
 
-def page_fields(portal: Portal, kinds: list[str]) -> dict[str, Field]:
-    """What the snapshots need from each of these kinds of page."""
+def page_fields(portal: Portal, parts: list[str]) -> dict[str, Field]:
+    """What to read from each kind of page. `parts` names kinds, and `cards` for the search pages' advert cards."""
     search, investment = portal.selectors("search"), portal.selectors("investment")
     card_href = first(search["card_link"], attribute("href"))
     card = record(
@@ -44,11 +44,12 @@ def page_fields(portal: Portal, kinds: list[str]) -> dict[str, Field]:
         href=card_href,
         facts=labelled_facts(portal, "search"),
     )
+    cards = {"cards": every(search["advert_card"], card)} if "cards" in parts else {}
     wanted = {
         "search": record(
             counter=first(search["counter"], PORTAL_TEXT),
-            cards=every(search["advert_card"], card),
             investments=every(search["investment_card"], record(href=card_href)),
+            **cards,
         ),
         "offer": record(**first_texts(portal, "offer"), facts=labelled_facts(portal, "offer")),
         "investment": record(
@@ -57,7 +58,7 @@ def page_fields(portal: Portal, kinds: list[str]) -> dict[str, Field]:
         ),
         "unit": record(**first_texts(portal, "unit"), facts=labelled_facts(portal, "unit")),
     }
-    return {kind: wanted[kind] for kind in kinds}
+    return {kind: field for kind, field in wanted.items() if kind in parts}
 
 
 def latest_first() -> list[Column]:

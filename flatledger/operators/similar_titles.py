@@ -1,16 +1,21 @@
-"""All pairs of adverts in a district whose titles share nearly all their words, found exactly.
+"""The adverts in a district whose titles share nearly all their words. No such pair is missed.
 
 Equal word sets are merged first. Different ones meet through prefix filtering with a prefix of several words
 (Wang, Li and Feng, "Can We Beat the Prefix Filtering?", 2012): order each title's words from rarest to
-commonest. If a title may have at most d words that its partner lacks, the first four shared words are among
-its first d + 4. So two similar titles have a choice of four such words in common, and only titles that do
+commonest. If a title may have at most d spare words that its partner lacks, the first four shared words are
+among its first d + 4. So two similar titles have a choice of four such words in common, and only titles that do
 are compared. Long titles have too many choices of four, and use single words.
+
+The shorter title of a pair can afford only about half as many spare words as the longer. That keeps the many
+titles of one template, which differ in a number and are not similar enough, from all meeting each other.
 """
 
+import json
 import unicodedata
+from dataclasses import replace
 from fractions import Fraction
 from itertools import combinations
-from math import ceil
+from math import ceil, floor
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -30,16 +35,14 @@ def similar_titles(adverts: DataFrame, threshold: float) -> DataFrame:
         raise ValueError("the threshold must lie between 0 and 1")
     titled = adverts.select("id", *DISTRICT, "title").dropna()
     worded = titled.select("id", F.struct(*DISTRICT).alias("place"), title_words(F.col("title")).alias("words"))
-    worded = materialize(worded).where(F.array_size("words") > 0)
-    title_key = F.unhex(F.sha2(F.to_json(F.struct("place", "words")), 256)).alias("title")
-    titles = materialize(worded.select("place", "words").distinct().select(title_key, "place", "words"))
+    worded = measure(worded.withColumn("title", F.unhex(F.sha2(F.to_json(F.struct("place", "words")), 256))))
+    members = replace(worded, rows=worded.rows.select("title", "id"))
+    titles = materialize(_rarest_first(worded.rows.drop("id").distinct()))
 
     same = titles.select("title", F.col("title").alias("other_title"), F.lit(1.0).alias("similarity"))
     title_pairs = same.unionByName(_similar_word_sets(titles, Fraction(str(threshold))))
-    members = measure(worded.select(title_key, "id"))
-    others = members.rows.toDF("other_title", "other_id")
     half_resolved = measure(pairing_join(members, title_pairs, ["title"], ["id"]))
-    pairs = pairing_join(half_resolved, others, ["other_title"], ["id"])
+    pairs = pairing_join(half_resolved, members.rows.toDF("other_title", "other_id"), ["other_title"], ["id"])
     return pairs.where("title != other_title or id < other_id").select(
         F.least("id", "other_id").alias("id_a"), F.greatest("id", "other_id").alias("id_b"), "similarity"
     )
@@ -56,19 +59,8 @@ def title_words(title: Column) -> Column:
     return F.sort_array(F.array_distinct(words))
 
 
-def _similar_word_sets(titles: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each pair of different titles that reaches the threshold, once."""
-    keyed = measure(_rarest_first(titles).withColumn("key", F.explode(_meeting_keys(threshold))))
-    others = keyed.rows.withColumnsRenamed({"title": "other_title", "words": "other_words"})
-    met = pairing_join(keyed, others, ["key"], ["title"]).where("title < other_title")
-    shared = F.array_size(F.array_intersect("words", "other_words")).cast("bigint")
-    either = F.array_size("words") + F.array_size("other_words") - shared
-    similar = met.where(shared * threshold.denominator >= either * threshold.numerator)
-    return similar.select("title", "other_title", (shared / either).alias("similarity")).distinct()
-
-
 def _rarest_first(titles: DataFrame) -> DataFrame:
-    """The titles with their words ordered by how many of the district's titles use them.
+    """The titles that have words, with these ordered by how many of the district's titles use them.
 
     Each word becomes a 64-bit hash of place and word, so titles of different districts have none in common.
     """
@@ -77,25 +69,38 @@ def _rarest_first(titles: DataFrame) -> DataFrame:
     return counted.groupBy("title").agg(F.sort_array(F.collect_list(F.struct("count", "word"))).word.alias("words"))
 
 
-def _meeting_keys(threshold: Fraction) -> Column:
-    """Hashes of the choices of `words` under which a title meets every different, similar title.
+def _similar_word_sets(titles: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each pair of different titles that reaches the threshold, once. The shorter decides how they meet."""
+    n_words, n_other_words = F.array_size("words"), F.array_size("other_words")
+    spare_if_longer, spare_if_shorter = 1 - threshold, (1 - threshold) / (1 + threshold)
+    # Two different similar titles share at least threshold / (1 - threshold) words.
+    key_words = min(KEY_WORDS, ceil(threshold / spare_if_longer))
+    longest_with_choices = ceil((MOST_SPARE_WORDS + 1) / spare_if_longer) - 1
+    is_long = n_words > floor(longest_with_choices * threshold)
+
+    def keyed(spare_share: Fraction, gives_choices: Column) -> DataFrame:
+        n_spare = F.floor(n_words.cast("bigint") * spare_share.numerator / spare_share.denominator).cast("int")
+        choices = F.when(gives_choices & (n_words >= key_words), _choices_of_words(n_spare, key_words))
+        single_words = F.when(is_long, F.slice("words", 1, n_spare + 1))
+        return titles.withColumn("key", F.explode(F.flatten(F.array_compact(F.array(choices, single_words)))))
+
+    longer = keyed(spare_if_longer, n_words <= longest_with_choices)
+    shorter = keyed(spare_if_shorter, ~is_long).withColumnsRenamed({"title": "other_title", "words": "other_words"})
+    in_order = (n_words > n_other_words) | ((n_words == n_other_words) & (F.col("title") > F.col("other_title")))
+    met = pairing_join(measure(longer), shorter, ["key"], ["title"]).where(in_order)
 
-    Two short titles meet under several words. A pair with a long title meets under a single word, so titles
-    that are just short enough to be similar to a long one give keys of both kinds.
-    """
-    n_words = F.array_size("words")
-    share_spare = 1 - threshold
-    spare = F.floor(n_words.cast("bigint") * share_spare.numerator / share_spare.denominator).cast("int")
-    fewest_long = ceil((MOST_SPARE_WORDS + 1) / share_spare)
-    key_words = min(KEY_WORDS, ceil(threshold / share_spare))
+    shared = F.array_size(F.array_intersect("words", "other_words")).cast("bigint")
+    either = n_words + n_other_words - shared
+    similar = met.where(shared * threshold.denominator >= either * threshold.numerator)
+    return similar.select("title", "other_title", (shared / either).alias("similarity")).distinct()
+
+
+def _choices_of_words(n_spare: Column, key_words: int) -> Column:
+    """A hash for each choice of `key_words` among the first `n_spare + key_words` of `words`."""
 
     def hashed(choice: Column) -> Column:
         return F.xxhash64(*(F.get("words", choice[index]) for index in range(key_words)))
 
-    choices = [list(map(list, combinations(range(n + key_words), key_words))) for n in range(MOST_SPARE_WORDS + 1)]
-    choices_by_spare = F.from_json(F.lit(str(choices)), "array<array<array<int>>>")
-    several = F.when(n_words.between(key_words, fewest_long - 1), F.transform(F.get(choices_by_spare, spare), hashed))
-    single = F.when(
-        n_words >= ceil(threshold * fewest_long), F.transform(F.slice("words", 1, spare + 1), lambda w: F.xxhash64(w))
-    )
-    return F.flatten(F.array_compact(F.array(several, single)))
+    choices = [list(combinations(range(n + key_words), key_words)) for n in range(MOST_SPARE_WORDS + 1)]
+    by_n_spare = F.from_json(F.lit(json.dumps(choices)), "array<array<array<int>>>")
+    return F.transform(F.get(by_n_spare, n_spare), hashed)

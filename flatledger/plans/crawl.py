@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flatledger.operators import crawl as steps
 from flatledger.operators import pages
-from flatledger.operators.crawl import ALL_KINDS, MULTI_KINDS, SINGLE_KINDS, Crawl
+from flatledger.operators.crawl import ALL_PARTS, MULTI_PARTS, SINGLE_PARTS, Crawl
 from flatledger.portal import DEFAULT_PORTAL, Portal
 from flatledger.schema import LISTING_HEADERS, RUN, RUN_TYPES
 from flatledger.scratch import materialize, output_folder
@@ -18,18 +18,18 @@ from flatledger.sources.inputs import read_table
 def open_crawl(
     spark: SparkSession,
     source: str,
-    kinds: list[str],
+    parts: list[str],
     portal: Portal,
     crawl_dates: list[date] | None = None,
     link_files: DataFrame | None = None,
 ) -> Crawl:
-    """The runs in `source`, on the given dates or on all, with their pages of these kinds parsed."""
+    """The runs in `source`, on the given dates or on all, with these parts of their pages parsed."""
     captures = read_table(spark, source, "captures")
     if crawl_dates is not None:
         captures = captures.where(F.col("crawl_date").isin(crawl_dates))
-    if link_files is None and "investment" in kinds:
+    if link_files is None and "investment" in parts:
         link_files = read_table(spark, source, "link_files")
-    parsed = pages.parse_pages(captures, pages.page_fields(portal, kinds))
+    parsed = pages.parse_pages(captures, pages.page_fields(portal, parts))
     return Crawl(captures, read_table(spark, source, "searches"), parsed, link_files, portal)
 
 
@@ -89,7 +89,7 @@ def search_page_plan(
 
 def advert_cards(spark: SparkSession, source: str, portal: Portal = DEFAULT_PORTAL) -> DataFrame:
     """Extract title, address, link and floor of every advert card on the planned result pages."""
-    return open_crawl(spark, source, ["search"], portal).cards
+    return open_crawl(spark, source, ["search", "cards"], portal).cards
 
 
 def offer_details(spark: SparkSession, source: str, portal: Portal = DEFAULT_PORTAL) -> DataFrame:
@@ -112,7 +112,7 @@ def single_snapshot(
     snapshot, since an empty one would end all its adverts. A rerun replaces its crawl dates.
     """
     output = output_folder(spark, output)
-    crawl = open_crawl(spark, source, SINGLE_KINDS, portal, crawl_dates)
+    crawl = open_crawl(spark, source, SINGLE_PARTS, portal, crawl_dates)
     _write_snapshots(crawl.single_listings, crawl.runs_with_counter, crawl, f"{output}/single")
     write_by_crawl_date(crawl.single_rejects, crawl, f"{output}/single_rejects")
     return crawl.single_listings
@@ -187,7 +187,7 @@ def multi_snapshot(
     """
     output = output_folder(spark, output)
     link_files = read_whole_files(spark, link_lists, RUN_TYPES) if link_lists else None
-    crawl = open_crawl(spark, source, MULTI_KINDS, portal, crawl_dates, link_files)
+    crawl = open_crawl(spark, source, MULTI_PARTS, portal, crawl_dates, link_files)
     _write_snapshots(crawl.numbered_multi_listings, crawl.runs, crawl, f"{output}/multi")
     write_by_crawl_date(crawl.multi_rejects, crawl, f"{output}/multi_rejects")
     return crawl.multi_listings
@@ -204,5 +204,5 @@ def crawl_rejects(
 
     Writes `rejects`. A rerun replaces its crawl dates.
     """
-    crawl = open_crawl(spark, source, ALL_KINDS, portal, crawl_dates)
+    crawl = open_crawl(spark, source, ALL_PARTS, portal, crawl_dates)
     return write_by_crawl_date(crawl.rejects, crawl, f"{output_folder(spark, output)}/rejects")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flatledger.operators import monitoring
-from flatledger.operators.crawl import ALL_KINDS, MULTI_KINDS
+from flatledger.operators.crawl import ALL_PARTS, MULTI_PARTS
 from flatledger.operators.selector_repair import field_values, learn_selectors, recover
 from flatledger.plans.crawl import open_crawl
 from flatledger.portal import DEFAULT_PORTAL, Portal
@@ -14,7 +14,7 @@ from flatledger.sources.inputs import read_table
 
 def run_summary(spark: SparkSession, source: str, portal: Portal = DEFAULT_PORTAL) -> DataFrame:
     """Report per run and feed how many listings were kept, rejected and dropped as repeats."""
-    return monitoring.run_summary(open_crawl(spark, source, ALL_KINDS, portal))
+    return monitoring.run_summary(open_crawl(spark, source, ALL_PARTS, portal))
 
 
 def refetch_queue(
@@ -24,14 +24,14 @@ def refetch_queue(
 
     Writes `refetch_queue`, replacing the previous one, so that the fetcher can resume a faulty crawl.
     """
-    crawl = open_crawl(spark, source, ["search", "investment"], portal)
+    crawl = open_crawl(spark, source, ["search", "cards", "investment"], portal)
     queue = monitoring.refetch_queue(crawl.needed_pages, read_table(spark, source, "captures"))
     return write_table(queue, f"{output_folder(spark, output)}/refetch_queue")
 
 
 def crawl_coverage(spark: SparkSession, source: str, portal: Portal = DEFAULT_PORTAL) -> DataFrame:
     """Compare the number of results that the portal announced with the cards that each run really saw."""
-    return monitoring.coverage(open_crawl(spark, source, ["search"], portal))
+    return monitoring.coverage(open_crawl(spark, source, ["search", "cards"], portal))
 
 
 def changed_pages(spark: SparkSession, source: str) -> DataFrame:
@@ -44,7 +44,7 @@ def investment_turnover(spark: SparkSession, source: str, portal: Portal = DEFAU
 
     The last two are null if that run did not list the investment.
     """
-    return monitoring.investment_turnover(open_crawl(spark, source, MULTI_KINDS, portal))
+    return monitoring.investment_turnover(open_crawl(spark, source, MULTI_PARTS, portal))
 
 
 def label_value_pairs(spark: SparkSession, source: str, portal: Portal = DEFAULT_PORTAL) -> DataFrame:

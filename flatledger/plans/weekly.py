@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flatledger.operators.crawl import ALL_KINDS, Crawl
+from flatledger.operators.crawl import ALL_PARTS, Crawl
 from flatledger.operators.diff import diff_stored, order_changes
 from flatledger.operators.reports import SENDER, SUBJECT, build_outbox, recipient_lines, render_pages
 from flatledger.operators.snapshots import consecutive_comparisons
@@ -44,7 +44,7 @@ def publish_snapshots(
     series' latest, `old` for the one before, otherwise `archive`.
     """
     _check_inputs(spark, source)
-    crawl = open_crawl(spark, source, ALL_KINDS, portal, crawl_dates)
+    crawl = open_crawl(spark, source, ALL_PARTS, portal, crawl_dates)
     store = _publish(spark, source, output_folder(spark, output), crawl)
 
     origin = F.when(F.bool_or(F.col("source") == "crawl"), "crawl").otherwise("stored")
@@ -74,7 +74,7 @@ def weekly_run(
     """
     _check_inputs(spark, source, "recipient_files")
     output = output_folder(spark, output)
-    crawl = open_crawl(spark, source, ALL_KINDS, portal, crawl_dates)
+    crawl = open_crawl(spark, source, ALL_PARTS, portal, crawl_dates)
     write_link_lists(crawl, f"{output}/link_lists")
     write_by_crawl_date(crawl.rejects, crawl, f"{output}/rejects")
     store = _publish(spark, source, output, crawl)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flatledger.functions.fields import Field
 from flatledger.functions.text import null_if_empty
-from flatledger.operators.crawl import MULTI_KINDS, SINGLE_KINDS, Crawl
+from flatledger.operators.crawl import MULTI_PARTS, SINGLE_PARTS, Crawl
 from flatledger.operators.pages import (
     counting_captures,
     latest_first,
@@ -60,7 +60,7 @@ def single_snapshot_stream(
         return Crawl(runs, read_table(runs.sparkSession, source, "searches"), pages, portal=portal).single_listings
 
     types = f"{RUN_TYPES}, line_no bigint, {LISTING_TYPES}"
-    return _snapshot_stream(spark, source, folder, arrivals, page_fields(portal, SINGLE_KINDS), build, types)
+    return _snapshot_stream(spark, source, folder, arrivals, page_fields(portal, SINGLE_PARTS), build, types)
 
 
 def multi_snapshot_stream(
@@ -78,7 +78,7 @@ def multi_snapshot_stream(
         return Crawl(runs, searches, pages, link_files, portal).multi_listings
 
     types = f"{RUN_TYPES}, {LISTING_TYPES}"
-    return _snapshot_stream(spark, source, folder, arrivals, page_fields(portal, MULTI_KINDS), build, types)
+    return _snapshot_stream(spark, source, folder, arrivals, page_fields(portal, MULTI_PARTS), build, types)
 
 
 def _snapshot_stream(

@@ -76,6 +76,13 @@ def test_all_similar_titles_are_found_at_any_length(spark, threshold):
     assert_same_rows(pairs, expected.similar_pairs(adverts, threshold))
 
 
+def test_titles_of_one_template_are_not_all_compared(spark):
+    usual = [f"'{name}' as {name}" for name in ("province", "city", "district")]
+    title = "concat('Osiedle Zielone lokal dwa pokoje nr ', id % 199999) as title"
+    adverts = spark.range(200_000).selectExpr("string(id) as id", *usual, title)
+    assert_same_rows(similar_titles(adverts, 0.8), [{"id_a": "0", "id_b": "199999", "similarity": 1.0}])
+
+
 def test_comparables_break_ties_by_id(spark):
     random = Random(9)
     areas = [30] * 20 + [29, 31] * 3 + [random.randrange(35, 90) for _ in range(40)]

@@ -7,7 +7,7 @@ import pytest
 from flatledger.cli import jobs
 from tests.support.expected import EXPECTED
 from tests.support.stops import stopped_at
-from tests.support.tables import assert_same_rows, read_rows, write_rows
+from tests.support.tables import assert_same_rows, read_rows, week, write_rows
 
 # Each stream's input, the column by which it must be in order, and the table at whose write it is stopped.
 STREAMS = {
