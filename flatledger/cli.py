@@ -27,7 +27,7 @@ from flatledger.plans import (
     weekly,
 )
 from flatledger.portal import Portal
-from flatledger.session import build_session
+from flatledger.session import build_session, local_settings
 from flatledger.sources.files import write_table
 from flatledger.streaming import captures, fetcher, snapshots
 
@@ -81,8 +81,10 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in jobs().items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command.formatter_class = argparse.RawDescriptionHelpFormatter
         command.add_argument("--source", required=True, help="folder of the input tables")
         command.add_argument("--output", help="folder for what the job stores; without it a few rows are shown")
+        command.add_argument("--local", type=int, metavar="CORES", help="run on this machine, with settings for that")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.name not in ("spark", "source", "output"):
                 flag = "--" + parameter.name.replace("_", "-")
@@ -94,13 +96,13 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> None:
     """Run one job. One that stores nothing by itself has its result written to `<output>/<job>`."""
     options = vars(build_parser().parse_args(argv))
-    name, output = options.pop("job"), options["output"]
+    name, cores, output = options.pop("job"), options.pop("local"), options["output"]
     job = jobs()[name]
     stores_its_own = "output" in inspect.signature(job).parameters
     if not stores_its_own:
         del options["output"]
 
-    result = job(build_session(f"flatledger {name}"), **options)
+    result = job(build_session(f"flatledger {name}", local_settings(cores) if cores else None), **options)
     if not output:
         result.show(truncate=60)
     elif not stores_its_own:

@@ -6,7 +6,7 @@ partitioning. The best start is then refined on all adverts, one aggregation per
 """
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from flatledger.models.linear import clip
@@ -20,6 +20,7 @@ CELLS_PER_SIDE = 64
 N_STARTS = 10
 MOST_STEPS = 100
 SETTLED_SHARE = 0.01
+ROUNDING_NOISE = 1e-20
 
 
 def scaling_of(adverts: DataFrame) -> dict[str, float]:
@@ -46,26 +47,34 @@ def fit_centres(points: DataFrame, k: int) -> list[Point]:
 
     There are fewer only if there are fewer distinct points.
     """
-    centres, earlier = _best_start(points, k), []
-    for _ in range(MOST_STEPS if centres else 0):
-        segment = nearest(centres)
-        distance = F.array_min(_distances(centres)).alias("distance")
-        found = points.groupBy(segment.alias("segment")).agg(
-            F.count("*").alias("size"),
-            F.struct(*(_rounded(F.avg(axis)) for axis in AXES)).alias("mean"),
-            F.max(F.struct(distance, F.struct(*AXES).alias("point"))).alias("farthest"),
-            F.count_if(segment != nearest(earlier or centres)).alias("n_moved"),
-        )
-        segments = sorted(found.collect())
+    centres = _best_start(points, k)
+    if not centres:
+        return []
+    for _ in range(MOST_STEPS):
+        segments = _describe_segments(points, centres)
         means = [tuple(segment.mean) for segment in segments]
-        if earlier and sum(s.n_moved for s in segments) <= SETTLED_SHARE * sum(s.size for s in segments):
-            return [centre for _, centre in sorted(zip(centres, earlier))]
+        centres = [centres[segment.number - 1] for segment in segments]
         outlier = max(segment.farthest for segment in segments)
-        if len(segments) < k and outlier.distance > 1e-20:
-            centres, earlier = [*means, tuple(outlier.point)], []
-        else:
-            centres, earlier = means, [centres[segment.segment - 1] for segment in segments]
-    return sorted(centres)
+        if len(segments) < k and outlier.distance > ROUNDING_NOISE:
+            means.append(tuple(outlier.point))
+        elif _share_moving(points, centres, means) <= SETTLED_SHARE:
+            return centres
+        centres = means
+    return centres
+
+
+def _describe_segments(points: DataFrame, centres: list[Point]) -> list[Row]:
+    """The non-empty segments in order of their `mean`, each with its `number` and its `farthest` point."""
+    distance = F.array_min(_distances(centres)).alias("distance")
+    segments = points.groupBy(nearest(centres).alias("number")).agg(
+        F.struct(*(_rounded(F.avg(axis)) for axis in AXES)).alias("mean"),
+        F.max(F.struct(distance, F.struct(*AXES).alias("point"))).alias("farthest"),
+    )
+    return sorted(segments.collect(), key=lambda segment: segment.mean)
+
+
+def _share_moving(points: DataFrame, centres: list[Point], new_centres: list[Point]) -> float:
+    return points.agg(F.avg((nearest(centres) != nearest(new_centres)).cast("int"))).first()[0]
 
 
 def nearest(centres: list[Point]) -> Column:
@@ -75,8 +84,9 @@ def nearest(centres: list[Point]) -> Column:
 
 
 def _distances(centres: list[Point]) -> Column:
-    gaps = [[F.col(axis) - value for axis, value in zip(AXES, centre)] for centre in centres]
-    return F.array(*(x * x + y * y for x, y in gaps)).cast("array<double>")
+    """The squared distance to each centre."""
+    squares = ", ".join(f"pow(z_area - ({x!r}D), 2) + pow(z_rate - ({y!r}D), 2)" for x, y in centres)
+    return F.expr(f"array({squares})").cast("array<double>")
 
 
 def _rounded(aggregate: Column) -> Column:

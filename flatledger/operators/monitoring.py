@@ -51,8 +51,8 @@ def refetch_queue(needed: DataFrame, captures: DataFrame) -> DataFrame:
         .when(~F.col("answered"), "no_answer")
         .when(~F.col("http_status").eqNullSafe(200), "bad_status")
     )
-    judged = needed.join(fetch_outcomes(captures), PAGE, "left").select(*PAGE, reason.alias("reason"), "n_attempts")
-    return judged.dropna(subset="reason").fillna(0, "n_attempts")
+    assessed = needed.join(fetch_outcomes(captures), PAGE, "left").select(*PAGE, reason.alias("reason"), "n_attempts")
+    return assessed.dropna(subset="reason").fillna(0, "n_attempts")
 
 
 def coverage(crawl: Crawl) -> DataFrame:

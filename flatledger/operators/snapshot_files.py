@@ -33,8 +33,8 @@ def parse_files(files: DataFrame) -> DataFrame:
         .when(F.array_size("cells") < len(LISTING_COLUMNS), "too_few_cells")
         .when(F.array_size("cells") > len(LISTING_COLUMNS), "too_many_cells")
     )
-    judged = records.withColumn("cells", csv_text.cells(F.col("record"))).withColumn("reason", reason)
-    return judged.select(
+    assessed = records.withColumn("cells", csv_text.cells(F.col("record"))).withColumn("reason", reason)
+    return assessed.select(
         *keys,
         F.col("record_no").cast("bigint"),
         *(null_if_empty(F.get("cells", index)).alias(name) for index, name in enumerate(LISTING_COLUMNS)),

@@ -36,20 +36,18 @@ def open_crawl(
 def write_by_crawl_date(rows: DataFrame, crawl: Crawl, path: str) -> DataFrame:
     """Replace the crawl's dates in a Parquet table, leaving other dates alone. Returns the rows."""
     rows = materialize(rows)
-    for dated, folder in each_date(rows, "crawl_date", crawl.dates, path):
+    for folder, dated in each_date(crawl.dates, "crawl_date", path, rows):
         write_table(dated, folder)
     return rows
 
 
 def write_link_lists(crawl: Crawl, path: str) -> None:
-    for links, folder in each_date(crawl.link_list, "crawl_date", crawl.dates, path):
+    for folder, links in each_date(crawl.dates, "crawl_date", path, crawl.link_list):
         write_lines(links, ["search_id"], "pos", "url", folder)
 
 
 def _write_snapshots(listings: DataFrame, runs: DataFrame, crawl: Crawl, path: str) -> None:
-    dated_rows = each_date(listings, "crawl_date", crawl.dates, path)
-    dated_runs = each_date(runs.select(*RUN), "crawl_date", crawl.dates, path)
-    for (rows, folder), (searches, _) in zip(dated_rows, dated_runs):
+    for folder, rows, searches in each_date(crawl.dates, "crawl_date", path, listings, runs.select(*RUN)):
         write_csv(rows, searches, "line_no", LISTING_HEADERS, folder)
 
 

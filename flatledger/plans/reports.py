@@ -45,7 +45,7 @@ def mail_outbox(
 
 
 def recipient_audit(spark: SparkSession, source: str) -> DataFrame:
-    """Judge every line of the recipient files, since the outbox addresses them all as they are.
+    """Check every line of the recipient files, since the outbox addresses them all as they are.
 
     A line is `blank`, `malformed`, `repeated` (its file has the address earlier, in any case) or `ok`.
     """

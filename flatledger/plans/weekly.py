@@ -1,6 +1,7 @@
 """Jobs that move a week's crawl into the stores, and the whole weekly routine."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -88,14 +89,12 @@ def weekly_run(
     recipients = recipient_lines(read_table(spark, source, "recipient_files"))
     outbox = build_outbox(pages, recipients, _REPORT, sender, subject)
 
-    def by_date(rows: DataFrame, name: str):
-        return each_date(rows, "snapshot_date", crawl.dates, f"{output}/{name}")
-
-    for (rows, folder), (searches, _) in zip(by_date(ordered, "changes_csv"), by_date(reports, "changes_csv")):
+    by_date = partial(each_date, crawl.dates, "snapshot_date")
+    for folder, rows, searches in by_date(f"{output}/changes_csv", ordered, reports):
         write_csv(rows, searches, "pos", CHANGE_HEADERS, folder)
-    for rows, folder in by_date(pages, "weekly_reports"):
+    for folder, rows in by_date(f"{output}/weekly_reports", pages):
         write_documents(rows, ["search_id", "report_page"], folder)
-    for rows, folder in by_date(outbox, "weekly_outbox"):
+    for folder, rows in by_date(f"{output}/weekly_outbox", outbox):
         write_table(rows, folder)
     return changes
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from datetime import date
 from threading import Thread
 from typing import Any
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,14 +18,16 @@ OBSERVATION_SECONDS = 10
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. Only a local session may do without one."""
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER, None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    folder = (spark.conf.get(SHARED_FOLDER, None) or in_use or "").rstrip("/")
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise ValueError(f"set {SHARED_FOLDER} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="flatledger-")
-    if context.getCheckpointDir() is None:
+    # Spark itself reads the setting only when the session starts.
+    if not in_use or f"{urlparse(folder).path}/" not in unquote(f"{in_use}/"):
         context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    return folder
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:

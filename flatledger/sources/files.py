@@ -37,14 +37,14 @@ def write_table(rows: DataFrame, path: str, partition_by: list[str] | None = Non
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def each_date(rows: DataFrame, column: str, dates: list[date], path: str) -> Iterator[tuple[DataFrame, str]]:
-    """Each date's rows with the partition folder for them.
+def each_date(dates: list[date], column: str, path: str, *tables: DataFrame) -> Iterator[tuple]:
+    """For each date: its partition folder below `path`, followed by its rows of each table.
 
     Writing these one by one replaces exactly the given dates. Spark's dynamic overwrite would leave a
     folder's old content in place when it no longer has any rows.
     """
     for day in dates:
-        yield rows.where(F.col(column) == day).drop(column), f"{path}/{column}={day}"
+        yield f"{path}/{column}={day}", *(rows.where(F.col(column) == day).drop(column) for rows in tables)
 
 
 def write_csv(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flatledger.schema import INPUT_TYPES
+from flatledger.schema import INPUT_TYPES, LISTING_HEADERS
 from flatledger.sources.files import read_whole_files
 from flatledger.sources.paths import exists
 from flatledger.sources.stores import SnapshotStore
@@ -40,6 +40,16 @@ def read_store(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, source, "listing_snapshots"), read_table(spark, source, "snapshot_manifest")
 
 
+def read_snapshot_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The listings in a CSV file or a folder of them, of any size. A wrong header is an error.
+
+    This is for files that are trusted. `import_snapshot_csv` checks every record and sets bad ones aside.
+    """
+    by_header = ", ".join(f"`{header}` string" for header in LISTING_HEADERS.values())
+    reader = spark.read.schema(by_header).options(header=True, enforceSchema=False, multiLine=True, escape='"')
+    return reader.csv(path, recursiveFileLookup=True).toDF(*LISTING_HEADERS)
+
+
 def check_tables(spark: SparkSession, source: str, names: list[str]) -> None:
     """Raise if a table lacks a declared column, which Spark would silently read as null, or mistypes it."""
     problems = []

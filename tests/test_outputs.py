@@ -3,8 +3,12 @@
 from collections import defaultdict
 from html.parser import HTMLParser
 
+import pytest
+
+from flatledger.operators.diff import diff
 from flatledger.plans import crawl, exchange, reports
-from flatledger.schema import CHANGE_COLUMNS, CHANGE_HEADERS, LISTING_COLUMNS, LISTING_HEADERS
+from flatledger.schema import CHANGE_COLUMNS, CHANGE_HEADERS, ENDED, LISTING_COLUMNS, LISTING_HEADERS
+from flatledger.sources.inputs import read_snapshot_csv
 from tests.support import by_hand
 from tests.support.expected import EXPECTED
 from tests.support.tables import (
@@ -113,6 +117,18 @@ def test_working_folders_are_compared_as_real_files(spark, awkward, tmp_path):
     assert reasons == {"wrong_header", "unclosed_quote", "too_few_cells", "too_many_cells"}
 
 
+def test_two_csv_files_are_compared_directly(spark, tmp_path):
+    def read(name, *lines):
+        (tmp_path / name).write_bytes("\r\n".join(lines).encode())
+        return read_snapshot_csv(spark, str(tmp_path / name))
+
+    header = ",".join(LISTING_HEADER)
+    old = read("old.csv", header, '007,"1,50 zł"' + "," * 12 + '"two\nlines, ""quoted""",NA')
+    assert [tuple(row) for row in diff(read("new.csv", header), old).collect()] == [("007", ENDED, "1,50 zł", "NA")]
+    with pytest.raises(Exception, match="header does not conform"):
+        read("other.csv", header.replace("Cena", "Kwota"), "," * 14).collect()
+
+
 def test_a_file_imported_again_replaces_only_its_own_rows(spark, tmp_path):
     def file(name, *ids):
         lines = [",".join(LISTING_HEADER), *(id + "," * 14 for id in ids)]
