@@ -18,6 +18,8 @@ _ALTERNATIVE = r"\s*(?=[\w*\[])(?:\*|([\w-]+))?(?:\[([^\s=\]]+)=([^\]]*)\])?\s*(
 
 
 class Field(NamedTuple):
+    """The Spark type of a value, and the function that reads it from an element of a page."""
+
     dtype: DataType
     read: Callable[[Page, Element], Any]
 

@@ -7,10 +7,12 @@ from flatledger.portal import CARD_FLOOR_LABEL, NO_INFORMATION, OFFER_LABELS, ST
 
 
 def offer_label(label: Column) -> Column:
+    """An offer's label as it is compared: without colons, case kept."""
     return F.replace(label, F.lit(":"), F.lit(""))
 
 
 def unit_label(label: Column) -> Column:
+    """A unit's label as it is compared: in lower case, colons kept."""
     return F.lower(label)
 
 
@@ -51,6 +53,7 @@ def card_floor(facts: Column) -> Column:
 
 
 def clean_rent(rent: Column) -> Column:
+    """The rent, or the portal's words for no information where it shows a button instead."""
     return F.when(rent.startswith(STYLE_RULE_PREFIX), NO_INFORMATION).otherwise(rent)
 
 

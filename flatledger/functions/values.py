@@ -25,6 +25,7 @@ def _amount(text: Column | str, unit: str, dtype: str) -> Column:
 
 
 def money(text: Column | str) -> Column:
+    """The złoty in a text such as `255 000,50 zł`."""
     return _amount(text, "zł", MONEY)
 
 

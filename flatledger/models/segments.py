@@ -35,6 +35,7 @@ def scaling_of(adverts: DataFrame) -> dict[str, float]:
 
 
 def standardize(adverts: DataFrame, scaling: dict[str, float]) -> DataFrame:
+    """Each advert as a point: its log area and log rate in standard deviations from their means."""
     def z_score(name: str) -> Column:
         mean, deviation = scaling[f"log_{name}_mean"], scaling[f"log_{name}_deviation"]
         return ((F.log(name) - mean) / deviation if deviation else F.lit(0.0)).alias(f"z_{name}")

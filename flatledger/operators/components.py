@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatledger.operators.skew import join_lookup
-from flatledger.scratch import measure
+from flatledger.scratch import Measured, measure
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,17 +20,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     remaining = measure(edges.where("a != b").select("a", "b"))
     while remaining.n_rows:
-        ends = remaining.rows.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
-        ranked = [F.struct(F.xxhash64(end, F.lit(len(merges))), F.col(end).alias("node")) for end in "ab"]
-        merge = measure(ends.groupBy("node").agg(F.min(F.least(*ranked)).node.alias("component")))
-        merges.append(merge)
-
-        contracted = remaining.rows
-        for end, other_end in ("ab", "ba"):
-            joined = join_lookup(contracted.withColumnRenamed(end, "node"), merge, ["node"], [other_end])
-            contracted = joined.select(other_end, F.col("component").alias(end))
-        links = contracted.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        remaining = measure(links.distinct())
+        merges.append(measure(_choose_neighbours(remaining.rows, seed=len(merges))))
+        remaining = measure(_merge_nodes(remaining.rows, merges[-1]))
 
     if not merges:
         return remaining.rows.toDF("node", "component")
@@ -41,3 +32,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
         followed = join_lookup(members, labels, ["node"], ["member"], "left")
         labels = measure(followed.select("member", F.coalesce("component", "node")).toDF("node", "component"))
     return labels.rows
+
+
+def _choose_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """Each `node` with the `component` that it merges into: the one with the least hash on any of its edges."""
+    ranked = [F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("node")) for end in ("a", "b")]
+    ends = edges.withColumn("node", F.explode(F.array("a", "b")))
+    return ends.groupBy("node").agg(F.min(F.least(*ranked)).node.alias("component"))
+
+
+def _merge_nodes(edges: DataFrame, merge: Measured) -> DataFrame:
+    """The distinct edges that are left between the merged nodes."""
+    for end, other_end in [("a", "b"), ("b", "a")]:
+        joined = join_lookup(edges.withColumnRenamed(end, "node"), merge, ["node"], [other_end])
+        edges = joined.select(other_end, F.col("component").alias(end))
+    return edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()

@@ -54,6 +54,7 @@ def plan_result_pages(counters: DataFrame, most_pages: int, portal: Portal) -> D
 
 
 def advert_cards(result_pages: DataFrame) -> DataFrame:
+    """One row per card on the result pages, repeated and faulty ones included."""
     cards = unnest(result_pages.select(*RUN, "origin", "result_page", "cards"), "cards")
     link, floor = resolve_link("origin", "href").alias("link"), card_floor(F.col("facts")).alias("floor")
     return cards.select(*RUN, "result_page", "pos", "title", "address", link, floor)
@@ -195,6 +196,7 @@ class Crawl:
 
     @cached_property
     def single_listings(self) -> DataFrame:
+        """The single snapshots, with `line_no` in the order in which the adverts were shown."""
         kept = first_per_id(self.checked_cards.where(F.isnull("reason")))
         return assemble_listings(number_rows(kept, RUN, ["result_page", "pos"], "line_no"), [*RUN, "line_no"])
 
@@ -204,6 +206,7 @@ class Crawl:
 
     @property
     def single_rejects(self) -> DataFrame:
+        """Unreadable counters, result pages that were not captured, and faulty cards."""
         pages = _rejects(self.result_pages, SINGLE, "url", F.when(~F.col("captured"), "no_result_page"))
         cards = _rejects(self.checked_cards, SINGLE, "link", F.col("reason"))
         return self.counter_rejects.unionByName(pages).unionByName(cards)
@@ -217,6 +220,7 @@ class Crawl:
 
     @cached_property
     def link_list(self) -> DataFrame:
+        """The investments with their `pos` in each run's list."""
         return number_rows(self.investments, RUN, ["place"], "pos").select(*RUN, "pos", "url", "source")
 
     @cached_property
@@ -233,6 +237,7 @@ class Crawl:
 
     @property
     def multi_listings(self) -> DataFrame:
+        """The multi snapshots: one row per valid unit link, whatever its id."""
         return assemble_listings(self.checked_units.where(F.isnull("reason")), RUN)
 
     @cached_property
@@ -242,6 +247,7 @@ class Crawl:
 
     @property
     def multi_rejects(self) -> DataFrame:
+        """Investments without any captured page, and faulty units."""
         paged = self.paging.select(*RUN, F.col("investment_url").alias("url")).distinct()
         unpaged = self.investments.join(paged, [*RUN, "url"], "left_anti")
         units = _rejects(self.checked_units, MULTI, "link", F.col("reason"))

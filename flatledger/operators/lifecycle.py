@@ -59,6 +59,7 @@ def relistings(listings: DataFrame) -> DataFrame:
     ordinal, timeline = F.col("ordinal"), advert_timeline()
     is_fresh = (ordinal > 0) & ~F.lag(ordinal).over(timeline).eqNullSafe(ordinal - 1)
     is_gone = (F.col("age") > 0) & ~F.lead(ordinal).over(timeline).eqNullSafe(ordinal + 1)
+    # A listing can be a pair's new id on its own date, and a pair's old id on the next.
     dated = listings.withColumns(
         {"new_id": F.when(is_fresh, F.col("snapshot_date")), "old_id": F.when(is_gone, F.col("next_date"))}
     )

@@ -20,6 +20,7 @@ def weekly_price_sketches(adverts: DataFrame) -> DataFrame:
 
 
 def monthly_quantiles(sketches: DataFrame, percents: list[int]) -> DataFrame:
+    """One row per province, month and percent, from the merged weekly price sketches."""
     months = sketches.groupBy("province", F.trunc("snapshot_date", "month").alias("month")).agg(
         F.sum("n_prices").alias("n_prices"), F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE).alias("sketch")
     )

@@ -44,6 +44,7 @@ def parse_files(files: DataFrame) -> DataFrame:
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
+    """The good records, without headers."""
     return parsed.where("record_no > 0 and reason is null").drop("reason", "record")
 
 

@@ -41,6 +41,7 @@ def latest_comparisons(announced: DataFrame) -> DataFrame:
 
 
 def latest_snapshots(announced: DataFrame) -> DataFrame:
+    """Each series' latest announced snapshot."""
     return announced.groupBy(*SERIES).agg(F.max("snapshot_date").alias("snapshot_date"))
 
 

@@ -19,6 +19,7 @@ STORE_TABLES = ["listing_snapshots", "snapshot_manifest"]
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
+    """An input table, in whichever form `source` has it."""
     folder = _other_form(spark, source, name)
     if folder is None:
         return spark.read.schema(INPUT_TYPES[name]).parquet(f"{source}/{name}.parquet")

@@ -2,8 +2,8 @@
 
 A job is given `arrivals`, the folder into which new files of its input are put. Without one it backfills from
 the table stored in `source`, in a few batches. It reads a table of many files where it lies, if any order will
-do. Otherwise it replays the rows in their order of arrival through `<output>/<job>/arrivals/batch=<n>`. To go
-on from there, add further such folders and pass their parent as `arrivals`.
+do. Otherwise it replays the rows in their order of arrival through `<output>/<job>/arrivals/batch=<n>`. A
+replay is done only once per output: to go on, add further such folders and pass their parent as `arrivals`.
 """
 
 from collections.abc import Callable
