@@ -75,6 +75,12 @@ def can_broadcast(table: Measured) -> bool:
     return table.n_bytes <= broadcast_bytes(table.rows.sparkSession)
 
 
+def broadcast_if_small(table: DataFrame | Measured) -> DataFrame:
+    """One side of a join whose keys cannot be hot: broadcast if it measures small enough, else sorted and merged."""
+    table = table if isinstance(table, Measured) else measure(table)
+    return table.rows.hint("broadcast" if can_broadcast(table) else "merge")
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame | Measured, keys: list[str], spread_by: list[str], how: str = "inner"
 ) -> DataFrame:
