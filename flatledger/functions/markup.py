@@ -1,14 +1,17 @@
 """One HTML page as elements and texts. This runs inside Spark tasks, which have no HTML reader of their own.
 
-It follows the HTML standard where real pages depend on it: comments, raw text, entities, void elements,
+It follows the HTML standard where real pages depend on it: comments, raw text, templates, entities, void elements,
 omitted and stray end tags, formatting elements left open, and pages that are cut off. It does not move
 nodes that are already placed, so stray text stays inside its table, and a formatting element that is closed
 inside a block that it opened stays one element.
 """
 
 import re
+from bisect import bisect_left
+from collections import defaultdict
 from html import unescape
 from html.entities import html5
+from operator import attrgetter
 
 # The characters with the Unicode property White_Space.
 WHITE_SPACE = (
@@ -19,6 +22,8 @@ WHITE_SPACE = (
 # Groups of elements that the HTML standard treats alike.
 _FRAMES = {"html", "head", "body"}
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+_FOREIGN = {"svg", "math"}
+_ESCAPABLE = {"title", "textarea"}
 _FORMATTING = set("a b big code em font i nobr s small strike strong tt u".split())
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _ENDS_PARAGRAPH = _HEADINGS | set(
@@ -49,18 +54,16 @@ _END_SCOPES = {
     **dict.fromkeys(_TABLE_PARTS | {"table"}, {"table"}),
     "li": _SCOPE | {"ol", "ul"},
     "p": _PARAGRAPH_SCOPE,
+    "template": (),
 }
-# As in browsers, nesting stops at this depth, which keeps a page of unclosed tags from taking quadratic time.
-_DEEPEST = 512
+_START = attrgetter("start")
 
 _FLAGS = re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
 _TEXT_THEN_MARKUP = re.compile(
     rf"""
     ((?:[^<]++|<(?![a-z!?]|/.))*+)
-    (?: <(script|style|title|textarea|iframe)(?=[\s/>])({_ATTRIBUTES})>   # element that holds no markup
-            (.*?)(?:</\2(?=[\s/>]){_ATTRIBUTES}>?|\Z)
-      | <(/?[a-z][^\s/>]*+{_ATTRIBUTES})>                                 # start or end tag
+    (?: <(/?[a-z][^\s/>]*+{_ATTRIBUTES})>                                 # start or end tag
       | <!--(?:-?>|.*?(?:--!?>|\Z))                                       # comment
       | </?[a-z].*                                                        # tag that is cut off
       | <[^>]*+>?                                                         # doctype and the like
@@ -68,6 +71,15 @@ _TEXT_THEN_MARKUP = re.compile(
     )""",
     _FLAGS,
 )
+# Within a comment in a script, a further script start tag takes the next end tag for itself.
+_IN_COMMENT = r"(?!-->|</script[\s/>])."
+_SCRIPT_COMMENT = rf"<!(?=--)(?:<script[\s/>](?:{_IN_COMMENT})*+(?:</script[\s/>])?|{_IN_COMMENT})*+"
+_SCRIPT = rf"(?:[^<]++|{_SCRIPT_COMMENT}|<(?!/script[\s/>]))*+"
+# For each element that holds no markup: its text and its end tag.
+_RAW_TEXT = {
+    tag: re.compile(rf"({_SCRIPT if tag == 'script' else '.*?'})(?:</{tag}(?=[\s/>]){_ATTRIBUTES}>?|\Z)", _FLAGS)
+    for tag in ["script", "style", "iframe", "noembed", "noframes", "xmp", *_ESCAPABLE]
+}
 _TAG = re.compile(r"(/?)([^\s/>]+)(.*)", _FLAGS)
 _ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", _FLAGS)
 _ENTITY = re.compile(r"&(\#\w+;?|[a-z0-9]+[;=]?)", _FLAGS)
@@ -93,16 +105,21 @@ class _StyleText(str):
 class Page:
     """A page as `nodes` in document order: elements, texts, and None where a comment or end tag parts texts.
 
-    `known_tags` lets pages from one site share the work of taking their tags apart.
+    `known_tags` lets pages from one site share the work of taking their tags apart. `stand_ins` names, for a
+    selector, the one that takes its place on this page.
     """
 
-    def __init__(self, html: str, known_tags: dict | None = None):
+    def __init__(self, html: str, known_tags: dict | None = None, stand_ins: dict[str, str] | None = None):
         self.document = Element("", {}, None, 0)
         self.nodes = []
-        self._open, self._open_tags, self._to_reopen = [self.document], [""], []
+        self.stand_ins = stand_ins or {}
+        # The open elements are also kept by tag, so that no step has to search them, however deep they nest.
+        self._open, self._open_by_tag = [self.document], defaultdict(list)
+        self._to_reopen, self._next_siblings = [], {}
         self._push("html", {})
         self._read(html.replace("\r\n", "\n").replace("\r", "\n"), {} if known_tags is None else known_tags)
-        self._pop_from(0)
+        while len(self._open) > 1:
+            self._pop()
         self._elements = [node for node in self.nodes if type(node) is Element]
 
     def inside(self, scope: Element) -> list[Element]:
@@ -118,56 +135,63 @@ class Page:
         return "".join([node.strip(WHITE_SPACE) for node in content if type(node) in kinds])
 
     def next_sibling(self, element: Element, tag: str | None) -> Element | None:
-        """The first later sibling element with this tag, or with any tag."""
-        for index in range(element.end, element.parent.end):
-            node = self.nodes[index]
-            if type(node) is Element and node.parent is element.parent and tag in (None, node.tag):
-                return node
-        return None
+        """The first later sibling element with this tag, or with any tag. One pass finds it for all elements."""
+        if tag not in self._next_siblings:
+            following, by_parent = self._next_siblings.setdefault(tag, {}), {}
+            for other in reversed(self._elements):
+                following[other] = by_parent.get(other.parent)
+                if tag in (None, other.tag):
+                    by_parent[other.parent] = other
+        return self._next_siblings[tag][element]
 
     def _read(self, html: str, known_tags: dict) -> None:
-        nodes, open_tags = self.nodes, self._open_tags
-        for text, raw_tag, raw_attributes, raw_text, source in _TEXT_THEN_MARKUP.findall(html):
+        nodes, stack, position = self.nodes, self._open, 0
+        while position < len(html):
+            found = _TEXT_THEN_MARKUP.match(html, position)
+            (text, source), position = found.groups(), found.end()
             if text:
                 if self._to_reopen:
                     self._reopen_formatting()
                 text = _decode(text) if "&" in text else text
                 nodes.append(nodes.pop() + text if type(nodes[-1]) is str else text)
-            if source:
-                is_end, tag, attributes = known_tags.get(source) or known_tags.setdefault(source, _split_tag(source))
-                if tag in _FRAMES:
-                    if not is_end:
-                        self._start_frame(tag, attributes)
-                elif not is_end:
-                    self._start(tag, attributes, source[-1] == "/")
-                elif tag == open_tags[-1] and not self._to_reopen:
-                    del open_tags[-1]
-                    self._open.pop().end = len(nodes)
-                    nodes.append(None)
+            if not source:
+                nodes.append(None)
+                continue
+            is_end, tag, attributes = known_tags.get(source) or known_tags.setdefault(source, _split_tag(source))
+            if tag in _FRAMES:
+                if not is_end:
+                    self._start_frame(tag, attributes)
+            elif is_end:
+                if tag == stack[-1].tag and not self._to_reopen:
+                    self._pop()
                 else:
                     self._end(tag)
-            elif raw_tag:
-                self._add_raw(raw_tag.lower(), _attributes(raw_attributes), raw_text)
+            elif source[-1] == "/" and (tag in _FOREIGN or self._innermost(_FOREIGN)):
+                self._start(tag, attributes, is_empty=True)
+            elif tag in _RAW_TEXT:
+                content = _RAW_TEXT[tag].match(html, position)
+                self._add_raw(tag, attributes, content[1])
+                position = content.end()
             else:
-                nodes.append(None)
+                self._start(tag, attributes, tag in _VOID)
 
-    def _start(self, tag: str, attributes: dict[str, str], self_closing: bool) -> None:
+    def _start(self, tag: str, attributes: dict[str, str], is_empty: bool) -> None:
         if tag in _IMPLIED_ENDS:
-            if tag in _TABLE_PARTS and "table" not in self._open_tags:
+            if tag in _TABLE_PARTS and not self._open_by_tag["table"]:
                 return
             for ended, shields in _IMPLIED_ENDS[tag]:
                 self._close(ended, shields)
         if tag in _ENDS_PARAGRAPH:
-            if "p" in self._open_tags:
+            if self._open_by_tag["p"]:
                 self._close(("p",), _PARAGRAPH_SCOPE)
-            if tag in _HEADINGS and self._open_tags[-1] in _HEADINGS:
-                self._pop_from(-1)
+            if tag in _HEADINGS and self._open[-1].tag in _HEADINGS:
+                self._pop()
         else:
             if tag == "a":
                 self._end_formatting("a")
             if self._to_reopen:
                 self._reopen_formatting()
-        if tag in _VOID or (self_closing and (tag == "svg" or "svg" in self._open_tags)):
+        if is_empty:
             self.nodes.append(Element(tag, attributes, self._open[-1], len(self.nodes) + 1))
         else:
             self._push(tag, attributes)
@@ -181,62 +205,66 @@ class Page:
 
     def _start_frame(self, tag: str, attributes: dict[str, str]) -> None:
         """A repeated `html` or `body` tag only adds attributes. What precedes the body hangs from `html`."""
-        if tag in self._open_tags:
-            element = self._open[self._open_tags.index(tag)]
+        if element := self._innermost((tag,)):
             element.attributes = attributes | element.attributes
-        elif tag == "body" and self._open_tags[-1] == "html":
+        elif tag == "body" and self._open[-1].tag == "html":
             self._push(tag, attributes)
 
     def _add_raw(self, tag: str, attributes: dict[str, str], text: str) -> None:
         self._push(tag, attributes)
         if tag != "script":
-            self.nodes.append(_StyleText(text) if tag == "style" else _decode(text))
-        self._pop_from(-1)
+            self.nodes.append(_StyleText(text) if tag == "style" else _decode(text) if tag in _ESCAPABLE else text)
+        self._pop()
 
     def _push(self, tag: str, attributes: dict[str, str]) -> None:
         element = Element(tag, attributes, self._open[-1], len(self.nodes) + 1)
         self.nodes.append(element)
-        if len(self._open) < _DEEPEST:
-            self._open.append(element)
-            self._open_tags.append(tag)
-
-    def _pop_from(self, depth: int) -> None:
-        for element in self._open[depth:]:
-            element.end = len(self.nodes)
-        del self._open[depth:], self._open_tags[depth:]
+        self._open.append(element)
+        self._open_by_tag[tag].append(element)
+
+    def _pop(self, depth: int = -1) -> Element:
+        """End an open element that is the innermost of its tag. What a template holds is not part of the page."""
+        element = self._open.pop(depth)
+        self._open_by_tag[element.tag].pop()
+        if element.tag == "template":
+            del self.nodes[element.start :]
+        element.end = len(self.nodes)
         self.nodes.append(None)
+        return element
+
+    def _innermost(self, tags) -> Element | None:
+        return max((found[-1] for found in map(self._open_by_tag.get, tags) if found), key=_START, default=None)
+
+    def _is_shielded(self, element: Element, shields) -> bool:
+        return element is not self._open[-1] and (self._innermost(shields) or element).start > element.start
 
     def _close(self, tags, shields) -> bool:
         """Close the innermost open element among `tags` and all inside it, unless a shield is in the way."""
-        for depth in range(len(self._open) - 1, 1, -1):
-            tag = self._open_tags[depth]
-            if tag in tags:
-                cut_short = [element for element in self._open[depth + 1 :] if element.tag in _FORMATTING]
-                leaves_cell = not _CELLS.isdisjoint(self._open_tags[depth:])
-                self._to_reopen = [] if leaves_cell else cut_short + self._to_reopen
-                self._pop_from(depth)
-                return True
-            if tag in shields:
-                break
-        return False
+        element = self._innermost(tags)
+        if not element or self._is_shielded(element, shields):
+            return False
+        closed = [self._pop()]
+        while closed[-1] is not element:
+            closed.append(self._pop())
+        cut_short = [inner for inner in reversed(closed[:-1]) if inner.tag in _FORMATTING]
+        confined = any(inner.tag in _CELLS or inner.tag == "template" for inner in closed)
+        self._to_reopen = [] if confined else cut_short + self._to_reopen
+        return True
 
     def _end_formatting(self, tag: str) -> None:
-        waiting = [element for element in self._to_reopen if element.tag == tag]
+        waiting, opened = [element for element in self._to_reopen if element.tag == tag], self._open_by_tag[tag]
         if waiting:
             self._to_reopen.remove(waiting[-1])
-        elif tag in self._open_tags and not self._close((tag,), _BLOCKS):
-            depth = len(self._open) - 1 - self._open_tags[::-1].index(tag)
-            if _SCOPE.isdisjoint(self._open_tags[depth:]):
-                self._open.pop(depth).end = len(self.nodes)
-                del self._open_tags[depth]
-                self.nodes.append(None)
+        elif opened and not self._close((tag,), _BLOCKS) and not self._is_shielded(opened[-1], _SCOPE):
+            self._pop(bisect_left(self._open, opened[-1].start, key=_START))
 
     def _reopen_formatting(self) -> None:
         """Formatting that was cut short by another element's end goes on, at most three of a kind."""
-        reopened = []
+        reopened = defaultdict(int)
         for element in self._to_reopen:
-            if reopened.count((element.tag, element.attributes)) < 3:
-                reopened.append((element.tag, element.attributes))
+            kind = element.tag, frozenset(element.attributes.items())
+            reopened[kind] += 1
+            if reopened[kind] <= 3:
                 self._push(element.tag, element.attributes)
         self._to_reopen = []
 

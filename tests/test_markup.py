@@ -39,6 +39,13 @@ def read(html, field):
         ('<p>a<b title="x>y', "p, b", ["a"]),
         ("<p>a<!-- b <p>c", "p", ["a"]),
         ("<p>a<!-->b", "p", ["ab"]),
+        ("<svg><title/><style/></svg><h1>real</h1><a href=/x>link", "h1, a", ["real", "link"]),
+        ("<title/><h1>still the title</title>", "h1", []),
+        ("<div><template><h1>fake<b><td></template><h1>real</h1></div>", "div, h1, b", ["real", "real"]),
+        ("<script><!--<script>x</script><p>fake</p>--></script><p>real", "p", ["real"]),
+        ("<script><!-- x</script><p>real", "p", ["real"]),
+        ("<script><!--><script></script><p>real", "p", ["real"]),
+        ("<noframes><p>a</noframes><noembed><p>b</noembed><xmp><p>&amp;</xmp>", "p, xmp", ["<p>&amp;"]),
         ("<P CLASS=ad>a</P><p class='AD'>b<p class='ad x'>c<p title='>' class = \"ad\">d", "[class=ad]", ["a", "d"]),
         ('<li aria-label="a, b">x</li><p aria-label="a, b">y', "li[aria-label=a, b]", ["x"]),
     ],
@@ -75,6 +82,19 @@ def test_unknown_selector_is_refused(selector):
         count(selector)
 
 
+@pytest.mark.parametrize("opening", ["<div>", "<span>", "<b>", "<ul><li>", "<p><button>", "<b><div></b>", "<div></x>"])
+def test_text_at_any_depth_comes_back_once_in_linear_time(opening):
+    started = time.process_time()
+    assert read(opening * 20_000 + "<h1>hello</h1>", every("h1", text())) == ["hello"]
+    assert time.process_time() - started < 5
+
+
+def test_many_labels_without_a_value_take_linear_time():
+    started = time.process_time()
+    assert read("<dl>" + "<dt>x" * 40_000, every("dt", sibling("dd", text()))) == [None] * 40_000
+    assert time.process_time() - started < 2
+
+
 @pytest.mark.parametrize("piece", ["<div>", "<p><b>x", "<a ", "<!--", "</x>", "<", "<script ", "&#1", "9"])
 def test_degenerate_pages_are_read_in_reasonable_time(piece):
     started = time.process_time()
