@@ -20,7 +20,7 @@ from flatledger.operators.pages import offer_details, pages_by_url, unit_details
 from flatledger.operators.skew import first_per_key, join_lookup, number_rows, repeat_rows
 from flatledger.portal import DEFAULT_PORTAL, Portal
 from flatledger.schema import LISTING_COLUMNS, MULTI, PAGE, RUN, SINGLE
-from flatledger.scratch import materialize, measure_with_dates
+from flatledger.scratch import Measured, materialize, materialize_by, measure, measure_with_dates
 
 # The parts of the captured pages that each feed needs parsed; see `page_fields`.
 SINGLE_PARTS = ["search", "cards", "offer"]
@@ -164,7 +164,7 @@ class Crawl:
         link_files: DataFrame | None = None,
         portal: Portal = DEFAULT_PORTAL,
     ):
-        self.pages = materialize(pages)
+        self.pages = materialize_by(pages, "kind")
         self.link_files = link_files
         self.portal = portal
 
@@ -191,13 +191,17 @@ class Crawl:
         return advert_cards(self.result_pages)
 
     @cached_property
+    def _checked_cards(self) -> Measured:
+        return measure(check_cards(self.cards, offer_details(self.pages)))
+
+    @property
     def checked_cards(self) -> DataFrame:
-        return materialize(check_cards(self.cards, offer_details(self.pages)))
+        return self._checked_cards.rows
 
     @cached_property
     def single_listings(self) -> DataFrame:
         """The single snapshots, with `line_no` in the order in which the adverts were shown."""
-        kept = first_per_id(self.checked_cards.where(F.isnull("reason")))
+        kept = self._checked_cards.narrowed(first_per_id(self.checked_cards.where(F.isnull("reason"))))
         return assemble_listings(number_rows(kept, RUN, ["result_page", "pos"], "line_no"), [*RUN, "line_no"])
 
     @property
@@ -212,16 +216,20 @@ class Crawl:
         return self.counter_rejects.unionByName(pages).unionByName(cards)
 
     @cached_property
-    def investments(self) -> DataFrame:
-        """Each run's investments: those pinned to its search and those that its result pages show."""
+    def _investments(self) -> Measured:
         links = pinned_links(self.link_files)
         pinned = self.runs.select(*RUN, "origin").join(links, [name for name in RUN if name in links.columns])
-        return materialize(merge_links(pinned, found_links(self.result_pages)))
+        return measure(merge_links(pinned, found_links(self.result_pages)))
+
+    @property
+    def investments(self) -> DataFrame:
+        """Each run's investments: those pinned to its search and those that its result pages show."""
+        return self._investments.rows
 
     @cached_property
     def link_list(self) -> DataFrame:
         """The investments with their `pos` in each run's list."""
-        return number_rows(self.investments, RUN, ["place"], "pos").select(*RUN, "pos", "url", "source")
+        return number_rows(self._investments, RUN, ["place"], "pos").select(*RUN, "pos", "url", "source")
 
     @cached_property
     def paging(self) -> DataFrame:
@@ -232,8 +240,12 @@ class Crawl:
         return unit_links(self.paging)
 
     @cached_property
+    def _checked_units(self) -> Measured:
+        return measure(check_units(self.unit_links, unit_details(self.pages)))
+
+    @property
     def checked_units(self) -> DataFrame:
-        return materialize(check_units(self.unit_links, unit_details(self.pages)))
+        return self._checked_units.rows
 
     @property
     def multi_listings(self) -> DataFrame:
@@ -243,7 +255,7 @@ class Crawl:
     @cached_property
     def numbered_multi_listings(self) -> DataFrame:
         """Units have no order of their own; files and the store keep them by link."""
-        return number_rows(self.multi_listings, RUN, ["link"], "line_no")
+        return number_rows(self._checked_units.narrowed(self.multi_listings), RUN, ["link"], "line_no")
 
     @property
     def multi_rejects(self) -> DataFrame:

@@ -71,13 +71,17 @@ def find_hot_keys(rows: DataFrame | Measured, keys: list[str], slice_rows: int |
     return HotKeys(key_hash, hot.rows, hot.metrics["n_slices"]) if hot.n_rows else None
 
 
+def _measured(table: DataFrame | Measured) -> Measured:
+    return table if isinstance(table, Measured) else measure(table)
+
+
 def can_broadcast(table: Measured) -> bool:
     return table.n_bytes <= broadcast_bytes(table.rows.sparkSession)
 
 
 def broadcast_if_small(table: DataFrame | Measured) -> DataFrame:
     """One side of a join whose keys cannot be hot: broadcast if it measures small enough, else sorted and merged."""
-    table = table if isinstance(table, Measured) else measure(table)
+    table = _measured(table)
     return table.rows.hint("broadcast" if can_broadcast(table) else "merge")
 
 
@@ -90,7 +94,7 @@ def join_lookup(
     into slices by `spread_by`, columns that vary within a key, and its lookup rows are sent to every slice.
     Finding the hot keys evaluates `rows` a second time, but only their keys.
     """
-    lookup = lookup if isinstance(lookup, Measured) else measure(lookup)
+    lookup = _measured(lookup)
     if can_broadcast(lookup):
         return rows.join(F.broadcast(lookup.rows), keys, how)
 
@@ -104,17 +108,25 @@ def join_lookup(
     return hot.slice(rows, spread_by).join(copied, [*keys, "_slice"], how).drop("_slice")
 
 
-def pairing_join(rows: Measured, other: DataFrame, keys: list[str], spread_by: list[str]) -> DataFrame:
+def pairing_join(rows: Measured, other: DataFrame | Measured, keys: list[str], spread_by: list[str]) -> DataFrame:
     """A salted inner join in which a key may have many rows on both sides.
 
-    Its slices are much smaller than those of `join_lookup`, and go to a fixed number of tasks: adaptive
-    execution would merge them by the few bytes that they read.
+    A key is sliced on each side where it is hot, and every slice meets every slice of the other side. Slices are
+    much smaller than those of `join_lookup`, and go to a fixed number of tasks: adaptive execution would merge
+    them by the few bytes that they read.
     """
-    hot = find_hot_keys(rows, keys, PAIRING_SLICE)
-    if hot is None:
-        return rows.rows.join(other.hint("merge"), keys)
-    sliced = hot.slice(rows.rows, spread_by).repartition(full_width(other.sparkSession), *keys, "_slice")
-    return sliced.join(hot.copy_to_slices(other).hint("merge"), [*keys, "_slice"]).drop("_slice")
+    partners = _measured(other)
+    left, right, slices = rows.rows, partners.rows, []
+    if hot := find_hot_keys(rows, keys, PAIRING_SLICE):
+        sliced = hot.slice(left, spread_by), hot.copy_to_slices(right)
+        left, right = (side.withColumnRenamed("_slice", "_left_slice") for side in sliced)
+        slices.append("_left_slice")
+    if hot := find_hot_keys(partners, keys, PAIRING_SLICE):
+        left, right = hot.copy_to_slices(left), hot.slice(right, partners.rows.columns)
+        slices.append("_slice")
+    if slices:
+        left = left.repartition(full_width(left.sparkSession), *keys, *slices)
+    return left.join(right.hint("merge"), [*keys, *slices]).drop(*slices)
 
 
 def drop_most_unmatched(
@@ -147,15 +159,15 @@ def first_per_key(rows: DataFrame, keys: list[str], order: list[Column | str]) -
     return top_per_key(rows, keys, order, 1, "_rank").drop("_rank")
 
 
-def number_rows(rows: DataFrame, group: list[str], order: list[Column | str], name: str) -> DataFrame:
+def number_rows(rows: DataFrame | Measured, group: list[str], order: list[Column | str], name: str) -> DataFrame:
     """Number each group's rows from 1, without gaps, in a bigint column."""
-    stored = measure(rows)
+    stored = _measured(rows)
     position = F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("bigint")
     hot = find_hot_keys(stored, group)
     if hot is None:
         return stored.rows.withColumn(name, position)
     ordinary, large = hot.split(stored.rows)
-    numbered = _number_across_tasks(large, group, order, hot.n_slices)
+    numbered = _number_across_tasks(materialize(large) if stored is rows else large, group, order, hot.n_slices)
     return ordinary.withColumn(name, position).unionByName(
         numbered.drop("_group_size").withColumnRenamed("_position", name)
     )

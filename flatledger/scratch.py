@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from threading import Thread
 from typing import Any
@@ -41,15 +41,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_by(rows: DataFrame, column: str) -> DataFrame:
+    """`materialize` for readers that each want one value of a column and a few fields, and so read only those."""
+    spark = rows.sparkSession
+    folder = output_folder(spark, None)
+    rows.write.parquet(folder, partitionBy=[column])
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 @dataclass(frozen=True)
 class Measured:
-    """Materialized rows with their real size, which decides how they are joined or grouped."""
+    """Stored rows with their real size, which decides how they are joined or grouped."""
 
     rows: DataFrame
     n_rows: int
     n_bytes: int
     metrics: dict[str, Any]
 
+    def narrowed(self, rows: DataFrame) -> "Measured":
+        """Rows that are taken from these. The same sizes bound them, which spares a second checkpoint."""
+        return replace(self, rows=rows)
+
 
 def measure(rows: DataFrame, **metrics: Column) -> Measured:
     """Materialize the rows, taking their size and any further aggregates in the same pass."""
@@ -60,6 +72,12 @@ def measure(rows: DataFrame, **metrics: Column) -> Measured:
     return Measured(stored, seen.pop("n_rows"), seen.pop("n_bytes") or 0, seen)
 
 
+def measure_in_place(rows: DataFrame) -> Measured:
+    """The size of rows that come straight from stored files, and so need no copy."""
+    n_rows, n_bytes = rows.agg(F.count("*"), _total_bytes(rows)).first()
+    return Measured(rows, n_rows, n_bytes or 0, {})
+
+
 def measure_with_dates(rows: DataFrame, column: str, **metrics: Column) -> tuple[Measured, list[date]]:
     """`measure`, and the distinct dates in a column in order. As a literal filter they let a scan skip files."""
     measured = measure(rows, dates=F.collect_set(column), **metrics)

@@ -69,6 +69,13 @@ def test_pairs_of_one_key_are_made_by_many_tasks(spark):
     assert sum(per_task) == 1000**2 and max(per_task) < 1000**2 / 3
 
 
+def test_a_key_that_is_hot_only_on_the_right_is_split(spark):
+    few, many = (spark.range(n, numPartitions=1).withColumn("key", F.lit(0)) for n in (10, 20_000))
+    pairs = pairing_join(measure(few), many.withColumnRenamed("id", "other"), ["key"], ["id"])
+    per_task = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 200_000 and max(per_task) < 200_000 / 3
+
+
 def test_only_a_lookup_that_measures_small_is_broadcast(spark):
     spark.conf.set(BROADCAST_BYTES, "1000")
     keys = spark.range(5)
