@@ -17,7 +17,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatledger.functions.text import null_if_blank, null_if_empty
-from flatledger.operators.skew import join_lookup, number_rows, repeat_rows, top_per_key
+from flatledger.operators.skew import (
+    PAIRING_SLICE,
+    find_hot_keys,
+    join_lookup,
+    number_rows,
+    pairing_join,
+    repeat_rows,
+    top_per_key,
+)
 from flatledger.operators.snapshots import rows_of, single_first
 from flatledger.schema import ADDED, CHANGE_COLUMNS, COMPARISON, ENDED, REPRICED
 from flatledger.scratch import measure
@@ -98,9 +106,10 @@ def _count_in_task(rows: DataFrame, advert: list[str]) -> DataFrame:
 
 def _count_across_tasks(rows: DataFrame, crowded: DataFrame) -> DataFrame:
     """The same counts for the crowded ids, whose equal rows are first merged into one with a `weight`."""
-    advert, variant = crowded.columns, ["is_new", "price", "link"]
-    merged = rows.groupBy(*rows.columns).agg(F.count("*").alias("weight"))
-    merged = measure(join_lookup(merged, crowded, advert, variant, "left_semi")).rows
+    # Inside a struct, a null key joins like any other.
+    key, advert, variant = F.struct(*crowded.columns).alias("_advert"), ["_advert"], ["is_new", "price", "link"]
+    merged = rows.groupBy(*rows.columns).agg(F.count("*").alias("weight"), key)
+    merged = measure(join_lookup(merged, crowded.select(key), advert, variant, "left_semi")).rows
     merged = merged.withColumn("price_key", F.coalesce("price", F.lit("")))
 
     def total(kind: Column) -> Column:
@@ -140,13 +149,32 @@ def _unnest_outcomes(counted: DataFrame, advert: list[str], outcomes: Column) ->
 def align(new: DataFrame, old: DataFrame, keys: list[str]) -> DataFrame:
     """Both tables side by side, by a full outer join. Other columns get the suffixes `_new` and `_old`.
 
-    This is for tables with one row per key; `diff` copes with repeated ids.
+    This is for tables with few rows per key; `align_sides` copes with any number.
     """
+    return _suffixed(new, "_new", keys).join(_suffixed(old, "_old", keys), keys, "full_outer")
 
-    def suffixed(side: DataFrame, suffix: str) -> DataFrame:
-        return side.withColumnsRenamed({name: name + suffix for name in side.columns if name not in keys})
 
-    return suffixed(new, "_new").join(suffixed(old, "_old"), keys, "full_outer")
+def align_sides(sides: DataFrame, keys: list[str]) -> DataFrame:
+    """`align` for one table with `is_new` and `line_no`. The pairings of a crowded key are spread over tasks."""
+
+    def apart(rows: DataFrame) -> list[DataFrame]:
+        return [rows.where(side).drop("is_new") for side in ("is_new", "not is_new")]
+
+    stored = measure(sides)
+    hot = find_hot_keys(stored, keys, PAIRING_SLICE)
+    if hot is None:
+        return align(*apart(stored.rows), keys)
+    ordinary, crowded = hot.split(stored.rows)
+    new, old = (_suffixed(side, suffix, keys) for side, suffix in zip(apart(crowded), ("_new", "_old")))
+    aligned = align(*apart(ordinary), keys).unionByName(pairing_join(stored.narrowed(new), old, keys, ["line_no_new"]))
+    for side, other, line_no in [(new, old, "line_no_new"), (old, new, "line_no_old")]:
+        alone = join_lookup(side, other.select(*keys).distinct(), keys, [line_no], "left_anti")
+        aligned = aligned.unionByName(alone, allowMissingColumns=True)
+    return aligned
+
+
+def _suffixed(side: DataFrame, suffix: str, keys: list[str]) -> DataFrame:
+    return side.withColumnsRenamed({name: name + suffix for name in side.columns if name not in keys})
 
 
 def classify(aligned: DataFrame) -> DataFrame:

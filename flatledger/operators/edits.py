@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flatledger.functions.text import null_if_empty
+from flatledger.functions.text import null_if_blank, null_if_empty
 from flatledger.functions.values import MONEY, money, quotient
-from flatledger.operators.diff import align, classify, sides_of
-from flatledger.operators.skew import first_per_key, number_rows
-from flatledger.operators.snapshots import advert_timeline, calendar, listings_of, single_first, with_ids
+from flatledger.operators.diff import align, align_sides, classify, sides_of
+from flatledger.operators.skew import number_rows
+from flatledger.operators.snapshots import advert_timeline, calendar, listings_of, single_first
 from flatledger.schema import COMPARISON, LISTING_COLUMNS, MULTI, SERIES, SINGLE, SNAPSHOT
 from flatledger.scratch import materialize
 
@@ -26,11 +26,9 @@ def healthy_comparisons(health: DataFrame) -> DataFrame:
 
 
 def aligned_listings(stored: DataFrame, comparisons: DataFrame) -> DataFrame:
-    """The listings of both snapshots of each comparison, side by side."""
-    advert = [*COMPARISON, "id"]
-    listings = first_per_key(with_ids(sides_of(stored, comparisons)), [*advert, "is_new"], ["line_no"])
-    new, old = (listings.where(side).select(*COMPARISON, *LISTING_COLUMNS) for side in ("is_new", "not is_new"))
-    return align(new, old, advert)
+    """All rows of both snapshots of each comparison, side by side, paired as the diff pairs them."""
+    sides = sides_of(stored, comparisons).select(*COMPARISON, "is_new", "line_no", *LISTING_COLUMNS)
+    return align_sides(sides.withColumn("id", null_if_blank("id")), [*COMPARISON, "id"])
 
 
 def reconcile_feeds(stored: DataFrame, manifest: DataFrame) -> DataFrame:

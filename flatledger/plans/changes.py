@@ -22,7 +22,8 @@ def snapshot_diff(spark: SparkSession, source: str) -> DataFrame:
 def aligned_snapshots(spark: SparkSession, source: str) -> DataFrame:
     """Put each series' two latest complete snapshots side by side, to see in full what lies behind a change.
 
-    There is one row per id, from its first row on either side. Columns end in `_new` and `_old`.
+    A repeated id gives every pairing, and a row with a blank id stands alone. Columns end in `_new` and `_old`;
+    `line_no` is null for a side that has no row.
     """
     stored, manifest = read_store(spark, source)
     return edits.aligned_listings(stored, latest_comparisons(manifest))

@@ -3,9 +3,9 @@ WITH comparisons AS (
     WHERE next_date IS NULL AND previous_date IS NOT NULL
 ),
 listings AS (
-    SELECT c.*, l.id, l.snapshot_date AS listed_on, stored.* EXCLUDE (search_id, feed, snapshot_date, line_no, id)
-    FROM {{snapshot_listings}} l
-    JOIN listing_snapshots stored USING (search_id, feed, snapshot_date, line_no)
+    SELECT c.*, nullif(regexp_replace(id, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g'), '') AS id,
+           stored.snapshot_date AS listed_on, stored.* EXCLUDE (search_id, feed, snapshot_date, id)
+    FROM listing_snapshots stored
     JOIN comparisons c USING (search_id, feed)
 )
 SELECT search_id, feed, snapshot_date, previous_date, id,

@@ -6,9 +6,10 @@ from random import Random
 from pyspark.sql import functions as F
 
 from flatledger.operators.diff import CROWD, align, classify, diff
-from flatledger.schema import ADDED, CHANGE_COLUMNS, ENDED, REPRICED
+from flatledger.plans.changes import aligned_snapshots
+from flatledger.schema import ADDED, CHANGE_COLUMNS, COMPARISON, ENDED, REPRICED
 from tests.support.by_hand import changes_between
-from tests.support.tables import assert_same_rows
+from tests.support.tables import assert_same_rows, query
 
 TYPES = "id string, price string, link string"
 NO_ROW = "no row"
@@ -71,3 +72,15 @@ def test_swapping_the_sides_swaps_added_and_ended(spark):
     assert counts(second, first) == {ADDED: 5, ENDED: 10, REPRICED: 14}
     assert counts(first, second) == {ADDED: 10, ENDED: 5, REPRICED: 14}
     assert counts(first.limit(0), first) == {ENDED: 30}
+
+
+def test_a_null_key_is_compared_however_crowded_its_id(spark):
+    rows = [(None, str(n), "1 zł", "l") for n in (CROWD - 1, CROWD) for _ in range(n)]
+    new = spark.createDataFrame(rows, f"city string, {TYPES}")
+    found = Counter((row.city, row.id) for row in diff(new, new.limit(0), ["city"]).collect())
+    assert found == {(None, str(n)): n for n in (CROWD - 1, CROWD)}
+
+
+def test_the_aligned_snapshots_show_every_change(spark, awkward, split_everything):
+    classified = classify(aligned_snapshots(spark, awkward)).dropna(subset="change")
+    assert_same_rows(classified.select(*COMPARISON, *CHANGE_COLUMNS), query(awkward, "snapshot_diff"))
