@@ -46,7 +46,7 @@ def standardize(adverts: DataFrame, scaling: dict[str, float]) -> DataFrame:
 def fit_centres(points: DataFrame, k: int) -> list[Point]:
     """Centres that divide the points into `k` non-empty segments, in order of the segments' mean `z_area`.
 
-    There are fewer only if there are fewer distinct points.
+    There are fewer only if there are fewer distinct points. Centres that do not settle are an error.
     """
     centres = _best_start(points, k)
     if not centres:
@@ -61,7 +61,7 @@ def fit_centres(points: DataFrame, k: int) -> list[Point]:
         elif _share_moving(points, centres, means) <= SETTLED_SHARE:
             return centres
         centres = means
-    return centres
+    raise RuntimeError(f"the segments have not settled after {MOST_STEPS} steps")
 
 
 def _describe_segments(points: DataFrame, centres: list[Point]) -> list[Row]:

@@ -4,18 +4,16 @@ Equal word sets are merged first. Different ones meet through prefix filtering w
 (Wang, Li and Feng, "Can We Beat the Prefix Filtering?", 2012): order each title's words from rarest to
 commonest. If a title may have at most d spare words that its partner lacks, the first four shared words are
 among its first d + 4. So two similar titles have a choice of four such words in common, and only titles that do
-are compared. Long titles have too many choices of four, and use single words.
+are compared. Long titles would have too many choices, so their words are hashed into m classes: of the first
+3m + 1 shared words, four are of one class, and only choices within a class are made.
 
 The shorter title of a pair can afford only about half as many spare words as the longer. That keeps the many
 titles of one template, which differ in a number and are not similar enough, from all meeting each other.
 """
 
-import json
 import unicodedata
-from dataclasses import replace
 from fractions import Fraction
-from itertools import combinations
-from math import ceil, floor
+from math import ceil
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -23,10 +21,10 @@ from pyspark.sql import functions as F
 
 from flatledger.operators.skew import join_lookup, pairing_join
 from flatledger.schema import DISTRICT
-from flatledger.scratch import materialize, measure
+from flatledger.scratch import Measured, measure
 
 KEY_WORDS = 4
-MOST_SPARE_WORDS = 5
+SPARE_WORDS_PER_CLASS = 5
 
 
 def similar_titles(adverts: DataFrame, threshold: float) -> DataFrame:
@@ -36,13 +34,14 @@ def similar_titles(adverts: DataFrame, threshold: float) -> DataFrame:
     titled = adverts.select("id", *DISTRICT, "title").dropna()
     worded = titled.select("id", F.struct(*DISTRICT).alias("place"), title_words(F.col("title")).alias("words"))
     worded = measure(worded.withColumn("title", F.unhex(F.sha2(F.to_json(F.struct("place", "words")), 256))))
-    members = replace(worded, rows=worded.rows.select("title", "id"))
-    titles = materialize(_rarest_first(worded.rows.drop("id").distinct()))
+    members = worded.narrowed(worded.rows.select("title", "id"))
+    titles = measure(_rarest_first(worded.rows.drop("id").distinct()))
 
-    same = titles.select("title", F.col("title").alias("other_title"), F.lit(1.0).alias("similarity"))
+    same = titles.rows.select("title", F.col("title").alias("other_title"), F.lit(1.0).alias("similarity"))
     title_pairs = same.unionByName(_similar_word_sets(titles, Fraction(str(threshold))))
     half_resolved = measure(pairing_join(members, title_pairs, ["title"], ["id"]))
-    pairs = pairing_join(half_resolved, members.rows.toDF("other_title", "other_id"), ["other_title"], ["id"])
+    others = members.narrowed(members.rows.toDF("other_title", "other_id"))
+    pairs = pairing_join(half_resolved, others, ["other_title"], ["id"])
     return pairs.where("title != other_title or id < other_id").select(
         F.least("id", "other_id").alias("id_a"), F.greatest("id", "other_id").alias("id_b"), "similarity"
     )
@@ -69,38 +68,48 @@ def _rarest_first(titles: DataFrame) -> DataFrame:
     return counted.groupBy("title").agg(F.sort_array(F.collect_list(F.struct("count", "word"))).word.alias("words"))
 
 
-def _similar_word_sets(titles: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each pair of different titles that reaches the threshold, once. The shorter decides how they meet."""
-    n_words, n_other_words = F.array_size("words"), F.array_size("other_words")
-    spare_if_longer, spare_if_shorter = 1 - threshold, (1 - threshold) / (1 + threshold)
-    # Two different similar titles share at least threshold / (1 - threshold) words.
-    key_words = min(KEY_WORDS, ceil(threshold / spare_if_longer))
-    longest_with_choices = ceil((MOST_SPARE_WORDS + 1) / spare_if_longer) - 1
-    is_long = n_words > floor(longest_with_choices * threshold)
-
-    def keyed(spare_share: Fraction, gives_choices: Column) -> DataFrame:
-        n_spare = F.floor(n_words.cast("bigint") * spare_share.numerator / spare_share.denominator).cast("int")
-        choices = F.when(gives_choices & (n_words >= key_words), _choices_of_words(n_spare, key_words))
-        single_words = F.when(is_long, F.slice("words", 1, n_spare + 1))
-        return titles.withColumn("key", F.explode(F.flatten(F.array_compact(F.array(choices, single_words)))))
-
-    longer = keyed(spare_if_longer, n_words <= longest_with_choices)
-    shorter = keyed(spare_if_shorter, ~is_long).withColumnsRenamed({"title": "other_title", "words": "other_words"})
-    in_order = (n_words > n_other_words) | ((n_words == n_other_words) & (F.col("title") > F.col("other_title")))
-    met = pairing_join(measure(longer), shorter, ["key"], ["title"]).where(in_order)
-
+def _similar_word_sets(titles: Measured, threshold: Fraction) -> DataFrame:
+    """Each pair of different titles that reaches the threshold, once."""
+    others = titles.narrowed(titles.rows.toDF("other_title", "other_words"))
+    met = join_lookup(candidate_pairs(titles.rows, threshold), titles, ["title"], ["other_title"])
+    met = join_lookup(met, others, ["other_title"], ["title"])
     shared = F.array_size(F.array_intersect("words", "other_words")).cast("bigint")
-    either = n_words + n_other_words - shared
+    either = F.array_size("words") + F.array_size("other_words") - shared
     similar = met.where(shared * threshold.denominator >= either * threshold.numerator)
-    return similar.select("title", "other_title", (shared / either).alias("similarity")).distinct()
+    return similar.select("title", "other_title", (shared / either).alias("similarity"))
 
 
-def _choices_of_words(n_spare: Column, key_words: int) -> Column:
-    """A hash for each choice of `key_words` among the first `n_spare + key_words` of `words`."""
-
-    def hashed(choice: Column) -> Column:
-        return F.xxhash64(*(F.get("words", choice[index]) for index in range(key_words)))
-
-    choices = [list(combinations(range(n + key_words), key_words)) for n in range(MOST_SPARE_WORDS + 1)]
-    by_n_spare = F.from_json(F.lit(json.dumps(choices)), "array<array<array<int>>>")
-    return F.transform(F.get(by_n_spare, n_spare), hashed)
+def candidate_pairs(titles: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs of `titles` (title, ordered words) that share a key. The shorter decides on the number of classes."""
+    spare_if_longer, spare_if_shorter = 1 - threshold, (1 - threshold) / (1 + threshold)
+    # Two different similar titles share at least threshold / (1 - threshold) words.
+    key_words = min(KEY_WORDS, ceil(threshold / spare_if_longer))
+    n_words, sized = F.col("n_words"), titles.withColumn("n_words", F.array_size("words"))
+
+    def class_bits(n_shorter: Column) -> Column:
+        n_classes = _share(n_shorter, spare_if_longer / threshold) / SPARE_WORDS_PER_CLASS
+        return F.ceil(F.log2(F.greatest(n_classes, F.lit(1)))).cast("int")
+
+    any_partners = F.explode(F.sequence(class_bits(_share(n_words, threshold)), class_bits(n_words)))
+    longer = _keys(sized.withColumn("bits", any_partners), spare_if_longer, key_words)
+    shorter = _keys(sized.withColumn("bits", class_bits(n_words)), spare_if_shorter, key_words)
+    met = pairing_join(measure(longer), shorter.toDF("key", "n_other_words", "other_title"), ["key"], ["title"])
+    in_order = "n_words > n_other_words or n_words = n_other_words and title > other_title"
+    return met.where(in_order).select("title", "other_title").distinct()
+
+
+def _keys(titles: DataFrame, spare_share: Fraction, key_words: int) -> DataFrame:
+    """A `key` for each choice of `key_words` words of one class in a title's prefix. There are 2^`bits` classes."""
+    n_classes = F.expr("shiftleft(1, bits)")
+    prefix = F.slice("words", 1, _share(F.col("n_words"), spare_share) + (key_words - 1) * n_classes + 1)
+    chosen = titles.select("title", "n_words", "bits", F.xxhash64("bits").alias("key"), prefix.alias("rest"))
+    classmates = F.filter("rest", lambda w, i: (i > F.col("at")) & (F.pmod(w, n_classes) == F.pmod("word", n_classes)))
+    for _ in range(key_words):
+        picked = chosen.select("*", F.posexplode("rest").alias("at", "word"))
+        chosen = picked.withColumns({"key": F.xxhash64("key", "word"), "rest": classmates}).drop("at", "word")
+    return chosen.select("key", "n_words", "title")
+
+
+def _share(count: Column, share: Fraction) -> Column:
+    """That share of a count, rounded down."""
+    return F.floor(count.cast("bigint") * share.numerator / share.denominator).cast("int")

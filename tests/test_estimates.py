@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from flatledger.models.segments import fit_centres
 from flatledger.plans import learning, market
 from tests.support.tables import as_dicts, assert_same_rows, query, read_rows, week, write_tables
 
@@ -168,3 +169,11 @@ def test_distinct_adverts(spark, request, tables):
     assert estimates.keys() == ids.keys()
     for group, row in estimates.items():
         assert (row.n_rows, row.n_adverts) == (len(ids[group]), pytest.approx(len(set(ids[group])), rel=0.03))
+
+
+def test_segments_that_do_not_settle_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr("flatledger.models.segments.MOST_STEPS", 1)
+    monkeypatch.setattr("flatledger.models.segments.SETTLED_SHARE", -1)
+    points = spark.range(20).selectExpr("id", "id / 10 as z_area", "id % 3 / 3 as z_rate")
+    with pytest.raises(RuntimeError, match="not settled"):
+        fit_centres(points, 2)

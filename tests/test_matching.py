@@ -1,6 +1,7 @@
 """The operators that avoid comparing all pairs, against versions that do compare them."""
 
 from decimal import Decimal
+from fractions import Fraction
 from itertools import combinations
 from random import Random
 
@@ -9,7 +10,7 @@ import pytest
 from flatledger.operators.components import connected_components
 from flatledger.operators.prices import comparables, repeat_index
 from flatledger.operators.same_flat import same_flat_clusters
-from flatledger.operators.similar_titles import similar_titles
+from flatledger.operators.similar_titles import candidate_pairs, similar_titles
 from tests.support import expected
 from tests.support.tables import assert_same_rows, week
 
@@ -102,3 +103,12 @@ def test_repeat_index_bridges_gaps_and_leaves_unconnected_dates_open(spark):
     adverts.append(adverts[0] | {"id": "e", "province": "q"})
     index = repeat_index(spark.createDataFrame(adverts, ADVERT_TYPES)).orderBy("province", "snapshot_date")
     assert [row.price_index for row in index.collect()] == pytest.approx([100, None, 110, 220, None, 100])
+
+
+@pytest.mark.parametrize("n_words", [23, 24, 60])
+def test_unrelated_titles_of_any_length_rarely_meet(spark, n_words):
+    random = Random(n_words)
+    vocabulary = [random.getrandbits(63) for _ in range(300 * n_words // 24)]
+    titles = [(number, sorted(random.sample(vocabulary, n_words))) for number in range(1000)]
+    met = candidate_pairs(spark.createDataFrame(titles, "title int, words array<bigint>"), Fraction(4, 5))
+    assert met.count() < 25_000
