@@ -121,14 +121,13 @@ def merge_into_register(register: DataFrame, listings: DataFrame, latest: DataFr
     return dated.select(*ADVERT, "first_seen", "last_seen", "n_snapshots", active, "last.*")
 
 
-def extend_price_history(history: DataFrame, listings: DataFrame, resumed: DataFrame) -> DataFrame:
+def extend_price_history(history: DataFrame, listings: DataFrame) -> DataFrame:
     """The price intervals after further snapshots, which are later than all that `history` covers.
 
-    `resumed` has each extended series' first further date, `resumed_on`. Open intervals are closed on that
+    Each interval comes with its series' first further date, `resumed_on`. Open intervals are closed on that
     date, every listing becomes an interval of one snapshot, and touching intervals of one price are joined.
     """
-    closed = join_lookup(history, resumed, SERIES, ["id"], "left")
-    closed = closed.withColumn("valid_to", F.coalesce("valid_to", "resumed_on")).drop("resumed_on", "version")
+    closed = history.withColumn("valid_to", F.coalesce("valid_to", "resumed_on")).drop("resumed_on", "version")
     added = listings.withColumns(
         {
             "price": F.when(F.col("price") != "", F.col("price")),

@@ -62,9 +62,12 @@ def market_dates(stored: DataFrame, manifest: DataFrame) -> list[date]:
 
 
 def on_latest_date(stored: DataFrame, manifest: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The store cut down to the latest date of `market`, so that only that date's files are read."""
-    is_latest = F.col("snapshot_date").isin(market_dates(stored, manifest)[-1:])
-    return stored.where(is_latest), manifest.where(is_latest)
+    """The store cut down to the latest date of `market`. No earlier date's files are read, not even to find it."""
+    for day in sorted(manifest.agg(F.collect_set("snapshot_date")).first()[0], reverse=True):
+        rows, announced = (table.where(F.col("snapshot_date") == day) for table in (stored, manifest))
+        if not sightings(rows, announced).isEmpty():
+            return rows, announced
+    return stored.limit(0), manifest.limit(0)
 
 
 def match_searches(searches: DataFrame, adverts: DataFrame, own_results: DataFrame) -> DataFrame:

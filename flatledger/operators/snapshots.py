@@ -49,6 +49,19 @@ def complete_snapshots(manifest: DataFrame) -> DataFrame:
     return manifest.select(*SNAPSHOT).distinct()
 
 
+def snapshot_states(stored: DataFrame, manifest: DataFrame, grace_days: int) -> DataFrame:
+    """Every snapshot that has rows or is announced, with its `n_announcements` and its `state`.
+
+    It is `kept` if announced, `abandoned` if its series has an announced one `grace_days` later, else `pending`.
+    """
+    mentions = stored.select(*SNAPSHOT, F.lit(0).alias("n")).union(manifest.select(*SNAPSHOT, F.lit(1)))
+    snapshots = mentions.groupBy(*SNAPSHOT).agg(F.sum("n").alias("n_announcements"))
+    is_complete = F.col("n_announcements") > 0
+    latest = F.max(F.when(is_complete, F.col("snapshot_date"))).over(Window.partitionBy(*SERIES))
+    state = F.when(is_complete, "kept").when(F.datediff(latest, "snapshot_date") >= grace_days, "abandoned")
+    return snapshots.withColumn("state", state.otherwise("pending"))
+
+
 def rows_of(stored: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The stored rows of the given distinct snapshots, with any further columns of `snapshots`.
 

@@ -10,10 +10,12 @@ from flatledger.operators import pages
 from flatledger.operators.crawl import ALL_PARTS, MULTI_PARTS, SINGLE_PARTS, Crawl
 from flatledger.portal import DEFAULT_PORTAL, Portal
 from flatledger.schema import LISTING_HEADERS, RUN, RUN_TYPES
-from flatledger.scratch import materialize, output_folder
-from flatledger.sources.files import each_date, read_whole_files, write_csv, write_lines, write_table
+from flatledger.scratch import output_folder
+from flatledger.sources.files import read_whole_files, replace_runs, write_csv, write_lines, write_table
 from flatledger.sources.inputs import read_table
 
+_RUN_FOLDER = ["crawl_date", "search_id"]
+
 
 def open_crawl(
     spark: SparkSession,
@@ -33,22 +35,17 @@ def open_crawl(
     return Crawl(captures, read_table(spark, source, "searches"), parsed, link_files, portal)
 
 
-def write_by_crawl_date(rows: DataFrame, crawl: Crawl, path: str) -> DataFrame:
-    """Replace the crawl's dates in a Parquet table, leaving other dates alone. Returns the rows."""
-    rows = materialize(rows)
-    for folder, dated in each_date(crawl.dates, "crawl_date", path, rows):
-        write_table(dated, folder)
-    return rows
+def write_rejects(rejects: DataFrame, crawl: Crawl, path: str) -> DataFrame:
+    """Replace the rejects of the crawl's runs, leaving other runs alone. Returns them."""
+    return replace_runs(rejects, crawl.runs.select(*RUN), crawl.dates, path)
 
 
 def write_link_lists(crawl: Crawl, path: str) -> None:
-    for folder, links in each_date(crawl.dates, "crawl_date", path, crawl.link_list):
-        write_lines(links, ["search_id"], "pos", "url", folder)
+    write_lines(crawl.link_list, crawl.runs.select(*_RUN_FOLDER), "pos", "url", path)
 
 
-def _write_snapshots(listings: DataFrame, runs: DataFrame, crawl: Crawl, path: str) -> None:
-    for folder, rows, searches in each_date(crawl.dates, "crawl_date", path, listings, runs.select(*RUN)):
-        write_csv(rows, searches, "line_no", LISTING_HEADERS, folder)
+def _write_snapshots(listings: DataFrame, runs: DataFrame, path: str) -> None:
+    write_csv(listings, runs.select(*_RUN_FOLDER), "line_no", LISTING_HEADERS, path, keep_others=True)
 
 
 def search_urls(
@@ -107,12 +104,12 @@ def single_snapshot(
 
     An advert counts once, where it was first shown with everything that a listing needs. Writes one CSV per
     run to `single`, and what had to be dropped to `single_rejects`. A run without a readable counter gets no
-    snapshot, since an empty one would end all its adverts. A rerun replaces its crawl dates.
+    snapshot, since an empty one would end all its adverts. A rerun replaces the output of its own runs only.
     """
     output = output_folder(spark, output)
     crawl = open_crawl(spark, source, SINGLE_PARTS, portal, crawl_dates)
-    _write_snapshots(crawl.single_listings, crawl.runs_with_counter, crawl, f"{output}/single")
-    write_by_crawl_date(crawl.single_rejects, crawl, f"{output}/single_rejects")
+    _write_snapshots(crawl.single_listings, crawl.runs_with_counter, f"{output}/single")
+    write_rejects(crawl.single_rejects, crawl, f"{output}/single_rejects")
     return crawl.single_listings
 
 
@@ -125,7 +122,7 @@ def investment_link_list(
 ) -> DataFrame:
     """List each run's investments: those pinned to the search, then those that its result pages add.
 
-    Writes one text file per run to `link_lists`. A rerun replaces its crawl dates.
+    Writes one text file per run to `link_lists`, even an empty one. A rerun replaces the output of its own runs only.
     """
     crawl = open_crawl(spark, source, ["search"], portal, crawl_dates, read_table(spark, source, "link_files"))
     write_link_lists(crawl, f"{output_folder(spark, output)}/link_lists")
@@ -181,13 +178,13 @@ def multi_snapshot(
     The investments are those on the run's result pages and those in the search's link file or, if given, in
     the run's text files under `link_lists`, as `investment_link_list` writes them. There is one row per unit
     link, so an id under two links stays twice. Writes one CSV per run to `multi`, and what had to be dropped
-    to `multi_rejects`. A rerun replaces its crawl dates.
+    to `multi_rejects`. A rerun replaces the output of its own runs only.
     """
     output = output_folder(spark, output)
     link_files = read_whole_files(spark, link_lists, RUN_TYPES) if link_lists else None
     crawl = open_crawl(spark, source, MULTI_PARTS, portal, crawl_dates, link_files)
-    _write_snapshots(crawl.numbered_multi_listings, crawl.runs, crawl, f"{output}/multi")
-    write_by_crawl_date(crawl.multi_rejects, crawl, f"{output}/multi_rejects")
+    _write_snapshots(crawl.numbered_multi_listings, crawl.runs, f"{output}/multi")
+    write_rejects(crawl.multi_rejects, crawl, f"{output}/multi_rejects")
     return crawl.multi_listings
 
 
@@ -200,7 +197,7 @@ def crawl_rejects(
 ) -> DataFrame:
     """List every counter, page, card and unit that the snapshots had to drop, with its link and reason.
 
-    Writes `rejects`. A rerun replaces its crawl dates.
+    Writes `rejects`. A rerun replaces the output of its own runs only.
     """
     crawl = open_crawl(spark, source, ALL_PARTS, portal, crawl_dates)
-    return write_by_crawl_date(crawl.rejects, crawl, f"{output_folder(spark, output)}/rejects")
+    return write_rejects(crawl.rejects, crawl, f"{output_folder(spark, output)}/rejects")

@@ -52,7 +52,7 @@ def publish_snapshot_files(spark: SparkSession, source: str, output: str | None
     Returns each published file with its snapshot and its number of rows in the store.
     """
     store = SnapshotStore(spark, f"{output_folder(spark, output)}/store")
-    snapshots, rows = snapshot_files.as_snapshots(_parse_folders(spark, source))
+    snapshots, rows = snapshot_files.as_snapshots(_parse_folders(spark, source, LISTING_COLUMNS))
     store.publish(snapshots, rows, "file")
     sizes = store.rows().groupBy(*SNAPSHOT).agg(F.count("*").alias("n_rows"))
     return snapshots.join(sizes, SNAPSHOT, "left").fillna(0, "n_rows")
@@ -72,7 +72,7 @@ def compare_snapshot_files(spark: SparkSession, source: str, output: str | None
     `folder_quarantine`.
     """
     output = output_folder(spark, output)
-    parsed = _parse_folders(spark, source)
+    parsed = _parse_folders(spark, source, ["id", "price", "link"])
     compared, changes = snapshot_files.compare(parsed)
     searches = materialize(compared.select("search_id").distinct())
     ordered = order_changes(changes, ["search_id"])
@@ -115,8 +115,9 @@ def export_changes_csv(spark: SparkSession, source: str, output: str | None = No
     return ordered.select("search_id", "pos", "feed", *CHANGE_COLUMNS)
 
 
-def _parse_folders(spark: SparkSession, source: str) -> DataFrame:
-    return materialize(snapshot_files.parse_files(_folder_files(read_table(spark, source, "snapshot_files"))))
+def _parse_folders(spark: SparkSession, source: str, needed: list[str]) -> DataFrame:
+    parsed = snapshot_files.parse_files(_folder_files(read_table(spark, source, "snapshot_files")))
+    return materialize(parsed.drop(*(name for name in LISTING_COLUMNS if name not in needed)))
 
 
 def _folder_files(files: DataFrame) -> DataFrame:

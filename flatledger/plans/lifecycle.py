@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatledger.operators import lifecycle
-from flatledger.operators.skew import join_lookup
+from flatledger.operators.lifecycle import ADVERT
+from flatledger.operators.skew import broadcast_if_small, join_lookup
 from flatledger.operators.snapshots import (
     calendar,
     complete_snapshots,
@@ -17,8 +18,8 @@ from flatledger.operators.snapshots import (
     with_ids,
 )
 from flatledger.schema import SERIES, SNAPSHOT, SNAPSHOT_TYPES
-from flatledger.scratch import materialize, measure_with_dates, output_folder
-from flatledger.sources.batches import AppendTable
+from flatledger.scratch import measure, measure_with_dates, output_folder
+from flatledger.sources.batches import AppendTable, ReplaceTable
 from flatledger.sources.inputs import read_store
 
 _ADVERT_TYPES = "search_id bigint, feed string, id string"
@@ -35,14 +36,18 @@ def listing_register_merge(
     """Keep `register`: every advert ever listed, with its last values and whether it is still active.
 
     Merges the complete snapshots up to `through` that the register lacks, a few dates at a time, so that a
-    stop loses one merge at most. A snapshot is never merged twice.
+    stop loses one merge at most. A snapshot is never merged twice, and a merge writes only the adverts that it
+    lists or finds gone.
     """
     stored, manifest = read_store(spark, source)
-    register = AppendTable(spark, f"{output_folder(spark, output)}/register", REGISTER_TYPES)
+    register = ReplaceTable(spark, f"{output_folder(spark, output)}/register", REGISTER_TYPES, ADVERT, ["id"])
     for batch, earlier, added in _pending_merges(register, manifest, through, dates_per_merge):
         latest = latest_snapshots(earlier.unionByName(added))
-        register.append(lifecycle.merge_into_register(register.read_last(), listings_of(stored, added), latest), batch)
-    return register.read_last()
+        known, listings = register.read(), listings_of(stored, added)
+        active = join_lookup(known.where("active"), added.select(*SERIES).distinct(), SERIES, ["id"], "left_semi")
+        touched, before = _touched_adverts(known, active, listings)
+        register.replace(touched, lifecycle.merge_into_register(before, listings, latest), batch)
+    return register.tidy().read()
 
 
 def price_history(
@@ -51,23 +56,31 @@ def price_history(
     """Keep `price_history`: each advert's price as intervals from `valid_from` up to, not including, `valid_to`.
 
     Applies the complete snapshots up to `through` that the history lacks, a few dates at a time. A snapshot
-    that is announced after a later one was applied makes its series start over.
+    that is announced after a later one was applied makes its series start over. Adverts whose intervals stay as
+    they are, are not written again.
     """
     stored, manifest = read_store(spark, source)
-    history = AppendTable(spark, f"{output_folder(spark, output)}/price_history", HISTORY_TYPES)
+    history = ReplaceTable(spark, f"{output_folder(spark, output)}/price_history", HISTORY_TYPES, ADVERT, ["version"])
     for batch, earlier, added in _pending_merges(history, manifest, through, dates_per_merge):
-        resumed = materialize(
+        resumed = measure(
             added.groupBy(*SERIES)
             .agg(F.min("snapshot_date").alias("resumed_on"))
             .join(latest_snapshots(earlier), SERIES, "left")
             .select(*SERIES, "resumed_on", (F.col("snapshot_date") > F.col("resumed_on")).alias("starts_over"))
         )
-        dates = calendar(earlier.unionByName(added)).join(resumed, SERIES)
+        dates = calendar(earlier.unionByName(added)).join(resumed.rows, SERIES)
         to_apply = dates.where("starts_over or snapshot_date >= resumed_on").select(*SNAPSHOT, "next_date")
-        kept = join_lookup(history.read_last(), resumed.where("starts_over"), SERIES, ["id"], "left_anti")
-        extended = lifecycle.extend_price_history(kept, listings_of(stored, to_apply), resumed.drop("starts_over"))
-        history.append(extended, batch)
-    return history.read_last()
+        known, listings = join_lookup(history.read(), resumed, SERIES, ["id"]), listings_of(stored, to_apply)
+        touched, before = _touched_adverts(known, known.where("starts_over or valid_to is null"), listings)
+        kept = before.where("starts_over is not true").drop("starts_over")
+        history.replace(touched, lifecycle.extend_price_history(kept, listings), batch)
+    return history.tidy().read()
+
+
+def _touched_adverts(known: DataFrame, open_ended: DataFrame, listings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The adverts that a merge can change, which are those still open and those listed, and their `known` rows."""
+    touched = measure(open_ended.select(*ADVERT).union(listings.select(*ADVERT)).distinct())
+    return touched.rows, known.join(broadcast_if_small(touched), ADVERT, "left_semi")
 
 
 def _pending_merges(

@@ -1,7 +1,6 @@
 """Jobs that move a week's crawl into the stores, and the whole weekly routine."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,12 +8,12 @@ from pyspark.sql import functions as F
 from flatledger.operators.crawl import ALL_PARTS, Crawl
 from flatledger.operators.diff import diff_stored, order_changes
 from flatledger.operators.reports import SENDER, SUBJECT, build_outbox, recipient_lines, render_pages
-from flatledger.operators.snapshots import consecutive_comparisons
-from flatledger.plans.crawl import open_crawl, write_by_crawl_date, write_link_lists
+from flatledger.operators.snapshots import consecutive_comparisons, snapshot_states
+from flatledger.plans.crawl import open_crawl, write_link_lists, write_rejects
 from flatledger.portal import DEFAULT_PORTAL, Portal
 from flatledger.schema import CHANGE_HEADERS, SERIES, SNAPSHOT
 from flatledger.scratch import materialize, output_folder
-from flatledger.sources.files import each_date, write_csv, write_documents, write_table
+from flatledger.sources.files import replace_runs, write_csv, write_documents
 from flatledger.sources.inputs import STORE_TABLES, check_tables, has_table, read_store, read_table
 from flatledger.sources.stores import PageStore, SnapshotStore, change_log
 
@@ -39,7 +38,7 @@ def publish_snapshots(
     crawl_dates: list[date] | None = None,
     portal: Portal = DEFAULT_PORTAL,
 ) -> DataFrame:
-    """Add each run's two snapshots to `store`, which starts as a copy of the source's, if it has any.
+    """Add each run's two snapshots to `store`, after those of the source's own history that it lacks.
 
     Returns every complete snapshot of the store with its `source`, its size and its `role`: `new` for a
     series' latest, `old` for the one before, otherwise `archive`.
@@ -71,16 +70,16 @@ def weekly_run(
 
     Writes `link_lists` and `rejects`, adds the snapshots to `store` and their changes to `changes`, and
     writes `changes_csv`, `weekly_reports` and `weekly_outbox`. Every stage replaces what it wrote for the
-    same dates, so after a stop the job is simply started again.
+    same runs and nothing else, so after a stop the job is simply started again.
     """
     _check_inputs(spark, source, "recipient_files")
     output = output_folder(spark, output)
     crawl = open_crawl(spark, source, ALL_PARTS, portal, crawl_dates)
     write_link_lists(crawl, f"{output}/link_lists")
-    write_by_crawl_date(crawl.rejects, crawl, f"{output}/rejects")
+    write_rejects(crawl.rejects, crawl, f"{output}/rejects")
     store = _publish(spark, source, output, crawl)
 
-    comparisons = materialize(consecutive_comparisons(store.manifest()).join(crawl.snapshots, SNAPSHOT, "left_semi"))
+    comparisons = consecutive_comparisons(store.manifest()).join(crawl.snapshots, SNAPSHOT, "left_semi")
     changes = diff_stored(store.rows(), comparisons)
     change_log(spark, f"{output}/changes").replace(crawl.snapshots, changes)
 
@@ -89,16 +88,35 @@ def weekly_run(
     recipients = recipient_lines(read_table(spark, source, "recipient_files"))
     outbox = build_outbox(pages, recipients, _REPORT, sender, subject)
 
-    by_date = partial(each_date, crawl.dates, "snapshot_date")
-    for folder, rows, searches in by_date(f"{output}/changes_csv", ordered, reports):
-        write_csv(rows, searches, "pos", CHANGE_HEADERS, folder)
-    for folder, rows in by_date(f"{output}/weekly_reports", pages):
-        write_documents(rows, ["search_id", "report_page"], folder)
-    for folder, rows in by_date(f"{output}/weekly_outbox", outbox):
-        write_table(rows, folder)
+    folder = ["snapshot_date", "search_id"]
+    write_csv(ordered, reports.select(*folder), "pos", CHANGE_HEADERS, f"{output}/changes_csv", keep_others=True)
+    write_documents(pages, [*folder, "report_page"], f"{output}/weekly_reports", keep_others=True)
+    replace_runs(outbox, crawl.snapshots.select(*_REPORT), crawl.dates, f"{output}/weekly_outbox")
     return changes
 
 
+def compact_snapshot_store(spark: SparkSession, source: str, grace_days: int = 28) -> DataFrame:
+    """Compact `<source>/store`, as `weekly_run` keeps it, without changing any complete snapshot.
+
+    A snapshot that was never announced is `abandoned` once its series has a complete one dated `grace_days` later,
+    and its rows move to the store's `set_aside`. Until then it is `pending`, since announcements may come late. Each
+    complete snapshot is `kept` with its earliest announcement. Returns every snapshot with its `state`, the rows
+    left and moved, and the number of announcements folded away.
+    """
+    store = SnapshotStore(spark, f"{source}/store")
+    states = materialize(snapshot_states(store.rows(), store.manifest(), grace_days))
+    abandoned = states.where("state = 'abandoned'").select(*SNAPSHOT)
+    store.compact(abandoned)
+
+    left = store.rows().groupBy(*SNAPSHOT).agg(F.count("*").alias("n_rows"))
+    moved = store.set_aside().groupBy(*SNAPSHOT).agg(F.count("*").alias("n_set_aside")).join(abandoned, SNAPSHOT)
+    announced = store.manifest().groupBy(*SNAPSHOT).agg(F.min("completed_at").alias("at"), F.count("*").alias("n"))
+    for counts in (left, moved, announced):
+        states = states.join(counts, SNAPSHOT, "left")
+    folding = [F.col("at").alias("completed_at"), (F.col("n_announcements") - F.col("n")).alias("n_folded")]
+    return states.select(*SNAPSHOT, "state", "n_rows", "n_set_aside", *folding).fillna(0)
+
+
 def _has_history(spark: SparkSession, source: str) -> bool:
     return any(has_table(spark, source, name) for name in STORE_TABLES)
 
@@ -110,7 +128,7 @@ def _check_inputs(spark: SparkSession, source: str, *further: str) -> None:
 
 def _publish(spark: SparkSession, source: str, output: str, crawl: Crawl) -> SnapshotStore:
     store = SnapshotStore(spark, f"{output}/store")
-    if not store.is_started() and _has_history(spark, source):
-        store.start_from(*read_store(spark, source))
+    if _has_history(spark, source):
+        store.adopt(*read_store(spark, source))
     store.publish(crawl.snapshots, crawl.snapshot_rows, "crawl")
     return store

@@ -46,12 +46,14 @@ SNAPSHOT_TYPES = "search_id bigint, feed string, snapshot_date date"
 LISTING_TYPES = ", ".join(f"{name} string" for name in LISTING_COLUMNS)
 CHANGE_LOG_TYPES = f"{SNAPSHOT_TYPES}, previous_date date, id string, change string, price string, link string"
 
+_CAPTURE_TYPES = (
+    f"capture_id bigint, {PAGE_TYPES}, fetched_at timestamp, stored_at timestamp, http_status int, html string"
+)
+
 INPUT_TYPES = {
     "searches": "search_id bigint, origin string, path string, params array<struct<key:string,value:string>>",
-    "captures": (
-        f"capture_id bigint, {PAGE_TYPES}, fetched_at timestamp, stored_at timestamp, "
-        "http_status int, html string"
-    ),
+    "captures": _CAPTURE_TYPES,
+    "redesign_captures": _CAPTURE_TYPES,
     "listing_snapshots": f"{SNAPSHOT_TYPES}, line_no bigint, {LISTING_TYPES}",
     "snapshot_manifest": f"{SNAPSHOT_TYPES}, completed_at timestamp",
     "snapshot_files": "search_id bigint, file_name string, saved_on date, content string",

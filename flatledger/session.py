@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 ROWS_PER_TASK = "spark.flatledger.rowsPerTask"
 BROADCAST_BYTES = "spark.flatledger.broadcastBytes"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 RECOMMENDED = {
     "spark.ui.enabled": "false",
@@ -22,9 +23,7 @@ RECOMMENDED = {
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams remember every capture id, which is more than fits on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a Python call site for every column expression doubles the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -3,6 +3,9 @@
 A batch counts once Spark has put its `_SUCCESS` file there, and is never touched again. So an update costs
 only its own rows, a stop leaves the table as it was, and a stream can repeat a batch without doubling it.
 A table has one writer at a time.
+
+Compaction writes the rows that are current after batch n to `<path>/_compacted/batch=<n>/`, a plain Parquet table.
+From then on readers open only that and later batches. Earlier folders are left for the storage to expire.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +14,10 @@ from pyspark.sql.types import StructType
 
 from flatledger.operators.skew import first_per_key, join_lookup
 from flatledger.sources.files import empty_table
-from flatledger.sources.paths import exists, names_in
+from flatledger.sources.paths import create_empty_file, exists, names_in
+
+# Jobs compact a table of theirs when a reader has to open more folders than this.
+MOST_FOLDERS = 8
 
 
 class AppendTable:
@@ -23,18 +29,18 @@ class AppendTable:
         self.types = types
         self.partition_by = partition_by
         self.columns = StructType.fromDDL(types).names
+        self._compacted = f"{path}/_compacted"
 
     def folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"
 
     def has(self, batch: int) -> bool:
-        return exists(self.spark, f"{self.folder(batch)}/_SUCCESS")
+        return batch < self.next_batch()
 
-    def batches(self) -> list[int]:
-        """The finished batches in order. Batches are written in order, so only the last can be unfinished."""
-        names = names_in(self.spark, self.path)
-        begun = sorted(int(name.removeprefix("batch=")) for name in names if name.startswith("batch="))
-        return begun if not begun or self.has(begun[-1]) else begun[:-1]
+    def batches(self, before: int | None = None) -> list[int]:
+        """The batches that a reader opens, in order: the last compacted one, and those after it."""
+        base = self._finished(self._compacted, before)[-1:]
+        return base + [batch for batch in self._finished(self.path, before) if batch > max(base, default=-1)]
 
     def next_batch(self) -> int:
         return max(self.batches(), default=-1) + 1
@@ -43,52 +49,87 @@ class AppendTable:
         """Write the next batch, or the given one unless it is finished already."""
         batch = self.next_batch() if batch is None else batch
         if not self.has(batch):
-            writer = rows.select(*self.columns).write.mode("overwrite")
-            writer.option("partitionOverwriteMode", "static")
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.parquet(self.folder(batch), partitionBy=self.partition_by)
+            self.write(rows, self.folder(batch))
+
+    def write(self, rows: DataFrame, folder: str, finish: bool = True) -> None:
+        """Write a folder that does not count yet, over whatever a stopped attempt left in it."""
+        writer = rows.select(*self.columns).write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", finish)
+        writer.parquet(folder, partitionBy=self.partition_by)
 
     def read_batches(self, batches: list[int]) -> DataFrame:
-        """The rows of the given batches, each with its `batch`."""
+        """The rows that the given batches added, each with its `batch`."""
+        return self._scan(self.path, batches)
+
+    def read_log(self, before: int | None = None) -> DataFrame:
+        """The rows of `batches`, each with its `batch`."""
+        base = self._finished(self._compacted, before)[-1:]
+        later = self.read_batches(self.batches(before)[len(base) :])
+        return self._scan(self._compacted, base).union(later) if base else later
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The content, or what it was before the given batch."""
+        return self.read_log(before).drop("batch")
+
+    def compact(self, rows: DataFrame | None = None) -> str | None:
+        """Write the content, or `rows` in its place, as few large files. Returns their folder, if there is a table.
+
+        The folder counts only after its rows have been counted, so a stop at any point changes nothing.
+        """
+        last = self.next_batch() - 1
+        if last < 0:
+            return None
+        folder = f"{self._compacted}/batch={last}"
+        if last not in self._finished(self._compacted):
+            rows = self.read() if rows is None else rows
+            self.write(rows.hint("rebalance", *(self.partition_by or [])), folder, finish=False)
+            if self._scan(self._compacted, [last]).count() != rows.count():
+                raise OSError(f"{folder} does not hold the rows that were written to it")
+            create_empty_file(self.spark, f"{folder}/_SUCCESS")
+        return folder
+
+    def tidy(self) -> "AppendTable":
+        """The table, compacted if it has grown too many folders."""
+        if len(self.batches()) > MOST_FOLDERS:
+            self.compact()
+        return self
+
+    def _finished(self, parent: str, before: int | None = None) -> list[int]:
+        """The batch folders in a parent, without unfinished ones at the end."""
+        names = [name for name in names_in(self.spark, parent) if name.startswith("batch=")]
+        begun = sorted(int(name.removeprefix("batch=")) for name in names)
+        begun = [batch for batch in begun if before is None or batch < before]
+        while begun and not exists(self.spark, f"{parent}/batch={begun[-1]}/_SUCCESS"):
+            begun.pop()
+        return begun
+
+    def _scan(self, parent: str, batches: list[int]) -> DataFrame:
         types = f"{self.types}, batch int"
         if not batches:
             return empty_table(self.spark, types)
-        reader = self.spark.read.schema(types).option("basePath", self.path)
-        return reader.parquet(*map(self.folder, batches)).select(*self.columns, "batch")
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those of the batches before the given one."""
-        batches = [batch for batch in self.batches() if before is None or batch < before]
-        return self.read_batches(batches).drop("batch")
+        reader = self.spark.read.schema(types).option("basePath", parent)
+        return reader.parquet(*(f"{parent}/batch={batch}" for batch in batches)).select(*self.columns, "batch")
 
-    def read_last(self) -> DataFrame:
-        """The rows of the newest batch, for tables that are rewritten in full by each one."""
-        return self.read_batches(self.batches()[-1:]).drop("batch")
 
-
-class UpsertTable:
-    """A table with one row per key, the one written last."""
+class UpsertTable(AppendTable):
+    """A table with one row per key, the one appended last."""
 
     def __init__(
         self, spark: SparkSession, path: str, types: str, key: list[str], partition_by: list[str] | None = None
     ):
-        self.log = AppendTable(spark, path, types, partition_by)
+        super().__init__(spark, path, types, partition_by)
         self.key = key
 
-    def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
-        self.log.append(rows, batch)
-
-    def read(self) -> DataFrame:
-        batches = self.log.batches()
-        rows = self.log.read_batches(batches)
-        return (first_per_key(rows, self.key, [F.desc("batch")]) if len(batches) > 1 else rows).drop("batch")
+    def read(self, before: int | None = None) -> DataFrame:
+        rows, is_single = self.read_log(before), len(self.batches(before)) <= 1
+        return (rows if is_single else first_per_key(rows, self.key, [F.desc("batch")])).drop("batch")
 
 
-class ReplaceTable:
+class ReplaceTable(AppendTable):
     """A table in which a batch replaces whole groups of rows, such as a snapshot, even by no rows.
 
-    A batch stores one marker row for each group that it replaces. `spread_by` names columns that vary
-    within a group, by which a large group is split when it is read.
+    The groups that a batch replaces are listed apart from the data, in `<path>/_replaced/batch=<n>/`. `spread_by`
+    names columns that vary within a group, by which a large group is split when it is read.
     """
 
     def __init__(
@@ -100,26 +141,24 @@ class ReplaceTable:
         spread_by: list[str],
         partition_by: list[str] | None = None,
     ):
-        self.log = AppendTable(spark, path, f"{types}, is_marker boolean", partition_by)
+        super().__init__(spark, path, types, partition_by)
         self.group = group
         self.spread_by = spread_by
-
-    def seed(self, rows: DataFrame) -> None:
-        """Give the table its first content, unless it has some."""
-        self.log.append(rows.withColumn("is_marker", F.lit(False)), batch=0)
+        declared = StructType.fromDDL(types)
+        group_types = ", ".join(f"{name} {declared[name].dataType.simpleString()}" for name in group)
+        self._replaced = AppendTable(spark, f"{path}/_replaced", group_types)
 
     def replace(self, groups: DataFrame, rows: DataFrame, batch: int | None = None) -> None:
-        """Make `rows` the whole content of `groups`."""
-        markers = groups.select(*self.group, F.lit(True).alias("is_marker"))
-        content = rows.withColumn("is_marker", F.lit(False))
-        self.log.append(content.unionByName(markers, allowMissingColumns=True), batch)
-
-    def read(self) -> DataFrame:
-        batches = self.log.batches()
-        rows = self.log.read_batches(batches).where("not is_marker")
-        if len(batches) > 1:
-            markers = self.log.read_batches(batches[1:]).where("is_marker")
-            replaced = markers.groupBy(*self.group).agg(F.max("batch").alias("newest"))
+        """Make `rows` the whole content of `groups`. The list of groups counts only once the rows are written."""
+        batch = self.next_batch() if batch is None else batch
+        if self.batches() and not self.has(batch):
+            self._replaced.write(groups, self._replaced.folder(batch))
+        self.append(rows, batch)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        rows = self.read_log(before)
+        if later := self.batches(before)[1:]:
+            replaced = self._replaced.read_batches(later).groupBy(*self.group).agg(F.max("batch").alias("newest"))
             rows = join_lookup(rows, replaced, self.group, self.spread_by, "left")
             rows = rows.where(F.col("newest").isNull() | (F.col("batch") == F.col("newest")))
-        return rows.select(*self.log.columns).drop("is_marker")
+        return rows.select(*self.columns)

@@ -1,18 +1,23 @@
 """Outputs that are written whole: Parquet tables, and CSV, text and HTML files for people and other tools.
 
-Ordered files are cut into numbered parts (`.../part=1/`, `.../part=2/`), so that no task has to write, and no
-reader has to hold, all the rows of one large search. Most outputs have a single part.
+Ordered files are cut into parts, so that no task has to write, and no reader has to hold, all the rows of one
+large search. Most outputs have a single part.
 """
 
-from collections.abc import Iterator
 from datetime import date
+from fnmatch import fnmatchcase
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flatledger.functions.values import part_of
+from flatledger.operators.skew import join_lookup
+from flatledger.scratch import measure_with_dates
 from flatledger.session import full_width
+from flatledger.sources.paths import exists
 
 RECORDS_PER_PART = 50_000
 
@@ -37,14 +42,26 @@ def write_table(rows: DataFrame, path: str, partition_by: list[str] | None = Non
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def each_date(dates: list[date], column: str, path: str, *tables: DataFrame) -> Iterator[tuple]:
-    """For each date: its partition folder below `path`, followed by its rows of each table.
+def replace_runs(rows: DataFrame, runs: DataFrame, dates: list[date], path: str) -> DataFrame:
+    """Make `rows` the content of `runs` (search_id and a date) in a Parquet table, and return them as stored.
 
-    Writing these one by one replaces exactly the given dates. Spark's dynamic overwrite would leave a
-    folder's old content in place when it no longer has any rows.
+    The table has a folder per date, since one per run would make tiny files. The other runs' rows of these `dates`
+    are written again with the new ones, and Spark swaps the folders when all are ready.
     """
-    for day in dates:
-        yield f"{path}/{column}={day}", *(rows.where(F.col(column) == day).drop(column) for rows in tables)
+    spark, keys, day = rows.sparkSession, runs.columns, runs.columns[-1]
+
+    def stored() -> DataFrame:
+        return spark.read.schema(rows.schema).parquet(path).where(F.col(day).isin(dates))
+
+    content, emptied = rows, set()
+    if written := {own for own in dates if exists(spark, f"{path}/{day}={own}")}:
+        others = join_lookup(stored(), runs, keys, rows.columns, "left_anti")
+        merged, filled = measure_with_dates(rows.unionByName(others), day)
+        content, emptied = merged.rows, written - set(filled)
+    content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path, partitionBy=[day])
+    for own in emptied:
+        write_table(content.drop(day).limit(0), f"{path}/{day}={own}")
+    return (join_lookup(stored(), runs, keys, rows.columns, "left_semi") if written else stored()).select(*rows.columns)
 
 
 def write_csv(
@@ -54,6 +71,7 @@ def write_csv(
     headers: dict[str, str],
     path: str,
     records_per_part: int = RECORDS_PER_PART,
+    keep_others: bool = False,
 ) -> None:
     """Write one CSV per row of `folders`, holding the matching `rows` by `position`, which counts from 1.
 
@@ -69,18 +87,28 @@ def write_csv(
         .withColumn("part", part_of(position, records_per_part))
         .withColumns({name: F.when(is_data, F.col(name)).otherwise(header) for name, header in headers.items()})
     )
-    _file_per_folder(lines, [*keys, "part"], ["_is_data", position], list(headers)).options(**CSV_DIALECT).csv(path)
+    order = ["_is_data", position]
+    writer = _file_per_part(lines, [*keys, "part"], order, list(headers), records_per_part + 1, keep_others)
+    writer.options(**CSV_DIALECT).csv(path)
 
 
-def write_lines(rows: DataFrame, keys: list[str], position: str, line: str, path: str) -> None:
-    """Write one text file per key, with every line ended by a newline. A key without rows gets no file."""
-    parts = rows.withColumn("part", part_of(position, RECORDS_PER_PART))
-    _file_per_folder(parts, [*keys, "part"], [position], [line]).text(path)
+def write_lines(rows: DataFrame, folders: DataFrame, position: str, line: str, path: str) -> None:
+    """Write one text file per row of `folders`, even an empty one, and leave other folders as they are.
+
+    Spark opens a file only for a row. So an empty folder gets a null line, which its CSV writer, unlike its text
+    writer, turns into nothing. Line breaks within a value, which urls ignore, are left out.
+    """
+    keys = folders.columns
+    lines = rows.select(*keys, position, F.translate(line, "\r\n", "").alias(line))
+    blanks = folders.join(rows.where(F.col(position) == 1), keys, "left_anti").withColumn(position, F.lit(1))
+    parts = lines.unionByName(blanks, allowMissingColumns=True).withColumn("part", part_of(position, RECORDS_PER_PART))
+    writer = _file_per_part(parts, [*keys, "part"], [position], [line], RECORDS_PER_PART, keep_others=True)
+    writer.options(**CSV_DIALECT, sep="\r", escapeQuotes=False, extension="txt").csv(path)
 
 
-def write_documents(documents: DataFrame, keys: list[str], path: str) -> None:
+def write_documents(documents: DataFrame, keys: list[str], path: str, keep_others: bool = False) -> None:
     """Write each row's `html` as a UTF-8 file of its own, in a folder named by its keys."""
-    _file_per_folder(documents, keys, [], ["html"]).text(path)
+    _file_per_part(documents, keys, [], ["html"], 1, keep_others).text(path)
 
 
 def read_documents(spark: SparkSession, path: str, key_types: str) -> DataFrame:
@@ -96,23 +124,45 @@ def read_whole_files(spark: SparkSession, path: str, key_types: str, pattern: st
         return empty_table(spark, f"{key_types}, file_name string, modified_at timestamp, content string")
     return files.select(
         *(F.col(key.name).cast(key.dataType) for key in StructType.fromDDL(key_types)),
-        "_metadata.file_name",
+        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("value").alias("content"),
     )
 
 
+def read_all_files(spark: SparkSession, path: str, key_types: str, pattern: str) -> DataFrame:
+    """`read_whole_files` with the files of zero length, which Spark lists but does not read. They have no time."""
+    listing = spark.read.text(path)
+    paths = [name for name in listing.inputFiles() if fnmatchcase(name.rpartition("/")[2], pattern)]
+    listed = spark.createDataFrame(pa.table({"path": pa.array(map(unquote, paths), pa.string())}))
+    declared = StructType.fromDDL(key_types)
+    names = listed.select(
+        *(F.regexp_extract("path", f".*/{key.name}=([^/]*)", 1).cast(key.dataType).alias(key.name) for key in declared),
+        F.substring_index("path", "/", -1).alias("file_name"),
+    )
+    filled = read_whole_files(spark, path, key_types, pattern)
+    empty = names.join(filled, names.columns, "left_anti").withColumn("content", F.lit(""))
+    return filled.unionByName(empty, allowMissingColumns=True)
+
+
 def empty_table(spark: SparkSession, types: str) -> DataFrame:
     """A table that the optimizer knows to be empty."""
     return spark.createDataFrame([], types).where(F.lit(False))
 
 
-def _file_per_folder(rows: DataFrame, folder: list[str], order: list[str], content: list[str]) -> DataFrameWriter:
-    """A writer that puts each folder's rows, in order, into one file.
+def _file_per_part(
+    rows: DataFrame, keys: list[str], order: list[str], content: list[str], lines_per_part: int, keep_others: bool
+) -> DataFrameWriter:
+    """A writer that puts each part's rows, in order, into one file. The last of `keys` numbers the parts.
+
+    Normally each part has a folder and the whole output is replaced. With `keep_others` only the folders of the
+    other keys that have rows are replaced, and each holds its parts as files, in the order of their names.
 
     The number of tasks is fixed, because the work lies in the number of files and not in the bytes by which
     adaptive execution would merge tasks.
     """
-    ordered = rows.repartition(full_width(rows.sparkSession), *folder).sortWithinPartitions(*folder, *order)
-    writer = ordered.select(*folder, *content).write.partitionBy(*folder)
-    return writer.mode("overwrite").options(partitionOverwriteMode="static", **_NO_CHECKSUM_FILES)
+    deal, folder = (rows.repartitionByRange, keys[:-1]) if keep_others else (rows.repartition, keys)
+    ordered = deal(full_width(rows.sparkSession), *keys).sortWithinPartitions(*keys, *order)
+    writer = ordered.select(*folder, *content).write.partitionBy(*folder).mode("overwrite")
+    scope = "dynamic" if keep_others else "static"
+    return writer.options(partitionOverwriteMode=scope, maxRecordsPerFile=lines_per_part, **_NO_CHECKSUM_FILES)

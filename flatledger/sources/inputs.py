@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flatledger.schema import INPUT_TYPES, LISTING_HEADERS
-from flatledger.sources.files import read_whole_files
+from flatledger.sources.files import read_all_files
 from flatledger.sources.paths import exists
 from flatledger.sources.stores import SnapshotStore
 
@@ -24,7 +24,7 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     if folder is None:
         return spark.read.schema(INPUT_TYPES[name]).parquet(f"{source}/{name}.parquet")
     if name in FILE_PATTERNS:
-        files = read_whole_files(spark, folder, "search_id bigint", FILE_PATTERNS[name])
+        files = read_all_files(spark, folder, "search_id bigint", FILE_PATTERNS[name])
         rows = files.withColumn("saved_on", F.to_date("modified_at"))
     else:
         store = SnapshotStore(spark, folder)

@@ -1,4 +1,4 @@
-"""Looking at folders on any file system that Spark can read."""
+"""Files and folders on any file system that Spark can read."""
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +20,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def create_empty_file(spark: SparkSession, path: str) -> None:
+    file_system, location = _locate(spark, path)
+    file_system.createNewFile(location)
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names of the files and folders directly in a folder; none if it does not exist."""
     file_system, location = _locate(spark, folder)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatledger.operators.pages import counting_captures
+from flatledger.operators.snapshots import complete_snapshots, rows_of
 from flatledger.schema import CHANGE_LOG_TYPES, INPUT_TYPES, PAGE, PAGE_TYPES, SNAPSHOT
 from flatledger.scratch import measure_with_dates
 from flatledger.sources.batches import AppendTable, ReplaceTable, UpsertTable
@@ -37,7 +38,7 @@ class PageStore:
         held = self.contents.read().where(on_these_dates).select(*PAGE, version.alias("held"))
         candidates = counting_captures(captures.dropna(subset="html")).join(held, PAGE, "left")
         newer = candidates.where(F.isnull("held") | (version > F.col("held")))
-        self.contents.upsert(newer.withColumn("html_sha256", F.sha2("html", 256)), batch)
+        self.contents.append(newer.withColumn("html_sha256", F.sha2("html", 256)), batch)
 
     def read(self) -> DataFrame:
         """One row per page that was ever attempted. A missing page has a null content."""
@@ -52,14 +53,22 @@ class SnapshotStore:
         row_types, folders = INPUT_TYPES["listing_snapshots"], ["feed", "snapshot_date"]
         self._rows = ReplaceTable(spark, f"{path}/rows", row_types, SNAPSHOT, ["line_no"], folders)
         self._manifest = AppendTable(spark, f"{path}/manifest", f"{INPUT_TYPES['snapshot_manifest']}, source string")
-
-    def is_started(self) -> bool:
-        return bool(self._manifest.batches())
-
-    def start_from(self, rows: DataFrame, manifest: DataFrame) -> None:
-        """Begin with a copy of earlier snapshots."""
-        self._rows.seed(rows)
-        self._manifest.append(manifest.withColumn("source", F.lit("stored")), batch=0)
+        self._set_aside = ReplaceTable(spark, f"{path}/set_aside", row_types, SNAPSHOT, ["line_no"])
+
+    def load(self, rows: DataFrame, manifest: DataFrame) -> None:
+        """Copy snapshots in, unfinished ones too, and then their announcements as they are."""
+        self._rows.replace(rows.select(*SNAPSHOT).distinct(), rows)
+        self._manifest.append(manifest.withColumn("source", F.lit("stored")))
+
+    def adopt(self, rows: DataFrame, manifest: DataFrame) -> None:
+        """Copy in the complete snapshots of another store that this one lacks. A new store takes everything."""
+        if not self._manifest.batches():
+            return self.load(rows, manifest)
+        news, dates = measure_with_dates(manifest.join(self.manifest(), SNAPSHOT, "left_anti"), "snapshot_date")
+        if dates:
+            lacking = complete_snapshots(news.rows)
+            self._rows.replace(lacking, rows_of(rows, lacking))
+            self._manifest.append(news.rows.withColumn("source", F.lit("stored")))
 
     def publish(self, snapshots: DataFrame, rows: DataFrame, source: str) -> None:
         """Make `rows` the content of `snapshots`, and only then announce them as coming from `source`."""
@@ -72,3 +81,23 @@ class SnapshotStore:
 
     def manifest(self) -> DataFrame:
         return self._manifest.read()
+
+    def set_aside(self) -> DataFrame:
+        """The rows of the snapshots that compaction has found abandoned."""
+        return self._set_aside.read()
+
+    def compact(self, abandoned: DataFrame) -> None:
+        """Set aside the `abandoned` snapshots, keep one announcement of each complete one, and merge the files.
+
+        Each step is whole or absent and safe to repeat, and rows leave the store only after they are set aside.
+        """
+        if not abandoned.isEmpty():
+            leaving = rows_of(self.rows(), abandoned)
+            self._set_aside.replace(abandoned, leaving)
+            self._rows.replace(abandoned, leaving.limit(0))
+        self._rows.compact()
+        # The rows are those of the last announcement, so its source is the one to keep.
+        folded = self._manifest.read_log().groupBy(*SNAPSHOT).agg(
+            F.min("completed_at").alias("completed_at"), F.max_by("source", "batch").alias("source")
+        )
+        self._manifest.compact(folded)

@@ -19,7 +19,7 @@ from flatledger.operators.pages import (
 from flatledger.operators.skew import first_per_key, join_lookup
 from flatledger.operators.snapshots import listings_of, with_ids
 from flatledger.portal import DEFAULT_PORTAL, Portal
-from flatledger.schema import ADDED, LISTING_TYPES, PAGE_TYPES, REPRICED, RUN, RUN_TYPES, SINGLE, SNAPSHOT
+from flatledger.schema import ADDED, LISTING_TYPES, PAGE, PAGE_TYPES, REPRICED, RUN, RUN_TYPES, SINGLE, SNAPSHOT
 from flatledger.scratch import materialize, measure, measure_with_dates, output_folder
 from flatledger.sources.batches import AppendTable, ReplaceTable
 from flatledger.sources.inputs import read_store, read_table
@@ -92,7 +92,8 @@ def _snapshot_stream(
 ) -> DataFrame:
     """Parse each capture once into `parsed`, and rebuild from there the `listings` of the runs in a batch.
 
-    One late page can add, withdraw or renumber any of its run's listings, so a run is replaced as a whole.
+    One late page can add, withdraw or renumber any of its run's listings, so a run is replaced as a whole. That
+    is done only if the batch gives a page of the feed a new counting capture.
     """
     field_types = ", ".join(f"{kind} {field.dtype.simpleString()}" for kind, field in wanted.items())
     parsed = AppendTable(spark, f"{folder}/parsed", f"{_CAPTURE_TYPES}, {field_types}", ["crawl_date"])
@@ -100,13 +101,17 @@ def _snapshot_stream(
 
     def apply_batch(captures: DataFrame, batch: int) -> None:
         parsed.append(parse_captures(captures, wanted), batch)
-        runs, dates = measure_with_dates(captures.select(*RUN).distinct(), "crawl_date")
-        on_these_dates = parsed.read().where(F.col("crawl_date").isin(dates))
-        pages = counting_captures(join_lookup(on_these_dates, runs, RUN, ["capture_id"], "left_semi"))
-        listings.replace(runs.rows, build(runs.rows, pages), batch)
+        offered, dates = measure_with_dates(parsed.read_batches([batch]).select(*RUN).distinct(), "crawl_date")
+        known = parsed.read_log().where(F.col("crawl_date").isin(dates))
+        versions = join_lookup(known, offered, RUN, ["capture_id"], "left_semi")
+        news = first_per_key(versions, PAGE, [*latest_first(), "batch"]).where(F.col("batch") == batch)
+        runs = measure(news.select(*RUN).distinct())
+        if runs.n_rows:
+            pages = counting_captures(join_lookup(known.drop("batch"), runs, RUN, ["capture_id"], "left_semi"))
+            listings.replace(runs.rows, build(runs.rows, pages), batch)
 
     run_stream(spark, source, "captures", folder, arrivals, apply_batch)
-    return listings.read()
+    return listings.tidy().read()
 
 
 def early_change_stream(

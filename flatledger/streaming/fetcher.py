@@ -30,10 +30,10 @@ _SLOT_TYPES = (
 
 def _store_updates(table: UpsertTable, updates: DataFrame, batch: int) -> None:
     """A batch that was stored just before a stop must still be computed again, or its state would be lost."""
-    if table.log.has(batch):
+    if table.has(batch):
         updates.write.format("noop").mode("append").save()
     else:
-        table.upsert(updates, batch)
+        table.append(updates, batch)
 
 
 def fetch_health_stream(
@@ -43,7 +43,7 @@ def fetch_health_stream(
     folder = f"{output_folder(spark, output)}/fetch_health_stream"
     hours = UpsertTable(spark, f"{folder}/hours", _HOUR_TYPES, ["hour_start", "kind"])
     run_stream(spark, source, "captures", folder, arrivals, partial(_store_updates, hours), _count_per_hour)
-    return hours.read()
+    return hours.tidy().read()
 
 
 def _count_per_hour(captures: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def crawl_sessions_stream(
     folder = f"{output_folder(spark, output)}/crawl_sessions_stream"
     slots = UpsertTable(spark, f"{folder}/slots", _SLOT_TYPES, [*RUN, "slot"])
     run_stream(spark, source, "captures", folder, arrivals, partial(_store_updates, slots), _count_per_slot)
-    return _join_slots(slots.read())
+    return _join_slots(slots.tidy().read())
 
 
 def _count_per_slot(captures: DataFrame) -> DataFrame:

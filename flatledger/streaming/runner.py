@@ -2,17 +2,19 @@
 
 A job is given `arrivals`, the folder into which new files of its input are put. Without one it backfills from
 the table stored in `source`, in a few batches. It reads a table of many files where it lies, if any order will
-do. Otherwise it replays the rows in their order of arrival through `<output>/<job>/arrivals/batch=<n>`. A
-replay is done only once per output: to go on, add further such folders and pass their parent as `arrivals`.
+do. Otherwise it replays the rows in their order of arrival through `<output>/<job>/arrivals/batch=<n>`. Either
+way, a later call picks up whatever has been added to the table since.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatledger.schema import INPUT_TYPES
+from flatledger.schema import INPUT_TYPES, SNAPSHOT
+from flatledger.session import RECOMMENDED, STATE_STORE
 from flatledger.sources.batches import AppendTable
 from flatledger.sources.inputs import read_table
 from flatledger.sources.paths import exists
@@ -23,6 +25,12 @@ ARRIVAL_TIMES = {
     "snapshot_manifest": "unix_micros(completed_at)",
     "listing_snapshots": "unix_date(snapshot_date)",
 }
+# What tells a row of each streamed table from all but its copies.
+ROW_KEYS = {
+    "captures": ["capture_id"],
+    "snapshot_manifest": [*SNAPSHOT, "completed_at"],
+    "listing_snapshots": [*SNAPSHOT, "line_no"],
+}
 BACKFILL_BATCHES = 3
 
 
@@ -42,23 +50,42 @@ def run_stream(
     same number, so `apply_batch` must be safe to repeat. `in_order` says that the order of arrival matters.
     """
     landing, stored = AppendTable(spark, f"{folder}/arrivals", INPUT_TYPES[table]), f"{source}/{table}.parquet"
+    progress = f"{folder}/progress"
 
     def catch_up(path: str, **options: int) -> None:
         stream = spark.readStream.schema(INPUT_TYPES[table]).options(**options).parquet(path)
         writer = transform(stream.select(*landing.columns)).writeStream.outputMode("update").foreachBatch(apply_batch)
-        writer.trigger(availableNow=True).start(checkpointLocation=f"{folder}/progress").awaitTermination()
+        with _state_on_disk(spark):
+            writer.trigger(availableNow=True).start(checkpointLocation=progress).awaitTermination()
 
     if arrivals:
         return catch_up(arrivals)
     rows = read_table(spark, source, table)
-    can_stay = not in_order and exists(spark, stored) and not exists(spark, landing.path)
-    if can_stay and (n_files := len(rows.inputFiles())) >= BACKFILL_BATCHES:
-        return catch_up(stored, maxFilesPerTrigger=ceil(n_files / BACKFILL_BATCHES))
-    for number, delivery in enumerate(_deliveries(rows, ARRIVAL_TIMES[table])):
-        # A later delivery, even a half-written one, shows that this one has been dealt with.
-        if not exists(spark, landing.folder(number + 1)):
-            landing.append(delivery, number)
+    n_files = len(rows.inputFiles())
+    # A stream's progress is tied to the folder that it reads, so it goes on as it began.
+    is_worth_it = n_files >= BACKFILL_BATCHES or exists(spark, progress)
+    if is_worth_it and not in_order and exists(spark, stored) and not exists(spark, landing.path):
+        return catch_up(stored, maxFilesPerTrigger=max(1, ceil(n_files / BACKFILL_BATCHES)))
+    if landing.batches():
+        if not exists(spark, landing.folder(landing.next_batch())):
             catch_up(landing.path)
+        rows = rows.join(landing.read().select(*ROW_KEYS[table]).distinct(), ROW_KEYS[table], "left_anti")
+    for delivery in _deliveries(rows, ARRIVAL_TIMES[table]):
+        landing.append(delivery)
+        catch_up(landing.path)
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Let a stream that starts now keep its state in RocksDB and not on the heap, unless the user has chosen."""
+    if spark.conf.get(STATE_STORE, None):
+        yield
+        return
+    spark.conf.set(STATE_STORE, RECOMMENDED[STATE_STORE])
+    try:
+        yield
+    finally:
+        spark.conf.unset(STATE_STORE)
 
 
 def _deliveries(rows: DataFrame, arrival_time: str) -> list[DataFrame]:

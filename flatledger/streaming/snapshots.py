@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from flatledger.functions.values import MONEY, money
 from flatledger.operators.diff import diff_stored, order_changes
 from flatledger.operators.reports import SENDER, SUBJECT, address_messages, recipient_lines, render_pages
+from flatledger.operators.skew import broadcast_if_small, first_per_key
 from flatledger.operators.snapshots import complete_snapshots, with_ids
 from flatledger.schema import COMPARISON, INPUT_TYPES, MULTI, SERIES, SINGLE, SNAPSHOT, SNAPSHOT_TYPES
-from flatledger.scratch import materialize, output_folder
-from flatledger.sources.batches import AppendTable
+from flatledger.scratch import materialize, measure, output_folder
+from flatledger.sources.batches import AppendTable, UpsertTable
 from flatledger.sources.inputs import read_table
 from flatledger.sources.stores import change_log
 from flatledger.streaming.runner import run_stream
@@ -23,7 +24,7 @@ _MESSAGE_TYPES = (
     "search_id bigint, snapshot_date date, line_no int, recipient string, sender string, subject string, "
     "ready_at timestamp, n_changes bigint"
 )
-_LOW_TYPES = f"search_id bigint, id string, snapshot_date date, price {MONEY}, previous_low {MONEY}"
+_LOW_TYPES = f"search_id bigint, id string, snapshot_date date, price {MONEY}"
 
 
 def diff_stream(spark: SparkSession, source: str, output: str | None = None, arrivals: str | None = None) -> DataFrame:
@@ -36,9 +37,8 @@ def diff_stream(spark: SparkSession, source: str, output: str | None = None, arr
     changes = change_log(spark, f"{folder}/changes")
 
     def apply_batch(manifest: DataFrame, batch: int) -> None:
-        announced.append(complete_snapshots(manifest).join(announced.read(), SNAPSHOT, "left_anti"), batch)
         by_date = Window.partitionBy(*SERIES).orderBy("snapshot_date")
-        neighbours = _touched_searches(announced, batch).withColumns(
+        neighbours = _announce(announced, complete_snapshots(manifest), batch).withColumns(
             {"previous_date": F.lag("snapshot_date").over(by_date), "previous_batch": F.lag("batch").over(by_date)}
         )
         due = neighbours.where(F.isnotnull("previous_date") & (F.greatest("batch", "previous_batch") == batch))
@@ -46,13 +46,17 @@ def diff_stream(spark: SparkSession, source: str, output: str | None = None, arr
         changes.replace(due, diff_stored(read_table(spark, source, "listing_snapshots"), due), batch)
 
     run_stream(spark, source, "snapshot_manifest", folder, arrivals, apply_batch)
-    return changes.read()
+    announced.tidy()
+    return changes.tidy().read()
 
 
-def _touched_searches(announced: AppendTable, batch: int) -> DataFrame:
-    """All announcements, each with its `batch`, of the searches that this batch has news of."""
-    touched = announced.read_batches([batch]).select("search_id")
-    return announced.read_batches(announced.batches()).join(touched, "search_id", "left_semi")
+def _announce(announced: AppendTable, snapshots: DataFrame, batch: int) -> DataFrame:
+    """Record the snapshots that are new. Returns all announcements of their searches, each with its first `batch`."""
+    earlier = announced.read_log(before=batch).join(snapshots.select("search_id"), "search_id", "left_semi")
+    both = earlier.unionByName(snapshots.withColumn("batch", F.lit(batch)))
+    firsts = materialize(first_per_key(both, SNAPSHOT, ["batch"]))
+    announced.append(firsts.where(F.col("batch") == batch), batch)
+    return firsts
 
 
 def outbox_stream(
@@ -77,8 +81,7 @@ def outbox_stream(
 
     def apply_batch(manifest: DataFrame, batch: int) -> None:
         earliest = manifest.groupBy(*SNAPSHOT).agg(F.min("completed_at").alias("completed_at"))
-        announced.append(earliest.join(announced.read(), SNAPSHOT, "left_anti"), batch)
-        feeds = materialize(_newly_ready(_touched_searches(announced, batch), batch))
+        feeds = materialize(_newly_ready(_announce(announced, earliest, batch), batch))
         ready = feeds.select(*_REPORT, "ready_at").distinct()
 
         comparisons = feeds.select(*COMPARISON).dropna()
@@ -90,6 +93,7 @@ def outbox_stream(
         outbox.append(address_messages(ready.join(sizes, _REPORT), recipients, _REPORT, sender, subject), batch)
 
     run_stream(spark, source, "snapshot_manifest", folder, arrivals, apply_batch, in_order=True)
+    announced.tidy()
     return outbox.read()
 
 
@@ -115,24 +119,29 @@ def price_low_alert_stream(
 ) -> DataFrame:
     """Alert whenever an advert's price in a search falls below everything that it has asked before.
 
-    Whole dates must arrive, in order. The table `lows` gets a row for each advert's first price and for each
-    new low, so it is both the list of alerts and all that the stream needs to remember.
+    Whole dates must arrive, in order. Alerts are added to `alerts`. All that the stream remembers is each advert's
+    current low in `lows`, and a batch looks up only the adverts that it has a price for.
     """
     folder = f"{output_folder(spark, output)}/price_low_alert_stream"
-    lows = AppendTable(spark, f"{folder}/lows", _LOW_TYPES)
+    lows = UpsertTable(spark, f"{folder}/lows", _LOW_TYPES, ["search_id", "id"])
+    alerts = AppendTable(spark, f"{folder}/alerts", f"{_LOW_TYPES}, previous_low {MONEY}")
 
     def apply_batch(rows: DataFrame, batch: int) -> None:
-        lows.append(_new_lows(rows, lows.read()), batch)
+        found = materialize(_new_lows(rows, lows.read_log(before=batch).drop("batch")))
+        alerts.append(found.dropna(subset="previous_low"), batch)
+        lows.append(found, batch)
 
     run_stream(spark, source, "listing_snapshots", folder, arrivals, apply_batch, in_order=True)
-    return lows.read().dropna(subset="previous_low")
+    lows.tidy()
+    return alerts.read()
 
 
 def _new_lows(rows: DataFrame, known_lows: DataFrame) -> DataFrame:
     sighting = ["search_id", "id", "snapshot_date"]
     priced = with_ids(rows).select(*sighting, money("price").alias("price")).where("price > 0")
-    asked = priced.groupBy(*sighting).agg(F.min("price").alias("price"), F.lit(True).alias("is_new"))
+    asked = measure(priced.groupBy(*sighting).agg(F.min("price").alias("price"), F.lit(True).alias("is_new")))
+    concerned = known_lows.join(broadcast_if_small(asked), ["search_id", "id"], "left_semi")
     before = Window.partitionBy("search_id", "id").orderBy("snapshot_date").rowsBetween(Window.unboundedPreceding, -1)
-    history = asked.unionByName(known_lows.drop("previous_low"), allowMissingColumns=True)
+    history = asked.rows.unionByName(concerned, allowMissingColumns=True)
     compared = history.withColumn("previous_low", F.min("price").over(before))
     return compared.where("is_new and (previous_low is null or price < previous_low)")

@@ -1,6 +1,5 @@
 """The files that jobs write and read, as other tools see them. All mail addresses are made up for the tests."""
 
-from collections import defaultdict
 from html.parser import HTMLParser
 
 import pytest
@@ -8,6 +7,7 @@ import pytest
 from flatledger.operators.diff import diff
 from flatledger.plans import crawl, exchange, reports
 from flatledger.schema import CHANGE_COLUMNS, CHANGE_HEADERS, ENDED, LISTING_COLUMNS, LISTING_HEADERS
+from flatledger.sources.files import replace_runs, write_csv, write_lines
 from flatledger.sources.inputs import read_snapshot_csv
 from tests.support import by_hand
 from tests.support.expected import EXPECTED
@@ -67,11 +67,14 @@ def test_single_snapshots_are_csv_files_that_a_rerun_replaces(spark, awkward, tm
 
 def test_written_link_lists_feed_the_multi_snapshot(spark, awkward, tmp_path):
     crawl.investment_link_list(spark, awkward, str(tmp_path))
-    lists = defaultdict(str)
+
+    def folder(run):
+        return tmp_path / f"link_lists/crawl_date={run['crawl_date']}/search_id={run['search_id']}"
+
+    lists = {folder(run): "" for run in EXPECTED["result_counters"](awkward)}
     for link in EXPECTED["investment_link_list"](awkward):
-        folder = tmp_path / f"link_lists/crawl_date={link['crawl_date']}/search_id={link['search_id']}"
-        lists[folder] += link["url"] + "\n"
-    assert {path.parents[1]: path.read_text("utf-8") for path in files_in(tmp_path / "link_lists")} == lists
+        lists[folder(link)] += link["url"] + "\n"
+    assert {path.parent: path.read_text("utf-8") for path in files_in(tmp_path / "link_lists")} == lists
 
     unpinned = write_tables(tmp_path / "in", **{name: read_rows(awkward, name) for name in ("searches", "captures")})
     units = crawl.multi_snapshot(spark, unpinned, str(tmp_path), link_lists=f"{tmp_path}/link_lists")
@@ -114,7 +117,31 @@ def test_working_folders_are_compared_as_real_files(spark, awkward, tmp_path):
         [page] = files_in(tmp_path / f"folder_tables/search_id={search_id}")
         assert TableReader(page.read_text("utf-8")).rows == table
     reasons = {row.reason for row in spark.read.parquet(f"{tmp_path}/folder_quarantine").collect()}
-    assert reasons == {"wrong_header", "unclosed_quote", "too_few_cells", "too_many_cells"}
+    assert reasons == {"empty_file", "wrong_header", "unclosed_quote", "too_few_cells", "too_many_cells"}
+    assert_same_rows(exchange.snapshot_file_audit(spark, f"{tmp_path}/in"), EXPECTED["snapshot_file_audit"](awkward))
+
+
+def test_a_folder_with_only_a_zero_length_file_is_audited(spark, tmp_path):
+    (tmp_path / "folders/search_id=7").mkdir(parents=True)
+    (tmp_path / "folders/search_id=7/multi.csv").touch()
+    audit = exchange.snapshot_file_audit(spark, str(tmp_path)).collect()
+    assert len(audit) == 4 and [row[:3] for row in audit if row.status != "absent"] == [(7, "multi.csv", "refused")]
+
+
+def test_a_rerun_replaces_its_own_files_and_rows_even_by_nothing(spark, tmp_path):
+    def write(searches, n_rows):
+        runs = spark.createDataFrame([(search, week(search % 2)) for search in searches], "search_id bigint, day date")
+        rows = runs.selectExpr("*", "explode(sequence(1, 5)) as pos").where(f"pos <= {n_rows}")
+        rows = rows.selectExpr("*", "string(pos) as cell", """concat('#"a", b\\\\ ', pos) as url""")
+        write_csv(rows, runs, "pos", {"cell": "n"}, f"{tmp_path}/csv", records_per_part=2, keep_others=True)
+        write_lines(rows, runs, "pos", "url", f"{tmp_path}/lines")
+        return replace_runs(rows, runs, [week(0), week(1)], f"{tmp_path}/table")
+
+    assert write([1, 2, 3], 5).count() == 15 and write([1, 2], 0).count() == 0
+    assert read_csv_parts(tmp_path / "csv") == [[list(cell) for cell in part] for part in "n n n12 n34 n5".split()]
+    kept_lines = "".join(f'#"a", b\\ {n}\n' for n in range(1, 6))
+    assert [path.read_text() for path in files_in(tmp_path / "lines")] == ["", "", kept_lines]
+    assert [row.search_id for row in spark.read.parquet(f"{tmp_path}/table").collect()] == [3] * 5
 
 
 def test_two_csv_files_are_compared_directly(spark, tmp_path):

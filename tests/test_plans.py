@@ -5,10 +5,10 @@ import re
 import pytest
 
 from flatledger.operators.pages import page_fields, parse_pages
-from flatledger.plans import changes, market
+from flatledger.plans import changes, market, weekly
 from flatledger.portal import DEFAULT_PORTAL
-from flatledger.sources.inputs import read_table
-from tests.support.tables import read_rows, write_rows
+from flatledger.sources.inputs import read_store, read_table
+from tests.support.tables import assert_same_rows, query, read_rows, week, write_rows
 
 
 def explained(rows):
@@ -54,3 +54,16 @@ def test_the_place_filter_reaches_the_scan(plans_of):
 
 def test_statistics_read_neither_titles_nor_links(plans_of):
     assert not re.search("title|link", "".join(plans_of(market.city_price_trend)))
+
+
+def test_the_weekly_run_takes_few_checkpoints(plans_of):
+    assert len(plans_of(weekly.weekly_run)[:-1]) <= 12
+
+
+def test_the_latest_date_is_found_without_reading_earlier_ones(spark, awkward, tmp_path):
+    stored, manifest = read_store(spark, awkward)
+    stored.write.parquet(f"{tmp_path}/listing_snapshots.parquet", partitionBy=["snapshot_date"])
+    manifest.write.parquet(f"{tmp_path}/snapshot_manifest.parquet")
+    # Made-up damage, by which any read of the first date would fail.
+    (tmp_path / f"listing_snapshots.parquet/snapshot_date={week(0)}/damaged.parquet").write_bytes(b"no table")
+    assert_same_rows(market.district_bargains(spark, str(tmp_path)), query(awkward, "district_bargains"))

@@ -5,6 +5,7 @@ from random import Random
 import pytest
 
 from flatledger.cli import jobs
+from flatledger.session import STATE_STORE
 from tests.support.expected import EXPECTED
 from tests.support.stops import stopped_at
 from tests.support.tables import assert_same_rows, read_rows, week, write_rows
@@ -70,3 +71,39 @@ def test_backfill_resumes_after_a_half_written_delivery_and_can_be_continued(spa
     giveaway = alerts[0] | {"snapshot_date": week(20), "price": "1 zł"}
     write_rows(arrivals / "batch=3/new.parquet", "listing_snapshots", [giveaway])
     assert jobs()[name](spark, awkward, str(tmp_path), str(arrivals)).count() == len(alerts) + 1
+
+
+@pytest.mark.parametrize(
+    "name, n_files",
+    [("fetch_health_stream", 1), ("fetch_health_stream", 3), ("diff_stream", 2), ("price_low_alert_stream", 3)],
+)
+def test_a_resumed_backfill_picks_up_a_new_source_file(spark, awkward, tmp_path, name, n_files):
+    table, ordered_by, _ = STREAMS[name]
+    first, second, third = deliveries(read_rows(awkward, table), ordered_by)
+    if table != "listing_snapshots":
+        write_rows(tmp_path / "listing_snapshots.parquet", "listing_snapshots", read_rows(awkward, "listing_snapshots"))
+    for number in range(n_files):
+        write_rows(tmp_path / f"{table}.parquet/{number}.parquet", table, (first + second)[number::n_files])
+    jobs()[name](spark, str(tmp_path), str(tmp_path))
+    write_rows(tmp_path / f"{table}.parquet/new.parquet", table, third)
+    assert_same_rows(jobs()[name](spark, str(tmp_path), str(tmp_path)), EXPECTED[name](awkward))
+
+
+def test_state_is_kept_on_disk_in_a_plain_session(spark, awkward, tmp_path):
+    chosen = spark.conf.get(STATE_STORE)
+    spark.conf.unset(STATE_STORE)
+    try:
+        jobs()["fetch_health_stream"](spark, awkward, str(tmp_path))
+        assert spark.conf.get(STATE_STORE, None) is None
+    finally:
+        spark.conf.set(STATE_STORE, chosen)
+    assert "RocksDBStateStoreProvider" in (tmp_path / "fetch_health_stream/progress/offsets/0").read_text()
+
+
+def test_captures_that_change_no_page_of_the_feed_rebuild_nothing(spark, awkward, tmp_path):
+    captures = read_rows(awkward, "captures")
+    for number, rows in enumerate([[row for row in captures if row["kind"] != "unit"], captures]):
+        write_rows(tmp_path / f"arrivals/{number}.parquet", "captures", rows)
+        listings = jobs()["single_snapshot_stream"](spark, awkward, str(tmp_path), f"{tmp_path}/arrivals")
+    assert_same_rows(listings, EXPECTED["single_snapshot"](awkward))
+    assert not (tmp_path / "single_snapshot_stream/listings/batch=1").exists()

@@ -7,12 +7,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from flatledger.plans import changes, exchange, lifecycle, quality, weekly
+from flatledger.sources.batches import ReplaceTable
+from flatledger.sources.inputs import read_store
 from flatledger.sources.stores import PageStore, SnapshotStore, change_log
 from tests.support import by_hand
 from tests.support.stops import stopped_at
 from tests.support.tables import (
+    SCHEMAS,
     assert_same_rows,
     files_in,
+    moment,
     query,
     read_csv_parts,
     read_rows,
@@ -58,6 +62,82 @@ def test_moving_in_from_working_folders_and_analysing_the_store(spark, awkward,
     assert {row[:3]: row.n_rows for row in quality.snapshot_health(spark, output).collect()} == sizes
 
 
+def test_history_is_used_after_files_were_published_and_when_it_comes_late(spark, awkward, tmp_path):
+    output = f"{tmp_path}/out"
+    tables = {name: read_rows(awkward, name) for name in SCHEMAS}
+    files = [file | {"saved_on": week(-3)} for file in tables["snapshot_files"]]
+    early = [row for row in tables["snapshot_manifest"] if row["snapshot_date"] <= week(2)]
+    source = write_tables(tmp_path / "in", **tables | {"snapshot_files": files, "snapshot_manifest": early})
+    exchange.publish_snapshot_files(spark, source, output)
+    weekly.publish_snapshots(spark, source, output)
+    found = weekly.weekly_run(spark, awkward, output).where(f"previous_date >= '{week(0)}'")
+    assert_same_rows(found, by_hand.weekly_run(awkward))
+
+
+def test_rerunning_one_search_leaves_the_others_output_alone(spark, awkward, tmp_path):
+    output = tmp_path / "out"
+
+    def published():
+        files = [path for name in ("link_lists", "changes_csv", "weekly_reports") for path in files_in(output / name)]
+        tables = [spark.read.parquet(f"{output}/{name}") for name in ("rejects", "weekly_outbox")]
+        rows = [Counter(table.select(sorted(table.columns)).collect()) for table in tables]
+        return [(path.parent, path.read_bytes()) for path in files], rows
+
+    search_id = weekly.weekly_run(spark, awkward, str(output)).first().search_id
+    assert_same_rows(spark.read.parquet(f"{output}/changes").drop("batch"), by_hand.weekly_run(awkward))
+    before = published()
+    tables = {name: read_rows(awkward, name) for name in SCHEMAS}
+    tables["captures"] = [row for row in tables["captures"] if row["search_id"] == search_id]
+    weekly.weekly_run(spark, write_tables(tmp_path / "in", **tables), str(output))
+    assert published() == before
+    compacted = change_log(spark, f"{output}/changes").compact()
+    assert_same_rows(spark.read.parquet(compacted), by_hand.weekly_run(awkward))
+
+
+def test_compaction_keeps_complete_snapshots_across_stops_and_repeats(spark, tmp_path):
+    def snapshot(number, **more):
+        return {"search_id": 1, "feed": "single", "snapshot_date": week(number), **more}
+
+    rows = [snapshot(number, line_no=n, id=text) for number in (0, 1, 2, 6) for n, text in enumerate(["", None, ""])]
+    manifest = [snapshot(number, completed_at=moment(week(at))) for number, at in [(0, 3), (0, 0), (0, 0), (5, 5)]]
+    source = write_tables(tmp_path / "in", listing_snapshots=rows, snapshot_manifest=manifest)
+    rows, store = read_rows(source, "listing_snapshots"), SnapshotStore(spark, f"{tmp_path}/store")
+    for _ in range(2):
+        store.load(*read_store(spark, source))
+
+    with stopped_at("store/rows", batch=2, after_writing=False):
+        weekly.compact_snapshot_store(spark, str(tmp_path))
+    assert_same_rows(store.rows(), rows)
+    outcomes = [
+        (0, "kept", 3, 0, moment(week(0)), 5),
+        (1, "abandoned", 0, 3, None, 0),
+        (2, "pending", 3, 0, None, 0),
+        (5, "kept", 0, 0, moment(week(5)), 1),
+        (6, "pending", 3, 0, None, 0),
+    ]
+    names = ["state", "n_rows", "n_set_aside", "completed_at", "n_folded"]
+    expected = [snapshot(number, **dict(zip(names, values))) for number, *values in outcomes]
+    assert_same_rows(weekly.compact_snapshot_store(spark, str(tmp_path)), expected)
+
+    before = files_in(tmp_path / "store")
+    weekly.compact_snapshot_store(spark, str(tmp_path))
+    assert files_in(tmp_path / "store") == before and store.manifest().count() == 2
+    assert len(store.rows().inputFiles()) == 3
+    assert_same_rows(store.rows(), [row for row in rows if row["snapshot_date"] != week(1)])
+    assert_same_rows(store.set_aside(), [row for row in rows if row["snapshot_date"] == week(1)])
+
+
+def test_a_table_goes_on_after_compaction_and_ignores_a_stopped_one(spark, tmp_path):
+    table = ReplaceTable(spark, str(tmp_path), "key int, value int", ["key"], ["value"])
+    for number in range(3):
+        rows = spark.createDataFrame([(number, number), (number + 1, number)], "key int, value int")
+        table.replace(rows, rows)
+        if number == 1:
+            table.compact()
+    (tmp_path / "_compacted/batch=2").mkdir()
+    assert table.batches() == [1, 2] and sorted(table.read().collect()) == [(0, 0), (1, 1), (2, 2), (3, 2)]
+
+
 def test_weekly_run_writes_nothing_for_invalid_input(spark, tmp_path):
     source = write_tables(tmp_path / "in")
     captures = Path(source, "captures.parquet")
@@ -97,6 +177,14 @@ def test_merging_in_steps_with_late_announcements_and_a_stop(spark, awkward, tmp
     assert files_in(tmp_path / table) == before
 
 
+@pytest.mark.parametrize("name, table", [("listing_register_merge", "register"), ("price_history", "price_history")])
+def test_a_merge_writes_only_the_adverts_that_it_changes(spark, tmp_path, name, table):
+    rows = [{"search_id": 1, "feed": "multi", "snapshot_date": week(n), "line_no": 1, "id": str(n)} for n in range(4)]
+    source = write_tables(tmp_path / "in", listing_snapshots=rows, snapshot_manifest=rows)
+    assert getattr(lifecycle, name)(spark, source, str(tmp_path), dates_per_merge=3).count() == 4
+    assert sorted(pq.read_table(tmp_path / table / "batch=1")["id"].to_pylist()) == ["2", "3"]
+
+
 def test_a_second_backfill_does_not_double_the_change_log(spark, awkward, tmp_path):
     for _ in range(2):
         changes.diff_history(spark, awkward, str(tmp_path))
