@@ -22,6 +22,7 @@ from flatledger.plans import (
     market,
     monitoring,
     quality,
+    repair,
     reports,
     web_pages,
     weekly,
@@ -38,6 +39,7 @@ _JOB_MODULES = [
     reports,
     exchange,
     monitoring,
+    repair,
     quality,
     lifecycle,
     market,

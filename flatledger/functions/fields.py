@@ -7,6 +7,7 @@ commas. Attribute values compare exactly.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Callable
 from typing import Any, NamedTuple
 
@@ -25,6 +26,12 @@ class Field(NamedTuple):
 
 
 def _finder(selector: str) -> Callable[[Page, Element], list[Element]]:
+    """A function that lists the matches of a selector, or of the page's stand-in for it, inside an element."""
+    own = _matcher(selector)
+    return lambda page, scope: (_matcher(page.stand_ins[selector]) if selector in page.stand_ins else own)(page, scope)
+
+
+def _matcher(selector: str) -> Callable[[Page, Element], list[Element]]:
     """A function that lists the matches inside an element, in document order."""
     if not re.fullmatch(f"(?:{_ALTERNATIVE})+", selector):
         raise ValueError(f"not a selector: {selector!r}")
@@ -56,14 +63,30 @@ def tag_name() -> Field:
     return Field(StringType(), lambda page, element: element.tag)
 
 
+def position() -> Field:
+    """A number that grows in document order."""
+    return Field(IntegerType(), lambda page, element: element.start)
+
+
 def attribute(name: str) -> Field:
     """The attribute's value, or null."""
     key = name.lower()
     return Field(StringType(), lambda page, element: element.attributes.get(key))
 
 
-def attributes() -> Field:
-    return Field(MapType(StringType(), StringType()), lambda page, element: list(element.attributes.items()))
+def by_attribute(field: Field) -> Field:
+    """For every `[attribute=value]` that occurs inside the element, the field of its matches, as a map."""
+
+    def read(page: Page, scope: Element) -> list:
+        found = defaultdict(list)
+        for element in page.inside(scope):
+            value = field.read(page, element) if element.attributes else None
+            for name, content in element.attributes.items():
+                if "]" not in content and re.fullmatch(r"[^\s=\]]+", name):
+                    found[f"[{name}={content}]"].append(value)
+        return list(found.items())
+
+    return Field(MapType(StringType(), ArrayType(field.dtype)), read)
 
 
 def record(**fields: Field) -> Field:

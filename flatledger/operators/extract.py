@@ -26,9 +26,11 @@ cloudpickle.register_pickle_by_value(fields)
 def extract(pages: DataFrame, wanted: dict[str, Field], chosen_by: str | None = None) -> DataFrame:
     """Replace the `html` column by one column per field. A page with null html gets nulls.
 
-    With `chosen_by`, a page gets only the field that its value in that column names.
+    With `chosen_by`, a page gets only the field that its value in that column names. A column `stand_ins`, if
+    there is one, maps selectors to those that take their place on that page.
     """
-    kept = [column for column in pages.schema if column.name != "html"]
+    has_stand_ins = "stand_ins" in pages.columns
+    kept = [column for column in pages.schema if column.name not in ("html", "stand_ins")]
     kept_names = [column.name for column in kept]
     schema = StructType([*kept, *(StructField(name, field.dtype) for name, field in wanted.items())])
     arrow_types = {name: to_arrow_type(field.dtype) for name, field in wanted.items()}
@@ -41,7 +43,8 @@ def extract(pages: DataFrame, wanted: dict[str, Field], chosen_by: str | None =
             for row, html in enumerate(batch["html"]):
                 names = wanted.keys() & {choices[row]} if choices else wanted
                 if names and html.is_valid:
-                    page = Page(html.as_py().decode("utf-8", "replace"), known_tags)
+                    stand_ins = dict(batch["stand_ins"][row].as_py() or ()) if has_stand_ins else None
+                    page = Page(html.as_py().decode("utf-8", "replace"), known_tags, stand_ins)
                     for name in names:
                         values[name][row] = wanted[name].read(page, page.document)
             found = [pa.array(values[name], arrow_types[name]) for name in wanted]

@@ -73,7 +73,8 @@ def counting_captures(answered: DataFrame) -> DataFrame:
 def parse_captures(captures: DataFrame, wanted: dict[str, Field]) -> DataFrame:
     """The captures that have html, with one column per wanted kind in place of it."""
     answered = captures.where(F.col("html").isNotNull() & F.col("kind").isin(list(wanted)))
-    return extract(answered.select(*CAPTURE, "html"), wanted, chosen_by="kind")
+    content = [name for name in ("html", "stand_ins") if name in captures.columns]
+    return extract(answered.select(*CAPTURE, *content), wanted, chosen_by="kind")
 
 
 def parse_pages(captures: DataFrame, wanted: dict[str, Field]) -> DataFrame:

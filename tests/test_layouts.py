@@ -1,9 +1,15 @@
 """Other layouts: selectors as parameters, and selectors learned after a change. The pages are made up for the tests."""
 
-from flatledger.plans import crawl, monitoring, web_pages
-from flatledger.portal import Portal
+import re
+from collections import Counter
+from datetime import timedelta
+from operator import itemgetter
+
+from flatledger.plans import crawl, repair, web_pages
+from flatledger.portal import MARKS, Portal
+from flatledger.schema import CHANGE_COLUMNS, COMPARISON
 from tests.support import by_hand
-from tests.support.tables import moment, week, write_tables
+from tests.support.tables import SCHEMAS, assert_same_rows, moment, read_rows, week, write_rows, write_tables
 
 
 def offer(number, day, price_markup):
@@ -21,7 +27,7 @@ def test_a_learned_selector_recovers_changed_and_new_prices_and_can_be_adopted(s
     captures += [offer(n, 1, f'<b data-role="amount">{price}</b>') for n, price in prices.items()] * 2
     source = write_tables(tmp_path / "in", captures=[*captures, offer(5, 1, "")])
 
-    recovered = monitoring.selector_repair(spark, source, str(tmp_path)).collect()
+    recovered = repair.selector_repair(spark, source, str(tmp_path)).collect()
     assert sorted((row.link, row.field, row.value) for row in recovered) == [
         (f"/o/{n}", "price", price) for n, price in prices.items()
     ]
@@ -38,7 +44,7 @@ def test_a_learned_selector_does_not_overrule_values_that_are_still_right(spark,
 
     captures = [offer(n, 0, old_layout(n)) for n in range(2, 6)] + [offer(n, 1, old_layout(n)) for n in (4, 5)]
     captures += [offer(n, 1, f'<b class="big">{n} zł</b>') for n in (2, 3)]
-    recovered = monitoring.selector_repair(spark, write_tables(tmp_path, captures=captures))
+    recovered = repair.selector_repair(spark, write_tables(tmp_path, captures=captures))
     assert sorted(row.value for row in recovered.collect()) == ["2 zł", "3 zł"]
 
 
@@ -47,7 +53,61 @@ def test_repair_recovers_exactly_the_prices_of_the_samples_new_layout(spark, sam
     for (search_id, day, kind, url, _), tree in by_hand.crawl(sample).trees.items():
         if moved := tree.marked(by_hand.ELEMENT, "OfferAmount") + tree.marked("aria-label", "Kwota"):
             expected[search_id, day, kind, url, "price"] = moved[0].text()
-    assert expected and {row[:5]: row.value for row in monitoring.selector_repair(spark, sample).collect()} == expected
+    assert expected and {row[:5]: row.value for row in repair.selector_repair(spark, sample).collect()} == expected
+
+
+def test_a_layout_with_many_attributes_does_not_crowd_out_another(spark, tmp_path):
+    captures = [offer(n, 0, f'<b data-sentry-element="Price">{n} zł</b>') for n in range(10, 20)]
+    captures += [offer(n, 1, f"<b class=a id=b data-c=c data-d=d>{n} zł</b>") for n in range(10, 16)]
+    captures += [offer(n, 1, f"<b class=rare>{n} zł</b>") for n in range(16, 20)]
+    recovered = repair.selector_repair(spark, write_tables(tmp_path, captures=captures))
+    assert sorted(row.value for row in recovered.collect()) == [f"{n} zł" for n in range(10, 20)]
+
+
+def redesigned(captures):
+    """The last crawl once more, a week later: as it was, and with every mark under another attribute."""
+    last = max(row["crawl_date"] for row in captures)
+    again = [
+        row | {"crawl_date": last + timedelta(7), "capture_id": -row["capture_id"] - 1}
+        for row in captures
+        if row["crawl_date"] == last and row["http_status"] == 200
+    ]
+    marks = re.compile("(data-sentry-component|data-sentry-element|data-cy|aria-label)=", re.IGNORECASE)
+    return again, [row | {"html": marks.sub(r"new-\1=", row["html"])} for row in again]
+
+
+def test_every_mark_is_learned_and_labels_bring_their_facts_back(spark, sample, tmp_path):
+    captures = read_rows(sample, "captures")
+    again, changed = redesigned(captures)
+    source = write_tables(tmp_path / "changed", captures=captures + changed)
+    recovered = repair.selector_repair(spark, source).where(f"crawl_date = '{again[0]['crawl_date']}'").collect()
+    assert {(row.kind, row.field) for row in recovered} > {(kind, mark) for kind in MARKS for mark in MARKS[kind]}
+
+    offers = by_hand.crawl(write_tables(tmp_path / "again", captures=again)).tables["offer_details"]
+    areas = {(row.search_id, row.link): row.value for row in recovered if (row.kind, row.field) == ("offer", "area")}
+    assert areas == {(row["search_id"], row["link"]): row["area"] for row in offers if row["area"] is not None}
+
+
+def test_corrections_turn_the_reported_changes_into_those_of_an_unchanged_layout(spark, sample, tmp_path):
+    tables = {name: read_rows(sample, name) for name in SCHEMAS}
+    tables["captures"] = [row for row in tables["captures"] if not re.search("OfferAmount|Kwota", row["html"] or "")]
+    again, changed = redesigned(tables["captures"])
+    true, reported = (
+        by_hand.weekly_run(write_tables(tmp_path / name, **tables | {"captures": tables["captures"] + last_week}))
+        for name, last_week in [("again", again), ("changed", changed)]
+    )
+    source = write_tables(tmp_path / "in", **tables)
+    write_rows(tmp_path / "in/redesign_captures.parquet", "captures", changed)
+    corrections = repair.restate_changes(spark, source, str(tmp_path)).collect()
+
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/restated_changes"), true)
+    key = itemgetter(*COMPARISON, *CHANGE_COLUMNS)
+    before, after = Counter(map(key, reported)), Counter(map(key, true))
+    assert corrections and {row[:-3]: row[-3:] for row in corrections} == {
+        change: ("withdraw" if before[change] > after[change] else "add", before[change], after[change])
+        for change in before | after
+        if before[change] != after[change]
+    }
 
 
 def test_selectors_are_parameters(spark, tmp_path):
