@@ -27,8 +27,8 @@ def stretches(sizes: np.ndarray, budget: int) -> list[slice]:
     return [slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(sizes)]) if end > start]
 
 
-def chunks(texts: pa.Array) -> list[slice]:
-    return stretches(pc.binary_length(texts).to_numpy(), CHUNK_BYTES)
+def chunks(texts: pa.Array, n_bytes: int = CHUNK_BYTES) -> list[slice]:
+    return stretches(pc.binary_length(texts).to_numpy(), n_bytes)
 
 
 def distinct(values: np.ndarray) -> np.ndarray:

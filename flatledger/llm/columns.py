@@ -6,14 +6,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flatledger.llm.arrays import chunks
+from flatledger.llm.arrays import CHUNK_BYTES, chunks
 
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def whole_text(column: str = "text") -> Column:
-    """The text, empty for null and with U+FFFD for bytes that are not UTF-8."""
-    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
+def whole_text() -> Column:
+    """The column `text`, empty for null and with U+FFFD for bytes that are not UTF-8."""
+    return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
 
 
 def row_key(*columns: Column | str) -> Column:
@@ -57,10 +57,12 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def map_texts(compute: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], dtype: str, column: str = "text") -> Column:
-    """A column computed from whole texts. `compute` is called once per task and turns chunk after chunk."""
+def map_texts(
+    compute: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], dtype: str, chunk_bytes: int = CHUNK_BYTES
+) -> Column:
+    """A column computed from the whole `text`. `compute` is called once per task and turns chunk after chunk."""
 
     def in_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from compute(texts[rows].cast(pa.string()) for texts in batches for rows in chunks(texts))
+        yield from compute(texts[rows].cast(pa.string()) for texts in batches for rows in chunks(texts, chunk_bytes))
 
-    return F.arrow_udf(in_chunks, dtype)(whole_text(column))
+    return F.arrow_udf(in_chunks, dtype)(whole_text())

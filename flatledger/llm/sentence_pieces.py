@@ -1,8 +1,8 @@
 """SentencePiece encoding by a shared-prefix Viterbi search, and decoding.
 
-A task cuts its normalized texts into words that start with the space mark, and sorts the distinct ones. Sorted
-order is a depth-first walk of their trie: going on to the next word pops the forward scores back to the prefix
-that the two share, and computes only those beyond it. Nothing is shuffled.
+A task cuts its normalized texts into marked words, at space marks and punctuation that no piece can cross, and
+sorts the distinct ones. Sorted order is a depth-first walk of their trie: going on to the next word pops the forward
+scores back to the prefix that the two share, and computes only those beyond it. Nothing is shuffled.
 
 For a unigram model the best path is the one with the highest sum of scores. The scores of a BPE model are merge
 ranks, and their best sum is not what merging gives. There a piece may follow another only if merging the two
@@ -12,7 +12,7 @@ only to read the model and to normalize text.
 """
 
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
 from math import inf
 from pathlib import Path
 
@@ -32,24 +32,28 @@ SPACE_MARK = "▁"
 UNKNOWN_PENALTY = 10.0
 UNKNOWN_TEXT = " ⁇ "
 
+# The text whose new words go into one trie. The more words, the longer the prefixes that they share.
+TRIE_BYTES = 8 * 1024 * 1024
+
 
 def encode_pieces(documents: DataFrame, model_path: str) -> DataFrame:
     """`documents` (text) with the `ids` of each whole text, without start or end ids.
 
     A null or empty text has no ids. Rows are encoded on their own, so ids and repeats make no difference. The
-    model must be a unigram or BPE model without user-defined symbols whose pieces do not span words.
+    model must be a unigram or BPE model without user-defined symbols.
     """
     definition = Path(model_path).read_bytes()
 
     def encode(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
         processor = SentencePieceProcessor(model_proto=definition)
-        memo = WordMemo(Segmenter(processor).segment)
+        segmenter = Segmenter(processor)
+        memo = WordMemo(segmenter.segment)
         for texts in chunks:
             marked = [processor.normalize(text).replace(SPACE_MARK, " ") for text in strings(texts)]
-            ids, bounds = memo.encode(*_marked_words(pa.array(marked, pa.string())))
+            ids, bounds = memo.encode(*segmenter.split(pa.array(marked, pa.string())))
             yield pa.StructArray.from_arrays([list_rows(ids.view("<i4"), bounds)], ["ids"])
 
-    return with_fields(documents, map_texts(encode, "ids array<int>"))
+    return with_fields(documents, map_texts(encode, "ids array<int>", TRIE_BYTES))
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -85,8 +89,6 @@ class Segmenter:
         every_id = list(range(len(processor)))
         plain = np.flatnonzero(~np.any([test(every_id) for test in special], axis=0)).tolist()
         pieces = [piece.replace(SPACE_MARK, " ") for piece in processor.id_to_piece(plain)]
-        if any(" " in piece.lstrip(" ") for piece in pieces):
-            raise ValueError("the model has pieces that span words")
         self._scores = dict(zip(pieces, processor.get_score(plain)))
         self._ids = {piece: pack_ids([piece_id]) for piece, piece_id in zip(pieces, plain)}
         self._endings = {piece[start:] for piece in pieces for start in range(len(piece))}
@@ -96,6 +98,16 @@ class Segmenter:
         self._byte_ids = byte_ids if processor.is_byte(byte_ids[0]) else None
         self._merges = not _is_unigram(processor)
         self._neighbours: dict[tuple[str, str], bool] = {}
+        self._breaks = _word_breaks(pieces, self._byte_ids is not None)
+
+    def split(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The words of normalized texts, and their bounds by text."""
+        data, bounds = flat_bytes(texts)
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1 : len(data)] = self._breaks[data[:-1], data[1:]]
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        return binary_rows(data, cuts).view(pa.string()).dictionary_encode(), np.searchsorted(cuts, bounds)
 
     def segment(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
         """Each word with its packed ids."""
@@ -114,14 +126,17 @@ class Segmenter:
             yield word, self._backtrack(forward)
 
     def _best_step(self, word: str, end: int, forward: list[tuple[float, str]]) -> tuple[float, str]:
-        """The best path to `end`. On a tie the longer last piece wins."""
+        """The best path to `end`. On a tie the longer last piece wins; under BPE only one path is allowed."""
         scores, endings, best = self._scores, self._endings, (-inf, "")
         start, piece = end - 1, word[end - 1]
         score = scores.get(piece, self._unknown_score)
         while True:
             if score is not None:
                 before, last = forward[start]
-                if before + score >= best[0] and (not self._merges or self._may_follow(last, piece)):
+                if self._merges:
+                    if self._may_follow(last, piece):
+                        return before + score, piece
+                elif before + score >= best[0]:
                     best = (before + score, piece)
             start -= 1
             if start < 0 or (piece := word[start:end]) not in endings:
@@ -161,14 +176,18 @@ class Segmenter:
         return pack_ids([self._byte_ids[byte] for byte in character.encode()]) if self._byte_ids else self._unknown_id
 
 
-def _marked_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """Cut texts before each run of spaces. Returns the words and their bounds by text."""
-    data, bounds = flat_bytes(texts)
-    is_space, is_cut = data == ord(" "), np.zeros(len(data) + 1, bool)
-    is_cut[1 : len(data)] = is_space[1:] & ~is_space[:-1]
-    is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    return binary_rows(data, cuts).view(pa.string()).dictionary_encode(), np.searchsorted(cuts, bounds)
+def _word_breaks(pieces: list[str], has_bytes: bool) -> np.ndarray:
+    """For each pair of bytes, whether a word ends between them.
+
+    It does beside an ASCII character other than a letter, unless a piece or a run of unknowns could hold both.
+    """
+    known = set(pieces)
+    separators = [byte for byte in range(128) if not chr(byte).isalpha() and (has_bytes or chr(byte) in known)]
+    breaks = np.zeros((256, 256), bool)
+    breaks[separators] = breaks[:, separators] = True
+    for pair in {pair for piece in pieces for pair in pairwise(piece.encode())}:
+        breaks[pair] = False
+    return breaks
 
 
 def _is_unigram(processor: SentencePieceProcessor) -> bool:
