@@ -1,7 +1,10 @@
 """Token ids of whole texts, computed once per distinct word."""
 
 import os
+import re
+import string
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 from pathlib import Path
 from struct import pack
 from typing import NamedTuple
@@ -19,7 +22,8 @@ ID_TYPE = np.dtype("<u4")
 
 # A task forgets its words when it knows this many, which costs time and changes no result.
 REMEMBERED_WORDS = 500_000
-TEXTS_PER_CALL = 2048
+# Latin, Greek and Cyrillic, whose letters no Unicode normal form joins with each other.
+PLAIN_SCRIPTS = range(0x530)
 
 
 class Encoded(NamedTuple):
@@ -97,22 +101,52 @@ class DocumentEncoder:
         tokenizer.no_padding()
         tokenizer.no_truncation()
 
-        def encode_each(texts: list[str]) -> Iterator[bytes]:
-            for start in range(0, len(texts), TEXTS_PER_CALL):
-                found = tokenizer.encode_batch_fast(texts[start : start + TEXTS_PER_CALL], add_special_tokens=False)
-                yield from (pack_ids(encoding.ids) for encoding in found)
+        def encode(text: str) -> bytes:
+            return pack_ids(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
 
         def text_by_text(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-            data, bounds = flat_bytes(pa.array(encode_each(strings(texts)), pa.binary()))
+            data, bounds = flat_bytes(pa.array(map(encode, strings(texts)), pa.binary()))
             return data.view(ID_TYPE), bounds // ID_TYPE.itemsize
 
         # Words can be encoded apart only if the tokenizer splits at white space and drops it.
         probe = " Of the\tend.\n\nIt's  1 2\x0b-\x0c-\r\né "
-        if b"".join(encode_each([probe])) != b"".join(encode_each(probe.split())):
+        if encode(probe) != b"".join(map(encode, probe.split())):
             return text_by_text
-        memo = WordMemo(lambda words: zip(words, encode_each(words)))
+        encode_word = _with_shortcut(tokenizer, encode)
+        memo = WordMemo(lambda words: zip(words, map(encode_word, words)))
         return lambda texts: memo.encode(*split_words(texts))
 
 
+def _with_shortcut(tokenizer: Tokenizer, encode: Callable[[str], bytes]) -> Callable[[str], bytes]:
+    """`encode` for one word, at a third of the cost where it is plain letters up to its end or a punctuation mark.
+
+    Most of the library's time goes into normalizing and splitting, which do the same to such letters wherever they
+    stand. So the tokenizer is asked once how it spells each letter and at which marks it splits, and the run of
+    letters goes straight to its model.
+    """
+    if not tokenizer.normalizer or not tokenizer.pre_tokenizer:
+        return encode
+
+    def parts(text: str) -> list[str]:
+        return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(text))]
+
+    openers = {added.content[:1] for added in tokenizer.get_added_tokens_decoder().values()}
+    alone = {letter: "".join(parts(letter)) for letter in map(chr, PLAIN_SCRIPTS) if letter.isalpha()}
+    spellings = {letter: own for letter, own in alone.items() if parts(f"{letter}a{letter}") == [f"{own}a{own}"]}
+    marks = [mark for mark in string.punctuation if parts(f"a{mark}a") == ["a", *parts(f"{mark}a")]]
+    if not spellings or not marks or any(map(str.isalpha, openers)):
+        return encode
+    plain = re.compile(f"([{''.join(spellings)}]+)((?:[{re.escape(''.join(marks))}].*)?)", re.DOTALL).fullmatch
+    table, tokenize = str.maketrans(spellings), tokenizer.model.tokenize
+    encode_letters = lru_cache(REMEMBERED_WORDS // 4)(lambda run: pack_ids([token.id for token in tokenize(run)]))
+    encode_rest = lru_cache(REMEMBERED_WORDS // 100)(encode)
+
+    def encode_word(word: str) -> bytes:
+        found = plain(word)
+        return encode_letters(found[1].translate(table)) + encode_rest(found[2]) if found else encode(word)
+
+    return encode_word
+
+
 def _gather(doc_ids: list[int], parts: list[np.ndarray]) -> Encoded:
     return Encoded(np.array(doc_ids, np.int64), np.concatenate(parts), bounds_of([len(part) for part in parts]))

@@ -1,4 +1,5 @@
 import io
+import random
 import zlib
 from itertools import accumulate
 
@@ -56,6 +57,9 @@ def test_a_file_is_compressed_and_notices_damage():
 def test_encoding_by_word_equals_encoding_whole_texts(name, monkeypatch):
     monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 10)
     texts = [text or "" for text in ODD_TEXTS] + [prose(seed, 300) for seed in range(5)]
+    chance, characters = random.Random(0), [*map(chr, range(0x600)), "ᄀ", "ᅡ", "<|endoftext|>", "'s", "'ll"]
+    texts.append(" ".join(f"{c} Ab{c} {c}b. a{c}b" for c in characters))
+    texts.append("".join(chance.choices([*characters, *" .,'<=aeΣ" * 150], k=200_000)))
     batches = [pa.record_batch({"doc_id": [number], "text": [text]}) for number, text in enumerate(texts)]
     groups = DocumentEncoder(tokenizer_file(name), END_ID).in_groups(iter(batches), 500)
     found = [part.tolist() for group in groups for part in np.split(group.ids, group.bounds[1:-1])]
