@@ -134,6 +134,14 @@ def _least_overlap(numerator: int, denominator: int) -> Column:
     return F.expr(f"({numerator} * size + {denominator - 1}) div {denominator}")
 
 
+def _join_postings(postings: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Join to a table with a row per shingle, which is a sizeable part of the corpus and so is never broadcast.
+
+    The checkpoint makes both sides come straight from a shuffle, so adaptive execution can split common shingles.
+    """
+    return postings.join(materialize(table).hint("merge"), key)
+
+
 def _distinct_sets(rows: DataFrame) -> Measured:
     """The non-empty sets: `set_id`, `fingerprint`, `size`, `n_copies`, and the `first` row that has the set."""
     sets = rows.where("size > 0").groupBy("fingerprint", "size")
@@ -168,8 +176,7 @@ def _order_tokens(texts: DataFrame, hopeful: Measured, width: int, percent: int)
 
     level = F.floor(F.log2("count"))
     shared = postings.groupBy("shingle").count().where("count > 1").select("shingle", level.alias("level"))
-    # Both sides come straight from a shuffle, so adaptive execution splits the partitions of common shingles.
-    ranked = postings.join(broadcast_if_small(shared), "shingle")
+    ranked = _join_postings(postings, shared, "shingle")
     token = F.shiftleft("level", HASH_BITS) + F.col("shingle")
     # Similar sets mostly agree on their least hash. Where they do not, a probe has to visit one more trie.
     ordered = ranked.groupBy("set_id").agg(
@@ -198,7 +205,7 @@ def _route(sets: DataFrame, percent: int, trie_tokens: int) -> DataFrame:
     indexed = members.select("trie", "size", prefix(_least_overlap(2 * percent, 100 + percent)).alias("token"))
     entries = indexed.groupBy("token", "trie").agg(F.min("size").alias("least"), F.max("size").alias("most"))
     probing = sets.select("set_id", "size", "weight", prefix(_least_overlap(percent, 100)).alias("token"))
-    met = probing.join(broadcast_if_small(entries), "token").where(f"least <= size and 100 * most >= {percent} * size")
+    met = _join_postings(probing, entries, "token").where(f"least <= size and 100 * most >= {percent} * size")
     visits = materialize(met.select("set_id", "trie", "weight").distinct())
 
     turns = measure(visits.groupBy("trie").agg(n_parts.alias("n_turns")))
