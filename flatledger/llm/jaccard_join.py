@@ -88,14 +88,15 @@ class JaccardJoin:
         documents, key = self._documents, unused_name(self._documents, "_row")
         linked = self._labelled_rows().where(F.col("leader").isNotNull()).groupBy("row", "leader").count()
         leads = F.col("row") == F.col("leader")
-        affected = measure(linked.where(~leads | (F.col("count") > 1)).select("row", leads).toDF(key, "stays"))
+        listed = linked.where(~leads | (F.col("count") > 1)).select("row", leads).toDF(key, "stays")
+        affected = measure(listed, n_repeated_leaders=F.count_if("stays"))
         keyed = documents.withColumn(key, _row())
-        kept = keyed.join(broadcast_if_small(affected), key, "anti")
-        repeated_leaders = measure(affected.rows.where("stays"))
-        if repeated_leaders.n_rows:
-            twins = keyed.join(broadcast_if_small(repeated_leaders), key, "semi")
-            kept = kept.union(first_per_key(twins, [key], [F.struct(*columns_of(documents)).cast("string")]))
-        return kept.drop(key)
+        kept = keyed.join(broadcast_if_small(affected), key, "anti").drop(key)
+        if not affected.metrics["n_repeated_leaders"]:
+            return kept
+        twins = keyed.join(broadcast_if_small(affected.narrowed(affected.rows.where("stays"))), key, "semi")
+        packed = twins.select(key, F.struct(*columns_of(documents))).toDF("row", "whole")
+        return kept.union(first_per_key(packed, ["row"], [F.col("whole").cast("string")]).select("whole.*"))
 
     def _labelled_rows(self) -> DataFrame:
         """Each `row` with its `size`; if linked also `n_links`, its set's `first` row and its group's `leader`."""

@@ -87,8 +87,9 @@ def test_one_of_each_group_stays_without_any_broadcast(spark, split_everything):
     rows = tangle()
     leaders = {component_id for _, _, component_id, *_ in by_hand(rows, 5, 80)[0]}
     repeats = [row for row in rows[:80] if row[0] in leaders]
-    table = documents(spark, [*rows, *repeats, (None, rows[0][1])]).selectExpr("*", "1 as _row", "2 as stays")
-    expected = [(*row, 1, 2) for row in [*rows, (None, rows[0][1])] if row[0] in {*leaders, None}]
+    table = documents(spark, [*rows, *repeats, (None, rows[0][1])])
+    table = table.selectExpr("*", "1 as _row", "2 as stays", "3 as _rank")
+    expected = [(*row, 1, 2, 3) for row in [*rows, (None, rows[0][1])] if row[0] in {*leaders, None}]
     kept = JaccardJoin(table).one_of_each_group()
     assert kept.columns == table.columns and Counter(kept.collect()) == Counter(expected)
 
