@@ -1,8 +1,8 @@
 """A quality classifier: kernel ridge regression on text statistics, calibrated into a probability.
 
 Random Fourier features stand in for the Gaussian kernel (Rahimi and Recht, "Random Features for Large-Scale Kernel
-Machines", 2007). Each partition sums its part of the normal equations, so all labelled rows are used while the
-driver sees only matrices of a fixed size. The sums are kept by fold, which gives out-of-fold scores for the isotonic
+Machines", 2007). Each partition sums its part of the normal equations, so all labelled rows are used while only
+matrices of a fixed size are collected. The sums are kept by fold, which gives out-of-fold scores for the isotonic
 calibration without a second fit.
 """
 

@@ -6,13 +6,12 @@ Where an operator's output is bulky, the job returns digests of it, by which two
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatledger.llm.columns import whole_text
 from flatledger.llm.jaccard_join import JaccardJoin
 from flatledger.llm.line_frequency import apply_line_rules
 from flatledger.llm.packing import pack_documents
 from flatledger.llm.quality_classifier import QualityModel, fit_quality_model, score_quality
 from flatledger.llm.secret_scan import BASE_RULES, find_secrets
-from flatledger.llm.sentence_pieces import decode_pieces, encode_pieces
+from flatledger.llm.sentence_pieces import encode_pieces
 from flatledger.llm.token_shards import write_token_shards
 from flatledger.llm.tokens import DocumentEncoder, tokenizer_file
 from flatledger.llm.top_k import quantize, top_inner_products
@@ -71,10 +70,8 @@ def line_rule_verdicts(spark: SparkSession, source: str) -> DataFrame:
 
 def sentence_piece_ids(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
     """Each document's SentencePiece `ids`, and whether decoding them gives its text back."""
-    model = tokenizer_file(PIECE_MODEL, tokenizers)
-    decoded = decode_pieces(encode_pieces(read_corpus_table(spark, source, "documents"), model), model)
-    round_trip = (F.col("decoded") == whole_text()).alias("round_trip")
-    return decoded.select("doc_id", F.size("ids").cast("bigint").alias("n_pieces"), round_trip, "ids")
+    encoded = encode_pieces(read_corpus_table(spark, source, "documents"), tokenizer_file(PIECE_MODEL, tokenizers))
+    return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_pieces"), "round_trip", "ids")
 
 
 def shard_tokens(

@@ -37,23 +37,25 @@ TRIE_BYTES = 8 * 1024 * 1024
 
 
 def encode_pieces(documents: DataFrame, model_path: str) -> DataFrame:
-    """`documents` (text) with the `ids` of each whole text, without start or end ids.
+    """`documents` (text) with the `ids` of each whole text, and whether they decode to that text (`round_trip`).
 
-    A null or empty text has no ids. Rows are encoded on their own, so ids and repeats make no difference. The
-    model must be a unigram or BPE model without user-defined symbols.
+    No start or end id is added, so a null or empty text has no ids. Rows are encoded on their own, so repeats make
+    no difference. The model must be a unigram or BPE model without user-defined symbols.
     """
     definition = Path(model_path).read_bytes()
 
     def encode(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
         processor = SentencePieceProcessor(model_proto=definition)
-        segmenter = Segmenter(processor)
+        segmenter, decoder = Segmenter(processor), Decoder(processor)
         memo = WordMemo(segmenter.segment)
         for texts in chunks:
-            marked = [processor.normalize(text).replace(SPACE_MARK, " ") for text in strings(texts)]
-            ids, bounds = memo.encode(*segmenter.split(pa.array(marked, pa.string())))
-            yield pa.StructArray.from_arrays([list_rows(ids.view("<i4"), bounds)], ["ids"])
+            marked = (processor.normalize(text.as_py()).replace(SPACE_MARK, " ") for text in texts)
+            ids, bounds = memo.encode(*segmenter.split(pa.array(marked, pa.string(), size=len(texts))))
+            encoded = list_rows(ids.view("<i4"), bounds)
+            round_trip = pc.equal(pa.concat_arrays(list(decoder.decode(encoded))), texts)
+            yield pa.StructArray.from_arrays([encoded, round_trip], ["ids", "round_trip"])
 
-    return with_fields(documents, map_texts(encode, "ids array<int>", TRIE_BYTES))
+    return with_fields(documents, map_texts(encode, "ids array<int>, round_trip boolean", TRIE_BYTES))
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -63,22 +65,33 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     text, and control ids give nothing. An id that is null or not in the model reads as the unknown piece, and bytes
     that are not UTF-8 as U+FFFD.
     """
-    processor = SentencePieceProcessor(model_proto=Path(model_path).read_bytes())
-    surfaces = pa.array([_surface(processor, piece_id) for piece_id in range(len(processor))], pa.binary())
-    unknown = processor.unk_id()
-    added_space = " " if processor.normalize("a").startswith(SPACE_MARK) else ""
+    decoder = Decoder(SentencePieceProcessor(model_proto=Path(model_path).read_bytes()))
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            sizes = pc.list_value_length(batch).fill_null(0).to_numpy()
-            for rows in stretches(sizes, CHUNK_BYTES // 4):
-                ids = batch[rows].flatten().fill_null(unknown).to_numpy()
-                data, bounds = flat_bytes(surfaces.take(np.where((ids >= 0) & (ids < len(surfaces)), ids, unknown)))
-                joined = strings(binary_rows(data, bounds[bounds_of(sizes[rows])]))
-                texts = [text.decode("utf-8", "replace").removeprefix(added_space) for text in joined]
-                yield pa.StructArray.from_arrays([pa.array(texts, pa.string())], ["decoded"])
-
-    return with_fields(encoded, F.arrow_udf(decode, "decoded string")("ids"))
+            yield from decoder.decode(batch)
+
+    return with_fields(encoded, F.struct(F.arrow_udf(decode, "string")("ids").alias("decoded")))
+
+
+class Decoder:
+    """The bytes that each id of a model stands for."""
+
+    def __init__(self, processor: SentencePieceProcessor):
+        self._surfaces = pa.array([_surface(processor, piece_id) for piece_id in range(len(processor))], pa.binary())
+        self._unknown = processor.unk_id()
+        self._added_space = " " if processor.normalize("a").startswith(SPACE_MARK) else ""
+
+    def decode(self, lists: pa.Array) -> Iterator[pa.Array]:
+        """The texts of lists of ids, chunk by chunk."""
+        sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
+        for rows in stretches(sizes, CHUNK_BYTES // 4):
+            ids = lists[rows].flatten().fill_null(self._unknown).to_numpy()
+            known = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown)
+            data, bounds = flat_bytes(self._surfaces.take(known))
+            joined = strings(binary_rows(data, bounds[bounds_of(sizes[rows])]))
+            texts = [text.decode("utf-8", "replace").removeprefix(self._added_space) for text in joined]
+            yield pa.array(texts, pa.string())
 
 
 class Segmenter:

@@ -51,6 +51,7 @@ def test_odd_rows_equal_the_library_and_come_back(spark, library):
     found = decode_pieces(encode_pieces(table, path), path).collect()
     assert [row.ids for row in found] == [library.encode(text or "") for text in texts]
     assert [row.decoded for row in found] == [(text or "").replace("▁", " ") for text in texts]
+    assert [row.round_trip for row in found] == ["▁" not in (text or "") for text in texts]
     assert decode_pieces(encode_pieces(table.limit(0), path), path).collect() == []
 
 
