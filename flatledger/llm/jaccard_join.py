@@ -13,8 +13,10 @@ Pairs are never shuffled on the way to the groups: a task reports link counts an
 compared by 57-bit hashes and whole sets by 128-bit hashes, so results are exact up to their collisions.
 """
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, islice
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +40,7 @@ SCREEN_MARGIN = 1.5
 TRIE_TOKENS = 2**20
 SET_TOKENS = 2**10
 
+Outcome = TypeVar("Outcome")
 Report = Callable[[list[OrderedSet], list[OrderedSet], int], Iterable[tuple[int, ...]]]
 
 
@@ -56,8 +59,9 @@ class JaccardJoin:
         texts = documents.where(F.col("doc_id").isNotNull()).select(_row().alias("row"), whole_text().alias("text"))
         self._rows = materialize(with_fields(texts, set_summary(width)).drop("text"))
         self._sets = _distinct_sets(self._rows)
-        hopeful = _screen(texts, self._sets, width, percent)
-        self._tiles = _route(materialize(_order_tokens(texts, hopeful, width, percent)), percent, trie_tokens)
+        hopeful = self._phase(_screen, texts, self._sets, width, percent)
+        ordered = self._phase(_order_tokens, texts, hopeful, width, percent)
+        self._tiles = self._phase(_route, ordered, percent, trie_tokens)
 
     def groups(self) -> DataFrame:
         """Per document: `doc_id`, `n_shingles`, `component_id`, `n_links` and `representative_id`.
@@ -100,8 +104,9 @@ class JaccardJoin:
 
     def _labelled_rows(self) -> DataFrame:
         """Each `row` with its `size`; if linked also `n_links`, its set's `first` row and its group's `leader`."""
-        forest = materialize(self._walk_tiles(_span_forest, ["set_id", "root", "n_links"]))
-        components = connected_components(forest.select("set_id", "root").toDF("a", "b")).toDF("set_id", "component")
+        forest = self._phase(materialize, self._walk_tiles(_span_forest, ["set_id", "root", "n_links"]))
+        edges = forest.select("set_id", "root").toDF("a", "b")
+        components = self._phase(connected_components, edges).toDF("set_id", "component")
         links = forest.drop("root").unionByName(components, allowMissingColumns=True).groupBy("set_id")
         linked = links.agg(F.sum("n_links").alias("n_links"), F.max("component").alias("component"))
         sets = self._sets.rows.join(broadcast_if_small(linked), "set_id", "left").select(
@@ -113,7 +118,17 @@ class JaccardJoin:
         sets = sets.where("n_links > 0")
         leaders = sets.groupBy("component").agg(F.min("first").alias("leader"))
         led = join_lookup(sets, leaders, ["component"], ["fingerprint"]).drop("component")
-        return join_lookup(self._rows, led, ["fingerprint"], ["row"], "left")
+        return join_lookup(self._rows, self._phase(measure, led), ["fingerprint"], ["row"], "left")
+
+    def _phase(self, run: Callable[..., Outcome], *arguments) -> Outcome:
+        """Run steps that end in a checkpoint, and let Spark release their shuffle files and broadcasts.
+
+        Its cleaner does that only after the JVM's next full collection, which by default may be half an hour away.
+        """
+        outcome = run(*arguments)
+        gc.collect()
+        self._documents.sparkSession.sparkContext._jvm.System.gc()
+        return outcome
 
     def _walk_tiles(self, report: Report, columns: list[str]) -> DataFrame:
         percent = self._percent
@@ -160,7 +175,7 @@ def _screen(texts: DataFrame, sets: Measured, width: int, percent: int) -> Measu
     # Short hashes shuffle less. A collision makes a shingle seem shared, which only lets a set through.
     bits = min(HASH_BITS, int(share * (sets.metrics["n_shingles"] or 0)).bit_length() + 6)
     sampled = with_fields(texts, F.struct(set_members(width, bits, share).alias("shingles"))).drop("text")
-    once_per_set = sampled.join(broadcast_if_small(named.select("row", "set_id")), "row")
+    once_per_set = sampled.join(broadcast_if_small(sets.narrowed(named.select("row", "set_id"))), "row")
     postings = once_per_set.select("set_id", F.explode("shingles").alias("shingle"))
     holders = postings.groupBy("shingle").agg(F.min("set_id").alias("set_id"), F.count("*").alias("n"))
     own = holders.where("n = 1").groupBy("set_id").agg(F.count("*").alias("n_own"))
@@ -184,7 +199,7 @@ def _order_tokens(texts: DataFrame, hopeful: Measured, width: int, percent: int)
         F.sort_array(F.collect_list(token)).alias("tokens"), F.min("shingle").alias("home")
     )
     sets = ordered.join(broadcast_if_small(hopeful), "set_id").drop("row")
-    return sets.where(F.size("tokens") >= _least_overlap(percent, 100))
+    return materialize(sets.where(F.size("tokens") >= _least_overlap(percent, 100)))
 
 
 def _route(sets: DataFrame, percent: int, trie_tokens: int) -> DataFrame:
