@@ -5,6 +5,8 @@ shrinks any graph by a constant factor, so the number of passes grows with the l
 component (Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Local Contractions", 2018).
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,16 +14,17 @@ from flatledger.operators.skew import join_lookup
 from flatledger.scratch import Measured, measure
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, keep: Callable[[DataFrame], Measured] = measure) -> DataFrame:
     """Label the nodes of the undirected `edges` (a, b): `node`, and as `component` one of its members.
 
     Nodes may be of any comparable type, structs included. One that is only linked to itself is left out.
+    `keep` stores the outcome of each pass.
     """
     merges = []
     remaining = measure(edges.where("a != b").select("a", "b"))
     while remaining.n_rows:
         merges.append(measure(_choose_neighbours(remaining.rows, seed=len(merges))))
-        remaining = measure(_merge_nodes(remaining.rows, merges[-1]))
+        remaining = keep(_merge_nodes(remaining.rows, merges[-1]))
 
     if not merges:
         return remaining.rows.toDF("node", "component")
@@ -30,7 +33,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for merge in reversed(merges):
         members = merge.rows.toDF("member", "node")
         followed = join_lookup(members, labels, ["node"], ["member"], "left")
-        labels = measure(followed.select("member", F.coalesce("component", "node")).toDF("node", "component"))
+        labels = keep(followed.select("member", F.coalesce("component", "node")).toDF("node", "component"))
     return labels.rows
 
 
