@@ -1,6 +1,8 @@
+from struct import pack, unpack
+
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
@@ -20,21 +22,40 @@ def library() -> SentencePieceProcessor:
     return SentencePieceProcessor(model_file=tokenizer_file(PIECE_MODEL))
 
 
-@pytest.fixture(scope="module", params=[b"", AS_UNIGRAM], ids=["bpe", "unigram"])
+def as_unigram(library: SentencePieceProcessor) -> SentencePieceProcessor:
+    """The vocabulary as a unigram model. Its spaces score -1e9, which would swamp the library's 32-bit sums."""
+    tamed = library.serialized_model_proto().replace(pack("<f", -1e9), pack("<f", -40_000))
+    return SentencePieceProcessor(model_proto=tamed + AS_UNIGRAM)
+
+
+@pytest.fixture(scope="module", params=["bpe", "unigram"])
 def model(request, library) -> tuple[SentencePieceProcessor, Segmenter]:
-    processor = SentencePieceProcessor(model_proto=library.serialized_model_proto() + request.param)
+    processor = as_unigram(library) if request.param == "unigram" else library
     return processor, Segmenter(processor)
 
 
 @settings(deadline=None)
 @given(words)
+@example(["arten"])
 def test_search_equals_the_library(model, words):
     processor, segmenter = model
-    # After a letter the lone space mark is not needed, whose huge score the library's 32-bit sums cannot hold.
-    expected = {f" a{word}": pack_ids(processor.encode(f"a{word}")) for word in words}
+    expected = {f" {word}": pack_ids(processor.encode(word)) for word in words}
     assert dict(segmenter.segment(list(expected))) == expected
 
 
+def test_a_unigram_path_is_the_best_of_all_segmentations(library):
+    processor = SentencePieceProcessor(model_proto=library.serialized_model_proto() + AS_UNIGRAM)
+
+    def totals(word: str) -> list[float]:
+        heads = [(processor.piece_to_id(word[:end]), word[end:]) for end in range(1, len(word) + 1)]
+        known = [(processor.get_score(head), rest) for head, rest in heads if head != processor.unk_id()]
+        return [score + total for score, rest in known for total in totals(rest)] if word else [0.0]
+
+    for word, packed in Segmenter(processor).segment([f" {word}" for word in ["arten", *prose(0, 200).split()]]):
+        ids = unpack(f"<{len(packed) // 4}I", packed)
+        assert sum(map(processor.get_score, ids)) == max(totals(word.replace(" ", "▁")))
+
+
 def test_a_shared_prefix_is_scored_once(library):
     segmenter, nodes = Segmenter(library), []
     step = segmenter._best_step
