@@ -4,11 +4,15 @@ An `assistant` turn holds its calls as `<tool_call>{"id", "name", "arguments"}</
 results as `<tool_response>{"id", "content"}</tool_response>`. A call depends on the ids in its optional list
 `depends_on`, and on those that its arguments mention anywhere as `{"$ref": id}`.
 
-Python sees one turn at a time. Whatever spans turns is a join or a ranking that splits hot conversations and ids.
+A conversation of ordinary size is shuffled once, and its task joins calls and results in a hash table. One that
+measures larger is never gathered: the same joins and rankings then run across tasks, with hot ids split. Both ways
+give the same rows.
 """
 
-from collections import defaultdict
+from collections import defaultdict, deque
 from collections.abc import Callable, Iterator
+from itertools import chain
+from operator import itemgetter
 from typing import Any
 
 import pyarrow as pa
@@ -20,21 +24,27 @@ from pyspark.sql.types import DataType
 from flatledger.llm.columns import whole_text
 from flatledger.llm.json_values import canonical, check_schema, parse, violations
 from flatledger.operators.skew import join_lookup, number_rows
-from flatledger.scratch import materialize
+from flatledger.scratch import materialize, measure
 
 # A block that is never closed runs to the end of its turn.
 CALL_BLOCK = r"(?s)<tool_call>(.*?)(?:</tool_call>|\z)"
 RESULT_BLOCK = r"(?s)<tool_response>(.*?)(?:</tool_response>|\z)"
 ROLES = ["system", "user", "assistant", "tool"]
 
+# The most that a conversation may weigh to be gathered, and what a turn weighs besides its text.
+GATHERED_BYTES = 1024 * 1024
+TURN_BYTES = 128
+MESSAGES_PER_PART = 1000
+
 _CALLS = (
     "array<struct<slot int, wave int, call_id string, tool string, body string, needs array<string>, "
     "problems array<string>>>"
 )
 _RESULTS = "array<struct<slot int, call_id string, body string, problems array<string>>>"
+_ORDER = ["place", "wave", "kind", "slot"]
 
 
-def link_tool_calls(turns: DataFrame, schemas: dict[str, dict]) -> DataFrame:
+def link_tool_calls(turns: DataFrame, schemas: dict[str, dict], gathered_bytes: int = GATHERED_BYTES) -> DataFrame:
     """The messages of `turns` (conv_id, turn, role, text) in causal order. `schemas` gives each tool's arguments.
 
     One row per message: `conv_id`, `position` from 1, `turn`, `kind` (text, call or result), `call_id`, `tool`,
@@ -50,42 +60,64 @@ def link_tool_calls(turns: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     the row; those without a number come last. Rows without conv_id form one conversation. A null text is empty, a
     null role stays null, and other columns are ignored.
     """
-    for schema in schemas.values():
-        check_schema(schema)
-    role, text = F.col("role"), F.col("text")
-    rows = turns.select("conv_id", "turn", F.make_valid_utf8(role).alias("role"), whole_text().alias("text"))
-    order = [F.isnull("turn"), F.col("turn"), F.array_position(F.lit(ROLES), role), F.xxhash64(role, text)]
-    # Inside a struct, a null id joins like any other.
-    rows = rows.select(F.struct("conv_id").alias("chat"), F.struct(*order).alias("place"), role, text)
+    gathered, spread = _link(turns, schemas, gathered_bytes)
+    messages = gathered.select("conv_id", F.inline("messages"))
+    return messages if spread is None else messages.unionByName(spread)
 
-    read_calls = _per_row(lambda blocks: parse_calls(blocks, schemas), _CALLS)
-    calls = _check_dependencies(materialize(_blocks(rows, "assistant", CALL_BLOCK, read_calls)))
-    results = _blocks(rows, "tool", RESULT_BLOCK, _per_row(parse_results, _RESULTS))
-    messages = _texts(rows).unionByName(_pair_up(calls, results), allowMissingColumns=True)
 
-    ordered = number_rows(messages, ["chat"], ["place", "wave", "kind", "slot"], "position")
-    as_json = _per_row(_message_json, "string")(F.struct("kind", "role", "call_id", "tool", "body"))
-    return ordered.select(
-        "chat.conv_id", "position", "place.turn", "kind", "call_id", "tool", "problems", as_json.alias("json")
-    )
-
-
-def serialize_conversations(messages: DataFrame, messages_per_part: int = 1000) -> DataFrame:
+def serialize_conversations(messages: DataFrame, messages_per_part: int = MESSAGES_PER_PART) -> DataFrame:
     """One canonical `json` document per conversation; a long one continues in further `part`s, counted from 1.
 
     Also gives `n_messages`, `n_calls`, `n_answered`, and the distinct kinds of `problems` in the part.
     """
     part = F.expr(f"(position - 1) div {messages_per_part} + 1").alias("part")
-    is_call = F.col("kind") == "call"
-    in_order = F.sort_array(F.collect_list(F.struct("position", "json")))["json"]
-    kinds = F.transform(F.flatten(F.collect_set("problems")), lambda problem: F.substring_index(problem, " ", 1))
-    return messages.groupBy("conv_id", part).agg(
-        F.count("*").alias("n_messages"),
-        F.count_if(is_call).alias("n_calls"),
-        F.count_if(is_call & ~F.array_contains("problems", "unanswered_call")).alias("n_answered"),
-        F.sort_array(F.array_distinct(kinds)).alias("problems"),
-        F.concat(F.lit('{"messages":['), F.array_join(in_order, ","), F.lit("]}")).alias("json"),
-    )
+    in_order = F.sort_array(F.collect_list(F.struct("position", "kind", "problems", "json")))
+    return _serialize_parts(messages.groupBy("conv_id", part).agg(in_order.alias("messages")))
+
+
+def format_conversations(
+    turns: DataFrame,
+    schemas: dict[str, dict],
+    messages_per_part: int = MESSAGES_PER_PART,
+    gathered_bytes: int = GATHERED_BYTES,
+) -> DataFrame:
+    """`link_tool_calls` followed by `serialize_conversations`, without a shuffle between them."""
+    gathered, spread = _link(turns, schemas, gathered_bytes)
+    numbers = F.sequence(F.lit(1).cast("bigint"), F.ceil(F.size("messages") / messages_per_part))
+    own = F.slice("messages", ((F.col("part") - 1) * messages_per_part + 1).cast("int"), messages_per_part)
+    parts = _serialize_parts(gathered.withColumn("part", F.explode(numbers)).withColumn("messages", own))
+    return parts if spread is None else parts.unionByName(serialize_conversations(spread, messages_per_part))
+
+
+def link_conversation(turns: list[dict], schemas: dict[str, dict]) -> list[dict]:
+    """The messages of one conversation, whose distinct turns (turn, role, body, blocks) are given in order."""
+    texts, calls, results, waiting = [], [], [], defaultdict(deque)
+    for place, turn in enumerate(turns):
+        usual = {"place": place, "turn": turn["turn"], "role": turn["role"], "wave": 0, "call_id": None, "tool": None}
+        if turn["body"] is not None:
+            texts.append({**usual, "kind": "text", "wave": -1, "slot": 0, "body": turn["body"], "problems": []})
+        if turn["role"] == "tool":
+            results += [{**usual, **result, "kind": "result"} for result in parse_results(turn["blocks"])]
+        elif turn["role"] == "assistant":
+            calls += [{**usual, **call, "kind": "call"} for call in parse_calls(turn["blocks"], schemas)]
+
+    for call in calls:
+        if any(needed not in waiting for needed in call["needs"]):
+            call["problems"].append("unresolved_dependency")
+        waiting[call["call_id"]].append(call)
+    for result in results:
+        if result["call_id"] is not None and waiting[result["call_id"]]:
+            call = waiting[result["call_id"]].popleft()
+            result.update({key: call[key] for key in ("place", "turn", "wave", "slot", "tool")})
+        else:
+            result["problems"].append("orphan_result")
+    for call in chain.from_iterable(waiting.values()):
+        call["problems"].append("unanswered_call")
+
+    messages = sorted([*texts, *calls, *results], key=itemgetter(*_ORDER))
+    for position, message in enumerate(messages, start=1):
+        message.update(position=position, json=_message_json(message))
+    return messages
 
 
 def parse_calls(blocks: list[str], schemas: dict[str, dict]) -> list[dict]:
@@ -127,21 +159,78 @@ def parse_results(blocks: list[str]) -> list[dict]:
     return results
 
 
-def _texts(rows: DataFrame) -> DataFrame:
-    """What turns say besides their blocks. A turn that consists of blocks says nothing."""
+def _link(turns: DataFrame, schemas: dict[str, dict], gathered_bytes: int) -> tuple[DataFrame, DataFrame | None]:
+    """The ordinary conversations with their list of `messages`, and the messages of larger ones if there are any."""
+    for schema in schemas.values():
+        check_schema(schema)
     role, text = F.col("role"), F.col("text")
-    blocks = F.when(role == "assistant", F.regexp_replace(text, CALL_BLOCK, ""))
-    rest = blocks.when(role == "tool", F.regexp_replace(text, RESULT_BLOCK, "")).otherwise(text)
-    body = F.when(rest == text, text).otherwise(F.nullif(F.btrim(rest, F.lit(" \t\r\n")), F.lit("")))
-    said = rows.select("chat", "place", role, body.alias("body")).dropna(subset="body").distinct()
-    return said.withColumns({"kind": F.lit("text"), "wave": F.lit(-1), "problems": F.array().cast("array<string>")})
+    rows = turns.select("conv_id", "turn", F.make_valid_utf8(role).alias("role"), whole_text().alias("text"))
+    order = [F.isnull("turn"), F.col("turn"), F.array_position(F.lit(ROLES), role), F.xxhash64(role, text)]
+    # Inside a struct, a null id joins like any other.
+    rows = rows.select(F.struct("conv_id").alias("chat"), F.struct(*order).alias("place"), role, text)
+
+    weights = rows.groupBy("chat").agg(F.sum(F.octet_length(text).cast("bigint") + TURN_BYTES).alias("weight"))
+    large = measure(weights.where(F.col("weight") > gathered_bytes).select("chat"))
+    if not large.n_rows:
+        return _link_within_tasks(_cut_out_blocks(rows), schemas), None
+    ordinary, rest = (_cut_out_blocks(join_lookup(rows, large, ["chat"], ["place"], how)) for how in ("anti", "semi"))
+    return _link_within_tasks(ordinary, schemas), _link_across_tasks(rest, schemas)
+
+
+def _cut_out_blocks(rows: DataFrame) -> DataFrame:
+    """Each turn's `blocks`, and as `body` what it says besides. That is null if it consists of blocks."""
+    role, text = F.col("role"), F.col("text")
+
+    def by_role(apply: Callable[[str], Column]) -> Column:
+        return F.when(role == "assistant", apply(CALL_BLOCK)).when(role == "tool", apply(RESULT_BLOCK))
+
+    found = rows.withColumn("blocks", by_role(lambda block: F.regexp_extract_all(text, F.lit(block), 1)))
+    rest = F.btrim(by_role(lambda block: F.regexp_replace(text, block, "")), F.lit(" \t\r\n"))
+    body = F.when(F.array_size("blocks") > 0, F.nullif(F.col("rest"), F.lit(""))).otherwise(text)
+    return found.withColumn("rest", rest).select("chat", "place", role, body.alias("body"), "blocks")
+
+
+def _link_within_tasks(rows: DataFrame, schemas: dict[str, dict]) -> DataFrame:
+    [(_, turn_type)] = rows.select("place.turn").dtypes
+    fields = f"position bigint, turn {turn_type}, kind string, call_id string, tool string, problems array<string>"
+    link = _per_row(lambda turns: link_conversation(turns, schemas), f"array<struct<{fields}, json string>>")
+    turn = F.struct("place.turn", "role", "body", "blocks").alias("content")
+    gathered = rows.groupBy("chat").agg(F.sort_array(F.collect_set(F.struct("place", turn))).alias("turns"))
+    return gathered.select("chat.conv_id", link(F.col("turns.content")).alias("messages"))
+
+
+def _link_across_tasks(rows: DataFrame, schemas: dict[str, dict]) -> DataFrame:
+    read_calls = _per_row(lambda blocks: parse_calls(blocks, schemas), _CALLS)
+    calls = _check_dependencies(materialize(_blocks(rows, "assistant", read_calls)))
+    results = _blocks(rows, "tool", _per_row(parse_results, _RESULTS))
+    said = rows.drop("blocks").dropna(subset="body").distinct()
+    texts = said.withColumns({"kind": F.lit("text"), "wave": F.lit(-1), "problems": F.array().cast("array<string>")})
+    messages = texts.unionByName(_pair_up(calls, results), allowMissingColumns=True)
+
+    as_json = _per_row(_message_json, "string")(F.struct("kind", "role", "call_id", "tool", "body"))
+    return number_rows(messages, ["chat"], _ORDER, "position").select(
+        "chat.conv_id", "position", "place.turn", "kind", "call_id", "tool", "problems", as_json.alias("json")
+    )
+
+
+def _serialize_parts(parts: DataFrame) -> DataFrame:
+    calls = F.filter("messages", lambda message: message["kind"] == "call")
+    answered = F.filter(calls, lambda call: ~F.array_contains(call["problems"], "unanswered_call"))
+    kinds = F.transform(F.flatten("messages.problems"), lambda problem: F.substring_index(problem, " ", 1))
+    counted = {"n_messages": F.col("messages"), "n_calls": calls, "n_answered": answered}
+    return parts.select(
+        "conv_id",
+        "part",
+        *(F.size(messages).cast("bigint").alias(name) for name, messages in counted.items()),
+        F.sort_array(F.array_distinct(kinds)).alias("problems"),
+        F.concat(F.lit('{"messages":['), F.array_join("messages.json", ","), F.lit("]}")).alias("json"),
+    )
 
 
-def _blocks(rows: DataFrame, role: str, pattern: str, read: Callable[[Column], Column]) -> DataFrame:
+def _blocks(rows: DataFrame, role: str, read: Callable[[Column], Column]) -> DataFrame:
     """One row per block of a role, with the number of that `use` of its id in the conversation."""
-    found = rows.where((F.col("role") == role) & F.col("text").rlike(pattern))
-    listed = found.select("chat", "place", F.regexp_extract_all("text", F.lit(pattern), 1).alias("blocks")).distinct()
-    parsed = listed.select("chat", "place", F.inline(read(F.col("blocks"))))
+    listed = rows.where((F.col("role") == role) & (F.array_size("blocks") > 0)).select("chat", "place", "blocks")
+    parsed = listed.distinct().select("chat", "place", F.inline(read(F.col("blocks"))))
     return number_rows(parsed, ["chat", "call_id"], ["place", "slot"], "use")
 
 

@@ -1,13 +1,14 @@
 """Every chat turn in this file is made up for the test."""
 
 import json
+import random
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from flatledger.llm.json_values import canonical, check_schema, parse, violations
-from flatledger.llm.tool_calls import link_tool_calls, parse_calls, serialize_conversations
+from flatledger.llm.tool_calls import format_conversations, link_tool_calls, parse_calls, serialize_conversations
 from tests.llm.corpus import prose
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
@@ -108,7 +109,7 @@ def test_order_links_and_problems(spark):
 def test_a_hot_conversation_with_a_hot_id_is_split_and_stays_whole(spark, split_everything):
     rows = [(1, n, role, text) for n in range(20) for role, text in [("tool", result(0, n)), ("assistant", call(0))]]
     rows += [(2, 0, "user", prose(0, 200_000))]
-    parts = sorted(serialize_conversations(link_tool_calls(spark.createDataFrame(rows, TURNS), SCHEMAS), 16).collect())
+    parts = sorted(format_conversations(spark.createDataFrame(rows, TURNS), SCHEMAS, 16, gathered_bytes=999).collect())
     assert [part[:6] for part in parts] == [
         (1, 1, 16, 8, 8, []),
         (1, 2, 16, 8, 8, []),
@@ -121,5 +122,38 @@ def test_a_hot_conversation_with_a_hot_id_is_split_and_stays_whole(spark, split_
     assert messages[-1]["content"] == rows[-1][3]
 
 
+def tangled_turns(seed: int) -> list[tuple]:
+    chance = random.Random(seed)
+    ids = ["a", "b", "c", "", 1, None]
+
+    def piece() -> str:
+        own, needed = chance.choice(ids), chance.sample(ids, chance.randint(0, 2))
+        asked = call(own, chance.choice(["add", "nope"]), arguments={"n": chance.randint(8, 10)}, depends_on=needed)
+        return chance.choice([asked, asked, result(own, chance.random()), result(own), ' "é\x1f ', "<tool_call>{"])
+
+    def turn() -> tuple:
+        role = chance.choice(["assistant", "assistant", "tool", "tool", "user", "other", None])
+        text = "".join(piece() for _ in range(chance.randint(0, 4)))
+        return chance.choice([None, *range(30)]), chance.choice([None, *range(6)]), role, text or None
+
+    turns = [turn() for _ in range(400)]
+    return turns + turns[:40]
+
+
+def test_gathered_and_spread_conversations_come_out_alike(spark):
+    table = spark.createDataFrame(tangled_turns(0), TURNS)
+    gathered, spread = (link_tool_calls(table, SCHEMAS, limit).sort("conv_id", "position") for limit in (10**6, 0))
+    assert gathered.dtypes == spread.dtypes and gathered.collect() == spread.collect()
+    mixed = format_conversations(table, SCHEMAS, 7, gathered_bytes=4000).sort("conv_id", "part")
+    assert mixed.collect() == serialize_conversations(gathered, 7).sort("conv_id", "part").collect()
+
+
+def test_ordinary_conversations_are_shuffled_and_parsed_once(spark, capsys):
+    format_conversations(spark.createDataFrame(tangled_turns(1), TURNS), SCHEMAS).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == plan.count("ArrowEvalPython") == 1
+
+
 def test_no_turns(spark):
+    assert format_conversations(spark.createDataFrame([], TURNS), SCHEMAS).collect() == []
     assert serialize_conversations(link_tool_calls(spark.createDataFrame([], TURNS), SCHEMAS)).collect() == []
