@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from flatledger.functions.markup import WHITE_SPACE
 
-# A carriage return is escaped too, because an HTML reader would turn it into a line feed.
-HTML_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "\r": "&#13;"}
+# Line breaks are escaped too: an HTML reader would turn CR into LF, and a page is stored as one line.
+HTML_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "\r": "&#13;", "\n": "&#10;"}
 
 
 def column(value: Column | str) -> Column:

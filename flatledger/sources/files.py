@@ -32,6 +32,9 @@ CSV_DIALECT = {
     "comment": "\0",
 }
 
+# With these the CSV writer stores a lone value as it is, unless it has a line break or starts with a quote.
+_PLAIN_LINES = CSV_DIALECT | {"sep": "\r", "escapeQuotes": "false"}
+
 # On a local disk Hadoop puts a checksum beside each file, and refuses to read one that was edited by hand.
 _NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
@@ -103,12 +106,15 @@ def write_lines(rows: DataFrame, folders: DataFrame, position: str, line: str, p
     blanks = folders.join(rows.where(F.col(position) == 1), keys, "left_anti").withColumn(position, F.lit(1))
     parts = lines.unionByName(blanks, allowMissingColumns=True).withColumn("part", part_of(position, RECORDS_PER_PART))
     writer = _file_per_part(parts, [*keys, "part"], [position], [line], RECORDS_PER_PART, keep_others=True)
-    writer.options(**CSV_DIALECT, sep="\r", escapeQuotes=False, extension="txt").csv(path)
+    writer.options(**_PLAIN_LINES, extension="txt").csv(path)
 
 
 def write_documents(documents: DataFrame, keys: list[str], path: str, keep_others: bool = False) -> None:
-    """Write each row's `html` as a UTF-8 file of its own, in a folder named by its keys."""
-    _file_per_part(documents, keys, [], ["html"], 1, keep_others).text(path)
+    """Write each row's `html`, which must be one line, as a UTF-8 `.htm` file in a folder named by its keys.
+
+    Of Spark's writers only that for CSV lets the caller choose an extension, and only one of three letters.
+    """
+    _file_per_part(documents, keys, [], ["html"], 1, keep_others).options(**_PLAIN_LINES, extension="htm").csv(path)
 
 
 def read_documents(spark: SparkSession, path: str, key_types: str) -> DataFrame:

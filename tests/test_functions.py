@@ -32,7 +32,7 @@ CASES = {
     text.null_if_blank: {f"\t a b{NBSP}\n": "a b", f" {NBSP}": None, "\N{ZERO WIDTH SPACE}": "\N{ZERO WIDTH SPACE}"},
     text.lines: {"": [], "\n": [""], "a\r\n\rb\nc": ["a", "", "b", "c"], "a\n\n": ["a", ""], "a\fb": ["a\fb"]},
     text.place_slug: {"Łódź nad Źrelą": "lodz-nad-zrela"},
-    text.escape_html: {'<a>&amp;"\r': "&lt;a&gt;&amp;amp;&quot;&#13;", None: ""},
+    text.escape_html: {'<a>&amp;"\r\n': "&lt;a&gt;&amp;amp;&quot;&#13;&#10;", None: ""},
     urls.origin_of: {"https://a.example?x=/": "https://a.example", "/go?to=b://c/d": "/go?to=b://c", "a.example": None},
     urls.advert_slug: {"/a/b-IDc-ID1?x": "b-IDc", "/a-ID1/b": None, "/-ID1": None, "a-ID1": None},
     labels.clean_rent: {".css-1{color:red}x": "brak informacji", "450 zł": "450 zł", None: None},

@@ -182,6 +182,19 @@ def test_report_pages_read_back_as_the_changes_and_none_goes_stale(spark, awkwar
         assert '<meta charset="utf-8">' in page["html"]
 
 
+def test_a_report_is_a_file_that_a_browser_opens(spark, tmp_path):
+    link = ' "a",\r\n\n#b\\\t<ż> '
+    snapshots = [{"search_id": 1, "feed": "single", "snapshot_date": week(number)} for number in (0, 1)]
+    listing = snapshots[1] | {"line_no": 1, "id": "7", "price": "1 zł", "link": link}
+    source = write_tables(tmp_path / "in", listing_snapshots=[listing], snapshot_manifest=snapshots)
+    reports.change_report(spark, source, str(tmp_path))
+
+    [page] = files_in(tmp_path / "reports")
+    html = page.read_bytes().decode()
+    assert page.suffix == ".htm" and html.startswith('<!DOCTYPE html><html lang="pl">') and html.endswith("</html>\n")
+    assert TableReader(html).rows == [CHANGE_HEADER, ["7", "Dodano", "1 zł", link]]
+
+
 def test_every_recipient_line_gets_every_page_once(spark, tmp_path):
     def snapshot(search_id, number):
         return {"search_id": search_id, "feed": "multi", "snapshot_date": week(number)}
