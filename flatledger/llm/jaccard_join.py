@@ -15,6 +15,7 @@ compared by 57-bit hashes and whole sets by 128-bit hashes, so results are exact
 
 import gc
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import groupby, islice
 from typing import TypeVar
 
@@ -106,7 +107,7 @@ class JaccardJoin:
         """Each `row` with its `size`; if linked also `n_links`, its set's `first` row and its group's `leader`."""
         forest = self._phase(materialize, self._walk_tiles(_span_forest, ["set_id", "root", "n_links"]))
         edges = forest.select("set_id", "root").toDF("a", "b")
-        components = self._phase(connected_components, edges).toDF("set_id", "component")
+        components = connected_components(edges, keep=partial(self._phase, measure)).toDF("set_id", "component")
         links = forest.drop("root").unionByName(components, allowMissingColumns=True).groupBy("set_id")
         linked = links.agg(F.sum("n_links").alias("n_links"), F.max("component").alias("component"))
         sets = self._sets.rows.join(broadcast_if_small(linked), "set_id", "left").select(
