@@ -5,6 +5,7 @@ splits them over tasks. Both paths are exact, so the thresholds affect only spee
 """
 
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -173,6 +174,14 @@ def number_rows(rows: DataFrame | Measured, group: list[str], order: list[Column
     )
 
 
+def number_all(rows: Measured, order: list[Column | str], name: str, total: str) -> DataFrame:
+    """Number a whole table's rows from 1 by a range sort, and give each the `total` of them."""
+    spark = rows.rows.sparkSession
+    n_tasks = max(spark.sparkContext.defaultParallelism, ceil(rows.n_rows / rows_per_task(spark)))
+    numbered = _number_across_tasks(rows.rows.withColumn("_all", F.lit(0)), ["_all"], order, n_tasks)
+    return numbered.drop("_all").withColumnsRenamed({"_position": name, "_group_size": total})
+
+
 def aggregate_with_medians(
     stored: Measured, group: list[str], medians: dict[str, str], *aggregates: Column
 ) -> DataFrame:
