@@ -6,6 +6,8 @@ Where an operator's output is bulky, the job returns digests of it, by which two
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flatledger.llm.decontamination import BenchmarkOverlap
+from flatledger.llm.importance import importance_scores
 from flatledger.llm.jaccard_join import JaccardJoin
 from flatledger.llm.line_frequency import apply_line_rules
 from flatledger.llm.packing import pack_documents
@@ -120,6 +122,55 @@ def packed_pieces(spark: SparkSession, source: str, tokenizers: str | None = Non
     return with_piece_digests(pieces).drop("ids")
 
 
+def importance_ranks(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's weight and score towards the benchmark's words, and its rank in the tenth that is drawn."""
+    scored = importance_scores(*(read_corpus_table(spark, source, name) for name in ("documents", "benchmark")))
+    return scored.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def benchmark_leaks(spark: SparkSession, source: str) -> DataFrame:
+    """How many words of each document lie in a run of ten from the benchmark, with a digest of those items."""
+    overlap = BenchmarkOverlap(*(read_corpus_table(spark, source, name) for name in ("documents", "benchmark")))
+    items = F.sort_array(F.col("items").cast("array<string>"))
+    return overlap.per_document().select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size(items).cast("bigint").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+BENCHMARK_LEAKS_SQL = r"""
+WITH texts AS (
+    SELECT is_item, id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+    ) AS words
+    FROM (
+        SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark
+    )
+), runs AS (
+    SELECT is_item, id, width,
+           unnest(range(len(words) - width + 1)) AS start,
+           unnest([array_to_string(words[i + 1:i + width], ' ') FOR i IN range(len(words) - width + 1)]) AS run
+    FROM texts, (SELECT DISTINCT least(len(words), 10) AS width FROM texts WHERE is_item AND len(words) > 0)
+    WHERE NOT is_item OR width = least(len(words), 10)
+), hit_words AS (
+    SELECT d.id, i.id AS item_id, unnest(range(d.start, d.start + d.width)) AS position
+    FROM runs d JOIN runs i ON d.run = i.run AND i.is_item AND NOT d.is_item
+), hits AS (
+    SELECT id, count(DISTINCT position) AS n_hit, list_sort(list_distinct(list(item_id::VARCHAR))) AS items
+    FROM hit_words GROUP BY id
+)
+SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(items), 0) AS n_items,
+       sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256, hits.n_hit IS NOT NULL AS contaminated
+FROM texts LEFT JOIN hits USING (id)
+WHERE NOT is_item
+"""
+
+
 def with_piece_digests(pieces: DataFrame) -> DataFrame:
     leading = ["doc_id", "start", "length"]
     return pieces.select(*leading, F.crc32("ids").alias("ids_crc32"), *pieces.drop(*leading).columns)

@@ -2,6 +2,7 @@
 
 import random
 import re
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
@@ -33,6 +34,15 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def lower_ascii(text: str | None) -> str:
+    return (text or "").encode().lower().decode()
+
+
+@cache
+def bare_words_of(text: str | None) -> list[str]:
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower_ascii(text))
+
+
 def documents(spark: SparkSession, rows) -> DataFrame:
     return spark.createDataFrame(list(rows), "doc_id bigint, text string")
 
