@@ -91,6 +91,22 @@ def test_further_kinds(spark):
     assert [[span.kind for span in row.secrets] for row in found] == [[kind] for kind in examples]
 
 
+def test_long_passwords_and_wrapped_keys_are_masked_and_near_misses_take_linear_time(spark):
+    def key(body: str, label: str = "RSA PRIVATE KEY") -> str:
+        return f"-----BEGIN {label}-----{body}-----END {label}-----"
+
+    masked = {
+        f"db://{'u' * 300}:{'p' * 5000}@host.example": f"db://{'u' * 300}:#@host.example",
+        "redis://:pw@host.example": "redis://:#@host.example",
+        '{"key": "%s\\n"}' % key(r"\nTUFE\/RSBVUA==\r\n"): '{"key": "#\\n"}',
+        key("\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A\n\nTUFERSBVUA==\n"): "#",
+        key("\nVersion: 1.0 (made up)\n\nTUFERSBVUA==\n", "PGP PRIVATE KEY BLOCK"): "#",
+    }
+    near_misses = ["://x:" * 200_000, "://" + "x:" * 500_000, "-----BEGIN PRIVATE KEY----- x-y " * 50_000]
+    found = redact_secrets(documents(spark, enumerate([*masked, *near_misses])), mask="#")
+    assert [row.text for row in sorted(found.collect())] == [*masked.values(), *near_misses]
+
+
 def test_redaction_masks_overlaps_once_and_leaves_the_rest(spark):
     rows = [(1, f"😀 token=x{'a' * 20}y, {'0' * 16}.", 0, "x"), (2, None, 5, "y"), (None, "clean", None, None)]
     table = spark.createDataFrame(rows, "doc_id bigint, text string, n_chars int, secrets string")
