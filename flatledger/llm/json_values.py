@@ -4,13 +4,18 @@ import json
 import operator
 import re
 from collections.abc import Iterator
+from decimal import Decimal, InvalidOperation
 from typing import Any
 
+# Whole numbers with more digits are spelled with an exponent, so that `1e999999999` does not fill the memory.
+PLAIN_DIGITS = 100
+
 _TYPE_NAMES = {
     type(None): {"null"},
     bool: {"boolean"},
     int: {"integer", "number"},
     float: {"number"},
+    Decimal: {"number"},
     str: {"string"},
     list: {"array"},
     dict: {"object"},
@@ -28,21 +33,27 @@ _LIMITS = {
 }
 _CHECKED = {"type", "enum", "const", "pattern", "anyOf", "items", "properties", "required", "additionalProperties"}
 _ANNOTATIONS = {"$schema", "title", "description", "default", "examples", "format"}
+_ENCODER = json.JSONEncoder(sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
 
 
 def parse(text: str) -> Any:
-    """Read JSON that can be written back, or raise ValueError. A whole number is an integer however it is spelled."""
+    """Read JSON that can be written back, or raise ValueError. Every number keeps its exact value."""
     try:
-        value = json.loads(text, parse_float=_number)
+        value = json.loads(text, parse_float=_number, parse_int=_number)
         canonical(value).encode()
     except RecursionError:
         raise ValueError("nested too deeply") from None
+    except InvalidOperation:
+        raise ValueError("an exponent is out of range") from None
     return value
 
 
 def canonical(value: Any) -> str:
     """The one spelling of a value: keys in code point order, no white space and no needless escapes."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    try:
+        return _ENCODER.encode(value)
+    except TypeError:
+        return _with_decimals(value)
 
 
 def check_schema(schema: dict | bool) -> None:
@@ -73,7 +84,7 @@ def violations(value: Any, schema: dict | bool, path: str = "$") -> Iterator[str
 
 
 def _obeys(value: Any, keyword: str, rule: Any) -> bool:
-    types = _TYPE_NAMES[type(value)]
+    types = _TYPE_NAMES[int if type(value) is Decimal and value.as_tuple().exponent >= 0 else type(value)]
     if keyword == "type":
         return not types.isdisjoint([rule] if isinstance(rule, str) else rule)
     if keyword in ("enum", "const"):
@@ -85,10 +96,34 @@ def _obeys(value: Any, keyword: str, rule: Any) -> bool:
         return any(not any(violations(value, option)) for option in rule)
     if keyword in _LIMITS:
         applies_to, holds = _LIMITS[keyword]
-        return applies_to not in types or holds(value if applies_to == "number" else len(value), rule)
+        return applies_to not in types or holds(_exact(value) if applies_to == "number" else len(value), _exact(rule))
     return True
 
 
-def _number(text: str) -> int | float:
-    number = float(text)
-    return int(number) if number.is_integer() and abs(number) < 2**53 else number
+def _number(text: str) -> int | float | Decimal:
+    """An int or a float if that is written with the same value, else a decimal. The value alone decides."""
+    number = Decimal(text)
+    sign, digits, exponent = number.as_tuple()
+    significant = tuple(bytes(digits).rstrip(b"\0"))
+    exponent += len(digits) - len(significant)
+    if not significant:
+        return 0
+    if exponent >= 0 and len(significant) + exponent <= PLAIN_DIGITS:
+        return int(number)
+    if exponent < 0 and _exact(float(number)) == number:
+        return float(number)
+    return Decimal((sign, significant, exponent))
+
+
+def _exact(number: int | float | Decimal) -> Decimal:
+    """The value that a number is written with, which for a float is not quite the one that it holds."""
+    return Decimal(str(number))
+
+
+def _with_decimals(value: Any) -> str:
+    """The slower way to `canonical`, since the standard encoder cannot write a decimal."""
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{_ENCODER.encode(key)}:{_with_decimals(value[key])}" for key in sorted(value)) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(_with_decimals, value)) + "]"
+    return str(value).lower() if isinstance(value, Decimal) else _ENCODER.encode(value)

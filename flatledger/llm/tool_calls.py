@@ -26,9 +26,11 @@ from flatledger.llm.json_values import canonical, check_schema, parse, violation
 from flatledger.operators.skew import join_lookup, number_rows
 from flatledger.scratch import materialize, measure
 
-# A block that is never closed runs to the end of its turn.
-CALL_BLOCK = r"(?s)<tool_call>(.*?)(?:</tool_call>|\z)"
-RESULT_BLOCK = r"(?s)<tool_response>(.*?)(?:</tool_response>|\z)"
+# A closing tag inside a JSON string does not end a block. A block that does not look like JSON ends at the first
+# closing tag, and one that is never closed runs to the end of its turn.
+_JSON_TEXT = r'(?:[^"<]++|"(?:[^"\\\n]++|\\.)*+"(?=\s*+[,:\]}]))*+'
+CALL_BLOCK = rf"(?s)<tool_call>({_JSON_TEXT}|.*?)(?:</tool_call>|\z)"
+RESULT_BLOCK = rf"(?s)<tool_response>({_JSON_TEXT}|.*?)(?:</tool_response>|\z)"
 ROLES = ["system", "user", "assistant", "tool"]
 
 # The most that a conversation may weigh to be gathered, and what a turn weighs besides its text.

@@ -2,6 +2,8 @@
 
 import json
 import random
+from collections import Counter
+from decimal import Decimal
 
 import pytest
 from hypothesis import given
@@ -28,7 +30,22 @@ def test_equal_values_have_one_spelling():
     assert canonical(value) == '{"a":"é\\u001f/","b":[1,100,0.5,0]}'
 
 
-@pytest.mark.parametrize("text", ["NaN", "1e999", '"\\ud800"', "[" * 100_000, ""], ids=lambda text: text[:9])
+@given(st.integers(-(10**130), 10**130), st.integers(-400, 400) | st.just(10**9), st.integers(0, 3))
+def test_no_number_changes_its_value_or_has_two_spellings(digits, exponent, n_zeros):
+    text = f"{digits}e{exponent}"
+    value = parse(f'{{"n": [{text}]}}')
+    assert Decimal(canonical(value).removeprefix('{"n":[').removesuffix("]}")) == Decimal(text)
+    assert canonical(value) == canonical(parse(f'{{"n": [{digits * 10**n_zeros}.0E{exponent - n_zeros}]}}'))
+    is_whole = exponent >= 0 or digits % 10**-exponent == 0
+    assert list(violations(value["n"][0], {"type": "integer"})) == ["$: type"] * (not is_whole)
+
+
+def test_numbers_beyond_doubles():
+    assert canonical(parse("[1e16, 10000000000000000, 9007199254740993.0]")) == canonical([10**16, 10**16, 2**53 + 1])
+    assert list(violations(parse("0.1000000000000000001"), {"maximum": 0.1, "minimum": 0.1})) == ["$: maximum"]
+
+
+@pytest.mark.parametrize("text", ["NaN", "1e" + "9" * 30, '"\\ud800"', "[" * 100_000, ""], ids=lambda text: text[:9])
 def test_what_cannot_be_written_is_not_read(text):
     with pytest.raises(ValueError):
         parse(text)
@@ -148,6 +165,28 @@ def test_gathered_and_spread_conversations_come_out_alike(spark):
     assert mixed.collect() == serialize_conversations(gathered, 7).sort("conv_id", "part").collect()
 
 
+def test_links_equal_a_search_through_all_results(spark):
+    """Ids repeat, results come early and late, and the strings hold quotes and the tags of blocks."""
+    chance, rows, blocks = random.Random(7), [], {"assistant": [], "tool": []}
+    noise = ["</tool_call>", "</tool_response>", "<tool_call>", '"', "\\", "\n", "}", " "]
+    for conv_id, turn in ((conv_id, turn) for conv_id in range(40) for turn in range(6)):
+        role, text = chance.choice(list(blocks)), ""
+        for _ in range(chance.randint(1, 3)):
+            call_id, note = chance.choice("abc"), "".join(chance.choices(noise, k=4)) + str(len(blocks[role]))
+            blocks[role].append((conv_id, call_id, note))
+            text += call(call_id, name=note) if role == "assistant" else result(call_id, note)
+        rows.append((conv_id, turn, role, text))
+
+    expected, unanswered = Counter(), blocks["assistant"][:]
+    for conv_id, call_id, note in blocks["tool"]:
+        asked = next((asked for asked in unanswered if asked[:2] == (conv_id, call_id)), None)
+        unanswered = [other for other in unanswered if other is not asked]
+        expected[conv_id, asked and asked[2], note] += 1
+    found = link_tool_calls(spark.createDataFrame(rows, TURNS), SCHEMAS).collect()
+    assert Counter((m.conv_id, m.tool, parse(m.json)["content"]) for m in found if m.kind != "call") == expected
+    assert {(m.conv_id, m.call_id, m.tool) for m in found if "unanswered_call" in m.problems} == set(unanswered)
+
+
 def test_ordinary_conversations_are_shuffled_and_parsed_once(spark, capsys):
     format_conversations(spark.createDataFrame(tangled_turns(1), TURNS), SCHEMAS).explain()
     plan = capsys.readouterr().out
