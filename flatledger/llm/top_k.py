@@ -28,11 +28,17 @@ BOUNDS_HELD = 2**21
 def quantize(vector: Column | str, scale: int) -> Column:
     """floor(scale * x) of each component.
 
-    Null if the vector is null, or has a component that is null, not finite, or beyond 64 bits once scaled.
+    Null if the vector is null, or has a component that is null or not finite. A finite vector is never left out: if
+    a component does not fit 64 bits once scaled, that is an error which names the row's `vec_id`.
     """
-    scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    usable = F.forall(scaled, lambda x: F.coalesce(F.abs(x) < 2.0**63, F.lit(False)))
-    return F.when(usable, F.transform(scaled, lambda x: F.floor(x)))
+
+    def scaled(x: Column) -> Column:
+        message = F.format_string("vec_id %s has a component, %s, that is beyond 64 bits once scaled", "vec_id", x)
+        return F.when(F.abs(x * scale) < 2.0**63, F.floor(x * scale)).otherwise(F.raise_error(message))
+
+    doubles = F.transform(vector, lambda x: x.cast("double"))
+    is_finite = F.forall(doubles, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    return F.when(is_finite, F.transform(doubles, scaled))
 
 
 def top_inner_products(
@@ -43,7 +49,7 @@ def top_inner_products(
     Both tables have `vec_id` and a `vector` of integers; other columns are ignored. Ties go to the smaller vec_id.
     With `skip_own`, a query does not find the row that has its id. Rows with a null id, vector or component take
     no part. Of rows that share an id the least vector counts, once. A shorter vector is filled up with zeros.
-    Scores are exact; one that does not fit 64 bits is an error.
+    Scores are exact; one that does not fit 64 bits is an error that names both rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -128,7 +134,10 @@ def _search(query_block: pa.Table, row_block: pa.Table, k: int, skip_own: bool)
         for number, rows, _ in lists.contenders(weights, allowed, k):
             scores = vectors[rows] @ weights[number]
             for best in np.argsort(-scores, kind="stable")[:k]:
-                yield int(ids[number]), int(row_ids[rows[best]]), int(scores[best])
+                query_id, vec_id, score = int(ids[number]), int(row_ids[rows[best]]), int(scores[best])
+                if not -(2**63) <= score < 2**63:
+                    raise OverflowError(f"the score of vec_id {vec_id} for query {query_id} is beyond 64 bits: {score}")
+                yield query_id, vec_id, score
 
 
 def _matrices(*blocks: pa.Table) -> list[np.ndarray]:

@@ -68,6 +68,14 @@ def test_unusable_embeddings_take_no_part(spark, tmp_path):
     assert len(found) == 6 and found == by_sql(f"{tmp_path}/embeddings.parquet/*.parquet")
 
 
+@pytest.mark.parametrize("huge, message", [(1e17, "vec_id 7 has a component"), (1e13, "vec_id 7 for query 0")])
+def test_a_finite_vector_is_never_dropped_in_silence(spark, tmp_path, huge, message):
+    rows = spark.createDataFrame([(0, [9.0, 1.0]), (7, [huge, 1.0])], "vec_id bigint, embedding array<float>")
+    rows.write.parquet(f"{tmp_path}/embeddings.parquet")
+    with pytest.raises(Exception, match=message):
+        nearest_vectors(spark, str(tmp_path)).collect()
+
+
 def test_sample(spark, sample):
     found = nearest_vectors(spark, sample)
     assert found.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "bigint")]
