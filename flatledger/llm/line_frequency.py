@@ -25,6 +25,9 @@ class LineLimits:
     than `max_host_percent` of the documents have it, and at least `min_documents`. A document needs `min_words`
     before and after that, must keep `min_percent_left` of its words, and may have at most `max_repeat_percent` of
     them in windows that it repeats.
+
+    A document with over `copy_percent` of its words in such lines is a near copy of others. A line that at most one
+    document has besides near copies is their text and not boilerplate, so the first of them keeps it.
     """
 
     max_documents: int = 6
@@ -33,6 +36,7 @@ class LineLimits:
     min_words: int = 20
     min_percent_left: int = 25
     max_repeat_percent: int = 30
+    copy_percent: int = 50
 
 
 def apply_line_rules(
@@ -46,7 +50,9 @@ def apply_line_rules(
 
     A null text is empty and fails. Rows without a host form a host of their own; a null doc_id makes no
     difference. Exact copies and repeated rows count as one document and get the same verdict: were they counted,
-    a much-copied text would lose all its lines in every copy, instead of staying once after de-duplication.
+    a much-copied text would lose all its lines in every copy, instead of staying once after de-duplication. For the
+    same reason the near copy with the smallest doc_id stays whole. Columns of the caller's with these names are
+    replaced.
     """
     host = F.col(host) if isinstance(host, str) else host
     key, removed = unused_name(documents, "_document"), unused_name(documents, "_removed")
@@ -54,8 +60,8 @@ def apply_line_rules(
 
     texts = documents.select(document, F.xxhash64(host), whole_text()).toDF("document", "host", "text")
     lines = materialize(hashed_lines(texts))
-    frequent = join_lookup(lines, frequent_lines(lines, limits).select("line"), ["line"], ["document"], "semi")
-    removals = frequent.groupBy("document").agg(F.collect_set(F.struct("position", "n_words"))).toDF(key, removed)
+    boilerplate = _boilerplate(lines, limits)
+    removals = boilerplate.groupBy("document").agg(F.collect_set(F.struct("position", "n_words"))).toDF(key, removed)
 
     measured = with_fields(documents.withColumn(key, document), text_measures(whole_text()))
     joined = measured.join(broadcast_if_small(removals), key, "left")
@@ -136,6 +142,22 @@ def text_measures(text: Column) -> Column:
     return let(F.regexp_extract_all(text, F.lit(WORD), 0), counts)
 
 
+def _boilerplate(lines: DataFrame, limits: LineLimits) -> DataFrame:
+    """The frequent ones of `lines`, but for those that the first of a group of near copies keeps."""
+    frequent = frequent_lines(lines, limits).select("line", F.lit(True).alias("is_frequent"))
+    marked, is_frequent = join_lookup(lines, frequent, ["line"], ["document"], "left"), F.col("is_frequent")
+    is_copy = 100 * F.sum(F.when(is_frequent, F.col("n_words"))) > limits.copy_percent * F.sum("n_words")
+    found = F.collect_set(F.when(is_frequent, F.struct("line", "position", "n_words")))
+    holders = marked.groupBy("document").agg(is_copy.alias("is_copy"), found.alias("found"))
+    held = materialize(holders.select("document", "is_copy", F.inline("found")))
+
+    other = F.when(~F.col("is_copy"), F.col("document.content"))
+    first_copy = F.min(F.when(F.col("is_copy"), F.struct(F.isnull("document.doc_id"), "document")))["document"]
+    keeper = F.when(F.equal_null(F.min(other), F.max(other)), first_copy["content"])
+    keepers = held.groupBy("line").agg(keeper.alias("keeper")).dropna()
+    return join_lookup(held, keepers, ["line"], ["document"], "left").where("not keeper <=> document.content")
+
+
 def _n_repeats(values: Column) -> Column:
     return F.size(values) - F.size(F.array_distinct(values))
 

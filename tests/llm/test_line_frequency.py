@@ -1,5 +1,6 @@
 import re
 from collections import Counter, defaultdict
+from functools import cache
 
 import pyarrow.parquet as pq
 import regex
@@ -37,15 +38,26 @@ def by_hand(rows, limits: LineLimits = LineLimits()) -> list[dict]:
             holders[host, plain(line)].add(text)
             hosts[host].add(text)
 
-    def stays(line: str, host: str) -> bool:
+    def is_rare(line: str, host: str) -> bool:
         n = len(holders[host, plain(line)]) if words_of(line) else 0
         dominant = n >= limits.min_documents and 100 * n > limits.max_host_percent * len(hosts[host])
         return n <= limits.max_documents and not dominant
 
+    @cache
+    def is_copy(text: str, host: str) -> bool:
+        n_frequent = sum(len(words_of(line)) for line in text.split("\n") if not is_rare(line, host))
+        return 100 * n_frequent > limits.copy_percent * len(words_of(text))
+
+    @cache
+    def keeper(line: str, host: str) -> str | None:
+        copies = {text for text in holders[host, line] if is_copy(text, host)}
+        named = [(doc_id is None, doc_id, text) for doc_id, text, own in rows if own == host and text in copies]
+        return min(named)[2] if copies and len(holders[host, line] - copies) <= 1 else None
+
     verdicts = []
     for doc_id, text, host in rows:
         base, lines = measures(text or ""), (text or "").split("\n")
-        left = [line for line in lines if stays(line, host)]
+        left = [line for line in lines if is_rare(line, host) or keeper(plain(line), host) == text]
         n_left = len(words_of("\n".join(left)))
         kept = not base["base_failed"] and n_left >= 20 and 100 * n_left >= limits.min_percent_left * base["n_words"]
         rest = {"kept": kept, "n_removed_lines": len(lines) - len(left), "n_words_left": n_left}
@@ -71,7 +83,7 @@ def test_verdicts_equal_brute_force_with_hot_keys_split(spark, split_everything)
     found = apply_line_rules(table).where("_document = 7").select(*expected[0]).collect()
     assert Counter(map(tuple, found)) == Counter(tuple(verdict.values()) for verdict in expected)
     assert expected[1]["clean_text"] == prose(1, 40) + "\n"
-    assert [verdict["kept"] for verdict in expected[12:41]] == [False] * 7 + [True] * 22
+    assert [verdict["kept"] for verdict in expected[12:41]] == [True] + [False] * 6 + [True] * 22
 
 
 def test_removal_keeps_the_callers_columns(spark):
@@ -84,6 +96,16 @@ def test_removal_keeps_the_callers_columns(spark):
     assert sorted(kept.collect()) == [(n, text, "big", len(text), "mine", 1, 2, 3) for n, text in texts.items()]
 
 
+def test_one_of_any_number_of_near_copies_stays_whole_and_a_shared_footer_goes(spark):
+    def article(seed: int, edit: int) -> str:
+        return "\n".join(prose(seed + n, 20) + f" {prose(edit, 2)}" * (n == edit % 20) for n in range(20))
+
+    texts = [article(100, 0) + " " * n for n in range(7)] + [article(200, n) for n in range(700)]
+    texts += [prose(n, 100) for n in range(2)]
+    table = spark.createDataFrame([(n, f"{text}\nAll rights kept", "a") for n, text in enumerate(texts)], COLUMNS)
+    assert dict(remove_boilerplate(table).drop("source").collect()) == {n: texts[n] for n in (0, 7, 707, 708)}
+
+
 def test_no_documents(spark):
     assert apply_line_rules(spark.createDataFrame([], COLUMNS)).collect() == []
 
