@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of the source tables.
-All but the last return the columns that they were given. An empty table passes through all of them.
+All but the last return the columns that they were given, whatever their names. An empty table passes through all of
+them. Every stage reads a text whole however long it is, and treats a repeated row like any other unless it says so.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,30 +14,43 @@ from flatledger.llm.quality_classifier import keep_quality
 from flatledger.llm.queries import MIN_QUALITY, read_corpus_table, train_quality_model, with_piece_digests, word_encoder
 from flatledger.llm.secret_scan import redact_secrets
 from flatledger.scratch import output_folder
+from flatledger.sources.paths import exists, qualified, read_text, write_text
 
 
 def classify_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier trained on the labelled documents rejects. Without any label, all stay."""
+    """Drop what a classifier trained on the labelled documents rejects.
+
+    A null text is scored as an empty one. Without any label, all stay.
+    """
     return keep_quality(docs, train_quality_model(docs, sf_dir), MIN_QUALITY)
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove each source's boilerplate lines, and drop null, short, repetitive and depleted texts."""
+    """Remove each source's boilerplate lines, and drop null, short, repetitive and depleted texts.
+
+    Of many near copies in one source, that with the smallest doc_id stays whole.
+    """
     return remove_boilerplate(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest doc_id, once, of each group that is linked by 80% similarity in five-word shingles."""
+    """Keep the smallest doc_id, once, of each group that is linked by 80% similarity in five-word shingles.
+
+    A null or wordless text is linked to nothing, and stays.
+    """
     return JaccardJoin(docs, width=5, percent=80).one_of_each_group()
 
 
 def scan_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask the credentials in the texts. All rows stay."""
+    """Mask the credentials in the texts. All rows stay, and a null text stays null."""
     return redact_secrets(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document that has a doc_id, with its token ids and its place in a sequence."""
+    """One row per piece of a document that has a doc_id, with its token ids and its place in a sequence.
+
+    A null or empty text is the end id alone, and a long one is cut into pieces.
+    """
     return with_piece_digests(pack_documents(docs, word_encoder()))
 
 
@@ -50,10 +64,25 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to `documents`. Each one's result is written to a new `<output>/<stage>` and read back."""
+    """Apply the stages to `documents`. Each one's result is written to `<output>/<stage>` and read back.
+
+    Called again with the same output, it skips the stages that are finished and goes on from there. So changed
+    documents need a new output. One that was begun for another source, or by anything else, is refused.
+    """
     output = output_folder(spark, output)
+    _begin(spark, output, qualified(spark, sf_dir))
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
+        if not exists(spark, f"{output}/{name}/_SUCCESS"):
+            writer = stage(spark, docs, sf_dir).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+            writer.parquet(f"{output}/{name}", mode="overwrite")
         docs = spark.read.parquet(f"{output}/{name}")
     return docs
+
+
+def _begin(spark: SparkSession, output: str, source: str) -> None:
+    label = f"{output}/_source"
+    if not any(exists(spark, path) for path in [label, *(f"{output}/{name}" for name, _ in STAGES)]):
+        write_text(spark, label, source)
+    if not exists(spark, label) or read_text(spark, label) != source:
+        raise FileExistsError(f"{output} holds results that were not made from {source}")
