@@ -8,7 +8,7 @@ commas. Attribute values compare exactly.
 
 import re
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import Any, NamedTuple
 
 from pyspark.sql.types import ArrayType, DataType, IntegerType, MapType, StringType, StructField, StructType
@@ -19,10 +19,29 @@ _ALTERNATIVE = r"\s*(?=[\w*\[])(?:\*|([\w-]+))?(?:\[([^\s=\]]+)=([^\]]*)\])?\s*(
 
 
 class Field(NamedTuple):
-    """The Spark type of a value, and the function that reads it from an element of a page."""
+    """The Spark type of a value, the function that reads it from an element of a page, and the selectors it uses."""
 
     dtype: DataType
     read: Callable[[Page, Element], Any]
+    selectors: tuple[str, ...] = ()
+
+
+def selectors_of(fields: dict[str, Field]) -> tuple[str, ...]:
+    return tuple(selector for field in fields.values() for selector in field.selectors)
+
+
+def matches_any(selectors: Iterable[str]) -> Callable[[Element], bool]:
+    choices = [choice for selector in selectors for choice in _choices(selector)]
+    return lambda element: any(
+        not name or element.attributes.get(name) == value for tag, name, value in choices if tag in ("", element.tag)
+    )
+
+
+def _choices(selector: str) -> list[tuple[str, str, str]]:
+    """The tag, attribute and value of each alternative, empty where it has none."""
+    if not re.fullmatch(f"(?:{_ALTERNATIVE})+", selector):
+        raise ValueError(f"not a selector: {selector!r}")
+    return [(tag.lower(), name.lower(), value) for tag, name, value in re.findall(_ALTERNATIVE, selector)]
 
 
 def _finder(selector: str) -> Callable[[Page, Element], list[Element]]:
@@ -33,9 +52,7 @@ def _finder(selector: str) -> Callable[[Page, Element], list[Element]]:
 
 def _matcher(selector: str) -> Callable[[Page, Element], list[Element]]:
     """A function that lists the matches inside an element, in document order."""
-    if not re.fullmatch(f"(?:{_ALTERNATIVE})+", selector):
-        raise ValueError(f"not a selector: {selector!r}")
-    choices = [(tag.lower(), name.lower(), value) for tag, name, value in re.findall(_ALTERNATIVE, selector)]
+    choices = _choices(selector)
 
     def matching(elements: list[Element], tag: str, name: str, value: str) -> list[Element]:
         if tag:
@@ -86,14 +103,14 @@ def by_attribute(field: Field) -> Field:
                     found[f"[{name}={content}]"].append(value)
         return list(found.items())
 
-    return Field(MapType(StringType(), ArrayType(field.dtype)), read)
+    return Field(MapType(StringType(), ArrayType(field.dtype)), read, ("*",))
 
 
 def record(**fields: Field) -> Field:
     """Several fields of the same element, as a struct."""
     dtype = StructType([StructField(name, field.dtype) for name, field in fields.items()])
     readers = [field.read for field in fields.values()]
-    return Field(dtype, lambda page, element: tuple([read(page, element) for read in readers]))
+    return Field(dtype, lambda page, element: tuple([read(page, element) for read in readers]), selectors_of(fields))
 
 
 def named(fields: dict[str, Field]) -> Field:
@@ -102,25 +119,34 @@ def named(fields: dict[str, Field]) -> Field:
     return Field(
         MapType(StringType(), dtype),
         lambda page, element: [(name, field.read(page, element)) for name, field in fields.items()],
+        selectors_of(fields),
     )
 
 
 def first(selector: str, field: Field) -> Field:
     """The field of the first match inside the element, or null."""
     find, read = _finder(selector), field.read
-    return Field(field.dtype, lambda page, scope: read(page, found[0]) if (found := find(page, scope)) else None)
+    return Field(
+        field.dtype,
+        lambda page, scope: read(page, found[0]) if (found := find(page, scope)) else None,
+        (selector, *field.selectors),
+    )
 
 
 def every(selector: str, field: Field) -> Field:
     """The field of every match inside the element, as an array in document order."""
     find, read = _finder(selector), field.read
-    return Field(ArrayType(field.dtype), lambda page, scope: [read(page, element) for element in find(page, scope)])
+    return Field(
+        ArrayType(field.dtype),
+        lambda page, scope: [read(page, element) for element in find(page, scope)],
+        (selector, *field.selectors),
+    )
 
 
 def count(selector: str) -> Field:
     """The number of matches inside the element."""
     find = _finder(selector)
-    return Field(IntegerType(), lambda page, scope: len(find(page, scope)))
+    return Field(IntegerType(), lambda page, scope: len(find(page, scope)), (selector,))
 
 
 def sibling(tag: str | None, field: Field) -> Field:
@@ -130,4 +156,4 @@ def sibling(tag: str | None, field: Field) -> Field:
         found = page.next_sibling(element, tag)
         return found and field.read(page, found)
 
-    return Field(field.dtype, read)
+    return Field(field.dtype, read, field.selectors)

@@ -25,6 +25,8 @@ _VOID = set("area base br col embed hr img input link meta param source track wb
 _FOREIGN = {"svg", "math"}
 _ESCAPABLE = {"title", "textarea"}
 _FORMATTING = set("a b big code em font i nobr s small strike strong tt u".split())
+# No ordinary page leaves more formatting elements open at once.
+_USUAL_FORMATTING = 16
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _ENDS_PARAGRAPH = _HEADINGS | set(
     "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure "
@@ -106,16 +108,16 @@ class Page:
     """A page as `nodes` in document order: elements, texts, and None where a comment or end tag parts texts.
 
     `known_tags` lets pages from one site share the work of taking their tags apart. `stand_ins` names, for a
-    selector, the one that takes its place on this page.
+    selector, the one that takes its place on this page. `is_sought` tells whether any selector matches an element.
     """
 
-    def __init__(self, html: str, known_tags: dict | None = None, stand_ins: dict[str, str] | None = None):
+    def __init__(self, html: str, known_tags: dict | None = None, stand_ins: dict | None = None, is_sought=bool):
         self.document = Element("", {}, None, 0)
         self.nodes = []
         self.stand_ins = stand_ins or {}
         # The open elements are also kept by tag, so that no step has to search them, however deep they nest.
         self._open, self._open_by_tag = [self.document], defaultdict(list)
-        self._to_reopen, self._next_siblings = [], {}
+        self._to_reopen, self._next_siblings, self._is_sought = [], {}, is_sought
         self._push("html", {})
         self._read(html.replace("\r\n", "\n").replace("\r", "\n"), {} if known_tags is None else known_tags)
         while len(self._open) > 1:
@@ -259,10 +261,14 @@ class Page:
             self._pop(bisect_left(self._open, opened[-1].start, key=_START))
 
     def _reopen_formatting(self) -> None:
-        """Formatting that was cut short by another element's end goes on, at most three of a kind."""
-        reopened = defaultdict(int)
+        """Formatting that was cut short by another element's end goes on, at most three of a kind.
+
+        Where it has piled up, the elements of a tag that no selector matches are one kind. Otherwise a page that
+        leaves a different one open in each paragraph would have the square of its length in elements.
+        """
+        reopened, is_usual = defaultdict(int), len(self._to_reopen) <= _USUAL_FORMATTING
         for element in self._to_reopen:
-            kind = element.tag, frozenset(element.attributes.items())
+            kind = element.tag, (is_usual or self._is_sought(element)) and frozenset(element.attributes.items())
             reopened[kind] += 1
             if reopened[kind] <= 3:
                 self._push(element.tag, element.attributes)

@@ -34,6 +34,7 @@ def extract(pages: DataFrame, wanted: dict[str, Field], chosen_by: str | None =
     kept_names = [column.name for column in kept]
     schema = StructType([*kept, *(StructField(name, field.dtype) for name, field in wanted.items())])
     arrow_types = {name: to_arrow_type(field.dtype) for name, field in wanted.items()}
+    is_sought = fields.matches_any(["*"] if has_stand_ins else fields.selectors_of(wanted))
 
     def read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -44,7 +45,7 @@ def extract(pages: DataFrame, wanted: dict[str, Field], chosen_by: str | None =
                 names = wanted.keys() & {choices[row]} if choices else wanted
                 if names and html.is_valid:
                     stand_ins = dict(batch["stand_ins"][row].as_py() or ()) if has_stand_ins else None
-                    page = Page(html.as_py().decode("utf-8", "replace"), known_tags, stand_ins)
+                    page = Page(html.as_py().decode("utf-8", "replace"), known_tags, stand_ins, is_sought)
                     for name in names:
                         values[name][row] = wanted[name].read(page, page.document)
             found = [pa.array(values[name], arrow_types[name]) for name in wanted]

@@ -6,12 +6,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from flatledger.functions.fields import attribute, count, every, first, record, sibling, tag_name, text
+from flatledger.functions.fields import attribute, count, every, first, matches_any, record, sibling, tag_name, text
 from flatledger.functions.markup import Page
 
 
 def read(html, field):
-    page = Page(html)
+    page = Page(html, is_sought=matches_any(field.selectors))
     return field.read(page, page.document)
 
 
@@ -89,6 +89,15 @@ def test_text_at_any_depth_comes_back_once_in_linear_time(opening):
     assert time.process_time() - started < 5
 
 
+def test_formatting_that_piles_up_costs_only_what_selectors_look_for():
+    n_paragraphs = 10_000
+    html = "".join(f"<p><font id={n}>{n}" for n in range(n_paragraphs))
+    field = record(all=every("p", text()), marked=every("[id=7]", text()))
+    page = Page(html, is_sought=matches_any(field.selectors))
+    assert len(page.inside(page.document)) < 15 * n_paragraphs
+    assert field.read(page, page.document) == ([*map(str, range(n_paragraphs))], [*map(str, range(7, n_paragraphs))])
+
+
 def test_many_labels_without_a_value_take_linear_time():
     started = time.process_time()
     assert read("<dl>" + "<dt>x" * 40_000, every("dt", sibling("dd", text()))) == [None] * 40_000
