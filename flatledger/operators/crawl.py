@@ -19,7 +19,7 @@ from flatledger.operators.extract import unnest
 from flatledger.operators.pages import offer_details, pages_by_url, unit_details
 from flatledger.operators.skew import first_per_key, join_lookup, number_rows, repeat_rows
 from flatledger.portal import DEFAULT_PORTAL, Portal
-from flatledger.schema import LISTING_COLUMNS, MULTI, PAGE, RUN, SINGLE
+from flatledger.schema import LISTING_COLUMNS, MULTI, PAGE, RUN, SINGLE, SNAPSHOT
 from flatledger.scratch import Measured, materialize, materialize_by, measure, measure_with_dates
 
 # The parts of the captured pages that each feed needs parsed; see `page_fields`.
@@ -171,14 +171,18 @@ class Crawl:
         known = runs.select(*RUN).distinct().join(search_urls(searches, portal), "search_id")
         counters = pages_by_url(self.pages, "search", "counter_url").select(*RUN, "counter_url", "counter")
         counted = read_counter(known.join(counters, [*RUN, "counter_url"], "left"))
-        stored, self.dates = measure_with_dates(counted, "crawl_date", most_pages=F.max("n_pages"))
-        self.runs, self._most_pages = stored.rows, stored.metrics["most_pages"] or 0
+        self._runs, self.dates = measure_with_dates(counted, "crawl_date", most_pages=F.max("n_pages"))
+        self.runs, self._most_pages = self._runs.rows, self._runs.metrics["most_pages"] or 0
 
     @property
     def runs_with_counter(self) -> DataFrame:
         """The runs that have a single snapshot. Without a counter nothing is known about their adverts."""
         return self.runs.dropna(subset="n_pages")
 
+    @property
+    def runs_without_counter(self) -> DataFrame:
+        return self.runs.where(F.isnull("n_pages"))
+
     @cached_property
     def result_pages(self) -> DataFrame:
         """The planned result pages, with the cards of those that were `captured`."""
@@ -274,6 +278,15 @@ class Crawl:
         """The snapshots that the runs make, empty ones included."""
         return _as_feeds(self.runs_with_counter.select(*RUN), self.runs.select(*RUN))
 
+    @property
+    def failed_snapshots(self) -> DataFrame:
+        """The snapshots that the runs cannot make, for want of a counter."""
+        return self.runs_without_counter.select("search_id", F.lit(SINGLE), "crawl_date").toDF(*SNAPSHOT)
+
+    def in_snapshots(self, rows: DataFrame, spread_by: list[str]) -> DataFrame:
+        """The rows that belong to one of `snapshots`."""
+        return join_lookup(rows, self._runs.narrowed(self.snapshots), SNAPSHOT, spread_by, "left_semi")
+
     @property
     def snapshot_rows(self) -> DataFrame:
         """The listings of both feeds in the layout of the snapshot store."""

@@ -11,8 +11,9 @@ from flatledger.operators.crawl import ALL_PARTS, MULTI_PARTS, SINGLE_PARTS, Cra
 from flatledger.portal import DEFAULT_PORTAL, Portal
 from flatledger.schema import LISTING_HEADERS, RUN, RUN_TYPES
 from flatledger.scratch import output_folder
-from flatledger.sources.files import read_whole_files, replace_runs, write_csv, write_lines, write_table
+from flatledger.sources.files import read_whole_files, withdraw_files, write_csv, write_lines, write_table
 from flatledger.sources.inputs import read_table
+from flatledger.sources.stores import rejects_table
 
 _RUN_FOLDER = ["crawl_date", "search_id"]
 
@@ -36,8 +37,8 @@ def open_crawl(
 
 
 def write_rejects(rejects: DataFrame, crawl: Crawl, path: str) -> DataFrame:
-    """Replace the rejects of the crawl's runs, leaving other runs alone. Returns them."""
-    return replace_runs(rejects, crawl.runs.select(*RUN), crawl.dates, path)
+    """Replace the rejects of the crawl's runs in one step that touches no other run's files. Returns them."""
+    return rejects_table(rejects.sparkSession, path).update(crawl.runs, rejects)
 
 
 def write_link_lists(crawl: Crawl, path: str) -> None:
@@ -104,10 +105,12 @@ def single_snapshot(
 
     An advert counts once, where it was first shown with everything that a listing needs. Writes one CSV per
     run to `single`, and what had to be dropped to `single_rejects`. A run without a readable counter gets no
-    snapshot, since an empty one would end all its adverts. A rerun replaces the output of its own runs only.
+    snapshot, since an empty one would end all its adverts. A rerun replaces the output of its own runs only; if one
+    has lost its counter, a notice takes the place of its CSV.
     """
     output = output_folder(spark, output)
     crawl = open_crawl(spark, source, SINGLE_PARTS, portal, crawl_dates)
+    withdraw_files(crawl.runs_without_counter.select(*_RUN_FOLDER), crawl.dates, f"{output}/single", "bad_counter")
     _write_snapshots(crawl.single_listings, crawl.runs_with_counter, f"{output}/single")
     write_rejects(crawl.single_rejects, crawl, f"{output}/single_rejects")
     return crawl.single_listings

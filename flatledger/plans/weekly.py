@@ -6,18 +6,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flatledger.operators.crawl import ALL_PARTS, Crawl
-from flatledger.operators.diff import diff_stored, order_changes
-from flatledger.operators.reports import SENDER, SUBJECT, build_outbox, recipient_lines, render_pages
-from flatledger.operators.snapshots import consecutive_comparisons, snapshot_states
+from flatledger.operators.reports import SENDER, SUBJECT, recipient_lines
+from flatledger.operators.snapshots import snapshot_states
 from flatledger.plans.crawl import open_crawl, write_link_lists, write_rejects
 from flatledger.portal import DEFAULT_PORTAL, Portal
-from flatledger.schema import CHANGE_HEADERS, SERIES, SNAPSHOT
+from flatledger.schema import SERIES, SNAPSHOT
 from flatledger.scratch import materialize, output_folder
-from flatledger.sources.files import replace_runs, write_csv, write_documents
-from flatledger.sources.inputs import STORE_TABLES, check_tables, has_table, read_store, read_table
-from flatledger.sources.stores import PageStore, SnapshotStore, change_log
-
-_REPORT = ["search_id", "snapshot_date"]
+from flatledger.sources.inputs import STORE_TABLES, check_tables, has_history, read_store, read_table
+from flatledger.sources.reporting import Reporting
+from flatledger.sources.stores import PageStore, SnapshotStore
 
 
 def page_store(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -70,29 +67,21 @@ def weekly_run(
 
     Writes `link_lists` and `rejects`, adds the snapshots to `store` and their changes to `changes`, and
     writes `changes_csv`, `weekly_reports` and `weekly_outbox`. Every stage replaces what it wrote for the
-    same runs and nothing else, so after a stop the job is simply started again.
+    same runs, so after a stop the job is simply started again.
+
+    Weeks may come in any order. A late or repeated week also renews the changes, report and messages of the week
+    after it. If a repeated run has lost its counter, its single snapshot is taken back from all of these.
     """
     _check_inputs(spark, source, "recipient_files")
     output = output_folder(spark, output)
     crawl = open_crawl(spark, source, ALL_PARTS, portal, crawl_dates)
     write_link_lists(crawl, f"{output}/link_lists")
     write_rejects(crawl.rejects, crawl, f"{output}/rejects")
-    store = _publish(spark, source, output, crawl)
-
-    comparisons = consecutive_comparisons(store.manifest()).join(crawl.snapshots, SNAPSHOT, "left_semi")
-    changes = diff_stored(store.rows(), comparisons)
-    change_log(spark, f"{output}/changes").replace(crawl.snapshots, changes)
+    _publish(spark, source, output, crawl)
 
-    ordered, reports = order_changes(changes, _REPORT), comparisons.select(*_REPORT).distinct()
-    pages = materialize(render_pages(ordered, reports))
     recipients = recipient_lines(read_table(spark, source, "recipient_files"))
-    outbox = build_outbox(pages, recipients, _REPORT, sender, subject)
-
-    folder = ["snapshot_date", "search_id"]
-    write_csv(ordered, reports.select(*folder), "pos", CHANGE_HEADERS, f"{output}/changes_csv", keep_others=True)
-    write_documents(pages, [*folder, "report_page"], f"{output}/weekly_reports", keep_others=True)
-    replace_runs(outbox, crawl.snapshots.select(*_REPORT), crawl.dates, f"{output}/weekly_outbox")
-    return changes
+    rebuilt = crawl.snapshots.unionByName(crawl.failed_snapshots)
+    return crawl.in_snapshots(Reporting(spark, output).refresh(recipients, sender, subject, rebuilt), ["id", "link"])
 
 
 def compact_snapshot_store(spark: SparkSession, source: str, grace_days: int = 28) -> DataFrame:
@@ -117,18 +106,16 @@ def compact_snapshot_store(spark: SparkSession, source: str, grace_days: int = 2
     return states.select(*SNAPSHOT, "state", "n_rows", "n_set_aside", *folding).fillna(0)
 
 
-def _has_history(spark: SparkSession, source: str) -> bool:
-    return any(has_table(spark, source, name) for name in STORE_TABLES)
-
-
 def _check_inputs(spark: SparkSession, source: str, *further: str) -> None:
-    history = STORE_TABLES if _has_history(spark, source) else []
+    history = STORE_TABLES if has_history(spark, source) else []
     check_tables(spark, source, ["searches", "captures", "link_files", *history, *further])
 
 
 def _publish(spark: SparkSession, source: str, output: str, crawl: Crawl) -> SnapshotStore:
     store = SnapshotStore(spark, f"{output}/store")
-    if _has_history(spark, source):
+    # Retracting comes first, so that a snapshot of the history that a run had replaced is adopted again.
+    store.retract(crawl.failed_snapshots, "crawl", "bad_counter")
+    if has_history(spark, source):
         store.adopt(*read_store(spark, source))
     store.publish(crawl.snapshots, crawl.snapshot_rows, "crawl")
     return store

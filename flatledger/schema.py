@@ -37,12 +37,14 @@ PAGE = [*RUN, "kind", "url", "page_no"]
 SERIES = ["search_id", "feed"]
 SNAPSHOT = [*SERIES, "snapshot_date"]
 COMPARISON = [*SNAPSHOT, "previous_date"]
+REPORT = ["search_id", "snapshot_date"]
 CITY = ["province", "city"]
 DISTRICT = [*CITY, "district"]
 
 RUN_TYPES = "search_id bigint, crawl_date date"
 PAGE_TYPES = f"{RUN_TYPES}, kind string, url string, page_no int"
 SNAPSHOT_TYPES = "search_id bigint, feed string, snapshot_date date"
+REPORT_TYPES = "search_id bigint, snapshot_date date"
 LISTING_TYPES = ", ".join(f"{name} string" for name in LISTING_COLUMNS)
 CHANGE_LOG_TYPES = f"{SNAPSHOT_TYPES}, previous_date date, id string, change string, price string, link string"
 

@@ -1,4 +1,4 @@
-"""The recommended Spark session, and the two settings of the library's own.
+"""The recommended Spark session, and the settings of the library's own.
 
 The jobs give the same results in any session; these settings only affect how they run.
 """
@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 ROWS_PER_TASK = "spark.flatledger.rowsPerTask"
 BROADCAST_BYTES = "spark.flatledger.broadcastBytes"
+WHOLE_FILE_BYTES = "spark.flatledger.wholeFileBytes"
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 RECOMMENDED = {
@@ -75,3 +76,8 @@ def rows_per_task(spark: SparkSession) -> int:
 def broadcast_bytes(spark: SparkSession) -> int:
     """The greatest measured size at which a table is broadcast."""
     return int(spark.conf.get(BROADCAST_BYTES, str(32 * 1024 * 1024)))
+
+
+def whole_file_bytes(spark: SparkSession) -> int:
+    """The greatest size at which a CSV file is read as one value. A larger one is read in blocks."""
+    return int(spark.conf.get(WHOLE_FILE_BYTES, str(16 * 1024 * 1024)))

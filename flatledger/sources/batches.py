@@ -1,35 +1,61 @@
 """Parquet tables that are updated by adding numbered folders, `<path>/batch=<n>/`.
 
-A batch counts once Spark has put its `_SUCCESS` file there, and is never touched again. So an update costs
+A batch counts once Spark has put its `_SUCCESS` file there, and its files are never changed. So an update costs
 only its own rows, a stop leaves the table as it was, and a stream can repeat a batch without doubling it.
 A table has one writer at a time.
 
-Compaction writes the rows that are current after batch n to `<path>/_compacted/batch=<n>/`, a plain Parquet table.
-From then on readers open only that and later batches. Earlier folders are left for the storage to expire.
+Compaction after batch n leaves every partition in one folder that holds just its current rows. Partitions that are
+in that state already stay where they are; the others are written to `<path>/_compacted/batch=<n>/`. There
+`_partitions.json` names the folder of each, and from then on readers open only those and later batches.
+
+Freeing removes the folders that are no longer read, as far as the running application wrote them. Those of earlier
+applications are named in `<path>/_superseded.txt`, for whoever looks after the storage. A DataFrame that was read
+from a table is good until the table is next freed.
 """
 
+import json
+from collections import defaultdict
+from typing import NamedTuple, Self
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flatledger.operators.skew import first_per_key, join_lookup
 from flatledger.sources.files import empty_table
-from flatledger.sources.paths import create_empty_file, exists, names_in
+from flatledger.sources.paths import exists, extent, names_in, note_own, qualified, read_text, remove_own, write_text
 
-# Jobs compact a table of theirs when a reader has to open more folders than this.
+# `tidy` compacts a table when a reader may have to open more folders than this for one partition,
 MOST_FOLDERS = 8
+# or when updates have made its partitions this many times as large as their largest folders.
+MOST_GROWTH = 1.5
+# Compaction merges the files of a partition if they are smaller than this on average.
+SMALL_FILE_BYTES = 16 * 1024 * 1024
+
+_COMPACTED = "_compacted"
+
+
+class Piece(NamedTuple):
+    """What one batch or compaction holds of one partition. `folder` is relative to the table."""
+
+    folder: str
+    batch: int
+    n_bytes: int
+    is_merged: bool
 
 
 class AppendTable:
     """A table whose content is all the rows of all its batches."""
 
+    supersedes_rows = False
+
     def __init__(self, spark: SparkSession, path: str, types: str, partition_by: list[str] | None = None):
         self.spark = spark
         self.path = path
         self.types = types
-        self.partition_by = partition_by
+        self.partition_by = partition_by or []
         self.columns = StructType.fromDDL(types).names
-        self._compacted = f"{path}/_compacted"
 
     def folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"
@@ -37,10 +63,10 @@ class AppendTable:
     def has(self, batch: int) -> bool:
         return batch < self.next_batch()
 
-    def batches(self, before: int | None = None) -> list[int]:
-        """The batches that a reader opens, in order: the last compacted one, and those after it."""
-        base = self._finished(self._compacted, before)[-1:]
-        return base + [batch for batch in self._finished(self.path, before) if batch > max(base, default=-1)]
+    def batches(self) -> list[int]:
+        """The batches that make up the content, in order: the last compacted one, and those after it."""
+        base, later = self._state()
+        return later if base is None else [base, *later]
 
     def next_batch(self) -> int:
         return max(self.batches(), default=-1) + 1
@@ -56,63 +82,169 @@ class AppendTable:
         writer = rows.select(*self.columns).write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", finish)
         writer.parquet(folder, partitionBy=self.partition_by)
+        note_own(self.spark, folder)
 
     def read_batches(self, batches: list[int]) -> DataFrame:
-        """The rows that the given batches added, each with its `batch`."""
-        return self._scan(self.path, batches)
+        """The rows that the given batches added, each with its `batch`. They must not have been compacted."""
+        return self._scan([f"batch={batch}" for batch in batches])
 
     def read_log(self, before: int | None = None) -> DataFrame:
-        """The rows of `batches`, each with its `batch`."""
-        base = self._finished(self._compacted, before)[-1:]
-        later = self.read_batches(self.batches(before)[len(base) :])
-        return self._scan(self._compacted, base).union(later) if base else later
+        """The rows of `batches`, superseded ones too, each with its `batch`."""
+        return self._scan(self._folders(*self._state(before)))
+
+    def read_current(self, before: int | None = None) -> DataFrame:
+        """The same without the superseded rows."""
+        base, later = self._state(before)
+        return self._current(self._scan(self._folders(base, later)), _updates(base, later))
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The content, or what it was before the given batch."""
-        return self.read_log(before).drop("batch")
+        """The content, or what it was before a batch that has not been compacted."""
+        return self.read_current(before).drop("batch")
+
+    def folders(self) -> list[str]:
+        """The folders that a reader opens. After `compact` they are plain Parquet with exactly the content."""
+        return [f"{self.path}/{folder}" for folder in self._folders(*self._state())]
 
-    def compact(self, rows: DataFrame | None = None) -> str | None:
-        """Write the content, or `rows` in its place, as few large files. Returns their folder, if there is a table.
+    def compact(self, rows: DataFrame | None = None) -> Self:
+        """Write again the partitions that have several folders, small files or superseded rows.
 
-        The folder counts only after its rows have been counted, so a stop at any point changes nothing.
+        With `rows`, these take the place of the whole content. The new folder counts only after its rows have been
+        counted, so a stop at any point changes nothing. Nothing happens if no batch has come since the last time.
         """
-        last = self.next_batch() - 1
-        if last < 0:
-            return None
-        folder = f"{self._compacted}/batch={last}"
-        if last not in self._finished(self._compacted):
-            rows = self.read() if rows is None else rows
-            self.write(rows.hint("rebalance", *(self.partition_by or [])), folder, finish=False)
-            if self._scan(self._compacted, [last]).count() != rows.count():
-                raise OSError(f"{folder} does not hold the rows that were written to it")
-            create_empty_file(self.spark, f"{folder}/_SUCCESS")
-        return folder
-
-    def tidy(self) -> "AppendTable":
-        """The table, compacted if it has grown too many folders."""
-        if len(self.batches()) > MOST_FOLDERS:
-            self.compact()
+        base, later = self._state()
+        if not later:
+            return self
+        pieces, updates, target = self._pieces(base, later), _updates(base, later), f"{_COMPACTED}/batch={later[-1]}"
+        settled = self._settled(pieces, updates) if rows is None else {}
+        if unsettled := [piece.folder for name, own in pieces.items() if name not in settled for piece in own]:
+            rows = self._current(self._scan(unsettled), updates) if rows is None else rows
+        if rows is not None:
+            self.write(rows.hint("rebalance", *self.partition_by), f"{self.path}/{target}", finish=False)
+            if self._scan([target]).count() != rows.count():
+                raise OSError(f"{self.path}/{target} does not hold the rows that were written to it")
+            settled |= self._pieces_in(target, later[-1])
+        elif not exists(self.spark, f"{self.path}/{target}"):
+            note_own(self.spark, f"{self.path}/{target}")
+        listing = {name: piece._asdict() for name, piece in sorted(settled.items())}
+        write_text(self.spark, f"{self.path}/{target}/_partitions.json", json.dumps(listing))
+        write_text(self.spark, f"{self.path}/{target}/_SUCCESS")
         return self
 
-    def _finished(self, parent: str, before: int | None = None) -> list[int]:
-        """The batch folders in a parent, without unfinished ones at the end."""
+    def free(self) -> list[str]:
+        """Remove the superseded folders that this application wrote. Returns the others, and lists them on disk."""
+        left = [qualified(self.spark, folder) for folder in self.superseded() if not remove_own(self.spark, folder)]
+        if left or exists(self.spark, f"{self.path}/_superseded.txt"):
+            write_text(self.spark, f"{self.path}/_superseded.txt", "".join(f"{folder}\n" for folder in left))
+        return left
+
+    def superseded(self) -> list[str]:
+        """The folders that no reader has opened since the last compaction, and none will."""
+        base, _ = self._state()
+        if base is None:
+            return []
+        in_use, found = {piece.folder for piece in self._listing(base).values()}, []
+        earlier = [f"batch={batch}" for batch in self._begun(self.path) if batch <= base]
+        earlier += [f"{_COMPACTED}/batch={batch}" for batch in self._begun(f"{self.path}/{_COMPACTED}") if batch < base]
+        for folder in earlier:
+            own = set(self._partitions_in(folder).values())
+            found += sorted(own - in_use) if own & in_use else [folder]
+        return [f"{self.path}/{folder}" for folder in found]
+
+    def tidy(self, before: int | None = None) -> Self:
+        """The table, compacted and freed if it has grown too many folders or too many bytes.
+
+        A stream names the batch that it is about to write. If that is a repeat, the table stays as it is, so that
+        it can still be read as it was before.
+        """
+        base, later = self._state()
+        n_updates = len(_updates(base, later))
+        if before is not None and before <= max(later, default=-1):
+            return self
+        if n_updates >= MOST_FOLDERS or n_updates > 1 and self.supersedes_rows and self._has_grown(base, later):
+            self.compact().free()
+        return self
+
+    def _current(self, log: DataFrame, updates: list[int]) -> DataFrame:
+        """The rows of whole partitions of the log that the batches in `updates` have not superseded."""
+        return log
+
+    def _settled(self, pieces: dict[str, list[Piece]], updates: list[int]) -> dict[str, Piece]:
+        """The partitions that need no compaction, each with its only piece."""
+        return {name: first for name, (first, *others) in pieces.items() if first.is_merged and not others}
+
+    def _has_grown(self, base: int | None, later: list[int]) -> bool:
+        sizes = [[piece.n_bytes for piece in own] for own in self._pieces(base, later).values()]
+        return sum(map(sum, sizes)) > MOST_GROWTH * sum(map(max, sizes))
+
+    def _state(self, before: int | None = None) -> tuple[int | None, list[int]]:
+        """The last compacted batch, if any, and the finished batches after it."""
+        base = max(self._finished(f"{self.path}/{_COMPACTED}"), default=None)
+        if None not in (base, before) and before <= base:
+            raise ValueError(f"{self.path} has been compacted beyond batch {before}")
+        later = [batch for batch in self._finished(self.path) if base is None or batch > base]
+        return base, [batch for batch in later if before is None or batch < before]
+
+    def _begun(self, parent: str) -> list[int]:
         names = [name for name in names_in(self.spark, parent) if name.startswith("batch=")]
-        begun = sorted(int(name.removeprefix("batch=")) for name in names)
-        begun = [batch for batch in begun if before is None or batch < before]
+        return sorted(int(name.removeprefix("batch=")) for name in names)
+
+    def _finished(self, parent: str) -> list[int]:
+        """The batch folders in a parent, without unfinished ones at the end."""
+        begun = self._begun(parent)
         while begun and not exists(self.spark, f"{parent}/batch={begun[-1]}/_SUCCESS"):
             begun.pop()
         return begun
 
-    def _scan(self, parent: str, batches: list[int]) -> DataFrame:
-        types = f"{self.types}, batch int"
-        if not batches:
-            return empty_table(self.spark, types)
-        reader = self.spark.read.schema(types).option("basePath", parent)
-        return reader.parquet(*(f"{parent}/batch={batch}" for batch in batches)).select(*self.columns, "batch")
+    def _folders(self, base: int | None, later: list[int]) -> list[str]:
+        return [*(piece.folder for piece in self._listing(base).values()), *(f"batch={batch}" for batch in later)]
+
+    def _listing(self, base: int | None) -> dict[str, Piece]:
+        """Where each partition lay after a compaction. One that has no list holds them all itself."""
+        if base is None:
+            return {}
+        folder = f"{_COMPACTED}/batch={base}"
+        if not exists(self.spark, listing := f"{self.path}/{folder}/_partitions.json"):
+            return self._pieces_in(folder, base)
+        return {name: Piece(**piece) for name, piece in json.loads(read_text(self.spark, listing)).items()}
+
+    def _pieces(self, base: int | None, later: list[int]) -> dict[str, list[Piece]]:
+        pieces = defaultdict(list)
+        for found in [self._listing(base), *(self._pieces_in(f"batch={batch}", batch) for batch in later)]:
+            for name, piece in found.items():
+                pieces[name].append(piece)
+        return pieces
+
+    def _pieces_in(self, folder: str, batch: int) -> dict[str, Piece]:
+        pieces, n_markers = {}, 0 if self.partition_by else 1
+        for name, own in self._partitions_in(folder).items():
+            n_files, n_bytes = extent(self.spark, f"{self.path}/{own}")
+            is_merged = folder.startswith(_COMPACTED) or n_files - n_markers <= max(1, n_bytes // SMALL_FILE_BYTES)
+            pieces[name] = Piece(own, batch, n_bytes, is_merged)
+        return pieces
+
+    def _partitions_in(self, folder: str) -> dict[str, str]:
+        """The folder of each partition, by a name such as `feed=multi/snapshot_date=2025-01-06`."""
+        found = [folder]
+        for column in self.partition_by:
+            inner = [(parent, name) for parent in found for name in names_in(self.spark, f"{self.path}/{parent}")]
+            found = [f"{parent}/{name}" for parent, name in inner if name.startswith(f"{column}=")]
+        return {own.removeprefix(folder).lstrip("/"): own for own in found}
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        types, by_parent = f"{self.types}, batch int", defaultdict(list)
+        for folder in folders:
+            by_parent[folder.partition("batch=")[0]].append(f"{self.path}/{folder}")
+        rows = None
+        for parent, paths in by_parent.items():
+            scan = self.spark.read.schema(types).option("basePath", f"{self.path}/{parent}").parquet(*paths)
+            rows = scan if rows is None else rows.unionByName(scan)
+        return (empty_table(self.spark, types) if rows is None else rows).select(*self.columns, "batch")
 
 
 class UpsertTable(AppendTable):
-    """A table with one row per key, the one appended last."""
+    """A table with one row per key, the one appended last. The key includes the partition columns."""
+
+    supersedes_rows = True
 
     def __init__(
         self, spark: SparkSession, path: str, types: str, key: list[str], partition_by: list[str] | None = None
@@ -120,18 +252,20 @@ class UpsertTable(AppendTable):
         super().__init__(spark, path, types, partition_by)
         self.key = key
 
-    def read(self, before: int | None = None) -> DataFrame:
-        rows, is_single = self.read_log(before), len(self.batches(before)) <= 1
-        return (rows if is_single else first_per_key(rows, self.key, [F.desc("batch")])).drop("batch")
+    def _current(self, log: DataFrame, updates: list[int]) -> DataFrame:
+        return first_per_key(log, self.key, [F.desc("batch")]) if updates else log
 
 
 class ReplaceTable(AppendTable):
-    """A table in which a batch replaces whole groups of rows, such as a snapshot, even by no rows.
+    """A table in which a batch can replace whole groups of rows, such as a snapshot, even by no rows.
 
-    The groups that a batch replaces are listed apart from the data, in `<path>/_replaced/batch=<n>/`. `spread_by`
-    names columns that vary within a group, by which a large group is split when it is read.
+    The groups that a batch replaces are listed apart from the data, in `<path>/_replaced/batch=<n>/`. The columns
+    of `group` are never null, and include the partition columns. `spread_by` names columns that vary within a group,
+    by which a large group is split when it is read.
     """
 
+    supersedes_rows = True
+
     def __init__(
         self,
         spark: SparkSession,
@@ -150,15 +284,57 @@ class ReplaceTable(AppendTable):
 
     def replace(self, groups: DataFrame, rows: DataFrame, batch: int | None = None) -> None:
         """Make `rows` the whole content of `groups`. The list of groups counts only once the rows are written."""
-        batch = self.next_batch() if batch is None else batch
-        if self.batches() and not self.has(batch):
+        next_batch = self.next_batch()
+        batch = next_batch if batch is None else batch
+        if 0 < next_batch <= batch:
             self._replaced.write(groups, self._replaced.folder(batch))
-        self.append(rows, batch)
+        super().append(rows, batch)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        rows = self.read_log(before)
-        if later := self.batches(before)[1:]:
-            replaced = self._replaced.read_batches(later).groupBy(*self.group).agg(F.max("batch").alias("newest"))
-            rows = join_lookup(rows, replaced, self.group, self.spread_by, "left")
-            rows = rows.where(F.col("newest").isNull() | (F.col("batch") == F.col("newest")))
-        return rows.select(*self.columns)
+    def append(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Add rows to their groups. If a stopped replacement has left its list, that must not count with them."""
+        batch = self.next_batch() if batch is None else batch
+        if exists(self.spark, self._replaced.folder(batch)):
+            self.replace(empty_table(self.spark, self._replaced.types), rows, batch)
+        else:
+            super().append(rows, batch)
+
+    def remove(self, groups: DataFrame) -> None:
+        self.replace(groups, empty_table(self.spark, self.types))
+
+    def update(self, groups: DataFrame, rows: DataFrame) -> DataFrame:
+        """`replace` and `tidy`. Returns the rows of these groups as stored."""
+        batch = self.next_batch()
+        self.replace(groups, rows, batch)
+        if batch in self.tidy()._state()[1]:
+            return self.read_batches([batch]).drop("batch")
+        stored = join_lookup(self.read(), groups.select(*self.group), self.group, self.spread_by, "left_semi")
+        return stored.select(*self.columns)
+
+    def superseded(self) -> list[str]:
+        base, _ = self._state()
+        spent = [batch for batch in self._begun(self._replaced.path) if base is not None and batch <= base]
+        return [*super().superseded(), *map(self._replaced.folder, spent)]
+
+    def _replacing(self, updates: list[int]) -> list[int]:
+        return sorted(set(updates) & set(self._begun(self._replaced.path))) if updates else []
+
+    def _current(self, log: DataFrame, updates: list[int]) -> DataFrame:
+        if replacing := self._replacing(updates):
+            replaced = self._replaced.read_batches(replacing).groupBy(*self.group).agg(F.max("batch").alias("newest"))
+            log = join_lookup(log, replaced, self.group, self.spread_by, "left")
+            log = log.where(F.col("newest").isNull() | (F.col("batch") >= F.col("newest")))
+        return log.select(*self.columns, "batch")
+
+    def _settled(self, pieces: dict[str, list[Piece]], updates: list[int]) -> dict[str, Piece]:
+        """A partition of one piece may still have lost rows to a later batch that brought it none."""
+        settled, replacing = super()._settled(pieces, updates), self._replacing(updates)
+        if not settled or not replacing:
+            return settled
+        levels = [F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in self.partition_by]
+        newest = dict(self._replaced.read_batches(replacing).groupBy(F.concat_ws("/", *levels)).max("batch").collect())
+        return {name: piece for name, piece in settled.items() if newest.get(unquote(name), -1) <= piece.batch}
+
+
+def _updates(base: int | None, later: list[int]) -> list[int]:
+    """The batches that may supersede rows, which are all that a reader opens but the first."""
+    return later[1:] if base is None else later

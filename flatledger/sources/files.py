@@ -4,22 +4,20 @@ Ordered files are cut into parts, so that no task has to write, and no reader ha
 large search. Most outputs have a single part.
 """
 
+import re
 from datetime import date
-from fnmatch import fnmatchcase
-from urllib.parse import unquote
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flatledger.functions.values import part_of
-from flatledger.operators.skew import join_lookup
-from flatledger.scratch import measure_with_dates
+from flatledger.scratch import materialize
 from flatledger.session import full_width
-from flatledger.sources.paths import exists
+from flatledger.sources.paths import exists, listed_files
 
 RECORDS_PER_PART = 50_000
+NOTICE_EXTENSION = "nil"
 
 # Quotes are doubled, empty text is an empty cell, spaces around a value belong to it, and `#` is not special.
 CSV_DIALECT = {
@@ -45,28 +43,6 @@ def write_table(rows: DataFrame, path: str, partition_by: list[str] | None = Non
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def replace_runs(rows: DataFrame, runs: DataFrame, dates: list[date], path: str) -> DataFrame:
-    """Make `rows` the content of `runs` (search_id and a date) in a Parquet table, and return them as stored.
-
-    The table has a folder per date, since one per run would make tiny files. The other runs' rows of these `dates`
-    are written again with the new ones, and Spark swaps the folders when all are ready.
-    """
-    spark, keys, day = rows.sparkSession, runs.columns, runs.columns[-1]
-
-    def stored() -> DataFrame:
-        return spark.read.schema(rows.schema).parquet(path).where(F.col(day).isin(dates))
-
-    content, emptied = rows, set()
-    if written := {own for own in dates if exists(spark, f"{path}/{day}={own}")}:
-        others = join_lookup(stored(), runs, keys, rows.columns, "left_anti")
-        merged, filled = measure_with_dates(rows.unionByName(others), day)
-        content, emptied = merged.rows, written - set(filled)
-    content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path, partitionBy=[day])
-    for own in emptied:
-        write_table(content.drop(day).limit(0), f"{path}/{day}={own}")
-    return (join_lookup(stored(), runs, keys, rows.columns, "left_semi") if written else stored()).select(*rows.columns)
-
-
 def write_csv(
     rows: DataFrame,
     folders: DataFrame,
@@ -117,38 +93,77 @@ def write_documents(documents: DataFrame, keys: list[str], path: str, keep_other
     _file_per_part(documents, keys, [], ["html"], 1, keep_others).options(**_PLAIN_LINES, extension="htm").csv(path)
 
 
+def withdraw_files(folders: DataFrame, dates: list[date], path: str, reason: str) -> None:
+    """Replace the output of those `folders` that have any by a one-line `.nil` file that gives the reason.
+
+    The first column of `folders` is one of `dates`. Unlike a CSV without records, the notice cannot be taken for
+    an empty result.
+    """
+    spark, keys = folders.sparkSession, folders.columns
+    written = [own for own in (f"{path}/{keys[0]}={day}" for day in dates) if exists(spark, own)]
+    if not written or folders.isEmpty():
+        return
+    files = list_files(spark, path, folders.schema.toDDL(), within=written)
+    filled = files.where(~F.col("file_name").endswith(f".{NOTICE_EXTENSION}"))
+    notices = materialize(folders.join(filled, keys, "left_semi"))
+    lines = notices.withColumns({"part": F.lit(1), "notice": F.lit(f"withdrawn: {reason}")})
+    writer = _file_per_part(lines, [*keys, "part"], [], ["notice"], 1, keep_others=True)
+    writer.options(**_PLAIN_LINES, extension=NOTICE_EXTENSION).csv(path)
+
+
+def list_files(spark: SparkSession, path: str, key_types: str, within: list[str] | None = None) -> DataFrame:
+    """The folder keys and `file_name` of the non-empty files below `path`, or `within` some of its folders."""
+    if not exists(spark, path):
+        return empty_table(spark, f"{key_types}, file_name string")
+    files = spark.read.format("binaryFile").load(within or path, basePath=path)
+    return files.select(*_file_columns(files, key_types)).drop("modified_at")
+
+
 def read_documents(spark: SparkSession, path: str, key_types: str) -> DataFrame:
     """The keys and `html` of the files that `write_documents` wrote."""
-    files = read_whole_files(spark, path, key_types)
+    files = read_whole_files(spark, path, key_types, "*.htm")
     return files.drop("file_name", "modified_at").withColumnRenamed("content", "html")
 
 
-def read_whole_files(spark: SparkSession, path: str, key_types: str, pattern: str = "*") -> DataFrame:
-    """One row per non-empty file below `path`: its folder keys, `file_name`, `modified_at` and `content`."""
+def read_whole_files(
+    spark: SparkSession, path: str, key_types: str, pattern: str = "*", most_bytes: int | None = None
+) -> DataFrame:
+    """One row per non-empty file of up to `most_bytes`: its folder keys, `file_name`, `modified_at` and `content`."""
     files = spark.read.text(path, wholetext=True, pathGlobFilter=pattern)
-    if files.columns == ["value"] and not files.inputFiles():
-        return empty_table(spark, f"{key_types}, file_name string, modified_at timestamp, content string")
-    return files.select(
-        *(F.col(key.name).cast(key.dataType) for key in StructType.fromDDL(key_types)),
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.col("value").alias("content"),
-    )
+    wanted = files if most_bytes is None else files.where(F.col("_metadata.file_size") <= most_bytes)
+    return wanted.select(*_file_columns(files, key_types), F.col("value").alias("content"))
 
 
-def read_all_files(spark: SparkSession, path: str, key_types: str, pattern: str) -> DataFrame:
-    """`read_whole_files` with the files of zero length, which Spark lists but does not read. They have no time."""
-    listing = spark.read.text(path)
-    paths = [name for name in listing.inputFiles() if fnmatchcase(name.rpartition("/")[2], pattern)]
-    listed = spark.createDataFrame(pa.table({"path": pa.array(map(unquote, paths), pa.string())}))
+def read_all_files(
+    spark: SparkSession, path: str, key_types: str, pattern: str, most_bytes: int | None = None
+) -> DataFrame:
+    """`read_whole_files` with the files of zero length, which have no time. `pattern` may use `*` only."""
+    listed = listed_files(spark.read.text(path)).select(_decoded("url").alias("path"))
     declared = StructType.fromDDL(key_types)
     names = listed.select(
-        *(F.regexp_extract("path", f".*/{key.name}=([^/]*)", 1).cast(key.dataType).alias(key.name) for key in declared),
-        F.substring_index("path", "/", -1).alias("file_name"),
+        *(F.regexp_extract("path", f".*/{key.name}=([^/]*)", 1).try_cast(key.dataType) for key in declared),
+        F.substring_index("path", "/", -1),
+    ).toDF(*declared.names, "file_name")
+    wanted = names.where(F.col("file_name").rlike(rf"\A{'.*'.join(map(re.escape, pattern.split('*')))}\z"))
+    empty = wanted.dropna().join(list_files(spark, path, key_types), names.columns, "left_anti")
+    filled = read_whole_files(spark, path, key_types, pattern, most_bytes)
+    return filled.unionByName(empty.withColumn("content", F.lit("")), allowMissingColumns=True)
+
+
+def read_file_lines(spark: SparkSession, path: str, key_types: str, pattern: str, over_bytes: int) -> DataFrame:
+    """The files of over `over_bytes`, read in blocks by as many tasks as Spark's split size calls for.
+
+    One row per `line`, which ends before a line feed and lacks a leading byte-order mark, with the folder keys,
+    `file_name`, `modified_at` and `file_size`. Lines are in the order of `block`, then of `index`.
+    """
+    files = spark.read.text(path, lineSep="\n", pathGlobFilter=pattern)
+    lines = files.where(F.col("_metadata.file_size") > over_bytes).select(
+        *_file_columns(files, key_types),
+        "_metadata.file_size",
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("value").alias("line"),
     )
-    filled = read_whole_files(spark, path, key_types, pattern)
-    empty = names.join(filled, names.columns, "left_anti").withColumn("content", F.lit(""))
-    return filled.unionByName(empty, allowMissingColumns=True)
+    return lines.withColumn("index", F.monotonically_increasing_id())
 
 
 def empty_table(spark: SparkSession, types: str) -> DataFrame:
@@ -156,6 +171,20 @@ def empty_table(spark: SparkSession, types: str) -> DataFrame:
     return spark.createDataFrame([], types).where(F.lit(False))
 
 
+def _file_columns(files: DataFrame, key_types: str) -> list[Column]:
+    """What names the file of a scan's row. A scan that has found no file has no folder keys either."""
+    found = {name: F.col(name) for name in files.columns}
+    return [
+        *(found.get(key.name, F.lit(None)).cast(key.dataType).alias(key.name) for key in StructType.fromDDL(key_types)),
+        _decoded("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+    ]
+
+
+def _decoded(url: str) -> Column:
+    return F.url_decode(F.replace(url, F.lit("+"), F.lit("%2B")))
+
+
 def _file_per_part(
     rows: DataFrame, keys: list[str], order: list[str], content: list[str], lines_per_part: int, keep_others: bool
 ) -> DataFrameWriter:

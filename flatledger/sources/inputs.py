@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flatledger.schema import INPUT_TYPES, LISTING_HEADERS
-from flatledger.sources.files import read_all_files
+from flatledger.session import whole_file_bytes
+from flatledger.sources.files import read_all_files, read_file_lines
 from flatledger.sources.paths import exists
 from flatledger.sources.stores import SnapshotStore
 
@@ -24,8 +25,7 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     if folder is None:
         return spark.read.schema(INPUT_TYPES[name]).parquet(f"{source}/{name}.parquet")
     if name in FILE_PATTERNS:
-        files = read_all_files(spark, folder, "search_id bigint", FILE_PATTERNS[name])
-        rows = files.withColumn("saved_on", F.to_date("modified_at"))
+        rows = _dated(read_all_files(spark, folder, "search_id bigint", FILE_PATTERNS[name]))
     else:
         store = SnapshotStore(spark, folder)
         rows = store.manifest() if name == "snapshot_manifest" else store.rows()
@@ -36,11 +36,25 @@ def has_table(spark: SparkSession, source: str, name: str) -> bool:
     return exists(spark, f"{source}/{name}.parquet") or _other_form(spark, source, name) is not None
 
 
+def has_history(spark: SparkSession, source: str) -> bool:
+    return any(has_table(spark, source, name) for name in STORE_TABLES)
+
+
 def read_store(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
     """The rows of the stored snapshots, and the manifest that announces the complete ones."""
     return read_table(spark, source, "listing_snapshots"), read_table(spark, source, "snapshot_manifest")
 
 
+def read_snapshot_files(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame | None]:
+    """The `snapshot_files` that are small enough to be one value, and the lines of the others if there are any."""
+    folder = _other_form(spark, source, "snapshot_files")
+    if folder is None:
+        return read_table(spark, source, "snapshot_files"), None
+    which = (folder, "search_id bigint", FILE_PATTERNS["snapshot_files"], whole_file_bytes(spark))
+    lines = _dated(read_file_lines(spark, *which))
+    return _dated(read_all_files(spark, *which)), None if lines.isEmpty() else lines
+
+
 def read_snapshot_csv(spark: SparkSession, path: str) -> DataFrame:
     """The listings in a CSV file or a folder of them, of any size. A wrong header is an error.
 
@@ -68,6 +82,10 @@ def check_tables(spark: SparkSession, source: str, names: list[str]) -> None:
         raise ValueError(f"invalid input in {source}: {'; '.join(problems)}")
 
 
+def _dated(files: DataFrame) -> DataFrame:
+    return files.withColumn("modified_at", F.to_date("modified_at")).withColumnRenamed("modified_at", "saved_on")
+
+
 def _declared(name: str) -> StructType:
     return StructType.fromDDL(INPUT_TYPES[name])
 

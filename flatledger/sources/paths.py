@@ -1,6 +1,14 @@
-"""Files and folders on any file system that Spark can read."""
+"""Files and folders on any file system that Spark can read.
 
-from pyspark.sql import SparkSession
+The library removes a folder only if it wrote that folder itself in the running Spark application. No argument,
+setting or stored value can make it remove anything else.
+"""
+
+from pathlib import PurePosixPath
+
+from pyspark.sql import DataFrame, SparkSession
+
+_own_folders: set[tuple[str, PurePosixPath]] = set()
 
 
 def _locate(spark: SparkSession, path: str):
@@ -20,9 +28,22 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def create_empty_file(spark: SparkSession, path: str) -> None:
+def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     file_system, location = _locate(spark, path)
-    file_system.createNewFile(location)
+    stream = file_system.create(location)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
@@ -31,3 +52,36 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     if not file_system.exists(location):
         return []
     return [status.getPath().getName() for status in file_system.listStatus(location)]
+
+
+def extent(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of files at or below a path, and their bytes."""
+    file_system, location = _locate(spark, path)
+    summary = file_system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The `url` of every file that Spark's tasks have listed for a scan, even those of zero length, which it skips.
+
+    The listing becomes a table inside the JVM, so no path passes through Python.
+    """
+    spark = scan.sparkSession
+    context, strings = spark.sparkContext, spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    urls = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    spread = context._jsc.sc().parallelize(urls, context.defaultParallelism, strings.clsTag())
+    return DataFrame(spark._jsparkSession.createDataset(spread, strings).toDF(), spark).toDF("url")
+
+
+def note_own(spark: SparkSession, folder: str) -> None:
+    """Remember a folder that this application writes anew, as one that may be removed again."""
+    _own_folders.add((spark.sparkContext.applicationId, PurePosixPath(qualified(spark, folder))))
+
+
+def remove_own(spark: SparkSession, folder: str) -> bool:
+    """Remove a folder if it is, or was written as part of, one of this application's own. Returns whether it was."""
+    path = PurePosixPath(qualified(spark, folder))
+    if _own_folders.isdisjoint((spark.sparkContext.applicationId, own) for own in [path, *path.parents]):
+        return False
+    file_system, location = _locate(spark, folder)
+    return file_system.delete(location, True)

@@ -1,12 +1,13 @@
-"""The tables that several jobs keep up to date: pages, snapshots and changes."""
+"""The tables that several jobs keep up to date: pages, snapshots, changes and rejects."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatledger.operators.pages import counting_captures
+from flatledger.operators.skew import join_lookup
 from flatledger.operators.snapshots import complete_snapshots, rows_of
-from flatledger.schema import CHANGE_LOG_TYPES, INPUT_TYPES, PAGE, PAGE_TYPES, SNAPSHOT
-from flatledger.scratch import measure_with_dates
+from flatledger.schema import CHANGE_LOG_TYPES, INPUT_TYPES, PAGE, PAGE_TYPES, RUN, RUN_TYPES, SNAPSHOT, SNAPSHOT_TYPES
+from flatledger.scratch import measure, measure_with_dates
 from flatledger.sources.batches import AppendTable, ReplaceTable, UpsertTable
 
 
@@ -15,6 +16,12 @@ def change_log(spark: SparkSession, path: str) -> ReplaceTable:
     return ReplaceTable(spark, path, CHANGE_LOG_TYPES, SNAPSHOT, ["id", "link"], ["feed", "snapshot_date"])
 
 
+def rejects_table(spark: SparkSession, path: str) -> ReplaceTable:
+    """What building the snapshots had to drop, replaced run by run."""
+    types = f"{RUN_TYPES}, feed string, link string, reason string"
+    return ReplaceTable(spark, path, types, RUN, ["link"], ["crawl_date"])
+
+
 class PageStore:
     """The current content of every page, and a ledger of all attempts to fetch it.
 
@@ -28,7 +35,10 @@ class PageStore:
         self.attempts = AppendTable(spark, f"{path}/attempts", f"{PAGE_TYPES}, capture_id bigint", folders)
 
     def load(self, captures: DataFrame, batch: int | None = None) -> None:
-        """Merge captures in. Their order, their batching and repeated deliveries make no difference."""
+        """Merge captures in. Their order, their batching and repeated deliveries make no difference.
+
+        Every few loads, the crawl dates and kinds that they have touched are compacted.
+        """
         offered, dates = measure_with_dates(captures.select(*PAGE, "capture_id").distinct(), "crawl_date")
         on_these_dates = F.col("crawl_date").isin(dates)
         known = self.attempts.read().where(on_these_dates)
@@ -39,6 +49,8 @@ class PageStore:
         candidates = counting_captures(captures.dropna(subset="html")).join(held, PAGE, "left")
         newer = candidates.where(F.isnull("held") | (version > F.col("held")))
         self.contents.append(newer.withColumn("html_sha256", F.sha2("html", 256)), batch)
+        self.attempts.tidy()
+        self.contents.tidy()
 
     def read(self) -> DataFrame:
         """One row per page that was ever attempted. A missing page has a null content."""
@@ -47,24 +59,36 @@ class PageStore:
 
 
 class SnapshotStore:
-    """The rows of all snapshots, by feed and date, and the manifest that announces the complete ones."""
+    """The rows of all snapshots, by feed and date, and the manifest that announces the complete ones.
+
+    An announced snapshot leaves the store by a tombstone, which is written first; then its announcements go, and
+    last its rows. So after a stop it is either whole or no longer compared, and repeating the call finishes the work.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         row_types, folders = INPUT_TYPES["listing_snapshots"], ["feed", "snapshot_date"]
+        announcement_types = f"{INPUT_TYPES['snapshot_manifest']}, source string"
+        tombstone_types = f"{SNAPSHOT_TYPES}, reason string, is_final boolean, recorded_at timestamp"
         self._rows = ReplaceTable(spark, f"{path}/rows", row_types, SNAPSHOT, ["line_no"], folders)
-        self._manifest = AppendTable(spark, f"{path}/manifest", f"{INPUT_TYPES['snapshot_manifest']}, source string")
+        self._manifest = ReplaceTable(spark, f"{path}/manifest", announcement_types, SNAPSHOT, ["completed_at"])
         self._set_aside = ReplaceTable(spark, f"{path}/set_aside", row_types, SNAPSHOT, ["line_no"])
+        self._tombstones = AppendTable(spark, f"{path}/tombstones", tombstone_types)
 
-    def load(self, rows: DataFrame, manifest: DataFrame) -> None:
+    def exists(self) -> bool:
+        return bool(self._manifest.batches())
+
+    def load(self, rows: DataFrame, manifest: DataFrame, source: str = "stored") -> None:
         """Copy snapshots in, unfinished ones too, and then their announcements as they are."""
+        rows = self._admitted(rows, "line_no")
         self._rows.replace(rows.select(*SNAPSHOT).distinct(), rows)
-        self._manifest.append(manifest.withColumn("source", F.lit("stored")))
+        self._manifest.append(self._admitted(manifest).withColumn("source", F.lit(source)))
 
     def adopt(self, rows: DataFrame, manifest: DataFrame) -> None:
         """Copy in the complete snapshots of another store that this one lacks. A new store takes everything."""
-        if not self._manifest.batches():
+        if not self.exists():
             return self.load(rows, manifest)
-        news, dates = measure_with_dates(manifest.join(self.manifest(), SNAPSHOT, "left_anti"), "snapshot_date")
+        unknown = self._admitted(manifest).join(self.manifest(), SNAPSHOT, "left_anti")
+        news, dates = measure_with_dates(unknown, "snapshot_date")
         if dates:
             lacking = complete_snapshots(news.rows)
             self._rows.replace(lacking, rows_of(rows, lacking))
@@ -72,9 +96,30 @@ class SnapshotStore:
 
     def publish(self, snapshots: DataFrame, rows: DataFrame, source: str) -> None:
         """Make `rows` the content of `snapshots`, and only then announce them as coming from `source`."""
-        self._rows.replace(snapshots, rows)
-        unannounced = snapshots.join(self.manifest().where(F.col("source") == source), SNAPSHOT, "left_anti")
+        self._rows.replace(snapshots, self._admitted(rows, "line_no"))
+        unannounced = self.lacking(snapshots, [source])
         self._manifest.append(unannounced.withColumns({"completed_at": F.current_timestamp(), "source": F.lit(source)}))
+        self._rows.tidy()
+
+    def lacking(self, snapshots: DataFrame, sources: list[str]) -> DataFrame:
+        """Those of `snapshots` that are neither announced from one of `sources` nor withdrawn."""
+        return self._admitted(snapshots).join(self.announced_from(sources), SNAPSHOT, "left_anti")
+
+    def retract(self, snapshots: DataFrame, source: str, reason: str) -> None:
+        """Take back those of `snapshots` that `source` has published. They may be published or adopted again."""
+        if not self.exists():
+            return
+        begun = self.tombstones().join(self.manifest(), SNAPSHOT, "left_anti").select(*SNAPSHOT, F.lit(False))
+        known = self.announced_from([source]).withColumn("is_new", F.lit(True)).union(begun.distinct())
+        self._bury(known.join(snapshots, SNAPSHOT, "left_semi"), reason, is_final=False)
+
+    def withdraw(self, snapshots: DataFrame, reason: str) -> None:
+        """Take snapshots out for good, announced or not. Nothing that is loaded or published brings them back.
+
+        This also finishes any earlier withdrawal that was stopped.
+        """
+        recorded = self._withdrawn().withColumn("is_new", F.lit(False))
+        self._bury(complete_snapshots(snapshots).join(recorded, SNAPSHOT, "full").fillna(True), reason, is_final=True)
 
     def rows(self) -> DataFrame:
         return self._rows.read()
@@ -82,22 +127,56 @@ class SnapshotStore:
     def manifest(self) -> DataFrame:
         return self._manifest.read()
 
+    def announced_from(self, sources: list[str]) -> DataFrame:
+        return complete_snapshots(self.manifest().where(F.col("source").isin(sources)))
+
+    def tombstones(self) -> DataFrame:
+        """Every retraction and, as `is_final`, every withdrawal, with its `reason` and when it was recorded."""
+        return self._tombstones.read()
+
     def set_aside(self) -> DataFrame:
         """The rows of the snapshots that compaction has found abandoned."""
         return self._set_aside.read()
 
+    def free_rows(self) -> None:
+        """Write again the feeds and dates that have superseded rows or small files, and free the old files."""
+        self._rows.compact().free()
+
     def compact(self, abandoned: DataFrame) -> None:
         """Set aside the `abandoned` snapshots, keep one announcement of each complete one, and merge the files.
 
         Each step is whole or absent and safe to repeat, and rows leave the store only after they are set aside.
         """
         if not abandoned.isEmpty():
-            leaving = rows_of(self.rows(), abandoned)
-            self._set_aside.replace(abandoned, leaving)
-            self._rows.replace(abandoned, leaving.limit(0))
-        self._rows.compact()
+            self._set_aside.replace(abandoned, rows_of(self.rows(), abandoned))
+            self._rows.remove(abandoned)
+        self.free_rows()
         # The rows are those of the last announcement, so its source is the one to keep.
-        folded = self._manifest.read_log().groupBy(*SNAPSHOT).agg(
+        folded = self._manifest.read_current().groupBy(*SNAPSHOT).agg(
             F.min("completed_at").alias("completed_at"), F.max_by("source", "batch").alias("source")
         )
-        self._manifest.compact(folded)
+        self._manifest.compact(folded).free()
+        self._tombstones.compact().free()
+
+    def _withdrawn(self) -> DataFrame:
+        return complete_snapshots(self.tombstones().where("is_final"))
+
+    def _admitted(self, rows: DataFrame, spread_by: str = "search_id") -> DataFrame:
+        """The rows that do not belong to a withdrawn snapshot."""
+        if not self._tombstones.batches():
+            return rows
+        return join_lookup(rows, self._withdrawn(), SNAPSHOT, [spread_by], "left_anti")
+
+    def _bury(self, snapshots: DataFrame, reason: str, is_final: bool) -> None:
+        """Give each snapshot that `is_new` a tombstone, and remove whatever is left of any of them."""
+        leaving, dates = measure_with_dates(snapshots, "snapshot_date", n_new=F.count_if("is_new"))
+        if not dates:
+            return
+        if leaving.metrics["n_new"]:
+            facts = {"reason": F.lit(reason), "is_final": F.lit(is_final), "recorded_at": F.current_timestamp()}
+            self._tombstones.append(leaving.rows.where("is_new").withColumns(facts))
+        for table in (self._manifest, self._rows):
+            held = complete_snapshots(table.read().where(F.col("snapshot_date").isin(dates)))
+            left = measure(held.join(leaving.rows, SNAPSHOT, "left_semi"))
+            if left.n_rows:
+                table.remove(left.rows)

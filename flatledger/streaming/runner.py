@@ -17,7 +17,7 @@ from flatledger.schema import INPUT_TYPES, SNAPSHOT
 from flatledger.session import RECOMMENDED, STATE_STORE
 from flatledger.sources.batches import AppendTable
 from flatledger.sources.inputs import read_table
-from flatledger.sources.paths import exists
+from flatledger.sources.paths import exists, extent
 
 # When a row of each streamed table arrived, as a number. Rows with equal values are delivered together.
 ARRIVAL_TIMES = {
@@ -61,7 +61,7 @@ def run_stream(
     if arrivals:
         return catch_up(arrivals)
     rows = read_table(spark, source, table)
-    n_files = len(rows.inputFiles())
+    n_files = extent(spark, stored)[0] if exists(spark, stored) else 0
     # A stream's progress is tied to the folder that it reads, so it goes on as it began.
     is_worth_it = n_files >= BACKFILL_BATCHES or exists(spark, progress)
     if is_worth_it and not in_order and exists(spark, stored) and not exists(spark, landing.path):

@@ -30,7 +30,8 @@ _LOW_TYPES = f"search_id bigint, id string, snapshot_date date, price {MONEY}"
 def diff_stream(spark: SparkSession, source: str, output: str | None = None, arrivals: str | None = None) -> DataFrame:
     """Keep the table `changes` current as snapshots are announced. The result equals `diff_history`.
 
-    A snapshot that is announced late gets its own changes and replaces those of its successor.
+    A snapshot that is announced late gets its own changes and replaces those of its successor. As the stream goes
+    on, the feeds and dates that it has touched are compacted and their old files freed.
     """
     folder = f"{output_folder(spark, output)}/diff_stream"
     announced = AppendTable(spark, f"{folder}/announced", SNAPSHOT_TYPES)
@@ -44,15 +45,17 @@ def diff_stream(spark: SparkSession, source: str, output: str | None = None, arr
         due = neighbours.where(F.isnotnull("previous_date") & (F.greatest("batch", "previous_batch") == batch))
         due = due.select(*COMPARISON)
         changes.replace(due, diff_stored(read_table(spark, source, "listing_snapshots"), due), batch)
+        changes.tidy()
 
     run_stream(spark, source, "snapshot_manifest", folder, arrivals, apply_batch)
     announced.tidy()
-    return changes.tidy().read()
+    return changes.read()
 
 
 def _announce(announced: AppendTable, snapshots: DataFrame, batch: int) -> DataFrame:
     """Record the snapshots that are new. Returns all announcements of their searches, each with its first `batch`."""
-    earlier = announced.read_log(before=batch).join(snapshots.select("search_id"), "search_id", "left_semi")
+    known = announced.tidy(before=batch).read_log(before=batch)
+    earlier = known.join(snapshots.select("search_id"), "search_id", "left_semi")
     both = earlier.unionByName(snapshots.withColumn("batch", F.lit(batch)))
     firsts = materialize(first_per_key(both, SNAPSHOT, ["batch"]))
     announced.append(firsts.where(F.col("batch") == batch), batch)

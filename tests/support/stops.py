@@ -1,30 +1,42 @@
-"""Stopping a job in the middle of its writes."""
+"""Stopping a job in the middle of its writes, and starting again as another application."""
 
 from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
+from flatledger.sources import paths
 from flatledger.sources.batches import AppendTable
 
 
 @contextmanager
-def stopped_at(table: str, batch: int, after_writing: bool):
-    """Expect the enclosed job to be stopped at a batch of a table: just after it is written, or halfway through."""
-    append, fatal_batch = AppendTable.append, batch
-
-    def stopping_append(self, rows, batch=None):
-        batch = self.next_batch() if batch is None else batch
-        if not self.path.endswith(f"/{table}") or batch != fatal_batch:
-            return append(self, rows, batch)
+def stopped_at(table: str, batch: int | None = None, after_writing: bool = False):
+    """Expect the enclosed job to be stopped at a batch of a table, by default the next one that it writes.
+
+    That happens just after the batch is written, or halfway through.
+    """
+    write = AppendTable.write
+
+    def stopping_write(self, rows, folder, finish=True):
+        parent, _, number = folder.rpartition("/batch=")
+        if not parent.endswith(f"/{table}") or batch not in (None, int(number)):
+            return write(self, rows, folder, finish)
         if after_writing:
-            append(self, rows, batch)
+            write(self, rows, folder, finish)
         else:
-            Path(self.folder(batch)).mkdir(parents=True)
+            Path(folder).mkdir(parents=True, exist_ok=True)
             # A made-up remnant of an interrupted write.
-            Path(self.folder(batch), "part-00000.parquet").write_bytes(b"PAR1 cut off")
+            Path(folder, "part-00000.parquet").write_bytes(b"PAR1 cut off")
         raise RuntimeError("stopped on purpose")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
-        patch.setattr(AppendTable, "append", stopping_append)
+        patch.setattr(AppendTable, "write", stopping_write)
+        yield
+
+
+@contextmanager
+def as_a_later_application():
+    """Let the library forget which folders it has written."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(paths, "_own_folders", set())
         yield

@@ -42,6 +42,7 @@ SCHEMAS = {
     "recipient_files": {"search_id": _ID, "content": _TEXT},
     "pages": {"page_id": _ID, "url": _TEXT, "html": _TEXT},
 }
+SCHEMAS["redesign_captures"] = SCHEMAS["captures"]
 
 
 def week(number: int) -> date:

@@ -7,8 +7,10 @@ import pytest
 from flatledger.operators.diff import diff
 from flatledger.plans import crawl, exchange, reports
 from flatledger.schema import CHANGE_COLUMNS, CHANGE_HEADERS, ENDED, LISTING_COLUMNS, LISTING_HEADERS
-from flatledger.sources.files import replace_runs, write_csv, write_lines
+from flatledger.sources.batches import ReplaceTable
+from flatledger.sources.files import write_csv, write_lines
 from flatledger.sources.inputs import read_snapshot_csv
+from flatledger.sources.stores import rejects_table
 from tests.support import by_hand
 from tests.support.expected import EXPECTED
 from tests.support.tables import (
@@ -62,7 +64,7 @@ def test_single_snapshots_are_csv_files_that_a_rerun_replaces(spark, awkward, tm
         folder = tmp_path / f"single/crawl_date={day}/search_id={search_id}"
         assert read_csv_parts(folder) == [[LISTING_HEADER, *cells(rows, LISTING_COLUMNS)]]
     rejects = [row for row in EXPECTED["crawl_rejects"](awkward) if row["feed"] == "single"]
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/single_rejects"), rejects)
+    assert_same_rows(rejects_table(spark, f"{tmp_path}/single_rejects").read(), rejects)
 
 
 def test_written_link_lists_feed_the_multi_snapshot(spark, awkward, tmp_path):
@@ -129,19 +131,22 @@ def test_a_folder_with_only_a_zero_length_file_is_audited(spark, tmp_path):
 
 
 def test_a_rerun_replaces_its_own_files_and_rows_even_by_nothing(spark, tmp_path):
+    types = "search_id bigint, day date, pos int, cell string, url string"
+    table = ReplaceTable(spark, f"{tmp_path}/table", types, ["search_id", "day"], ["pos"], ["day"])
+
     def write(searches, n_rows):
         runs = spark.createDataFrame([(search, week(search % 2)) for search in searches], "search_id bigint, day date")
         rows = runs.selectExpr("*", "explode(sequence(1, 5)) as pos").where(f"pos <= {n_rows}")
         rows = rows.selectExpr("*", "string(pos) as cell", """concat('#"a", b\\\\ ', pos) as url""")
         write_csv(rows, runs, "pos", {"cell": "n"}, f"{tmp_path}/csv", records_per_part=2, keep_others=True)
         write_lines(rows, runs, "pos", "url", f"{tmp_path}/lines")
-        return replace_runs(rows, runs, [week(0), week(1)], f"{tmp_path}/table")
+        return table.update(runs, rows)
 
     assert write([1, 2, 3], 5).count() == 15 and write([1, 2], 0).count() == 0
     assert read_csv_parts(tmp_path / "csv") == [[list(cell) for cell in part] for part in "n n n12 n34 n5".split()]
     kept_lines = "".join(f'#"a", b\\ {n}\n' for n in range(1, 6))
     assert [path.read_text() for path in files_in(tmp_path / "lines")] == ["", "", kept_lines]
-    assert [row.search_id for row in spark.read.parquet(f"{tmp_path}/table").collect()] == [3] * 5
+    assert [row.search_id for row in table.read().collect()] == [3] * 5
 
 
 def test_two_csv_files_are_compared_directly(spark, tmp_path):

@@ -9,7 +9,8 @@ import pytest
 from flatledger.plans import changes, exchange, lifecycle, quality, weekly
 from flatledger.sources.batches import ReplaceTable
 from flatledger.sources.inputs import read_store
-from flatledger.sources.stores import PageStore, SnapshotStore, change_log
+from flatledger.sources.reporting import Reporting
+from flatledger.sources.stores import PageStore, SnapshotStore, change_log, rejects_table
 from tests.support import by_hand
 from tests.support.stops import stopped_at
 from tests.support.tables import (
@@ -42,10 +43,10 @@ def test_weekly_run_date_by_date_and_after_a_stop(spark, awkward, tmp_path):
     assert store.manifest().where("source = 'crawl'").count() == len(by_hand.crawl(awkward).built)
     assert sum(len(part) - 1 for part in read_csv_parts(tmp_path / "changes_csv")) == len(expected)
     assert len(files_in(tmp_path / "weekly_reports")) == len(files_in(tmp_path / "changes_csv"))
-    assert_same_rows(spark.read.parquet(f"{output}/rejects"), by_hand.crawl(awkward).tables["crawl_rejects"])
+    assert_same_rows(rejects_table(spark, f"{output}/rejects").read(), by_hand.crawl(awkward).tables["crawl_rejects"])
 
     n_lines = Counter(line["search_id"] for line in query(awkward, "recipient_lines"))
-    messages = spark.read.parquet(f"{output}/weekly_outbox").collect()
+    messages = Reporting(spark, output).outbox.read().collect()
     assert len({(m.search_id, m.snapshot_date, m.report_page, m.line_no) for m in messages}) == len(messages)
     assert sum(m.n_rows for m in messages) == sum(n_lines[change["search_id"]] for change in expected)
 
@@ -79,7 +80,7 @@ def test_rerunning_one_search_leaves_the_others_output_alone(spark, awkward, tmp
 
     def published():
         files = [path for name in ("link_lists", "changes_csv", "weekly_reports") for path in files_in(output / name)]
-        tables = [spark.read.parquet(f"{output}/{name}") for name in ("rejects", "weekly_outbox")]
+        tables = [rejects_table(spark, f"{output}/rejects").read(), Reporting(spark, str(output)).outbox.read()]
         rows = [Counter(table.select(sorted(table.columns)).collect()) for table in tables]
         return [(path.parent, path.read_bytes()) for path in files], rows
 
@@ -88,10 +89,15 @@ def test_rerunning_one_search_leaves_the_others_output_alone(spark, awkward, tmp
     before = published()
     tables = {name: read_rows(awkward, name) for name in SCHEMAS}
     tables["captures"] = [row for row in tables["captures"] if row["search_id"] == search_id]
-    weekly.weekly_run(spark, write_tables(tmp_path / "in", **tables), str(output))
+    source = write_tables(tmp_path / "in", **tables)
+    with stopped_at("rejects"):
+        weekly.weekly_run(spark, source, str(output))
     assert published() == before
-    compacted = change_log(spark, f"{output}/changes").compact()
-    assert_same_rows(spark.read.parquet(compacted), by_hand.weekly_run(awkward))
+    weekly.weekly_run(spark, source, str(output))
+    assert published() == before
+    folders = change_log(spark, f"{output}/changes").compact().folders()
+    plain = pq.read_table([path for folder in folders for path in files_in(Path(folder))]).drop(["batch"]).to_pylist()
+    assert_same_rows(plain, [row | {"snapshot_date": str(row["snapshot_date"])} for row in by_hand.weekly_run(awkward)])
 
 
 def test_compaction_keeps_complete_snapshots_across_stops_and_repeats(spark, tmp_path):
