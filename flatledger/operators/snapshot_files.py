@@ -1,13 +1,15 @@
-"""Snapshot CSV files, each given as one `content` value, as validated records."""
+"""Snapshot CSV files, each given as one `content` value or line by line, as validated records."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatledger.functions import csv_text
 from flatledger.functions.text import null_if_blank, null_if_empty
+from flatledger.operators.csv_blocks import assemble_records
 from flatledger.operators.diff import diff_sides
-from flatledger.operators.skew import use_all_cores
+from flatledger.operators.skew import join_lookup, use_all_cores
 from flatledger.schema import LISTING_COLUMNS, LISTING_HEADERS, SERIES
+from flatledger.scratch import measure
 
 # The files of a working folder: the new and the old snapshot of each feed.
 FOLDER_FILES = ["single.csv", "single_old.csv", "multi.csv", "multi_old.csv"]
@@ -22,11 +24,28 @@ def parse_files(files: DataFrame) -> DataFrame:
     keys = [name for name in files.columns if name != "content"]
     split = use_all_cores(files, keys).select(*keys, csv_text.records("content").alias("records"))
     header = F.get("records", 0)
+    checked = split.withColumn("refusal", _refusal(header))
+    kept = F.when(F.isnull("refusal"), F.col("records")).otherwise(F.array(header))
+    return _assess(checked.select(*keys, "refusal", F.posexplode_outer(kept).alias("record_no", "record")), keys)
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """`parse_files` for files of any size, given as the lines of their blocks. The rows are exactly the same."""
+    files, records = assemble_records(lines)
+    keys = files.columns
+    headers = files.join(records.where("record_no = 0"), keys, "left").fillna(0, "record_no")
+    checked = measure(headers.withColumn("refusal", _refusal(F.col("record"))))
+    readable = checked.narrowed(checked.rows.where(F.isnull("refusal")).select(*keys, "refusal"))
+    others = join_lookup(records.where("record_no > 0"), readable, keys, ["record_no"])
+    return _assess(checked.rows.unionByName(others), keys)
+
+
+def _refusal(header: Column) -> Column:
     is_wrong = csv_text.has_unclosed_quote(header) | (csv_text.cells(header) != F.lit([*LISTING_HEADERS.values()]))
-    checked = split.withColumn("refusal", F.when(header.isNull(), "empty_file").when(is_wrong, "wrong_header"))
+    return F.when(header.isNull(), "empty_file").when(is_wrong, "wrong_header")
 
-    kept = F.when(F.isnull("refusal"), F.col("records")).otherwise(F.array(header))
-    records = checked.select(*keys, "refusal", F.posexplode_outer(kept).alias("record_no", "record"))
+
+def _assess(records: DataFrame, keys: list[str]) -> DataFrame:
     reason = (
         F.when(F.isnotnull("refusal"), F.col("refusal"))
         .when(csv_text.has_unclosed_quote(F.col("record")), "unclosed_quote")

@@ -20,7 +20,7 @@ from flatledger.schema import (
 from flatledger.scratch import materialize, output_folder
 from flatledger.sources.batches import ReplaceTable
 from flatledger.sources.files import RECORDS_PER_PART, read_whole_files, write_csv, write_documents, write_table
-from flatledger.sources.inputs import read_store, read_table
+from flatledger.sources.inputs import read_snapshot_files, read_store
 from flatledger.sources.stores import SnapshotStore
 
 _FILE = ["search_id", "file_name"]
@@ -32,18 +32,19 @@ def import_snapshot_csv(spark: SparkSession, source: str, output: str | None = N
 
     A file with a wrong header is refused whole; a record with a wrong number of cells or an unclosed quote
     is set aside. Updates `imported` and `import_quarantine`: a file that is imported again replaces its own
-    rows and no others. Returns `imported`.
+    rows and no others. A large file in a working folder is read by several tasks. Returns `imported`.
     """
     output = output_folder(spark, output)
     imported = ReplaceTable(spark, f"{output}/imported", f"{_RECORD_TYPES}, {LISTING_TYPES}", _FILE, ["record_no"])
     quarantine_types = f"{_RECORD_TYPES}, reason string, record string"
     quarantine = ReplaceTable(spark, f"{output}/import_quarantine", quarantine_types, _FILE, ["record_no"])
 
-    parsed = materialize(snapshot_files.parse_files(read_table(spark, source, "snapshot_files")))
+    parsed = materialize(_parse(*read_snapshot_files(spark, source)))
     files = parsed.where("record_no = 0")
     quarantine.replace(files, snapshot_files.quarantined(parsed))
     imported.replace(files, snapshot_files.accepted(parsed))
-    return imported.read()
+    quarantine.tidy()
+    return imported.tidy().read()
 
 
 def publish_snapshot_files(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -60,8 +61,9 @@ def publish_snapshot_files(spark: SparkSession, source: str, output: str | None
 
 def snapshot_file_audit(spark: SparkSession, source: str) -> DataFrame:
     """Tell for each working folder whether its four files are absent, refused, header-only, damaged or ok."""
-    files = read_table(spark, source, "snapshot_files")
-    return snapshot_files.audit(snapshot_files.parse_files(_folder_files(files)), files)
+    files, lines = read_snapshot_files(spark, source)
+    folders = files if lines is None else files.select("search_id").union(lines.select("search_id"))
+    return snapshot_files.audit(_parse(files, lines, snapshot_files.FOLDER_FILES), folders)
 
 
 def compare_snapshot_files(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -116,9 +118,11 @@ def export_changes_csv(spark: SparkSession, source: str, output: str | None = No
 
 
 def _parse_folders(spark: SparkSession, source: str, needed: list[str]) -> DataFrame:
-    parsed = snapshot_files.parse_files(_folder_files(read_table(spark, source, "snapshot_files")))
+    parsed = _parse(*read_snapshot_files(spark, source), snapshot_files.FOLDER_FILES)
     return materialize(parsed.drop(*(name for name in LISTING_COLUMNS if name not in needed)))
 
 
-def _folder_files(files: DataFrame) -> DataFrame:
-    return files.where(F.col("file_name").isin(snapshot_files.FOLDER_FILES))
+def _parse(files: DataFrame, lines: DataFrame | None, file_names: list[str] | None = None) -> DataFrame:
+    is_wanted = F.col("file_name").isin(file_names) if file_names else F.lit(True)
+    parsed = snapshot_files.parse_files(files.where(is_wanted))
+    return parsed if lines is None else parsed.unionByName(snapshot_files.parse_lines(lines.where(is_wanted)))
