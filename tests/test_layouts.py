@@ -7,7 +7,7 @@ from operator import itemgetter
 
 from flatledger.plans import crawl, repair, web_pages
 from flatledger.portal import MARKS, Portal
-from flatledger.schema import CHANGE_COLUMNS, COMPARISON
+from flatledger.schema import CHANGE_COLUMNS, COMPARISON, ENDED
 from tests.support import by_hand
 from tests.support.tables import SCHEMAS, assert_same_rows, moment, read_rows, week, write_rows, write_tables
 
@@ -48,6 +48,26 @@ def test_a_learned_selector_does_not_overrule_values_that_are_still_right(spark,
     assert sorted(row.value for row in recovered.collect()) == ["2 zł", "3 zł"]
 
 
+def test_a_mark_that_has_moved_to_an_instalment_on_every_page_is_learned(spark, tmp_path):
+    prices = {n: f"3{n} 000 zł" for n in range(10, 20)}
+    captures = [offer(n, 0, f'<b data-sentry-element="Price">{price}</b>') for n, price in prices.items()]
+    prices[10] = "299 000 zł"
+    moved = '<b data-sentry-element="Price">1 500 zł</b><b class="amount">{}</b>'
+    captures += [offer(n, 1, moved.format(price)) for n, price in prices.items()]
+    recovered = repair.selector_repair(spark, write_tables(tmp_path, captures=captures)).collect()
+    assert sorted((row.value, row.extracted) for row in recovered) == [(price, "1 500 zł") for price in prices.values()]
+
+
+def test_real_price_cuts_with_the_earlier_price_crossed_out_are_left_alone(spark, tmp_path):
+    def price(amount):
+        return f'<b data-sentry-element="Price">{amount} zł</b>'
+
+    cuts = {0: 99, 1: 98, 7: 105, 8: 105, 9: 105}
+    captures = [offer(n, day, price(100 + n)) for n in range(12) for day in (0, 1) if not (day and n in cuts)]
+    captures += [offer(n, 1, f'<s class="was">{100 + n} zł</s>{price(amount)}') for n, amount in cuts.items()]
+    assert repair.selector_repair(spark, write_tables(tmp_path, captures=captures)).collect() == []
+
+
 def test_repair_recovers_exactly_the_prices_of_the_samples_new_layout(spark, sample):
     expected = {}
     for (search_id, day, kind, url, _), tree in by_hand.crawl(sample).trees.items():
@@ -110,6 +130,22 @@ def test_corrections_turn_the_reported_changes_into_those_of_an_unchanged_layout
     }
 
 
+def test_the_samples_redesign_ends_about_as_few_adverts_as_any_week(spark, sample, tmp_path):
+    tables = {name: read_rows(sample, name) for name in SCHEMAS}
+    both = write_tables(tmp_path / "in", **tables | {"captures": tables["captures"] + tables["redesign_captures"]})
+    key = itemgetter(*COMPARISON, *CHANGE_COLUMNS)
+    reported = Counter(map(key, by_hand.weekly_run(both)))
+    corrections = repair.restate_changes(spark, sample, str(tmp_path)).collect()
+    restated = Counter(map(key, spark.read.parquet(f"{tmp_path}/restated_changes").collect()))
+    assert all(reported[row[:-3]] == row.n_reported for row in corrections)
+    assert +Counter(dict(reported) | {row[:-3]: row.n_restated for row in corrections}) == restated
+
+    def n_ended(changes, day):
+        return sum(n for change, n in changes.items() if (change[2], change[5]) == (day, ENDED))
+
+    assert n_ended(restated, week(18)) < min(2 * n_ended(restated, week(17)), n_ended(reported, week(18)) / 2)
+
+
 def test_selectors_are_parameters(spark, tmp_path):
     html = '<img src="a.png" alt="a@b"><h2>One</h2><em id="x">Two</em>'
     source = write_tables(tmp_path, pages=[{"page_id": 1, "html": html}])
