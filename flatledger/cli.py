@@ -13,6 +13,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 
 from flatledger.plans import (
+    archive,
     changes,
     crawl,
     duplicates,
@@ -24,6 +25,7 @@ from flatledger.plans import (
     quality,
     repair,
     reports,
+    revisions,
     web_pages,
     weekly,
 )
@@ -34,6 +36,8 @@ from flatledger.streaming import captures, fetcher, snapshots
 
 _JOB_MODULES = [
     weekly,
+    revisions,
+    archive,
     crawl,
     changes,
     reports,

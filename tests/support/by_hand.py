@@ -10,7 +10,7 @@ from functools import cache
 from html.parser import HTMLParser
 from urllib.parse import urlencode
 
-from flatledger.schema import ADDRESS_LEVELS, CHANGE_COLUMNS, LISTING_COLUMNS, LISTING_HEADERS
+from flatledger.schema import ADDRESS_LEVELS, CHANGE_COLUMNS, LISTING_COLUMNS, LISTING_HEADERS, SNAPSHOT
 from tests.support.tables import read_rows
 
 COMPONENT, ELEMENT = "data-sentry-component", "data-sentry-element"
@@ -397,6 +397,31 @@ def weekly_run(source):
     return changes
 
 
+def audit_endings(source):
+    links, walked = defaultdict(set), crawl(source)
+    for change in weekly_run(source):
+        if change["change"] == "Zakończono" and change["id"] is not None:
+            links[change["search_id"], change["feed"], change["snapshot_date"], change["id"]].add(change["link"])
+    listed = {(*key, (row["id"] or "").strip()) for key, rows in walked.built.items() for row in rows}
+
+    def cause(search_id, feed, day, advert_id, link):
+        rejects, queue = (
+            [row for row in walked.tables[name] if (row["search_id"], row["crawl_date"]) == (search_id, day)]
+            for name in ("crawl_rejects", "refetch_queue")
+        )
+        refused = {row["link"].split("?")[0] for row in rejects if row["feed"] == feed and row["link"] is not None}
+        applies = {
+            "still_listed": (search_id, feed, day, advert_id) in listed,
+            "rejected": link is not None and link.split("?")[0] in refused,
+            "seen_elsewhere": any(other[2:] == (day, advert_id) for other in listed),
+            "crawl_gap": any(row["kind"] in ("search", feed == "multi" and "investment") for row in queue),
+        }
+        return next(filter(applies.get, applies), "gone")
+
+    rows = [(*key, min(found - {None}, default=None)) for key, found in links.items()]
+    return [dict(zip([*SNAPSHOT, "id", "link", "cause"], [*row, cause(*row)])) for row in rows]
+
+
 def publish_snapshots(source):
     store, summary, n_later = stored_snapshots(source) | crawl(source).built, [], Counter()
     for key in sorted(store, reverse=True):

@@ -70,15 +70,16 @@ _WALKED = """
     single_snapshot unit_details unit_links
 """.split()
 _DONE_BY_HAND = """
-    compare_snapshot_files early_change_stream import_snapshot_csv label_census label_value_pairs page_element_texts
-    page_first_fields page_link_targets publish_snapshot_files publish_snapshots selector_health snapshot_file_audit
-    weekly_run
+    audit_endings compare_snapshot_files early_change_stream import_snapshot_csv label_census label_value_pairs
+    page_element_texts page_first_fields page_link_targets publish_snapshot_files publish_snapshots selector_health
+    snapshot_file_audit weekly_run
 """.split()
 
 EXPECTED = {
     **{name: partial(query, name=name) for name in _STATED_IN_SQL},
     **{name: partial(_crawled, name=name) for name in _WALKED},
     **{name: getattr(by_hand, name) for name in _DONE_BY_HAND},
+    "expire_page_archive": partial(query, name="content_states"),
     "near_duplicate_adverts": lambda source: similar_pairs(query(source, "latest_adverts"), 0.8),
     "repeat_price_index": lambda source: repeat_index(query(source, "market_listings")),
     "page_store_stream": partial(query, name="page_store"),

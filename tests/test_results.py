@@ -22,6 +22,7 @@ def test_result(spark, request, name, tables):
     "name",
     [
         "address_repair",
+        "audit_endings",
         "comparable_listings",
         "diff_history",
         "district_bargains",
@@ -39,7 +40,16 @@ def test_result_when_keys_are_hot(spark, awkward, split_everything, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["weekly_run", "mail_outbox", "export_snapshot_csv", "relisting_chains", "selector_repair", "diff_stream"]
+    "name",
+    [
+        "diff_stream",
+        "expire_page_archive",
+        "export_snapshot_csv",
+        "mail_outbox",
+        "relisting_chains",
+        "selector_repair",
+        "weekly_run",
+    ],
 )
 def test_empty_tables_give_no_rows(spark, tmp_path, name):
     assert jobs()[name](spark, write_tables(tmp_path)).count() == 0
