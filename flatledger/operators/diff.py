@@ -28,7 +28,7 @@ from flatledger.operators.skew import (
 )
 from flatledger.operators.snapshots import rows_of, single_first
 from flatledger.schema import ADDED, CHANGE_COLUMNS, COMPARISON, ENDED, REPRICED
-from flatledger.scratch import measure
+from flatledger.scratch import Measured, measure
 
 # An id with this many rows in one comparison is crowded: its partners are counted by aggregation instead of
 # inside one task.
@@ -194,7 +194,7 @@ def classify(aligned: DataFrame) -> DataFrame:
     )
 
 
-def order_changes(changes: DataFrame, report: list[str]) -> DataFrame:
+def order_changes(changes: DataFrame | Measured, report: list[str]) -> DataFrame:
     """Add `pos`, the place of each change in its report: single before multi, then ascending as text."""
     order = [single_first(), *(F.asc_nulls_last(name) for name in CHANGE_COLUMNS)]
     return number_rows(changes, report, order, "pos")
