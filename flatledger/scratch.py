@@ -36,9 +36,18 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, for several readers, and cut their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute the rows once, for several readers, and cut their lineage.
+
+    A checkpoint inherits the size estimate of its plan, in which joins multiply. Over the passes of an iteration that
+    number would grow to millions of digits and stall the planner, so one that has become meaningless is dropped.
+    """
+    spark = rows.sparkSession
+    shared_folder(spark)
+    stored = rows.checkpoint()
+    plan = stored._jdf.queryExecution().analyzed()
+    if plan.stats().sizeInBytes() < 2**63:
+        return stored
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(plan.rdd(), plan.schema(), False), spark)
 
 
 def materialize_by(rows: DataFrame, column: str) -> DataFrame:
