@@ -88,12 +88,15 @@ def fit_quality_model(
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
-    """`documents` with a `score` from 0 to 1, the probability of quality 1. It depends on the whole text alone."""
+    """`documents` with a `score` from 0 to 1, the probability of quality 1. It depends on the whole text alone.
+
+    A null text is scored as an empty one, repeated rows score alike, and a caller's own `score` is replaced.
+    """
     return with_fields(documents, F.struct(_score(model).alias("score")))
 
 
 def keep_quality(documents: DataFrame, model: QualityModel, min_score: float) -> DataFrame:
-    """The documents that score at least `min_score`, unchanged."""
+    """The documents that `score_quality` gives at least `min_score`, repeats too, with all their own columns."""
     return documents.where(_score(model) >= min_score)
 
 
