@@ -9,15 +9,16 @@
    Near Duplicate Detection", 2008). Common lines and passages come last in the order and so cause no probes.
 5. A task walks a trie with a bounded group of probes, sharing partial overlaps and pruning by remaining lengths.
 
-Pairs are never shuffled on the way to the groups: a task reports link counts and a spanning forest. Shingles are
-compared by 57-bit hashes and whole sets by 128-bit hashes, so results are exact up to their collisions.
+Groups need only enough links to connect them. So where similar sets overflow one trie, a few typical ones are first
+probed as pivots. The sets that reach the same pivot are a cluster, and none of them probes its own cluster's tries:
+m near copies then cost m probes and not m². Pairs are never shuffled on the way to the groups, since a task reports
+a spanning forest. Shingles are compared by 57-bit hashes and whole sets by 128-bit hashes, so results are exact up
+to their collisions.
 """
 
-import gc
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial
+from functools import cached_property
 from itertools import groupby, islice
-from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -40,8 +41,8 @@ SCREEN_MARGIN = 1.5
 # The tokens in one trie or one group of probes. A set weighs at least SET_TOKENS, which bounds the sets too.
 TRIE_TOKENS = 2**20
 SET_TOKENS = 2**10
+PIVOTS_PER_HOME = 16
 
-Outcome = TypeVar("Outcome")
 Report = Callable[[list[OrderedSet], list[OrderedSet], int], Iterable[tuple[int, ...]]]
 
 
@@ -56,31 +57,34 @@ class JaccardJoin:
     def __init__(self, documents: DataFrame, width: int = 5, percent: int = 80, trie_tokens: int = TRIE_TOKENS):
         if width < 1 or not 0 < percent <= 100:
             raise ValueError("width must be at least 1, and percent from 1 to 100")
-        self._documents, self._percent = documents, percent
+        self._documents, self._percent, self._trie_tokens = documents, percent, trie_tokens
         texts = documents.where(F.col("doc_id").isNotNull()).select(_row().alias("row"), whole_text().alias("text"))
         self._rows = materialize(with_fields(texts, set_summary(width)).drop("text"))
         self._sets = _distinct_sets(self._rows)
-        hopeful = self._phase(_screen, texts, self._sets, width, percent)
-        ordered = self._phase(_order_tokens, texts, hopeful, width, percent)
-        self._tiles = self._phase(_route, ordered, percent, trie_tokens)
+        hopeful = _screen(texts, self._sets, width, percent)
+        self._ordered = _order_tokens(texts, hopeful, width, percent).withColumns(
+            {"weight": F.greatest(F.size("tokens"), F.lit(SET_TOKENS)), "cluster": F.lit(None).cast("bigint")}
+        )
+        self._crowded = _crowded_homes(self._ordered, trie_tokens)
 
-    def groups(self) -> DataFrame:
-        """Per document: `doc_id`, `n_shingles`, `component_id`, `n_links` and `representative_id`.
+    def groups(self, count_links: bool = False) -> DataFrame:
+        """Per document: `doc_id`, `n_shingles`, `component_id`, on request `n_links`, and `representative_id`.
 
         The component is named by the smallest doc_id that links reach, and the representative is the smallest
         doc_id with the same set. `n_links` counts the other documents that are linked directly, copies included.
+        Like `pairs`, that takes work in proportion to the square of the largest group of different near copies.
         """
-        return self._labelled_rows().select(
+        return self._labelled_rows(count_links).select(
             "row.doc_id",
             F.col("size").alias("n_shingles"),
             F.coalesce("leader", "row")["doc_id"].alias("component_id"),
-            F.coalesce("n_links", F.lit(0)).alias("n_links"),
+            *([F.coalesce("n_links", F.lit(0)).alias("n_links")] if count_links else []),
             F.coalesce("first", "row")["doc_id"].alias("representative_id"),
         )
 
     def pairs(self) -> DataFrame:
         """The links between representatives: `doc_id` and the greater `other_id`, `n_shared` and `n_union`."""
-        found = self._walk_tiles(_list_pairs, ["a", "b", "n_shared", "n_union"])
+        found = self._walk(self._all_tiles, _list_pairs, ["a", "b", "n_shared", "n_union"])
         names = measure(self._sets.rows.select("set_id", "first.doc_id"))
         for end, other_end in [("a", "b"), ("b", "a")]:
             named = join_lookup(found.withColumnRenamed(end, "set_id"), names, ["set_id"], [other_end])
@@ -91,7 +95,7 @@ class JaccardJoin:
     def one_of_each_group(self) -> DataFrame:
         """The documents, unchanged, but of each linked group only one row with the smallest doc_id."""
         documents, key = self._documents, unused_name(self._documents, "_row")
-        linked = self._labelled_rows().where(F.col("leader").isNotNull()).groupBy("row", "leader").count()
+        linked = self._labelled_rows(count_links=False).dropna(subset="leader").groupBy("row", "leader").count()
         leads = F.col("row") == F.col("leader")
         listed = linked.where(~leads | (F.col("count") > 1)).select("row", leads).toDF(key, "stays")
         affected = measure(listed, n_repeated_leaders=F.count_if("stays"))
@@ -103,13 +107,40 @@ class JaccardJoin:
         packed = twins.select(key, F.struct(*columns_of(documents))).toDF("row", "whole")
         return kept.union(first_per_key(packed, ["row"], [F.col("whole").cast("string")]).select("whole.*"))
 
-    def _labelled_rows(self) -> DataFrame:
+    @cached_property
+    def _all_tiles(self) -> DataFrame:
+        return _route(self._ordered, self._crowded, self._percent, self._trie_tokens)
+
+    def _forest(self, count_links: bool) -> DataFrame:
+        """Edges (`set_id`, `root`) that connect each group, with one from every root to itself.
+
+        Their `n_links` add up only if links are counted.
+        """
+        columns = ["set_id", "root", "n_links"]
+        if count_links or not self._crowded.n_rows:
+            return self._walk(self._all_tiles, _span_forest, columns)
+        clusters = self._clusters()
+        sets = self._ordered.drop("cluster").join(broadcast_if_small(clusters), "set_id", "left")
+        # No shingle is negative, so each cluster gets a home of its own.
+        sets = sets.withColumn("home", F.coalesce(-1 - F.col("cluster"), "home"))
+        tiles = _route(sets, _crowded_homes(sets, self._trie_tokens), self._percent, self._trie_tokens)
+        stars = clusters.rows.select(F.explode(F.array("set_id", "cluster")), "cluster", F.lit(1))
+        return self._walk(tiles, _span_forest, columns).union(stars)
+
+    def _clusters(self) -> Measured:
+        """Each `set_id` that is linked to a pivot, and as its `cluster` the least pivot that it is known to reach."""
+        tiles = _route_to_pivots(self._ordered, self._crowded, self._percent, self._trie_tokens)
+        attached = self._walk(tiles, _attach_to_pivots, ["set_id", "pivot"])
+        return measure(attached.groupBy("set_id").agg(F.min("pivot").alias("cluster")))
+
+    def _labelled_rows(self, count_links: bool) -> DataFrame:
         """Each `row` with its `size`; if linked also `n_links`, its set's `first` row and its group's `leader`."""
-        forest = self._phase(materialize, self._walk_tiles(_span_forest, ["set_id", "root", "n_links"]))
-        edges = forest.select("set_id", "root").toDF("a", "b")
-        components = connected_components(edges, keep=partial(self._phase, measure)).toDF("set_id", "component")
-        links = forest.drop("root").unionByName(components, allowMissingColumns=True).groupBy("set_id")
-        linked = links.agg(F.sum("n_links").alias("n_links"), F.max("component").alias("component"))
+        totals = [F.sum("n_links").alias("n_links"), F.min("root").alias("node"), F.collect_set("root").alias("roots")]
+        rooted = materialize(self._forest(count_links).groupBy("set_id").agg(*totals))
+        # Only roots are left to be merged, and only those of the groups that span several tiles.
+        components = connected_components(rooted.select("node", F.explode("roots")).toDF("a", "b").distinct())
+        merged = join_lookup(rooted, components, ["node"], ["set_id"], "left")
+        linked = merged.select("set_id", "n_links", F.coalesce("component", "node").alias("component"))
         sets = self._sets.rows.join(broadcast_if_small(linked), "set_id", "left").select(
             "fingerprint",
             "first",
@@ -119,19 +150,9 @@ class JaccardJoin:
         sets = sets.where("n_links > 0")
         leaders = sets.groupBy("component").agg(F.min("first").alias("leader"))
         led = join_lookup(sets, leaders, ["component"], ["fingerprint"]).drop("component")
-        return join_lookup(self._rows, self._phase(measure, led), ["fingerprint"], ["row"], "left")
+        return join_lookup(self._rows, led, ["fingerprint"], ["row"], "left")
 
-    def _phase(self, run: Callable[..., Outcome], *arguments) -> Outcome:
-        """Run steps that end in a checkpoint, and let Spark release their shuffle files and broadcasts.
-
-        Its cleaner does that only after the JVM's next full collection, which by default may be half an hour away.
-        """
-        outcome = run(*arguments)
-        gc.collect()
-        self._documents.sparkSession.sparkContext._jvm.System.gc()
-        return outcome
-
-    def _walk_tiles(self, report: Report, columns: list[str]) -> DataFrame:
+    def _walk(self, tiles: DataFrame, report: Report, columns: list[str]) -> DataFrame:
         percent = self._percent
 
         def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,7 +160,7 @@ class JaccardJoin:
             while some := list(islice(rows, 2**16)):
                 yield pa.record_batch(list(np.array(some, np.int64).T), columns)
 
-        return self._tiles.mapInArrow(walk, ", ".join(f"{name} bigint" for name in columns))
+        return tiles.mapInArrow(walk, ", ".join(f"{name} bigint" for name in columns))
 
 
 def _row() -> Column:
@@ -203,31 +224,59 @@ def _order_tokens(texts: DataFrame, hopeful: Measured, width: int, percent: int)
     return materialize(sets.where(F.size("tokens") >= _least_overlap(percent, 100)))
 
 
-def _route(sets: DataFrame, percent: int, trie_tokens: int) -> DataFrame:
-    """The sets in tiles. A tile (`trie`, `turn`) is the members of one trie and one group of its probes."""
+def _prefix(least_overlap: Column) -> Column:
+    """One `token` for each of those of which a set must share one in order to share `least_overlap`."""
+    length = F.greatest(F.size("tokens") - least_overlap + 1, F.lit(0)).cast("int")
+    return F.explode(F.slice("tokens", 1, length)).alias("token")
+
 
-    def prefix(overlap: Column) -> Column:
-        return F.explode(F.slice("tokens", 1, F.greatest(F.size("tokens") - overlap + 1, F.lit(0)).cast("int")))
+def _n_parts(trie_tokens: int) -> Column:
+    return F.ceil(F.sum("weight") / trie_tokens)
 
-    def share_of(n_parts: str, seed: int) -> Column:
-        return F.pmod(F.xxhash64("set_id", F.lit(seed)), F.col(n_parts))
 
-    sets = sets.withColumn("weight", F.greatest(F.size("tokens"), F.lit(SET_TOKENS)))
-    n_parts = F.ceil(F.sum("weight") / trie_tokens)
-    crowded = sets.groupBy("home").agg(n_parts.alias("n_tries")).where("n_tries > 1")
+def _share_of(n_parts: Column, seed: int) -> Column:
+    return F.pmod(F.xxhash64("set_id", F.lit(seed)), n_parts)
+
+
+def _crowded_homes(sets: DataFrame, trie_tokens: int) -> Measured:
+    return measure(sets.groupBy("home").agg(_n_parts(trie_tokens).alias("n_tries")).where("n_tries > 1"))
+
+
+def _route(sets: DataFrame, crowded: Measured, percent: int, trie_tokens: int) -> DataFrame:
+    """The tiles in which any two similar sets meet, unless they are of one cluster."""
     housed = join_lookup(sets, crowded, ["home"], ["set_id"], "left")
-    members = housed.withColumn("trie", F.xxhash64("home", share_of("n_tries", 0)))
+    members = housed.withColumn("trie", F.xxhash64("home", _share_of(F.col("n_tries"), 0)))
 
     # A member is the smaller set of its pairs, which need more overlap in proportion. So its prefix is shorter.
-    indexed = members.select("trie", "size", prefix(_least_overlap(2 * percent, 100 + percent)).alias("token"))
-    entries = indexed.groupBy("token", "trie").agg(F.min("size").alias("least"), F.max("size").alias("most"))
-    probing = sets.select("set_id", "size", "weight", prefix(_least_overlap(percent, 100)).alias("token"))
+    indexed = members.select("*", _prefix(_least_overlap(2 * percent, 100 + percent)))
+    # The tries of a cluster share an entry, so that its own sets pass them all by in one step.
+    entries = indexed.groupBy("token", F.coalesce("cluster", "trie").alias("owner")).agg(
+        F.min("size").alias("least"), F.max("size").alias("most"), F.collect_set("trie").alias("tries")
+    )
+    probing = sets.select("set_id", "size", "weight", "cluster", _prefix(_least_overlap(percent, 100)))
     met = _join_postings(probing, entries, "token").where(f"least <= size and 100 * most >= {percent} * size")
-    visits = materialize(met.select("set_id", "trie", "weight").distinct())
-
-    turns = measure(visits.groupBy("trie").agg(n_parts.alias("n_turns")))
+    visits = met.where("not cluster <=> owner").withColumn("trie", F.explode("tries"))
+    return _tiles(members, sets, visits, trie_tokens)
+
+
+def _route_to_pivots(sets: DataFrame, crowded: Measured, percent: int, trie_tokens: int) -> DataFrame:
+    """The tiles in which all sets meet the pivots of crowded homes, those with the fewest rare shingles."""
+    crowd = join_lookup(sets, crowded, ["home"], ["set_id"], "semi")
+    lots = crowd.withColumns({"trie": F.col("home"), "lot": _share_of(F.lit(PIVOTS_PER_HOME), 2)})
+    typical_first = [F.col("size") - F.size("tokens"), F.col("tokens")[0].desc(), "set_id"]
+    pivots = materialize(first_per_key(lots, ["trie", "lot"], typical_first))
+    token = _prefix(_least_overlap(percent, 100))
+    entries = pivots.select("trie", token).distinct()
+    visits = join_lookup(sets.select("set_id", "weight", token), entries, ["token"], ["set_id"])
+    return _tiles(pivots, sets, visits, trie_tokens)
+
+
+def _tiles(members: DataFrame, sets: DataFrame, visits: DataFrame, trie_tokens: int) -> DataFrame:
+    """A tile (`trie`, `turn`) is the members of one trie and one group of the sets that `visits` sends there."""
+    visits = materialize(visits.select("set_id", "trie", "weight").distinct())
+    turns = measure(visits.groupBy("trie").agg(_n_parts(trie_tokens).alias("n_turns")))
     tickets = join_lookup(visits, turns, ["trie"], ["set_id"])
-    probes = sets.join(tickets.select("set_id", "trie", share_of("n_turns", 1).alias("turn")), "set_id")
+    probes = sets.join(tickets.select("set_id", "trie", _share_of(F.col("n_turns"), 1).alias("turn")), "set_id")
     every_turn = F.explode(F.sequence(F.lit(0), F.col("n_turns") - 1))
     hosts = join_lookup(members, turns, ["trie"], ["set_id"]).withColumn("turn", every_turn)
     sides = [
@@ -258,6 +307,16 @@ def _list_pairs(members: list[OrderedSet], probes: list[OrderedSet], percent: in
             yield member.set_id, probes[number].set_id, overlap, member.size + probes[number].size - overlap
 
 
+def _attach_to_pivots(pivots: list[OrderedSet], probes: list[OrderedSet], percent: int) -> Iterator[tuple[int, ...]]:
+    """Each probe that is linked to a pivot, with the first pivot that it reaches through the tile's links."""
+    slots = {pivot.set_id: slot for slot, pivot in enumerate(pivots)}
+    linked = np.zeros((len(pivots), len(probes)), bool)
+    for pivot, numbers, _ in SetTrie(pivots).links(probes, percent, each_once=False):
+        linked[slots[pivot.set_id], numbers] = True
+    reached = (np.linalg.matrix_power(linked @ linked.T, len(pivots)) @ linked).argmax(axis=0)
+    return ((probes[number].set_id, pivots[reached[number]].set_id) for number in np.flatnonzero(linked.any(axis=0)))
+
+
 def _span_forest(members: list[OrderedSet], probes: list[OrderedSet], percent: int) -> Iterator[tuple[int, ...]]:
     """Each set that has links in a tile, the least set that they reach there, and the documents that they lead to."""
     ids = distinct(np.array([found.set_id for found in members + probes]))

@@ -94,7 +94,7 @@ def quality_scores(spark: SparkSession, source: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
-    """Each document's group and number of links, where a link is 85% similarity in shingles of four words."""
+    """Each document's group of linked documents, where a link is 85% similarity in shingles of four words."""
     return JaccardJoin(read_corpus_table(spark, source, "documents"), width=4, percent=85).groups()
 
 

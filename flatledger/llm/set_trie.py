@@ -24,6 +24,9 @@ class OrderedSet(NamedTuple):
     tokens: np.ndarray
 
 
+Links = tuple[OrderedSet, np.ndarray, np.ndarray]
+
+
 class Node(NamedTuple):
     """The `label` on the edge to a node and the sets that `end` there.
 
@@ -60,17 +63,17 @@ class SetTrie:
                 siblings.append(node)
                 pending.append((node.children, branch[len(node.ends) :], end))
 
-    def links(self, probes: list[OrderedSet], percent: int) -> Iterator[tuple[OrderedSet, np.ndarray, np.ndarray]]:
+    def links(self, probes: list[OrderedSet], percent: int, each_once: bool = True) -> Iterator[Links]:
         """Members with the numbers of the probes that are at least `percent` similar to them, and the overlaps.
 
-        A probe finds only the members that precede it by size and id, so that a self-join finds each pair once.
+        With `each_once` a probe finds only the members that precede it by size and id, as suits a self-join.
         """
         per_walk = max(1, CELLS_HELD // len(self._tokens))
         for start in range(0, len(probes), per_walk):
-            for member, numbers, overlaps in self._walk(probes[start : start + per_walk], percent):
+            for member, numbers, overlaps in self._walk(probes[start : start + per_walk], percent, each_once):
                 yield member, numbers + start, overlaps
 
-    def _walk(self, probes: list[OrderedSet], percent: int) -> Iterator[tuple[OrderedSet, np.ndarray, np.ndarray]]:
+    def _walk(self, probes: list[OrderedSet], percent: int, each_once: bool) -> Iterator[Links]:
         """Take all probes down the trie together. An edge adds to their overlaps once for all sets below it."""
         ids, sizes = np.array([(probe.set_id, probe.size) for probe in probes], np.int64).T
         has = np.zeros((len(self._tokens), len(probes)), np.uint8)
@@ -92,7 +95,7 @@ class SetTrie:
             stack += [(child, alive, overlaps) for child in node.children]
             for member in node.ends:
                 follows = (sizes[alive] > member.size) | (sizes[alive] == member.size) & (ids[alive] > member.set_id)
-                linked = follows & _is_similar(overlaps, sizes[alive], member.size, percent)
+                linked = (follows | (not each_once)) & _is_similar(overlaps, sizes[alive], member.size, percent)
                 if linked.any():
                     yield member, alive[linked], overlaps[linked]
 

@@ -38,6 +38,10 @@ def by_hand(rows: list[tuple], width: int, percent: int) -> tuple[list[tuple], l
     return sorted(groups), sorted(pairs)
 
 
+def without_counts(groups: list[tuple]) -> list[tuple]:
+    return [(*group[:3], group[4]) for group in groups]
+
+
 def edited(text: str, seed: int, n_edits: int) -> str:
     chance, words = random.Random(seed), text.split()
     for _ in range(n_edits):
@@ -75,7 +79,22 @@ def test_join_equals_brute_force_in_tiny_tries(spark, width, percent):
     rows += [rows[0], (rows[1][0], prose(77, 30))]
     table = documents(spark, [*rows, (None, rows[2][1])]).selectExpr("*", "1 as size", "2 as row", "3 as set_id")
     join = JaccardJoin(table, width, percent, trie_tokens=8000)
-    assert (sorted(join.groups().collect()), sorted(join.pairs().collect())) == by_hand(rows, width, percent)
+    groups, pairs = by_hand(rows, width, percent)
+    assert sorted(join.groups(count_links=True).collect()) == groups and sorted(join.pairs().collect()) == pairs
+    assert sorted(join.groups().collect()) == without_counts(groups)
+
+
+def test_near_copies_are_routed_a_few_times_each_however_many_they_are(spark, monkeypatch):
+    walk, n_routed = JaccardJoin._walk, []
+
+    def counting_walk(self, tiles, *rest):
+        n_routed.append(tiles.count())
+        return walk(self, tiles, *rest)
+
+    monkeypatch.setattr(JaccardJoin, "_walk", counting_walk)
+    copies = documents(spark, [(n, edited(prose(1, 300), n, 1)) for n in range(3000)])
+    groups = JaccardJoin(copies, 4, 85, trie_tokens=64 * 1024).groups()
+    assert groups.groupBy("component_id").count().collect() == [(0, 3000)] and sum(n_routed) < 2 * 3000
 
 
 def test_the_threshold_is_inclusive(spark):
@@ -101,4 +120,4 @@ def test_no_documents(spark):
 def test_sample(spark, sample):
     table = pq.read_table(f"{sample}/documents.parquet").to_pydict()
     expected, _ = by_hand(list(zip(table["doc_id"], table["text"])), 4, 85)
-    assert sorted(near_duplicate_groups(spark, sample).collect()) == expected
+    assert sorted(near_duplicate_groups(spark, sample).collect()) == without_counts(expected)
