@@ -114,10 +114,10 @@ class BenchmarkOverlap:
 
 
 def item_passages(benchmark: DataFrame, passage_words: int | None) -> DataFrame:
-    """The `item_id` and `words` of every passage, and as `passage` a digest that equal ones share."""
+    """The `item_id` and `words` of every passage, and as `passage` a 128-bit digest that equal ones share."""
     items = with_fields(benchmark.select("item_id", "text"), F.struct(bare_word_array(whole_text()).alias("words")))
     passages = _runs(items.where(F.size("words") > 0), passage_words).select("item_id", F.col("run").alias("words"))
-    return passages.withColumn("passage", F.unhex(F.sha2(F.array_join("words", " "), 256)))
+    return passages.withColumn("passage", F.unhex(F.sha2(F.array_join("words", " "), 256)).substr(1, 16))
 
 
 def _runs(rows: DataFrame, most_words: int | None) -> DataFrame:
@@ -168,7 +168,9 @@ def _verify(candidates: DataFrame, tokens: Measured, postings: DataFrame) -> Dat
         return F.struct(at.alias("at"), F.lit(step).alias("step"), F.lit(votes).alias("votes"))
 
     shared = join_lookup(candidates, tokens, ["passage"], ["row"]).join(postings.hint("merge"), ["row", "shingle"])
-    occurrences, position = shared.select("*", F.posexplode("positions").alias("nth", "position")), F.col("position")
+    # Dealt out by pair before they multiply, the rows need no further shuffle.
+    occurrences = shared.repartition(*_PAIR).select("*", F.posexplode("positions").alias("nth", "position"))
+    position = F.col("position")
     first_start = F.greatest(F.get("positions", F.col("nth") - 1) + 1, position - F.col("span") + 1, F.lit(0))
     interval = F.array(event(first_start, 1, 0), event(position + 1, -1, 0))
     votes = F.transform("offsets", lambda offset: event(position - offset, 0, 1))
