@@ -1,7 +1,8 @@
 """Binary files that tasks write and read themselves, in any store that both Spark and Arrow can reach.
 
 A file's name and content follow from its task's input alone, and it gets that name only once it is whole. So a
-task that is run twice does no harm. The folder's `manifest` table is written last, and says that all is there.
+task that is run twice does no harm, and neither does a job that is started again after a stop. The folder's
+`manifest` table is written last, and says that all is there.
 """
 
 import io
@@ -15,20 +16,37 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from flatledger.session import full_width
-from flatledger.sources.paths import names_in, qualified
+from flatledger.sources.paths import exists, names_in, qualified, write_text
 
 BUFFER_BYTES = 256 * 1024
+_BEGUN = "_begun"
 
 
-def new_folder(spark: SparkSession, folder: str) -> str:
-    """The full address of an output folder. One that holds anything is refused, since nothing is ever removed."""
-    if names_in(spark, folder):
+def begin_folder(spark: SparkSession, folder: str) -> str:
+    """The full address of an output folder that is empty, or that a stopped attempt at the same work has begun.
+
+    Any other is refused, since nothing is ever removed. So is one in a store that only Spark can reach, such as a
+    mount of its Hadoop settings, which tasks would otherwise find out only after the work.
+    """
+    folder, names = qualified(spark, folder), names_in(spark, folder)
+    if is_finished(spark, folder) or names and _BEGUN not in names:
         raise FileExistsError(f"{folder} is not empty")
-    return qualified(spark, folder)
+    try:
+        store, location = _locate(folder)
+        write_text(spark, f"{folder}/{_BEGUN}")
+        store.open_input_file(f"{location}/{_BEGUN}").close()
+    except (OSError, ValueError) as fault:
+        raise ValueError(f"tasks cannot reach {folder}: name it by its file, hdfs, s3a or gs address") from fault
+    return folder
+
+
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    return exists(spark, f"{folder}/manifest/_SUCCESS")
 
 
 def write_manifest(files: DataFrame, folder: str) -> DataFrame:
-    files.write.parquet(f"{folder}/manifest")
+    writer = files.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer.parquet(f"{folder}/manifest", mode="overwrite")
     return read_manifest(files.sparkSession, folder)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatledger.llm.decontamination import BenchmarkOverlap
+from flatledger.llm.files import is_finished, read_manifest
 from flatledger.llm.importance import importance_scores
 from flatledger.llm.jaccard_join import JaccardJoin
 from flatledger.llm.line_frequency import apply_line_rules
@@ -14,7 +15,7 @@ from flatledger.llm.packing import pack_documents
 from flatledger.llm.quality_classifier import QualityModel, fit_quality_model, score_quality
 from flatledger.llm.secret_scan import BASE_RULES, find_secrets
 from flatledger.llm.sentence_pieces import encode_pieces
-from flatledger.llm.token_shards import write_token_shards
+from flatledger.llm.token_shards import TokenShards, write_token_shards
 from flatledger.llm.tokens import DocumentEncoder, tokenizer_file
 from flatledger.llm.top_k import quantize, top_inner_products
 from flatledger.llm.warc import archived_pages, normalize_archives, read_index, read_records, write_archives
@@ -53,11 +54,17 @@ QUALIFY rank <= 10
 
 
 def archive_pages(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Archive all pages in `monolithic`, normalize that into `archives`, and describe the records read back."""
+    """Archive all pages in `monolithic`, normalize that into `archives`, and describe the records read back.
+
+    Called again with the same output, it does only the steps that are not finished.
+    """
     output = output_folder(spark, output)
-    written = write_archives(read_corpus_table(spark, source, "pages"), f"{output}/monolithic")
-    folder = f"{output}/archives"
-    if damaged := normalize_archives(written, folder).dropna(subset="damage").first():
+    monolithic, folder = f"{output}/monolithic", f"{output}/archives"
+    if not is_finished(spark, monolithic):
+        write_archives(read_corpus_table(spark, source, "pages"), monolithic)
+    if not is_finished(spark, folder):
+        normalize_archives(read_manifest(spark, monolithic), folder)
+    if damaged := read_manifest(spark, folder).dropna(subset="damage").first():
         raise OSError(f"{damaged.source} is damaged: {damaged.damage}")
     pages = archived_pages(read_records(read_index(spark, folder), folder))
     return pages.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
@@ -79,10 +86,15 @@ def sentence_piece_ids(spark: SparkSession, source: str, tokenizers: str | None
 def shard_tokens(
     spark: SparkSession, source: str, output: str | None = None, tokenizers: str | None = None
 ) -> DataFrame:
-    """Write all documents as wavelet-matrix shards in `tokens`, and describe the documents read back."""
-    documents = read_corpus_table(spark, source, "documents")
-    shards = write_token_shards(documents, f"{output_folder(spark, output)}/tokens", word_encoder(tokenizers))
-    return shards.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    """Write all documents as wavelet-matrix shards in `tokens`, and describe the documents read back.
+
+    Called again with the same output, it writes the shards only if they are not finished.
+    """
+    folder = f"{output_folder(spark, output)}/tokens"
+    if not is_finished(spark, folder):
+        write_token_shards(read_corpus_table(spark, source, "documents"), folder, word_encoder(tokenizers))
+    documents = TokenShards(spark, folder).documents()
+    return documents.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def quality_scores(spark: SparkSession, source: str) -> DataFrame:

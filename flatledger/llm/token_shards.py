@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flatledger.llm.arrays import binary_rows
-from flatledger.llm.files import create, deal_out, new_folder, open_file, read_manifest, write_manifest
+from flatledger.llm.files import begin_folder, create, deal_out, open_file, read_manifest, write_manifest
 from flatledger.llm.tokens import DocumentEncoder, identified_texts
 from flatledger.llm.wavelet import BLOCK_BITS, WaveletMatrix, write_matrix
 from flatledger.operators.skew import join_lookup
@@ -37,7 +37,7 @@ def write_token_shards(
     are all written, in the order of their texts; rows without one are left out. Other columns are ignored.
     """
     spark = documents.sparkSession
-    folder = new_folder(spark, folder)
+    folder = begin_folder(spark, folder)
 
     def write_stretch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, start = TaskContext.get().partitionId(), 0

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatledger.llm.arrays import CHUNK_BYTES
-from flatledger.llm.files import create, deal_out, new_folder, open_file, write_manifest
+from flatledger.llm.files import begin_folder, create, deal_out, open_file, write_manifest
 from flatledger.operators.skew import join_lookup
 from flatledger.sources.paths import qualified
 
@@ -85,7 +85,7 @@ def write_archives(
     in urls are percent-encoded. Rows that share a page_id are all written and never revisit each other; rows
     without one are left out. Other columns are ignored. `fetched_at` defaults to now.
     """
-    folder = new_folder(pages.sparkSession, folder)
+    folder = begin_folder(pages.sparkSession, folder)
     date = (fetched_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,7 +112,7 @@ def normalize_archives(archives: DataFrame, folder: str, level: int = 6) -> Data
     `n_records` and `n_bytes`. Of a cut-off or garbled archive the records before the fault are kept, and `damage`
     says what it was. Null paths are left out, and a repeated one counts once.
     """
-    folder = new_folder(archives.sparkSession, folder)
+    folder = begin_folder(archives.sparkSession, folder)
 
     def normalize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for job in (job for batch in batches for job in batch.to_pylist()):
