@@ -15,8 +15,9 @@ from bisect import bisect_left, insort
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import count
+from itertools import count, groupby
 from math import ceil
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -27,10 +28,13 @@ from pyspark.sql import functions as F
 
 from flatledger.llm.arrays import binary_rows, bounds_of
 from flatledger.llm.tokens import ID_TYPE, DocumentEncoder, Encoded, identified_texts, pack_ids
+from flatledger.session import full_width
 
 POOL_BYTES = 16 * 1024 * 1024
 # What a document weighs in a pool besides its text, so that a pool of tiny documents is bounded too.
 DOCUMENT_BYTES = 256
+# The shuffle has at most this many times the usual partitions. Beyond that, a task packs pool after pool.
+MOST_WAVES = 16
 
 _NUMBERS = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "window", "step_id", "device"]
 
@@ -92,24 +96,29 @@ def pack_documents(
     A piece is `length` ids from `start` of the `doc_tokens` of `doc_id`, given in `ids` as little-endian unsigned
     32-bit integers. It lies at `offset` of `sequence_id`, a `window` of that many tokens for `device` in `step_id`.
     Windows are full, but for the layout's slack and one shortest window per pool. The last step of each tier of
-    a pool may be short. The result does not depend on how the input is partitioned or ordered.
+    a pool may be short. The result does not depend on how the input is partitioned or ordered, though for a large
+    one it does on the width of the cluster.
 
     A null or empty text is the end id alone. Rows that share a doc_id are all packed; rows without one are left
     out. Other columns are ignored.
     """
     texts = identified_texts(documents)
     weight = texts.agg(F.sum(F.octet_length("text").cast("bigint") + DOCUMENT_BYTES)).first()[0] or 1
+    n_pools = ceil(weight / pool_bytes)
+    pools_per_task = ceil(n_pools / (MOST_WAVES * full_width(texts.sparkSession)))
 
-    def pack_pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack_pools(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_id = TaskContext.get().partitionId() << 32
         sequence_ids, step_ids = count(first_id), count(first_id)
-        # Text rarely has more tokens than bytes, so only a pool that came out too large is divided.
-        for pool in encoder.in_groups(batches, pool_bytes):
-            yield from _piece_rows(pool, layout, sequence_ids, step_ids)
+        for _, slices in groupby(_slices_by_pool(batches), key=itemgetter(0)):
+            # Text rarely has more tokens than bytes, so only a pool that came out too large is divided.
+            for pool in encoder.in_groups(map(itemgetter(1), slices), pool_bytes):
+                yield from _piece_rows(pool, layout, sequence_ids, step_ids)
 
-    pools = texts.repartition(ceil(weight / pool_bytes), F.xxhash64("doc_id", "text"))
+    lot = F.xxhash64("doc_id", "text")
+    pools = texts.repartition(ceil(n_pools / pools_per_task), lot).withColumn("pool", F.pmod(lot, pools_per_task))
     schema = ", ".join(f"{name} bigint" for name in _NUMBERS) + ", ids binary"
-    return pools.sortWithinPartitions("doc_id", "text").mapInArrow(pack_pool, schema)
+    return pools.sortWithinPartitions("pool", "doc_id", "text").mapInArrow(pack_pools, schema)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int = 0) -> DataFrame:
@@ -172,6 +181,12 @@ def _close_gaps(windows: list[Window], slack: int) -> tuple[list[Window], list[W
     return closed, list(unfilled)
 
 
+def _slices_by_pool(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    for batch in batches:
+        numbers, starts, sizes = np.unique(batch["pool"].to_numpy(), return_index=True, return_counts=True)
+        yield from zip(numbers, map(batch.slice, starts, sizes))
+
+
 def _piece_rows(
     pool: Encoded, layout: Layout, sequence_ids: Iterator[int], step_ids: Iterator[int]
 ) -> Iterator[pa.RecordBatch]:

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from flatledger.llm.packing import Layout, assemble_sequences, balance_steps, fill_tiers, pack_documents
 from flatledger.llm.queries import packed_pieces, word_encoder
 from flatledger.llm.tokens import pack_ids
+from flatledger.session import full_width
 from tests.llm.corpus import ODD_TEXTS, documents, library_ids, prose
 
 
@@ -73,6 +74,18 @@ def test_odd_rows_come_back_from_their_pieces_whatever_the_partitioning(spark):
     assert not by_sequence
 
 
+def test_many_pools_share_a_bounded_number_of_tasks(spark, monkeypatch):
+    monkeypatch.setattr("flatledger.llm.packing.MOST_WAVES", 1)
+    texts = [prose(seed, seed * 3) for seed in range(200)]
+    packed = pack_documents(documents(spark, enumerate(texts)), word_encoder(), pool_bytes=20_000)
+    pieces = packed.collect()
+    assert len({piece.sequence_id >> 32 for piece in pieces}) == full_width(spark)
+    joined = {doc_id: b"".join(p.ids for p in own) for doc_id, own in grouped(pieces, "doc_id", "start").items()}
+    assert joined == dict(enumerate(map(pack_ids, library_ids(texts))))
+    for own in grouped(pieces, "sequence_id", "offset").values():
+        assert assert_gapless(own, "offset") <= own[0].window
+
+
 def test_repeated_rows_and_no_rows(spark):
     twins = pack_documents(documents(spark, [(1, "a")] * 2), word_encoder()).collect()
     assert [piece.length for piece in twins] == [2, 2]
@@ -97,5 +110,7 @@ def test_sample_is_packed_whole_with_little_padding(spark, sample):
     sequences = grouped(pieces, "sequence_id", "offset").values()
     padding = sum(own[0].window - assert_gapless(own, "offset") for own in sequences)
     assert 0 <= padding < 0.002 * sum(piece.length for piece in pieces)
+    lengths = [assert_gapless(own, "offset") for own in sequences]
+    assert sum(2048 - n for n in lengths if n.bit_count() > 1) < 0.005 * sum(lengths)
     assert {piece.window for piece in pieces} == set(Layout().tiers)
     assert n_needless_cuts < 0.1 * len(by_document)
