@@ -40,7 +40,8 @@ def encode_pieces(documents: DataFrame, model_path: str) -> DataFrame:
     """`documents` (text) with the `ids` of each whole text, and whether they decode to that text (`round_trip`).
 
     No start or end id is added, so a null or empty text has no ids. Rows are encoded on their own, so repeats make
-    no difference. The model must be a unigram or BPE model without user-defined symbols.
+    no difference. The model must be a unigram or BPE model without user-defined symbols. A caller's own columns of
+    these two names are replaced.
     """
     definition = Path(model_path).read_bytes()
 

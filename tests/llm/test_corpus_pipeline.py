@@ -1,4 +1,5 @@
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from flatledger.llm.tokens import pack_ids
@@ -48,3 +49,16 @@ def test_no_documents(spark, sample, tmp_path):
     for name in ("documents", "labels"):
         pq.write_table(pq.read_table(f"{sample}/{name}.parquet")[:0], tmp_path / f"{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, sample, tmp_path, monkeypatch):
+    def stages(*conditions):
+        return [(f"stage_{n}", lambda _, docs, __, own=own: docs.where(own)) for n, own in enumerate(conditions)]
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages("doc_id < 10", "raise_error('stopped') is null"))
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, sample, str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages("raise_error('done twice') is null", "doc_id > 7"))
+    assert sorted(row.doc_id for row in corpus_pipeline.run(spark, sample, str(tmp_path)).collect()) == [8, 9]
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, f"{tmp_path}/other", str(tmp_path))

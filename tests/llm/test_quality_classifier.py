@@ -65,6 +65,29 @@ def test_partition_sums_give_the_ridge_solution_and_odd_rows_get_scores(spark, s
     assert keep_quality(table, model, 0.3).collect() == [row for row, x in zip(table.collect(), scores) if x >= 0.3]
 
 
+def test_calibrated_scores_equal_kernel_ridge_and_the_min_max_formula(spark):
+    chance = np.random.default_rng(1)
+    texts = [prose(n, 40).replace(" ", "!! ", n % 20) for n in range(60)]
+    quality = (np.arange(60) % 20 + chance.normal(0, 5, 60) < 10).astype(int)
+    table = documents(spark, enumerate(texts))
+    model = fit_quality_model(table, spark.createDataFrame(enumerate(quality.tolist()), LABELS))
+    folds = np.array([row[0] for row in table.selectExpr("pmod(xxhash64(doc_id), 3)").collect()])
+    mapped = model.features(text_statistics(pa.array(texts)))
+
+    def ridge_scores(known):
+        kernel = mapped @ mapped[known].T
+        return kernel @ np.linalg.solve(kernel[known] + 0.1 * np.eye(known.sum()), quality[known] - quality.mean())
+
+    def rate(low, high):
+        return quality[(held_out >= low) & (held_out <= high)].mean()
+
+    held_out = np.round(500 * np.choose(folds, [ridge_scores(folds != fold) for fold in range(3)])) / 500
+    knots = np.unique(held_out)
+    rates = [max(min(rate(low, high) for high in knots[at:]) for low in knots[: at + 1]) for at in range(len(knots))]
+    scores = [row.score for row in score_quality(table, model).collect()]
+    assert len(set(rates)) > 2 and np.allclose(scores, np.interp(ridge_scores(folds >= 0), knots, rates), atol=1e-6)
+
+
 @pytest.mark.parametrize("labels, expected", [([], 0.5), ([(1, 1)], 1.0), ([(1, 0), (2, 0)], 0.0)])
 def test_too_few_labels(spark, labels, expected):
     table = documents(spark, [(1, "some words"), (2, None), (3, "other")])
