@@ -100,7 +100,7 @@ def _snapshot_stream(
     listings = ReplaceTable(spark, f"{folder}/listings", listing_types, RUN, ["link"], ["crawl_date"])
 
     def apply_batch(captures: DataFrame, batch: int) -> None:
-        parsed.append(parse_captures(captures, wanted), batch)
+        parsed.tidy(before=batch).append(parse_captures(captures, wanted), batch)
         offered, dates = measure_with_dates(parsed.read_batches([batch]).select(*RUN).distinct(), "crawl_date")
         known = parsed.read_log().where(F.col("crawl_date").isin(dates))
         versions = join_lookup(known, offered, RUN, ["capture_id"], "left_semi")
@@ -133,7 +133,7 @@ def early_change_stream(
         pages = materialize(parse_pages(captures.where("page_no = 1"), page_fields(portal, ["offer"])))
         alerts = _early_changes(offer_details(pages), *read_store(captures.sparkSession, source))
         versions = pages.select(*RUN, F.col("url").alias("link"), "fetched_at", "capture_id")
-        verdicts.append(versions.join(alerts, [*RUN, "link"], "left"), batch)
+        verdicts.tidy().append(versions.join(alerts, [*RUN, "link"], "left"), batch)
 
     run_stream(spark, source, "captures", folder, arrivals, apply_batch)
     current = first_per_key(verdicts.read(), [*RUN, "link"], latest_first())

@@ -58,7 +58,7 @@ def test_a_partitioned_table_is_backfilled_where_it_lies(spark, awkward, tmp_pat
     captures = spark.read.parquet(f"{awkward}/captures.parquet")
     captures.write.parquet(f"{tmp_path}/captures.parquet", partitionBy=["crawl_date", "kind"])
     assert_same_rows(jobs()[name](spark, str(tmp_path), str(tmp_path)), EXPECTED[name](awkward))
-    assert (tmp_path / name / "hours/batch=1").exists() and not (tmp_path / name / "arrivals").exists()
+    assert (tmp_path / name / "progress/commits/1").exists() and not (tmp_path / name / "arrivals").exists()
 
 
 def test_backfill_resumes_after_a_half_written_delivery_and_can_be_continued(spark, awkward, tmp_path):
