@@ -143,7 +143,7 @@ def test_the_samples_redesign_ends_about_as_few_adverts_as_any_week(spark, sampl
     def n_ended(changes, day):
         return sum(n for change, n in changes.items() if (change[2], change[5]) == (day, ENDED))
 
-    assert n_ended(restated, week(18)) < min(2 * n_ended(restated, week(17)), n_ended(reported, week(18)) / 2)
+    assert n_ended(restated, week(18)) < 1.25 * n_ended(restated, week(17)) < 0.75 * n_ended(reported, week(18))
 
 
 def test_selectors_are_parameters(spark, tmp_path):
