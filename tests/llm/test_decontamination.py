@@ -19,8 +19,9 @@ def runs(words, most):
 
 def brute_force(rows, items, matching):
     """(containment, verbatim) by (doc_id, text, item_id, start, end)."""
+    passages = {(item_id, run) for item_id, text in items for run in runs(bare_words_of(text), matching.passage_words)}
     found = {}
-    for item_id, passage in {(n, run) for n, text in items for run in runs(bare_words_of(text), matching.passage_words)}:
+    for item_id, passage in passages:
         width = min(matching.shingle_words, len(passage))
         wanted = set(runs(passage, width))
         for doc_id, text in rows:
