@@ -109,6 +109,31 @@ def join_lookup(
     return hot.slice(rows, spread_by).join(copied, [*keys, "_slice"], how).drop("_slice")
 
 
+def join_sparse(rows: DataFrame, lookup: DataFrame | Measured, key: str, how: str) -> DataFrame:
+    """A `left`, `semi` or `anti` join of wide rows, of which a minority has a partner, on a key that cannot be hot.
+
+    The lookup is broadcast if it measures small enough. Otherwise its keys are hashed into a bitmap of fixed size,
+    and only the rows that hit it are shuffled; the others come from a second scan and stay where they are. The
+    fuller the bitmap, the more rows are shuffled in vain, but the result is the same.
+    """
+    lookup = _measured(lookup)
+    if can_broadcast(lookup):
+        return rows.join(F.broadcast(lookup.rows), key, how)
+
+    def word_and_bit(table: DataFrame) -> tuple[Column, Column]:
+        place = F.pmod(F.xxhash64(table[key]), F.lit(BITMAP_BITS)).cast("int")
+        return F.shiftright(place, 6), place % 64
+
+    word, bit = word_and_bit(lookup.rows)
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
+    bitmap = materialize(lookup.rows.groupBy(word.alias("word")).agg(bits.alias("bits")))
+    word, bit = word_and_bit(rows)
+    is_hit = (word == bitmap["word"]) & (F.bit_get(bitmap["bits"], bit) == 1)
+    hits, misses = (rows.join(F.broadcast(bitmap), is_hit, side) for side in ("semi", "anti"))
+    joined = hits.join(lookup.rows.hint("merge"), key, how)
+    return joined if how == "semi" else joined.unionByName(misses, allowMissingColumns=True)
+
+
 def pairing_join(rows: Measured, other: DataFrame | Measured, keys: list[str], spread_by: list[str]) -> DataFrame:
     """A salted inner join in which a key may have many rows on both sides.
 

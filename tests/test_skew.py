@@ -4,11 +4,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from flatledger.operators import skew
 from flatledger.operators.skew import (
     aggregate_with_medians,
     drop_most_unmatched,
     first_per_key,
     join_lookup,
+    join_sparse,
     number_rows,
     pairing_join,
     repeat_rows,
@@ -115,3 +117,21 @@ def test_repeating(spark):
     repeated = repeat_rows(counts, "n", "copy", largest=1050)
     assert sorted((row.name, row.copy) for row in repeated.collect()) == [*(("a", n) for n in range(1, 1051)), ("b", 1)]
     assert fullest_task(repeated) < 1050
+
+
+@pytest.mark.parametrize("n_bits", [128, skew.BITMAP_BITS])
+@pytest.mark.parametrize("how", ["left", "semi", "anti"])
+def test_a_sparse_join_is_the_plain_one_however_full_its_bitmap(spark, monkeypatch, how, n_bits):
+    monkeypatch.setattr(skew, "BITMAP_BITS", n_bits)
+    wide = spark.range(900).selectExpr("id as word", "nullif(id % 700, 0) as key", "1 as bits", "2 as `odd.name`")
+    lookup = spark.range(0, 800, 9).selectExpr("nullif(id, 0) as key", "-id as value")
+    found, plain = join_sparse(wide, lookup, "key", how), wide.join(lookup, "key", how)
+    assert found.columns == plain.columns
+    assert_same_rows(found, as_dicts(plain))
+
+
+def test_a_sparse_join_leaves_the_rows_without_a_partner_in_their_tasks(spark):
+    wide = spark.range(0, 4000, numPartitions=4).withColumn("origin", F.spark_partition_id())
+    joined = join_sparse(wide, spark.range(0, 4000, 40).withColumn("value", F.lit(1)), "id", "left")
+    alone = [row for row in joined.withColumn("task", F.spark_partition_id()).collect() if row.value is None]
+    assert len(alone) == 3900 and len({(row.origin, row.task) for row in alone}) == 4
