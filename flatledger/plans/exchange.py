@@ -21,7 +21,7 @@ from flatledger.scratch import materialize, output_folder
 from flatledger.sources.batches import ReplaceTable
 from flatledger.sources.files import RECORDS_PER_PART, read_whole_files, write_csv, write_documents, write_table
 from flatledger.sources.inputs import read_snapshot_files, read_store
-from flatledger.sources.stores import SnapshotStore
+from flatledger.sources.reporting import Reporting
 
 _FILE = ["search_id", "file_name"]
 _RECORD_TYPES = "search_id bigint, file_name string, saved_on date, record_no bigint"
@@ -50,12 +50,14 @@ def import_snapshot_csv(spark: SparkSession, source: str, output: str | None = N
 def publish_snapshot_files(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Move the working folders' readable CSV files into `store`, so that `weekly_run` can carry on from them.
 
+    That job also renews whatever has been reported from a snapshot that a file replaces.
     Returns each published file with its snapshot and its number of rows in the store.
     """
-    store = SnapshotStore(spark, f"{output_folder(spark, output)}/store")
+    reporting = Reporting(spark, output_folder(spark, output))
     snapshots, rows = snapshot_files.as_snapshots(_parse_folders(spark, source, LISTING_COLUMNS))
-    store.publish(snapshots, rows, "file")
-    sizes = store.rows().groupBy(*SNAPSHOT).agg(F.count("*").alias("n_rows"))
+    reporting.reopen(snapshots)
+    reporting.store.publish(snapshots, rows, "file")
+    sizes = reporting.store.rows().groupBy(*SNAPSHOT).agg(F.count("*").alias("n_rows"))
     return snapshots.join(sizes, SNAPSHOT, "left").fillna(0, "n_rows")
 
 

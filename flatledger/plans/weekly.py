@@ -37,6 +37,7 @@ def publish_snapshots(
 ) -> DataFrame:
     """Add each run's two snapshots to `store`, after those of the source's own history that it lacks.
 
+    Whatever has been reported from a snapshot that this replaces is renewed by the next `weekly_run`.
     Returns every complete snapshot of the store with its `source`, its size and its `role`: `new` for a
     series' latest, `old` for the one before, otherwise `archive`.
     """
@@ -80,8 +81,7 @@ def weekly_run(
     _publish(spark, source, output, crawl)
 
     recipients = recipient_lines(read_table(spark, source, "recipient_files"))
-    rebuilt = crawl.snapshots.unionByName(crawl.failed_snapshots)
-    return crawl.in_snapshots(Reporting(spark, output).refresh(recipients, sender, subject, rebuilt), ["id", "link"])
+    return crawl.in_snapshots(Reporting(spark, output).refresh(recipients, sender, subject), ["id", "link"])
 
 
 def compact_snapshot_store(spark: SparkSession, source: str, grace_days: int = 28) -> DataFrame:
@@ -112,7 +112,9 @@ def _check_inputs(spark: SparkSession, source: str, *further: str) -> None:
 
 
 def _publish(spark: SparkSession, source: str, output: str, crawl: Crawl) -> SnapshotStore:
-    store = SnapshotStore(spark, f"{output}/store")
+    reporting = Reporting(spark, output)
+    reporting.reopen(crawl.snapshots.unionByName(crawl.failed_snapshots))
+    store = reporting.store
     # Retracting comes first, so that a snapshot of the history that a run had replaced is adopted again.
     store.retract(crawl.failed_snapshots, "crawl", "bad_counter")
     if has_history(spark, source):

@@ -55,6 +55,18 @@ def test_a_late_week_a_lost_counter_and_its_return(spark, awkward, tmp_path):
     assert_as_if_run_at_once(spark, awkward, output)
 
 
+def test_a_rerun_that_stops_before_reporting_is_made_good_by_any_other_week(spark, awkward, tmp_path):
+    captures = [row for row in read_rows(awkward, "captures") if (row["crawl_date"], row["kind"]) != (week(8), "offer")]
+    output, thinner = tmp_path / "out", changed(awkward, tmp_path / "in", captures=captures)
+    assert by_hand.weekly_run(thinner) != by_hand.weekly_run(awkward)
+    weekly.weekly_run(spark, thinner, str(output), [week(8), week(9)])
+
+    with stopped_at("store/rows", after_writing=True):
+        weekly.weekly_run(spark, awkward, str(output), [week(8)])
+    weekly.weekly_run(spark, awkward, str(output), [week(10)])
+    assert_as_if_run_at_once(spark, awkward, output)
+
+
 def test_a_notice_replaces_the_csv_of_a_run_that_has_lost_its_counter(spark, awkward, tmp_path):
     folder = tmp_path / f"single/crawl_date={week(9)}"
     crawl.single_snapshot(spark, awkward, str(tmp_path), [week(9), week(10)])
