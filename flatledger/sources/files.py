@@ -126,10 +126,13 @@ def read_documents(spark: SparkSession, path: str, key_types: str) -> DataFrame:
 
 
 def read_whole_files(
-    spark: SparkSession, path: str, key_types: str, pattern: str = "*", most_bytes: int | None = None
+    spark: SparkSession, path: str, key_types: str | None, pattern: str = "*", most_bytes: int | None = None
 ) -> DataFrame:
-    """One row per non-empty file of up to `most_bytes`: its folder keys, `file_name`, `modified_at` and `content`."""
-    files = spark.read.text(path, wholetext=True, pathGlobFilter=pattern)
+    """One row per non-empty file of up to `most_bytes`: its folder keys, `file_name`, `modified_at` and `content`.
+
+    Without `key_types` the folders below `path` may have any names, and `file_name` is the whole path.
+    """
+    files = spark.read.text(path, wholetext=True, pathGlobFilter=pattern, recursiveFileLookup=not key_types)
     wanted = files if most_bytes is None else files.where(F.col("_metadata.file_size") <= most_bytes)
     return wanted.select(*_file_columns(files, key_types), F.col("value").alias("content"))
 
@@ -150,13 +153,14 @@ def read_all_files(
     return filled.unionByName(empty.withColumn("content", F.lit("")), allowMissingColumns=True)
 
 
-def read_file_lines(spark: SparkSession, path: str, key_types: str, pattern: str, over_bytes: int) -> DataFrame:
+def read_file_lines(spark: SparkSession, path: str, key_types: str | None, pattern: str, over_bytes: int) -> DataFrame:
     """The files of over `over_bytes`, read in blocks by as many tasks as Spark's split size calls for.
 
     One row per `line`, which ends before a line feed and lacks a leading byte-order mark, with the folder keys,
-    `file_name`, `modified_at` and `file_size`. Lines are in the order of `block`, then of `index`.
+    `file_name`, `modified_at` and `file_size`. Lines are in the order of `block`, then of `index`. Files are named as
+    by `read_whole_files`.
     """
-    files = spark.read.text(path, lineSep="\n", pathGlobFilter=pattern)
+    files = spark.read.text(path, lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=not key_types)
     lines = files.where(F.col("_metadata.file_size") > over_bytes).select(
         *_file_columns(files, key_types),
         "_metadata.file_size",
@@ -171,12 +175,13 @@ def empty_table(spark: SparkSession, types: str) -> DataFrame:
     return spark.createDataFrame([], types).where(F.lit(False))
 
 
-def _file_columns(files: DataFrame, key_types: str) -> list[Column]:
+def _file_columns(files: DataFrame, key_types: str | None) -> list[Column]:
     """What names the file of a scan's row. A scan that has found no file has no folder keys either."""
     found = {name: F.col(name) for name in files.columns}
+    keys = StructType.fromDDL(key_types) if key_types else []
     return [
-        *(found.get(key.name, F.lit(None)).cast(key.dataType).alias(key.name) for key in StructType.fromDDL(key_types)),
-        _decoded("_metadata.file_name").alias("file_name"),
+        *(found.get(key.name, F.lit(None)).cast(key.dataType).alias(key.name) for key in keys),
+        _decoded("_metadata.file_name" if key_types else "_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
     ]
 

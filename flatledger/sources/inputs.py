@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flatledger.schema import INPUT_TYPES, LISTING_HEADERS
+from flatledger.operators.snapshot_files import parse_files, parse_lines
+from flatledger.schema import INPUT_TYPES, LISTING_COLUMNS
 from flatledger.session import whole_file_bytes
-from flatledger.sources.files import read_all_files, read_file_lines
+from flatledger.sources.files import read_all_files, read_file_lines, read_whole_files
 from flatledger.sources.paths import exists
 from flatledger.sources.stores import SnapshotStore
 
@@ -58,11 +59,16 @@ def read_snapshot_files(spark: SparkSession, source: str) -> tuple[DataFrame, Da
 def read_snapshot_csv(spark: SparkSession, path: str) -> DataFrame:
     """The listings in a CSV file or a folder of them, of any size. A wrong header is an error.
 
-    This is for files that are trusted. `import_snapshot_csv` checks every record and sets bad ones aside.
+    A large file is read in blocks by many tasks. This is for files that are trusted: a short record ends in nulls, and
+    a long one loses its further cells. `import_snapshot_csv` sets such records aside.
     """
-    by_header = ", ".join(f"`{header}` string" for header in LISTING_HEADERS.values())
-    reader = spark.read.schema(by_header).options(header=True, enforceSchema=False, multiLine=True, escape='"')
-    return reader.csv(path, recursiveFileLookup=True).toDF(*LISTING_HEADERS)
+    which = (path, None, "*", whole_file_bytes(spark))
+    parsed, lines = parse_files(read_whole_files(spark, *which)), read_file_lines(spark, *which)
+    if not lines.isEmpty():
+        parsed = parsed.unionByName(parse_lines(lines))
+    refusal = F.raise_error(F.concat("file_name", F.lit(": the header does not conform to that of a snapshot")))
+    is_listing = F.when(F.col("record_no") > 0, True).when(F.col("reason") == "wrong_header", refusal)
+    return parsed.where(is_listing).select(*LISTING_COLUMNS)
 
 
 def check_tables(spark: SparkSession, source: str, names: list[str]) -> None:

@@ -1,5 +1,7 @@
 """CSV files read in blocks by many tasks give the rows of files read whole. The damage is made up for the tests."""
 
+import csv
+import io
 from random import Random
 
 import pytest
@@ -9,6 +11,7 @@ from flatledger.plans import exchange
 from flatledger.schema import LISTING_HEADERS
 from flatledger.session import WHOLE_FILE_BYTES
 from flatledger.sources.files import read_file_lines, read_whole_files
+from flatledger.sources.inputs import read_snapshot_csv
 from tests.support.expected import EXPECTED
 from tests.support.tables import as_dicts, assert_same_rows, read_rows
 
@@ -46,6 +49,36 @@ def test_tangled_quotes_across_blocks(spark, tmp_path, small_blocks):
     assert_same_rows(parse_lines(lines), expected)
 
 
+def test_the_samples_damaged_backups_read_the_same_in_blocks(spark, sample, tmp_path, small_blocks):
+    spark.conf.set(SPLIT_BYTES, "8k")
+    backups = read_rows(sample, "backup_files")
+    for file in backups:
+        write_file(tmp_path, file["search_id"], file["file_name"], file["content"])
+
+    lines = read_file_lines(spark, str(tmp_path), "search_id bigint", "*", over_bytes=0)
+    assert lines.rdd.getNumPartitions() > len(backups)
+    table = spark.read.parquet(f"{sample}/backup_files.parquet").where("content != ''").drop("saved_on")
+    expected = as_dicts(parse_files(table))
+    assert "unclosed_quote" in {row["reason"] for row in expected}
+    assert_same_rows(parse_lines(lines).drop("modified_at"), expected)
+
+
+def test_trusted_files_of_any_size_in_any_folders(spark, tmp_path, small_blocks):
+    def save(folder, ids, header=HEADER):
+        cells = dict.fromkeys(LISTING_HEADERS) | {"title": 'two\r\nlines, "quoted"'}
+        rows, content = [cells | {"id": f"{number:08}"} for number in ids], io.StringIO()
+        csv.DictWriter(content, list(cells)).writerows(rows)
+        (tmp_path / folder).mkdir(parents=True)
+        (tmp_path / folder / "single.csv").write_bytes(f"{header}\r\n{content.getvalue()}".encode())
+        return rows
+
+    expected = save("a/x=1", range(200)) + save("b", range(100, 300)) + save("c/d/y=2", range(2)) + save("e", [])
+    assert_same_rows(read_snapshot_csv(spark, str(tmp_path)), expected)
+    save("other", range(200), HEADER.replace("Cena", "Kwota"))
+    with pytest.raises(Exception, match="other/single.csv: the header"):
+        read_snapshot_csv(spark, str(tmp_path / "other")).count()
+
+
 def test_working_folders_with_small_large_and_empty_files(spark, awkward, tmp_path, small_blocks, monkeypatch):
     monkeypatch.setattr(type(spark.range(1)), "inputFiles", lambda rows: pytest.fail("paths have reached Python"))
     for file in read_rows(awkward, "snapshot_files"):
