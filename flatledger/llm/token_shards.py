@@ -20,6 +20,8 @@ from flatledger.scratch import materialize
 from flatledger.sources.paths import qualified
 
 SHARD_TOKENS = 2**23
+# A range sort takes samples of its keys to Spark's driver, so a key holds only this many characters of its text.
+KEY_CHARACTERS = 32
 
 _SHARD = (
     "file string, task bigint, start bigint, n_tokens bigint, n_documents bigint, first_doc_id bigint, "
@@ -34,7 +36,8 @@ def write_token_shards(
 
     The texts are range-sorted once; each task then encodes its stretch and cuts it into shards of about
     `shard_tokens`, never inside a document. A null or empty text is the end id alone. Rows that share a doc_id
-    are all written, in the order of their texts; rows without one are left out. Other columns are ignored.
+    are all written, ordered by how their texts begin and then by their hashes, and by as many tasks as they need;
+    rows without one are left out. Other columns are ignored.
     """
     spark = documents.sparkSession
     folder = begin_folder(spark, folder)
@@ -57,11 +60,21 @@ def write_token_shards(
             start += len(shard.ids)
             yield pa.RecordBatch.from_pylist([entry])
 
-    in_order = identified_texts(documents).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    in_order = _in_corpus_order(identified_texts(documents))
     write_manifest(_place_in_corpus(materialize(in_order.mapInArrow(write_stretch, _SHARD))), folder)
     return TokenShards(spark, folder)
 
 
+def _in_corpus_order(texts: DataFrame) -> DataFrame:
+    """Range-sort the rows so that a range may end within a doc_id, and even between exact repeats.
+
+    These are told apart by the partition that they come from, which a retried task finds the same.
+    """
+    order = ["doc_id", F.left("text", F.lit(KEY_CHARACTERS)), F.xxhash64("text")]
+    ranges = texts.withColumn("origin", F.spark_partition_id()).repartitionByRange(*order, "origin")
+    return ranges.drop("origin").sortWithinPartitions(*order, "text")
+
+
 def _place_in_corpus(shards: DataFrame) -> DataFrame:
     """Shift each shard's `start` by the tokens of earlier tasks. The running sum has one row per task."""
     tasks = shards.groupBy("task").agg(F.sum("n_tokens").alias("n"))

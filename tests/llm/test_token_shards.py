@@ -88,6 +88,18 @@ def test_odd_rows_are_stored_in_order_and_can_be_searched(spark, tmp_path, small
         write_token_shards(table, shards.folder, word_encoder())
 
 
+@pytest.mark.parametrize("n_texts", [1, 600])
+def test_a_much_repeated_id_is_written_by_several_tasks(spark, tmp_path, small_tasks, n_texts):
+    rows = [(1, "before"), *((7, f"{prose(2, 20)} {n % n_texts}") for n in range(600)), (9, "after")]
+    shards = write_token_shards(documents(spark, rows), str(tmp_path), word_encoder())
+    assert max(shard.n_documents for shard in shards.manifest.collect()) < 450
+
+    stored = shards.documents().orderBy("start").collect()
+    assert [row.doc_id for row in stored] == [doc_id for doc_id, _ in rows]
+    assert [row.start for row in stored] == list(accumulate((row.n_tokens for row in stored[:-1]), initial=0))
+    assert sorted(row.ids for row in stored) == sorted(map(pack_ids, library_ids([text for _, text in rows])))
+
+
 def test_no_documents(spark, tmp_path):
     assert write_token_shards(documents(spark, []), str(tmp_path), word_encoder()).documents().collect() == []
 
