@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from flatledger.llm.columns import row_key, unused_name, whole_text, with_fields
 from flatledger.llm.shingle_screen import MOST_CELLS, screened_shingles
 from flatledger.llm.words import bare_word_array
-from flatledger.operators.skew import broadcast_if_small, join_lookup
+from flatledger.operators.skew import broadcast_if_small, join_lookup, join_sparse
 from flatledger.scratch import Measured, materialize, measure
 
 _PAIR = ["row", "passage"]
@@ -102,8 +102,8 @@ class BenchmarkOverlap:
     def clean_documents(self) -> DataFrame:
         """The documents without any matching window, unchanged."""
         key = unused_name(self._documents, "_row")
-        leaking = broadcast_if_small(self._windows.select(F.col("row").alias(key)).distinct())
-        return self._documents.withColumn(key, row_key(whole_text())).join(leaking, key, "anti").drop(key)
+        leaking = self._windows.select(F.col("row").alias(key)).distinct()
+        return join_sparse(self._documents.withColumn(key, row_key(whole_text())), leaking, key, "anti").drop(key)
 
     def n_candidates(self) -> int:
         """The pairs of a document and a passage that got past the filters, by which settings can be compared."""

@@ -22,7 +22,7 @@ from flatledger.llm.arrays import chunks, row_numbers, strings
 from flatledger.llm.bit_planes import SignedPlanes
 from flatledger.llm.columns import map_texts, row_key, unused_name, whole_text, with_fields
 from flatledger.llm.words import bare_words, joined_runs, words_to_end
-from flatledger.operators.skew import broadcast_if_small, number_all
+from flatledger.operators.skew import join_sparse, number_all
 from flatledger.scratch import measure
 
 # Gains, weights and noise count in these parts of a natural logarithm's unit.
@@ -95,7 +95,7 @@ def resample(
     """The documents that `importance_scores` draws, unchanged. Exact repeats of a drawn row all stay."""
     key = unused_name(documents, "_row")
     drawn = _ranked_rows(documents, target, features, draw).dropna(subset="rank").select(F.col("row").alias(key))
-    return documents.withColumn(key, row_key(whole_text())).join(broadcast_if_small(drawn), key, "semi").drop(key)
+    return join_sparse(documents.withColumn(key, row_key(whole_text())), drawn, key, "semi").drop(key)
 
 
 def bucket_counts(documents: DataFrame, features: Features) -> np.ndarray:

@@ -30,7 +30,7 @@ from flatledger.llm.columns import columns_of, row_key, unused_name, whole_text,
 from flatledger.llm.set_trie import OrderedSet, SetTrie
 from flatledger.llm.shingles import set_members, set_summary
 from flatledger.operators.components import connected_components
-from flatledger.operators.skew import broadcast_if_small, first_per_key, join_lookup
+from flatledger.operators.skew import broadcast_if_small, first_per_key, join_lookup, join_sparse
 from flatledger.scratch import Measured, materialize, measure
 from flatledger.session import full_width
 
@@ -100,10 +100,10 @@ class JaccardJoin:
         listed = linked.where(~leads | (F.col("count") > 1)).select("row", leads).toDF(key, "stays")
         affected = measure(listed, n_repeated_leaders=F.count_if("stays"))
         keyed = documents.withColumn(key, _row())
-        kept = keyed.join(broadcast_if_small(affected), key, "anti").drop(key)
+        kept = join_sparse(keyed, affected, key, "anti").drop(key)
         if not affected.metrics["n_repeated_leaders"]:
             return kept
-        twins = keyed.join(broadcast_if_small(affected.narrowed(affected.rows.where("stays"))), key, "semi")
+        twins = join_sparse(keyed, affected.narrowed(affected.rows.where("stays")), key, "semi")
         packed = twins.select(key, F.struct(*columns_of(documents))).toDF("row", "whole")
         return kept.union(first_per_key(packed, ["row"], [F.col("whole").cast("string")]).select("whole.*"))
 

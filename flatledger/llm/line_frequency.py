@@ -1,7 +1,8 @@
 """Quality rules: repetition within a text, and lines that recur across the documents of a host.
 
 Everything here is a built-in Spark function. Counting shuffles line hashes only. Texts are shuffled only by a
-caller who wants them back, and only if the list of lines to remove is too large to broadcast.
+caller who wants them back, only if the list of lines to remove is too large to broadcast, and then only those that
+a bitmap of that list cannot rule out.
 """
 
 from dataclasses import dataclass
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatledger.llm.columns import WORD, columns_of, let, row_key, unused_name, whole_text, with_fields, with_text
-from flatledger.operators.skew import broadcast_if_small, join_lookup
+from flatledger.operators.skew import join_lookup, join_sparse
 from flatledger.scratch import materialize
 
 SYMBOLS = "[#*$%&|<>]+"
@@ -64,7 +65,7 @@ def apply_line_rules(
     removals = boilerplate.groupBy("document").agg(F.collect_set(F.struct("position", "n_words"))).toDF(key, removed)
 
     measured = with_fields(documents.withColumn(key, document), text_measures(whole_text()))
-    joined = measured.join(broadcast_if_small(removals), key, "left")
+    joined = join_sparse(measured, removals, key, "left")
 
     n_words = F.col("n_words")
     words_lost = F.aggregate(F.col(removed)["n_words"], F.lit(0).cast("bigint"), lambda total, n: total + n)
