@@ -9,3 +9,10 @@ def small_tasks(spark):
     spark.conf.set(COALESCE, "false")
     yield
     spark.conf.unset(COALESCE)
+
+
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request):
+    """Run a test with lookups that are small enough to broadcast, and again with ones that are not."""
+    if request.param == "shuffled":
+        request.getfixturevalue("split_everything")

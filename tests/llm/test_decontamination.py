@@ -101,7 +101,7 @@ def test_a_stock_phrase_makes_no_candidates(spark):
     assert overlap.n_candidates() == 1 and [row[:4] for row in overlap.matches().collect()] == [(7, 1, 20, 30)]
 
 
-def test_a_leak_at_the_end_of_a_long_text_goes_and_clashing_columns_stay(spark):
+def test_a_leak_at_the_end_of_a_long_text_goes_and_clashing_columns_stay(spark, either_join):
     item = prose(1, 3000)
     rows = [(1, f"{prose(2, 400_000)} {item[-200:]}"), (2, prose(3, 50)), (2, prose(3, 50)), (None, None)]
     given = documents(spark, rows).withColumns(dict.fromkeys(["n_words", "hits", "row", "_row"], F.lit("own")))

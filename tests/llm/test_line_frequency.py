@@ -86,7 +86,7 @@ def test_verdicts_equal_brute_force_with_hot_keys_split(spark, split_everything)
     assert [verdict["kept"] for verdict in expected[12:41]] == [True] + [False] * 6 + [True] * 22
 
 
-def test_removal_keeps_the_callers_columns(spark):
+def test_removal_keeps_the_callers_columns(spark, either_join):
     rows = site()[:41]
     extra = ["length(text) as n_chars", "'mine' as kept", "1 as clean_text", "2 as `odd.name`", "3 as host"]
     table = spark.createDataFrame(rows, COLUMNS).selectExpr("*", *extra)
@@ -106,6 +106,12 @@ def test_one_of_any_number_of_near_copies_stays_whole_and_a_shared_footer_goes(s
     assert dict(remove_boilerplate(table).drop("source").collect()) == {n: texts[n] for n in (0, 7, 707, 708)}
 
 
+def test_texts_are_routed_before_they_are_measured(spark, split_everything, capsys):
+    apply_line_rules(spark.createDataFrame(site()[:12], COLUMNS)).explain()
+    steps = re.findall(r"- (Generate|BroadcastHashJoin|SortMergeJoin) ", capsys.readouterr().out)
+    assert steps == ["SortMergeJoin", *["Generate", "BroadcastHashJoin"] * 2]
+
+
 def test_no_documents(spark):
     assert apply_line_rules(spark.createDataFrame([], COLUMNS)).collect() == []
 
