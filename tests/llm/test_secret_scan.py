@@ -43,7 +43,7 @@ patterns = st.recursive(
 
 def by_hand(doc_id: int, text: str | None) -> tuple:
     spans = sorted(
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, group, least) in enumerate(PLAIN_RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -76,6 +76,12 @@ def test_odd_rows_equal_a_full_scan(spark, tmp_path):
     assert sorted(secret_spans(spark, str(tmp_path)).collect()) == sorted(by_hand(*row) for row in rows)
 
 
+def test_an_assignment_spans_its_name_too_but_only_its_value_is_measured_and_masked(spark):
+    table = documents(spark, [(1, f'é Token = "{"a" * 16}" password=elevenchars')])
+    assert find_secrets(table).first().secrets == [("assign", 2, 27), ("hex", 11, 27)]
+    assert redact_secrets(table, mask="#").first().text == 'é Token = "#" password=elevenchars'
+
+
 def test_further_kinds(spark):
     examples = {
         "private_key": "-----BEGIN RSA PRIVATE KEY-----\nTUFERSBVUA==\n-----END RSA PRIVATE KEY-----",
