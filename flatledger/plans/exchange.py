@@ -19,7 +19,7 @@ from flatledger.schema import (
 )
 from flatledger.scratch import materialize, output_folder
 from flatledger.sources.batches import ReplaceTable
-from flatledger.sources.files import RECORDS_PER_PART, read_whole_files, write_csv, write_documents, write_table
+from flatledger.sources.files import RECORDS_PER_PART, read_parts, write_csv, write_documents, write_table
 from flatledger.sources.inputs import read_snapshot_files, read_store
 from flatledger.sources.reporting import Reporting
 
@@ -101,7 +101,7 @@ def export_snapshot_csv(
     records = number_rows(rows_of(stored, current), SNAPSHOT, ["line_no"], "record_no")
     write_csv(records, current, "record_no", LISTING_HEADERS, path, records_per_part)
 
-    parts = read_whole_files(spark, path, f"{SNAPSHOT_TYPES}, part bigint").select(*SNAPSHOT, "part", "content")
+    parts = read_parts(spark, path, f"{SNAPSHOT_TYPES}, part bigint", "csv")
     record_no = ((F.col("part") - 1) * records_per_part + F.col("record_no")).alias("record_no")
     return snapshot_files.accepted(snapshot_files.parse_files(parts)).select(*SNAPSHOT, record_no, *LISTING_COLUMNS)
 

@@ -1,7 +1,8 @@
 """Outputs with a folder per search are written and read by the tasks, and equal those of Spark's own writer."""
 
+from flatledger.plans import exchange
 from flatledger.sources.files import list_parts, read_documents, withdraw_files, write_csv, write_documents, write_lines
-from tests.support.tables import files_in, week
+from tests.support.tables import assert_same_rows, files_in, query, week
 
 # Made-up cells that call for every kind of quoting.
 CELLS = [None, "", " a ", "a,b", '"', 'a"b', '"a"', "a\rb", "a\nb", "a\r\n", "\\", "#a", "\t", "ż😀 \x85", "'"]
@@ -43,3 +44,9 @@ def test_pages_are_added_replaced_withdrawn_and_listed_without_a_scan(spark, tmp
     assert sorted(pages.collect()) == [(week(0), *page) for page in expected]
     assert sorted(row.name for row in listed.collect()) == [name for name, _ in expected]
     assert listed.inputFiles() == pages.inputFiles() == [] and len(files_in(tmp_path)) == 5
+
+
+def test_the_export_is_read_back_without_gathering_its_paths(spark, awkward, tmp_path):
+    exported = exchange.export_snapshot_csv(spark, awkward, f"{tmp_path}/a b")
+    assert exported.inputFiles() == []
+    assert_same_rows(exported, query(awkward, "export_snapshot_csv"))
