@@ -15,7 +15,7 @@ from flatledger.functions.labels import card_floor
 from flatledger.functions.text import drop_leading, lines, null_if_empty
 from flatledger.functions.urls import query_string, resolve_link, with_price_cap
 from flatledger.functions.values import address_levels, whole_number
-from flatledger.operators.extract import unnest
+from flatledger.operators.extract import small_splits, unnest
 from flatledger.operators.pages import offer_details, pages_by_url, unit_details
 from flatledger.operators.skew import first_per_key, join_lookup, number_rows, repeat_rows
 from flatledger.portal import DEFAULT_PORTAL, Portal
@@ -164,7 +164,8 @@ class Crawl:
         link_files: DataFrame | None = None,
         portal: Portal = DEFAULT_PORTAL,
     ):
-        self.pages = materialize_by(pages, "kind")
+        with small_splits(pages.sparkSession):
+            self.pages = materialize_by(pages, "kind")
         self.link_files = link_files
         self.portal = portal
 

@@ -4,10 +4,11 @@ Pages are read where they are scanned, each once, and only the extracted fields
 """
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
@@ -22,6 +23,25 @@ from flatledger.operators.skew import use_all_cores
 cloudpickle.register_pickle_by_value(markup)
 cloudpickle.register_pickle_by_value(fields)
 
+# Stored html is about a tenth of its size, so a split of Spark's usual 128 MB would be many minutes of parsing.
+PAGE_SPLIT_BYTES = 8 * 1024 * 1024
+_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+
+
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Let the scans that run now give each task few pages, as far as the files' row groups allow."""
+    own = spark.conf.get(_SPLIT_SETTING, None)
+    in_force = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(_SPLIT_SETTING))
+    spark.conf.set(_SPLIT_SETTING, str(min(in_force, PAGE_SPLIT_BYTES)))
+    try:
+        yield
+    finally:
+        if own is None:
+            spark.conf.unset(_SPLIT_SETTING)
+        else:
+            spark.conf.set(_SPLIT_SETTING, own)
+
 
 def extract(pages: DataFrame, wanted: dict[str, Field], chosen_by: str | None = None) -> DataFrame:
     """Replace the `html` column by one column per field. A page with null html gets nulls.
