@@ -15,3 +15,33 @@ def test_captures_are_parsed_in_small_splits_and_the_session_is_left_as_it_was(s
     monkeypatch.setattr(steps, "materialize_by", lambda *by: sizes.append(spark.conf.get(SPLIT_SETTING)) or store(*by))
     crawl.crawl_rejects(spark, awkward)
     assert sizes == [str(PAGE_SPLIT_BYTES)] and spark.conf.get(SPLIT_SETTING, None) is None
+
+
+def moved_prices(folder):
+    """Ten offers in two weeks. In the second, three of them show their price under another attribute."""
+
+    def capture(number, offer):
+        mark = 'class="cost"' if number and offer < 3 else 'data-sentry-element="Price"'
+        page = {"search_id": 1, "crawl_date": week(number), "kind": "offer", "url": f"/{offer}", "page_no": 1}
+        times = dict.fromkeys(["fetched_at", "stored_at"], moment(week(number)))
+        return page | times | {"capture_id": 10 * number + offer, "http_status": 200, "html": f"<p {mark}>{offer} zł"}
+
+    return write_tables(folder, captures=[capture(number, offer) for number in range(2) for offer in range(10)])
+
+
+def pages_per_pass(monkeypatch):
+    counts = []
+
+    def counting(rows, *wanted, **options):
+        counts.append(rows.count())
+        return extract(rows, *wanted, **options)
+
+    for module in (pages, selector_repair):
+        monkeypatch.setattr(module, "extract", counting)
+    return counts
+
+
+def test_a_repair_reads_only_the_changed_pages_again(spark, tmp_path, monkeypatch, split_everything):
+    counts = pages_per_pass(monkeypatch)
+    recovered = repair.selector_repair(spark, moved_prices(tmp_path)).collect()
+    assert sorted(row.value for row in recovered) == ["0 zł", "1 zł", "2 zł"] and counts == [20, 3, 3]
