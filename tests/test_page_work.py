@@ -45,3 +45,9 @@ def test_a_repair_reads_only_the_changed_pages_again(spark, tmp_path, monkeypatc
     counts = pages_per_pass(monkeypatch)
     recovered = repair.selector_repair(spark, moved_prices(tmp_path)).collect()
     assert sorted(row.value for row in recovered) == ["0 zł", "1 zł", "2 zł"] and counts == [20, 3, 3]
+
+
+def test_restating_reads_all_pages_once(spark, tmp_path, monkeypatch):
+    counts = pages_per_pass(monkeypatch)
+    repair.restate_changes(spark, moved_prices(tmp_path))
+    assert counts == [20, 3, 3, 3]
