@@ -51,3 +51,16 @@ def test_restating_reads_all_pages_once(spark, tmp_path, monkeypatch):
     counts = pages_per_pass(monkeypatch)
     repair.restate_changes(spark, moved_prices(tmp_path))
     assert counts == [20, 3, 3, 3]
+
+
+def test_known_tags_take_the_short_way_to_the_same_nodes(monkeypatch):
+    def nodes(html, known_tags):
+        found = markup.Page(html, known_tags).nodes
+        return [(n.tag, n.attributes, n.parent.start, n.end) if type(n) is markup.Element else n for n in found]
+
+    plain, known_tags = '<div id="a"><p>1 &amp; <b>2</b></p></div>', {}
+    odd = f'<!-- <p> --><a href="><p>">1 < 2<script><p></script><p><b>3{plain}<svg><title/></svg><p'
+    first = [nodes(html, known_tags) for html in (plain, odd)]
+    assert nodes(odd, known_tags) == nodes(odd, {}) == first[1]
+    monkeypatch.delattr(markup.Page, "_start")
+    assert nodes(plain, known_tags) == first[0]
