@@ -132,7 +132,7 @@ def price_low_alert_stream(
     def apply_batch(rows: DataFrame, batch: int) -> None:
         found = materialize(_new_lows(rows, lows.read_log(before=batch).drop("batch")))
         alerts.append(found.dropna(subset="previous_low"), batch)
-        lows.append(found, batch)
+        lows.append(first_per_key(found, lows.key, ["price"]), batch)
 
     run_stream(spark, source, "listing_snapshots", folder, arrivals, apply_batch, in_order=True)
     lows.tidy()
