@@ -11,20 +11,27 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable
 from typing import Any, NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql.types import ArrayType, DataType, IntegerType, MapType, StringType, StructField, StructType
 
 from flatledger.functions.markup import Element, Page
+from flatledger.functions.page_batch import PageBatch
 
 _ALTERNATIVE = r"\s*(?=[\w*\[])(?:\*|([\w-]+))?(?:\[([^\s=\]]+)=([^\]]*)\])?\s*(?:,|\Z)"
 _ATTRIBUTE_NAME = re.compile(r"[^\s=\]]+")
 
 
 class Field(NamedTuple):
-    """The Spark type of a value, the function that reads it from an element of a page, and the selectors it uses."""
+    """The Spark type of a value, the function that reads it from an element of a page, and the selectors it uses.
+
+    `read_all`, where there is one, gives the same values for many elements of a batch of pages at once.
+    """
 
     dtype: DataType
     read: Callable[[Page, Element], Any]
     selectors: tuple[str, ...] = ()
+    read_all: Callable[[PageBatch, np.ndarray], pa.Array] | None = None
 
 
 def selectors_of(fields: dict[str, Field]) -> tuple[str, ...]:
@@ -79,9 +86,19 @@ def _matcher(selector: str) -> Callable[[list[Element]], list[Element]]:
     return choices[0] if len(choices) == 1 else matching_any
 
 
+def _where_found(field: Field, pages: PageBatch, elements: np.ndarray) -> pa.Array:
+    """The field of each element, or null for -1."""
+    is_found = elements >= 0
+    return field.read_all(pages, elements[is_found]).take(pa.array(np.cumsum(is_found) - 1, mask=~is_found))
+
+
 def text(with_style: bool = False) -> Field:
     """The element's text. Scripts never count; style sheets count on request."""
-    return Field(StringType(), lambda page, element: page.text(element, with_style))
+    return Field(
+        StringType(),
+        lambda page, element: page.text(element, with_style),
+        read_all=lambda pages, elements: pages.texts(elements, with_style),
+    )
 
 
 def tag_name() -> Field:
@@ -96,7 +113,11 @@ def position() -> Field:
 def attribute(name: str) -> Field:
     """The attribute's value, or null."""
     key = name.lower()
-    return Field(StringType(), lambda page, element: element.attributes.get(key))
+    return Field(
+        StringType(),
+        lambda page, element: element.attributes.get(key),
+        read_all=lambda pages, elements: pages.attributes(elements, key),
+    )
 
 
 def joined(*fields: Field) -> Field:
@@ -137,7 +158,16 @@ def record(**fields: Field) -> Field:
     """Several fields of the same element, as a struct."""
     dtype = StructType([StructField(name, field.dtype) for name, field in fields.items()])
     readers = [field.read for field in fields.values()]
-    return Field(dtype, lambda page, element: tuple([read(page, element) for read in readers]), selectors_of(fields))
+
+    def read_all(pages: PageBatch, elements: np.ndarray) -> pa.Array:
+        return pa.StructArray.from_arrays([field.read_all(pages, elements) for field in fields.values()], list(fields))
+
+    return Field(
+        dtype,
+        lambda page, element: tuple([read(page, element) for read in readers]),
+        selectors_of(fields),
+        read_all if fields and all(field.read_all for field in fields.values()) else None,
+    )
 
 
 def named(fields: dict[str, Field]) -> Field:
@@ -152,21 +182,28 @@ def named(fields: dict[str, Field]) -> Field:
 
 def first(selector: str, field: Field) -> Field:
     """The field of the first match inside the element, or null."""
-    find, read = _finder(selector), field.read
+    find, keep, read = _finder(selector), _matcher(selector), field.read
     return Field(
         field.dtype,
         lambda page, scope: read(page, found[0]) if (found := find(page, scope)) else None,
         (selector, *field.selectors),
+        field.read_all and (lambda pages, scopes: _where_found(field, pages, pages.first_inside(scopes, keep))),
     )
 
 
 def every(selector: str, field: Field) -> Field:
     """The field of every match inside the element, as an array in document order."""
-    find, read = _finder(selector), field.read
+    find, keep, read = _finder(selector), _matcher(selector), field.read
+
+    def read_all(pages: PageBatch, scopes: np.ndarray) -> pa.Array:
+        offsets, matches = pages.all_inside(scopes, keep)
+        return pa.LargeListArray.from_arrays(offsets, field.read_all(pages, matches))
+
     return Field(
         ArrayType(field.dtype),
         lambda page, scope: [read(page, element) for element in find(page, scope)],
         (selector, *field.selectors),
+        field.read_all and read_all,
     )
 
 
@@ -183,4 +220,7 @@ def sibling(tag: str | None, field: Field) -> Field:
         found = page.next_sibling(element, tag)
         return found and field.read(page, found)
 
-    return Field(field.dtype, read, field.selectors)
+    def read_all(pages: PageBatch, elements: np.ndarray) -> pa.Array:
+        return _where_found(field, pages, pages.next_siblings(elements, tag))
+
+    return Field(field.dtype, read, field.selectors, field.read_all and read_all)

@@ -6,6 +6,7 @@ Pages are read where they are scanned, each once, and only the extracted fields
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -13,20 +14,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
 
-from flatledger.functions import fields, markup
+from flatledger.functions import fields, markup, page_batch
 from flatledger.functions.fields import Field
 from flatledger.functions.markup import Page
+from flatledger.functions.page_batch import PageBatch, by_size
 from flatledger.functions.urls import origin_of, resolve_link
 from flatledger.operators.skew import use_all_cores
 
-# Tasks carry these two modules with them, so executors do not need the package installed.
+# Tasks carry these modules with them, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(markup)
+cloudpickle.register_pickle_by_value(page_batch)
 cloudpickle.register_pickle_by_value(fields)
 
 # Stored html is about a tenth of its size, so a split of Spark's usual 128 MB would be many minutes of parsing.
 PAGE_SPLIT_BYTES = 8 * 1024 * 1024
 _SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 
+# The html that a task reads at once. Its tokens take several times that in memory.
+PAGE_BATCH_BYTES = 4 * 1024 * 1024
+
 
 @contextmanager
 def small_splits(spark: SparkSession) -> Iterator[None]:
@@ -48,6 +54,9 @@ def extract(pages: DataFrame, wanted: dict[str, Field], chosen_by: str | None =
 
     With `chosen_by`, a page gets only the field that its value in that column names. A column `stand_ins`, if
     there is one, maps selectors to those that take their place on that page.
+
+    Pages are read many at a time, as columns. Tangled ones are read one by one, and so is the rest of a batch after
+    a run of nothing else, and every page if there are stand-ins or a field has no `read_all`.
     """
     has_stand_ins = "stand_ins" in pages.columns
     kept = [column for column in pages.schema if column.name not in ("html", "stand_ins")]
@@ -55,20 +64,40 @@ def extract(pages: DataFrame, wanted: dict[str, Field], chosen_by: str | None =
     schema = StructType([*kept, *(StructField(name, field.dtype) for name, field in wanted.items())])
     arrow_types = {name: to_arrow_type(field.dtype) for name, field in wanted.items()}
     is_sought = fields.matches_any(["*"] if has_stand_ins else fields.selectors_of(wanted))
+    as_columns = not has_stand_ins and all(field.read_all for field in wanted.values())
+
+    def read_rows(batch: pa.RecordBatch, rows: np.ndarray, names: list[str]) -> list[pa.Array]:
+        """A column for each named field, which is null but for these rows."""
+        parts, done = {name: [] for name in names}, []
+        for some in by_size(batch["html"], rows, PAGE_BATCH_BYTES) if as_columns else ():
+            read = PageBatch(batch["html"].take(some))
+            for name in names:
+                parts[name].append(wanted[name].read_all(read, read.documents[~read.tangled]).cast(arrow_types[name]))
+            done += some[~read.tangled].tolist()
+            if read.tangled.all():
+                break
+
+        left = np.setdiff1d(rows, done, assume_unique=True).tolist()
+        values, known_tags = {name: [] for name in names}, {}
+        for row in left:
+            stand_ins = dict(batch["stand_ins"][row].as_py() or ()) if has_stand_ins else None
+            page = Page(batch["html"][row].as_py().decode("utf-8", "replace"), known_tags, stand_ins, is_sought)
+            for name in names:
+                values[name].append(wanted[name].read(page, page.document))
+
+        places = np.full(batch.num_rows, -1)
+        places[done + left] = np.arange(len(rows))
+        columns = (pa.concat_arrays([*parts[name], pa.array(values[name], arrow_types[name])]) for name in names)
+        return [column.take(pa.array(places, mask=places < 0)) for column in columns]
 
     def read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = {name: [None] * batch.num_rows for name in wanted}
-            choices = batch[chosen_by].to_pylist() if chosen_by else None
-            known_tags = {}
-            for row, html in enumerate(batch["html"]):
-                names = wanted.keys() & {choices[row]} if choices else wanted
-                if names and html.is_valid:
-                    stand_ins = dict(batch["stand_ins"][row].as_py() or ()) if has_stand_ins else None
-                    page = Page(html.as_py().decode("utf-8", "replace"), known_tags, stand_ins, is_sought)
-                    for name in names:
-                        values[name][row] = wanted[name].read(page, page.document)
-            found = [pa.array(values[name], arrow_types[name]) for name in wanted]
+            rows = np.flatnonzero(batch["html"].is_valid())
+            if chosen_by:
+                choices = batch[chosen_by].take(rows).to_numpy(zero_copy_only=False)
+                found = [read_rows(batch, rows[choices == name], [name])[0] for name in wanted]
+            else:
+                found = read_rows(batch, rows, list(wanted))
             yield pa.RecordBatch.from_arrays([*batch.select(kept_names).columns, *found], names=schema.names)
 
     as_bytes = pages.withColumn("html", F.col("html").cast("binary"))
