@@ -13,7 +13,9 @@ from flatledger.functions.page_batch import PageBatch
 from flatledger.operators import extract
 from flatledger.operators.crawl import ALL_PARTS
 from flatledger.operators.pages import page_fields
+from flatledger.plans import crawl
 from flatledger.portal import DEFAULT_PORTAL
+from tests.support.tables import files_in, moment, week, write_tables
 
 ELEMENT = record(
     plain=text(),
@@ -91,3 +93,28 @@ def test_every_page_keeps_its_own_values_however_the_batch_is_cut(spark, monkeyp
     found = extract.extract(spark.createDataFrame(rows, "n int, kind string, html string"), wanted, chosen_by="kind")
     expected = [(n, kind, *(singly(name, kind, html) for name in wanted)) for n, kind, html in rows]
     assert sorted(found.collect()) == expected
+
+
+def test_a_snapshot_of_units_is_built_without_reading_any_page_on_its_own(spark, tmp_path, monkeypatch):
+    origin = "https://portal.example"
+    unit = """<h1 data-cy=adPageAdTitle>Flat</h1><b aria-label=Cena>9 zł</b><a data-sentry-component=MapLink>A,B</a>
+        <p aria-label="Cena za metr kwadratowy">3 zł<p data-sentry-element=DetailsProperty>ID<!-- -->: <!-- -->17
+        <div><div data-sentry-element=Item>Powierzchnia:</div><div>3m&sup2;</div></div>"""
+    pages = [
+        ("investment", f"/i?priceMax={DEFAULT_PORTAL.investment_price_cap}", "<a data-sentry-element=Link href=/u>"),
+        ("unit", "/u", unit),
+    ]
+    fetch = {"search_id": 1, "crawl_date": week(0), "page_no": 1, "fetched_at": moment(week(0))}
+    source = write_tables(
+        tmp_path / "source",
+        searches=[{"search_id": 1, "origin": origin, "path": "/s"}],
+        link_files=[{"search_id": 1, "content": f"{origin}/i"}],
+        captures=[
+            fetch | {"capture_id": number, "kind": kind, "url": origin + path, "html": html}
+            for number, (kind, path, html) in enumerate(pages)
+        ],
+    )
+    monkeypatch.setattr(extract, "Page", None)
+    listings = crawl.multi_snapshot(spark, source, f"{tmp_path}/output").select("id", "price", "area", "city", "link")
+    assert listings.collect() == [("17", "9 zł", "3m²", "A", f"{origin}/u")]
+    assert len(files_in(tmp_path / "output/multi")) == 1
