@@ -182,21 +182,21 @@ def named(fields: dict[str, Field]) -> Field:
 
 def first(selector: str, field: Field) -> Field:
     """The field of the first match inside the element, or null."""
-    find, keep, read = _finder(selector), _matcher(selector), field.read
+    find, choices, read = _finder(selector), _choices(selector), field.read
     return Field(
         field.dtype,
         lambda page, scope: read(page, found[0]) if (found := find(page, scope)) else None,
         (selector, *field.selectors),
-        field.read_all and (lambda pages, scopes: _where_found(field, pages, pages.first_inside(scopes, keep))),
+        field.read_all and (lambda pages, scopes: _where_found(field, pages, pages.first_inside(scopes, choices))),
     )
 
 
 def every(selector: str, field: Field) -> Field:
     """The field of every match inside the element, as an array in document order."""
-    find, keep, read = _finder(selector), _matcher(selector), field.read
+    find, choices, read = _finder(selector), _choices(selector), field.read
 
     def read_all(pages: PageBatch, scopes: np.ndarray) -> pa.Array:
-        offsets, matches = pages.all_inside(scopes, keep)
+        offsets, matches = pages.all_inside(scopes, choices)
         return pa.LargeListArray.from_arrays(offsets, field.read_all(pages, matches))
 
     return Field(

@@ -1,5 +1,6 @@
 """Pages read as columns give the values of pages read one by one. All markup and broken bytes are made up."""
 
+import cProfile
 import random
 
 import pyarrow as pa
@@ -11,7 +12,7 @@ from flatledger.functions.fields import attribute, every, first, record, sibling
 from flatledger.functions.markup import Page
 from flatledger.functions.page_batch import PageBatch
 from flatledger.operators import extract
-from flatledger.operators.crawl import ALL_PARTS
+from flatledger.operators.crawl import ALL_PARTS, MULTI_PARTS
 from flatledger.operators.pages import page_fields
 from flatledger.plans import crawl
 from flatledger.portal import DEFAULT_PORTAL
@@ -69,6 +70,41 @@ def test_pages_beyond_the_bounds_are_left_to_be_read_on_their_own(monkeypatch):
     assert tangled_among([b"<p>a", b"<div>" * 20, b"<p>b"]) == [False, True, False]
 
 
+@pytest.mark.parametrize("fewest, most_kinds", [(1, 512), (100, 512), (1000, 512), (1, 5)])
+def test_pages_nest_the_same_side_by_side_as_one_after_another(monkeypatch, fewest, most_kinds):
+    draw = random.Random(0)
+    pages = [b"<div>" * 300, *("".join(draw.choices(PIECES, k=draw.randrange(30))).encode() for _ in range(300))]
+    usual = tangled_among(pages)
+    monkeypatch.setattr(page_batch, "FEWEST_ABREAST", fewest)
+    monkeypatch.setattr(page_batch, "MOST_KINDS_ABREAST", most_kinds)
+    assert tangled_among(pages) == usual
+
+
+def test_a_value_is_found_however_its_attribute_is_written():
+    hits = ['id="ab"', "ID='ab'", "id=ab", 'id="&#97;b"', 'hidden  id="ab" id="c"', 'x=">"\nid = "ab"', 'id="ab"/']
+    misses = ['id="abc"', 'id="AB"', 'id="c" id="ab"', 'x="ab"', """x=' id="ab"'""", 'id="&amp;"', "ab"]
+    pages = [f'<p {written}>x</p></p id="ab">'.encode() for written in hits + misses]
+    batch = PageBatch(pa.array(pages))
+    found = every("p[id=ab]", text()).read_all(batch, batch.documents)
+    assert found.to_pylist() == [["x"]] * len(hits) + [[]] * len(misses) and not any(tangled_among(pages))
+
+
+def test_python_calls_grow_with_neither_the_tags_nor_the_unwanted_links_of_result_pages():
+    card = '<li><div data-sentry-component="{}"><a data-cy="listing-item-link" href="/{}">Flat</a></div>'
+    field = page_fields(DEFAULT_PORTAL, MULTI_PARTS)["search"]
+
+    def n_calls(n_pages):
+        pages = [card.format("AdvertCard", n) + card.format("CombinedInvestmentCard", "i") for n in range(n_pages)]
+        with cProfile.Profile() as profile:
+            batch = PageBatch(pa.array(pages, pa.binary()))
+            found = field.read_all(batch, batch.documents)
+        assert found.to_pylist() == [{"counter": None, "investments": [{"href": "/i"}]}] * n_pages
+        return sum(entry.callcount for entry in profile.getstats())
+
+    few, many = n_calls(200), n_calls(2000)
+    assert many < 1.1 * few
+
+
 def test_all_fields_of_a_crawl_can_be_read_as_columns():
     assert all(field.read_all for field in page_fields(DEFAULT_PORTAL, ALL_PARTS).values())
 
